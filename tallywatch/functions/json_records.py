@@ -49,9 +49,9 @@ def sealed(value: ColumnOrName) -> Column:
     """
     blanks = F.lit(_WHITE_SPACE)
     text = F.rtrim(as_column(value).cast("string"), blanks)
-    body = F.rtrim(F.regexp_extract(text, r"(?s)\A(.*)\}", 1), blanks)
-    has_fields = ~text.rlike(r"\A\s*\{\s*\}\z")
-    mark = F.when(has_fields, f',"{_END}":true}}').otherwise(f'"{_END}":true}}')
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    body = F.rtrim(unclosed.cast("string"), blanks)
+    mark = F.when(body.endswith("{"), f'"{_END}":true}}').otherwise(f',"{_END}":true}}')
     return F.when(text.endswith("}") & F.is_valid_utf8(text), F.concat(body, mark))
 
 
