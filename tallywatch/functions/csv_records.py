@@ -8,49 +8,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywatch.functions import ColumnOrName, as_column
+from tallywatch.functions import ColumnOrName, all_of, as_column
 from tallywatch.functions.text import has_text
-from tallywatch.schemas import FLAG, NUMBER
+from tallywatch.schemas import FLAG, NUMBER, TEXT, schema_of
 
-_FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
+_END = "_end_of_line"
+_SURPLUS = "_surplus_text"
 _NUMBER_PATTERN = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
-_FLAG_PATTERN = r"\A(?i:true|false)\z"
+_QUOTED_TEXT = r'"[^"]*+"'
 
+# Spark's parser fails the job on a line with more fields than this.
+_MAX_FIELDS = 20_000
 
-def split_line(line: ColumnOrName) -> Column:
-    """The line's fields without their quoting; an empty field is null."""
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return (
-            F.when(field.isin("", '""'), None)
-            .when(field.startswith('"') & field.endswith('"'), inner)
-            .otherwise(field)
-        )
+def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
+    """The line's fields as a struct of texts without their quoting; an empty field is null.
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(fields, unquote)
+    An end mark is added as a last field. It comes out in its place only if the line has the right
+    number of fields and leaves no quote open.
+    """
+    texts = schema_of(**dict.fromkeys([*schema.names, _END, _SURPLUS], TEXT))
+    options = {"escape": '"', "columnNameOfCorruptRecord": _SURPLUS}
+    commas = _count(F.regexp_replace(line, _QUOTED_TEXT, ""), ",")
+    is_parsable = (F.octet_length(line) < _MAX_FIELDS) | (commas < len(schema))
+    return F.from_csv(F.when(is_parsable, F.concat(line, F.lit(f",{_END}"))), texts.toDDL(), options)
 
 
 def line_kind(line: ColumnOrName, fields: Column, schema: T.StructType) -> Column:
     """One of "record", "header", "blank", "open_quote" and "wrong_field_count"."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_whole = (fields[_END] == _END) & fields[_SURPLUS].isNull()
+    is_header = all_of(fields[name] == name for name in schema.names)
     return (
-        F.when(as_column(line).isNull() | ~has_text(line), "blank")
-        .when(quotes % 2 == 1, "open_quote")
-        .when(F.size(fields) != len(schema), "wrong_field_count")
-        .when(fields == F.split(F.lit(",".join(schema.names)), ","), "header")
-        .otherwise("record")
+        F.when(is_whole, F.when(is_header, "header").otherwise("record"))
+        .when(as_column(line).isNull() | ~has_text(line), "blank")
+        .when(_count(line, '"') % 2 == 1, "open_quote")
+        .otherwise("wrong_field_count")
     )
 
 
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
-    """A record's fields under the schema's names and types; null where they do not parse."""
-    patterns = {NUMBER: _NUMBER_PATTERN, FLAG: _FLAG_PATTERN}
+    """A record's fields under the schema's types; null where they do not parse."""
     columns = []
-    for index, field in enumerate(schema):
-        value = F.get(fields, index)
-        if field.dataType in patterns:
-            value = F.when(value.rlike(patterns[field.dataType]), value.try_cast(field.dataType))
+    for field in schema:
+        value = fields[field.name]
+        if field.dataType == NUMBER:
+            value = F.when(value.rlike(_NUMBER_PATTERN), value.try_cast(NUMBER))
+        elif field.dataType == FLAG:
+            value = F.when(F.lower(value).isin("true", "false"), value.try_cast(FLAG))
         columns.append(value.alias(field.name))
     return columns
+
+
+def _count(text: ColumnOrName, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -5,7 +5,7 @@ words. Spark's JSON functions are looser in reading (text after the object, sing
 "NaN") and quote those words in writing; the expressions here close these gaps.
 """
 
-from typing import NamedTuple
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,106 +17,112 @@ from tallywatch.schemas import FLAG, NUMBER, TEXT, columns_of_type, schema_of
 _END = "_end_of_message"
 _FAULT = "_rejected_text"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
-_WHITE_SPACE = " \t\r\n"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+
+_BLANKS = r"[ \t\r\n]*+"
+_EMPTY_OBJECT = rf"\A{_BLANKS}\{{{_BLANKS}\}}{_BLANKS}\z"
+_FINAL_BRACE = rf"\}}{_BLANKS}\z"
+_STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 # The JSON type that each first character stands for, once strings are marked with an "s".
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
-class Record(NamedTuple):
-    """A decoded message: its fields by name, and what was wrong with it."""
-
-    fields: dict[str, Column]
-    is_readable: Column
-    has_wrong_type: Column
-
-
 def encode_record(schema: T.StructType) -> Column:
     """The schema's columns as the text of one JSON object, nulls included."""
     text = F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"})
-    numbers = "|".join(columns_of_type(schema, NUMBER))
-    if not numbers:
-        return text
-    return F.regexp_replace(text, rf'([{{,]"(?:{numbers})":)"(NaN|-?Infinity)"', "$1$2")
+    numbers = columns_of_type(schema, NUMBER)
+    quoted_word = rf'([{{,]"(?:{"|".join(numbers)})":)"(NaN|-?Infinity)"'
+    has_word = any_of(map(_is_non_finite, numbers))
+    return F.when(has_word, F.regexp_replace(text, quoted_word, "$1$2")).otherwise(text)
 
 
-def sealed(value: ColumnOrName) -> Column:
-    """A message's text with an end mark added as a field just before its final brace.
+def parse_record(value: ColumnOrName, schema: T.StructType) -> Column:
+    """A first reading of a message, to be passed on to `checked_record`."""
+    extras = schema_of(**{_END: FLAG, _FAULT: TEXT})
+    return F.from_json(_sealed(value), T.StructType([*schema, *extras]), _STRICT)
 
-    A parser meets the mark only if that brace closes the outermost object, so finding it proves
-    that the message is one object and nothing more. Null if the value cannot be an object.
+
+def checked_record(value: ColumnOrName, parsed: Column, schema: T.StructType) -> Column:
+    """The record in a message as a struct; null unless the message is one complete JSON object.
+
+    A wrongly typed field is null and leaves the others alone. Only messages with a fault or a
+    non-finite number are parsed again.
     """
-    blanks = F.lit(_WHITE_SPACE)
-    text = F.rtrim(as_column(value).cast("string"), blanks)
-    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
-    body = F.rtrim(unclosed.cast("string"), blanks)
-    mark = F.when(body.endswith("{"), f'"{_END}":true}}').otherwise(f',"{_END}":true}}')
-    return F.when(text.endswith("}") & F.is_valid_utf8(text), F.concat(body, mark))
+    text = _sealed(value)
+    numbers = columns_of_type(schema, NUMBER)
+    doubtful = parsed[_FAULT].isNotNull() | any_of(_is_non_finite(parsed[name]) for name in numbers)
+    is_object = F.from_json(text, schema_of(**{_END: FLAG}), _STRICT)[_END]
 
+    quoted = {name: _is_non_finite(parsed[name]) & _is_string(text, name) for name in numbers}
+    fields = {name: parsed[name] for name in (*schema.names, _END, _FAULT)}
+    fields |= {name: F.when(~is_quoted, parsed[name]) for name, is_quoted in quoted.items()}
+    fields[_FAULT] = F.coalesce(parsed[_FAULT], F.when(any_of(quoted.values()), "quoted number"))
+    repaired = F.struct(*[field.alias(name) for name, field in fields.items()])
+    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, repaired)
 
-def is_object(text: ColumnOrName) -> Column:
-    """Whether `sealed` text is one complete JSON object."""
-    return holds(F.from_json(text, schema_of(**{_END: FLAG}), _STRICT)[_END])
 
+def has_wrong_type(record: Column) -> Column:
+    """Whether a `checked_record` lost a field because it held another type than it should."""
+    return record[_FAULT].isNotNull()
 
-def parse_record(text: ColumnOrName, schema: T.StructType) -> Column:
-    """Parse `sealed` text. `read_record` turns the result into the record."""
-    extras = schema_of(**{_END: FLAG, _FAULT: TEXT})
-    return F.from_json(text, T.StructType([*schema, *extras]), _STRICT)
 
+def parse_fields(value: ColumnOrName) -> Column:
+    """A first reading of a message without a schema, to be passed on to `field_entries`."""
+    return F.from_json(_with_marked_strings(_sealed(value)), T.MapType(TEXT, TEXT), _STRICT)
 
-def read_record(text: Column, parsed: Column, schema: T.StructType) -> Record:
-    """The record in a message, from its `sealed` text and the result of `parse_record`.
 
-    A wrongly typed field is null and leaves the others alone; an unreadable message is null in
-    all fields. Only messages with a fault or a non-finite number are parsed a second time.
+def field_entries(parsed: Column) -> Column:
+    """The top-level fields of a readable message, as an array for `describe_field`.
+
+    If a name is repeated, its last value counts.
     """
-    faulty = parsed[_FAULT].isNotNull()
-    readable = F.when(faulty, is_object(text)).otherwise(holds(parsed[_END]))
-    quoted = {
-        name: holds(F.abs(parsed[name]) >= float("inf")) & _is_string(text, name)
-        for name in columns_of_type(schema, NUMBER)
-    }
-    fields = {
-        name: F.when(readable & ~quoted[name] if name in quoted else readable, parsed[name])
-        for name in schema.names
-    }
-    return Record(fields, readable, readable & (faulty | any_of(quoted.values())))
+    names, count = F.map_keys(parsed), F.size(parsed)
+    entries = F.slice(F.map_entries(parsed), 1, count - 1)
+    last_ones = F.filter(
+        entries, lambda entry, index: ~F.array_contains(F.slice(names, index + 2, count), entry.key)
+    )
+    distinct = F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last_ones)
+    return F.when(F.try_element_at(names, F.lit(-1)) == f"s{_END}", distinct)
 
 
-def parse_fields(text: ColumnOrName) -> Column:
-    """Parse `sealed` text without a schema. `field_types` describes the result."""
-    return F.from_json(_with_marked_strings(text), T.MapType(TEXT, TEXT), _STRICT)
+def describe_field(entry: Column) -> list[Column]:
+    """`field_name` and `json_type` of one of the `field_entries`."""
+    kind = F.when(entry["value"].isNull(), "null")
+    for initial, name in _TYPE_BY_INITIAL.items():
+        kind = kind.when(entry["value"].startswith(initial), name)
+    return [
+        F.substr(entry["key"], F.lit(2)).alias("field_name"),
+        kind.otherwise("number").alias("json_type"),
+    ]
 
 
-def field_types(parsed: Column) -> Column:
-    """An array of `field_name` and `json_type` for the top level of a readable message.
+def _sealed(value: ColumnOrName) -> Column:
+    """The text of a message's bytes, with an end mark added as a field before its final brace.
 
-    If a name is repeated, its last value counts.
+    A parser meets the mark only if that brace closes the outermost object, so finding it proves
+    that the message is one object and nothing more. The usual message needs no pattern matching.
     """
-    end = f"s{_END}"
-    names, values = F.reverse(F.map_keys(parsed)), F.reverse(F.map_values(parsed))
-    types = F.create_map(*[F.lit(part) for pair in _TYPE_BY_INITIAL.items() for part in pair])
+    text, mark = as_column(value).cast("string"), f'"{_END}":true}}'
+    unclosed = F.substring(value, 1, F.octet_length(value) - 1).cast("string")
+    return (
+        F.when(~F.is_valid_utf8(text), None)
+        .when(text.startswith('{"') & text.endswith("}"), F.concat(unclosed, F.lit(f",{mark}")))
+        .when(text.rlike(_EMPTY_OBJECT), f"{{{mark}")
+        .otherwise(F.regexp_replace(text, _FINAL_BRACE, f",{mark}"))
+    )
 
-    def describe(name: Column) -> Column:
-        value = F.element_at(values, F.array_position(names, name).cast("int"))
-        kind = F.coalesce(F.try_element_at(types, F.left(value, F.lit(1))), F.lit("number"))
-        return F.struct(
-            F.substr(name, F.lit(2)).alias("field_name"),
-            F.when(value.isNull(), "null").otherwise(kind).alias("json_type"),
-        )
 
-    described = F.transform(F.array_remove(F.array_distinct(names), end), describe)
-    return F.when(F.map_contains_key(parsed, end), described)
-
-
-def _with_marked_strings(text: ColumnOrName) -> Column:
+def _with_marked_strings(text: Column) -> Column:
     """Put an "s" in front of every string, so that "1" and 1 still differ when read as text."""
-    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1')
 
 
 def _is_string(text: Column, name: str) -> Column:
     marked = f"s{name}"
     value = F.from_json(_with_marked_strings(text), schema_of(**{marked: TEXT}), _STRICT)[marked]
     return holds(value.startswith("s"))
+
+
+def _is_non_finite(number: ColumnOrName) -> Column:
+    """Whether the number is infinite or NaN, which Spark orders above infinity."""
+    return holds(F.abs(number) >= math.inf)

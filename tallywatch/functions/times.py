@@ -10,9 +10,9 @@ from tallywatch.functions import ColumnOrName, as_column
 MICROSECOND = timedelta(microseconds=1)
 UNDATED = "undated"
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _DATE_PATTERN = rf"\A{_DATE}\z"
-_TIME_PATTERN = rf"\A{_DATE}T\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d{{1,6}})?\z"
+_TIME_PATTERN = rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}}+)?+\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TICK = "INTERVAL '0.000001' SECOND"
 

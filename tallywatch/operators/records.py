@@ -1,8 +1,8 @@
 """Choosing one row out of many. All of these reduce each task's rows before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName
@@ -11,20 +11,32 @@ from tallywatch.functions import ColumnOrName
 def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
     """One row per non-null id of a table whose rows with the same id are copies.
 
-    Only the id and the given columns are shuffled; without any, all columns are kept.
+    Only the id and the given columns are shuffled. Without any, whole rows are kept; these are
+    cheaper to sort by their id than to hash.
     """
     identified = rows.where(F.isnotnull(id_column))
-    return (identified.select(id_column, *columns) if columns else identified).distinct()
+    if columns:
+        return identified.select(id_column, *columns).distinct()
+    return first_per_key(identified, [id_column], [id_column])
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row in the given order."""
-    return _pick(rows, key, order, F.min_by)
+def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """The different non-null values of one column."""
+    return rows.select(id_column).dropna().distinct()
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each key's first row in the given order.
+
+    Spark applies a limit on the rank within every task first, so a hot key sends one row per task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the given order."""
-    return _pick(rows, key, order, F.max_by)
+    return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -37,12 +49,9 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def _pick(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    extreme: Callable[[Column, Column], Column],
-) -> DataFrame:
-    rest = F.struct(*[name for name in rows.columns if name not in key])
-    picked = rows.groupBy(*key).agg(extreme(rest, F.struct(*order)).alias("_picked"))
-    return picked.select(*[name if name in key else f"_picked.{name}" for name in rows.columns])
+def stacked(*tables: DataFrame) -> DataFrame:
+    """The tables one below the other, with null in the columns that a table lacks."""
+    rows, *others = tables
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    return rows

@@ -6,52 +6,55 @@ the same whatever it holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.sources.scratch import cached
+from tallywatch.sources.sizes import estimated_bytes, input_bytes
 
 # Session setting: a key with fewer rows than this is never split.
 TASK_ROWS_SETTING = "spark.tallywatch.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 125_000
 
-# One task's share of the input is represented by this many sampled rows.
-SAMPLED_PER_TASK = 32
+# Session setting: the largest stored size of a lookup table that is broadcast.
+BROADCAST_BYTES_SETTING = "spark.tallywatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024**2
 
-# No input is cut into more shares than this, which bounds the sample and all that follows from it.
-MAX_SHARES = 16_384
+# A key is hot if it has more sampled rows than one task. It is then split into pieces that are
+# smaller than a task, because hashing may put several of them together.
+SAMPLED_PER_TASK = 256
+SAMPLED_PER_PIECE = 64
+
+# No input counts as more tasks than this, which bounds the sample and all that follows from it.
+MAX_TASKS = 4096
+
+# The least and the most that a stored row is expected to take.
+_MIN_ROW_BYTES, _MAX_ROW_BYTES = 64, 1024
 
-_MIN_BYTES_PER_ROW = 16
 _SEED = 7
 
 
-@contextmanager
-def task_sample(rows: DataFrame) -> Iterator[DataFrame | None]:
-    """A sample with `SAMPLED_PER_TASK` rows per task's share; None if all rows fit one share.
+def task_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample with `SAMPLED_PER_TASK` rows per task; None if all rows surely fit one task.
 
-    A share is half of an even shuffle partition, but at least the configured number of rows.
+    A task's rows are an even shuffle partition, but at least the configured number.
     """
-    conf = rows.sparkSession.conf
+    conf, size = rows.sparkSession.conf, input_bytes(rows)
     task_rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-    if estimated_bytes(rows) < task_rows * _MIN_BYTES_PER_ROW:
-        yield None
-        return
-    shares = min(2 * int(conf.get("spark.sql.shuffle.partitions")), MAX_SHARES)
-    with cached(rows.sample(min(1.0, SAMPLED_PER_TASK / task_rows), _SEED)) as sample:
-        size = sample.count()
-        if size <= SAMPLED_PER_TASK:
-            yield None
-        else:
-            yield sample.sample(min(1.0, shares * SAMPLED_PER_TASK / size), _SEED + MAX_SHARES)
+    if size < task_rows * _MIN_ROW_BYTES:
+        return None
+    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    task_rows = max(task_rows, size // (_MAX_ROW_BYTES * tasks))
+    thinned = rows.sample(min(1.0, SAMPLED_PER_TASK / task_rows), _SEED)
+    return thinned.orderBy(F.rand(_SEED + 2**32)).limit(tasks * SAMPLED_PER_TASK)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the rows' size, which costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def has_hash_in(key: Sequence[str], hashes: Collection[int]) -> Column:
+    """Whether `xxhash64` of the key's columns is one of the hashes."""
+    names = ", ".join(f"`{name}`" for name in key)
+    return F.expr(f"xxhash64({names}) IN ({', '.join(f'{hashed}L' for hashed in hashes)})")
 
 
 @dataclass(frozen=True)
@@ -63,36 +66,31 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, on: str | Sequence[str]) -> HotKeys:
-        """The hot keys of the rows. There are at most about `MAX_SHARES`."""
+        """The hot keys of the rows. There are fewer than `MAX_TASKS`."""
         on = [on] if isinstance(on, str) else list(on)
-        with task_sample(rows.select(*on)) as sample:
-            if sample is None:
-                return cls(on, {})
-            lanes = F.ceil(F.count("*") / SAMPLED_PER_TASK).alias("lanes")
-            hot = sample.groupBy(F.xxhash64(*on)).agg(lanes).where("lanes > 1")
-            return cls(on, dict(hot.collect()))
+        sample = task_sample(rows.select(*on))
+        if sample is None:
+            return cls(on, {})
+        sizes = sample.groupBy(F.xxhash64(*on)).count().where(F.col("count") > SAMPLED_PER_TASK)
+        return cls(on, {hashed: size // SAMPLED_PER_PIECE for hashed, size in sizes.collect()})
 
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join whose left side is heavy in these keys.
 
-        A hot key's left rows are dealt over its lanes, copies of one row included, and its right
-        rows are repeated in each lane. Spark still broadcasts a right side that it finds small.
+        A hot key's left rows take a lane by the task that they come from, which also spreads
+        copies of one row, and its right rows are repeated in each lane.
         """
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"A {how} join cannot repeat the rows of its right side")
         if not self.lanes:
             return left.join(right, self.on, how)
-        lanes = self._lane_count()
+        entries = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
+        own_lanes = F.expr(f"map({entries})")[F.xxhash64(*self.on)]
+        lanes = F.when(has_hash_in(self.on, self.lanes), own_lanes).otherwise(1)
         dealt = left.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
         repeated = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         return dealt.join(repeated, [*self.on, "_lane"], how).drop("_lane")
 
-    def _lane_count(self) -> Column:
-        key = f"xxhash64({', '.join(f'`{name}`' for name in self.on)})"
-        hashes = ", ".join(f"{hashed}L" for hashed in self.lanes)
-        entries = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
-        return F.expr(f"IF({key} IN ({hashes}), map({entries})[{key}], 1)")
-
 
 def spread_join(
     left: DataFrame,
@@ -101,8 +99,18 @@ def spread_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join with the left side's hot keys spread over several tasks.
+    """Look the left rows up on the right, so that no key gathers in one task.
 
-    `like` is a cheaper table with about the same keys as `left`, to be sampled in its place.
+    A right side that is stored small enough is broadcast; beyond that, the left side's hot keys
+    are spread. `like` is a cheaper table with about the keys of `left`, to be sampled instead.
     """
+    if _fits_broadcast(right):
+        return left.join(F.broadcast(right), on if isinstance(on, str) else list(on), how)
     return HotKeys.of(left if like is None else like, on).join(left, right, how)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    conf = rows.sparkSession.conf
+    is_switched_off = conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return not is_switched_off and estimated_bytes(rows) <= limit

@@ -2,29 +2,43 @@
 
 A plain window sorts all rows of a key in a single task. A `Timeline` cuts the few keys that are
 too large for that into consecutive slices, runs the window inside each slice, and carries the
-summary of the earlier slices into the later ones. All other keys are one slice and pay nothing.
+summary of the earlier slices into the later ones. All other keys are one slice. Either way the
+rows are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallywatch.functions import ColumnOrName
+from tallywatch.functions import ColumnOrName, any_of, as_column, holds
 from tallywatch.functions.times import MICROSECOND, to_micros
-from tallywatch.operators.skew import SAMPLED_PER_TASK, spread_join, task_sample
-from tallywatch.sources.scratch import materialize, materialize_counted
+from tallywatch.operators.records import computed_once
+from tallywatch.operators.skew import SAMPLED_PER_PIECE, SAMPLED_PER_TASK, has_hash_in, task_sample
 
 
 @dataclass(frozen=True)
-class Total:
-    """The sum of a value; 0 over no rows."""
+class Measure:
+    """A figure about a `value` on a row's other rows.
+
+    With `until`, these are the rows up to the row's own time plus that offset, rows at exactly
+    that time included. Time is the first column of the order.
+    """
 
     value: ColumnOrName
+    until: timedelta | None = None
+
+
+class Total(Measure):
+    """The sum of the value; 0 over no rows.
+
+    The total of a sliding period is the difference of two totals with `until`, which takes linear
+    time however many rows the period holds.
+    """
 
     def over(self, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(self.value).over(window), F.lit(0))
@@ -36,12 +50,9 @@ class Total:
         return near + F.coalesce(far, F.lit(0))
 
 
-@dataclass(frozen=True)
-class Nearest:
+class Nearest(Measure):
     """The closest value that is not null; null if there is none."""
 
-    value: ColumnOrName
-
     def over(self, window: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(window)
 
@@ -53,153 +64,206 @@ class Nearest:
         return F.coalesce(near, far)
 
 
-Measure = Total | Nearest
+Measures = Mapping[str, Total | Nearest]
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where oversized keys are cut: `table` has the sorted `_cuts` for each key's `_hash`.
+
+    They come from a bounded sample, a few per task. So however large the input, they and the one
+    summary per slice are safe to broadcast.
+    """
+
+    table: DataFrame
+    hashes: list[int]
+    most_per_key: int
+    has_heavy_copies: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
+        """The cuts for these rows; None if no key is too large."""
+        sample = task_sample(rows.select(*key, *order))
+        if sample is None:
+            return None
+        numbers = F.sequence(F.lit(SAMPLED_PER_PIECE), F.size("seen"), F.lit(SAMPLED_PER_PIECE))
+        cuts = F.transform(numbers, lambda number: F.element_at("seen", number))
+        found = (
+            sample.groupBy(F.xxhash64(*key).alias("_hash"))
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("seen"))
+            .where(F.size("seen") > SAMPLED_PER_TASK)
+            .select("_hash", cuts.alias("_cuts"))
+            .withColumns({"count": F.size("_cuts"), "different": F.size(F.array_distinct("_cuts"))})
+            .toArrow()
+        )
+        if not found.num_rows:
+            return None
+        return cls(
+            table=rows.sparkSession.createDataFrame(found.select(["_hash", "_cuts"])),
+            hashes=found["_hash"].to_pylist(),
+            most_per_key=max(found["count"].to_pylist()),
+            has_heavy_copies=not found["count"].equals(found["different"]),
+        )
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order of the rows of each key, and the places where oversized keys are cut.
+    """An order of the rows of each key.
 
-    The cuts come from a bounded sample: there are at most about `skew.MAX_SHARES` in all, however
-    large the input. So they, and the one summary per slice, are safe to broadcast.
+    Rows of a key that tie in the order must be copies. With `distinct`, only one of them is kept,
+    at no extra shuffle.
     """
 
     key: list[str]
     order: list[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         """A timeline for these rows and for any rows distributed like them."""
-        uncut = cls(list(key), list(order))
-        with task_sample(rows.select(*key, *order)) as sample:
-            if sample is None:
-                return uncut
-            number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-            marks = sample.withColumn("_number", number).where(
-                (F.col("_number") > 1) & (F.col("_number") % SAMPLED_PER_TASK == 1)
-            )
-            cuts = marks.groupBy(F.struct(*key).alias("_key")).agg(
-                F.array_sort(F.collect_set(F.struct(*order))).alias("_cuts")
-            )
-            cuts, counts = materialize_counted(cuts, most=F.max(F.size("_cuts")))
-        return replace(uncut, cuts=cuts, most_cuts=counts["most"]) if counts["rows"] else uncut
-
-    def before(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+        return cls(list(key), list(order), Cuts.of(rows, key, order))
+
+    def before(self, rows: DataFrame, *, distinct: bool = False, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the key's rows that come before the row."""
-        return self._scan(rows, measures, backwards=False)
+        return self._scan(rows, measures, distinct, backwards=False)
 
-    def after(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def after(self, rows: DataFrame, *, distinct: bool = False, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the key's rows that come after the row."""
-        return self._scan(rows, measures, backwards=True)
+        if len(_reaches(measures)) > 1:
+            raise ValueError("A measure with `until` starts at the first row; use `before`")
+        return self._scan(rows, measures, distinct, backwards=True)
 
-    def until(self, rows: DataFrame, **measures: tuple[Measure, timedelta]) -> DataFrame:
-        """Add each measure, taken over the key's rows up to the row's time plus an offset.
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without copies, each key's together and in order."""
+        return self._scan(rows, {}, distinct=True, backwards=False)
 
-        Time is the first column of the order, and rows at exactly that time are included. The
-        total of a sliding period is the difference of two such totals, which takes linear time
-        however many rows the period holds.
-        """
-        rows = rows.withColumn("_time", to_micros(self.order[0]))
-        offsets = {name: offset // MICROSECOND for name, (_, offset) in measures.items()}
-        plain = {name: measure for name, (measure, _) in measures.items()}
-        by_time = Window.partitionBy(*self.key).orderBy("_time")
-        windowed = {
-            name: measure.over(by_time.rangeBetween(Window.unboundedPreceding, offsets[name]))
-            for name, measure in plain.items()
-        }
-        if self.cuts is None:
-            return rows.withColumns(windowed).drop("_time")
-
-        cut_keys = F.broadcast(self.cuts.select("_key"))
-        small = rows.join(cut_keys, self._same_key(), "anti").withColumns(windowed)
-        large = materialize(rows.join(cut_keys, self._same_key(), "semi"))
-        return small.unionByName(self._probe(large, plain, offsets)).drop("_time")
-
-    def _probe(
-        self, rows: DataFrame, measures: dict[str, Measure], offsets: dict[str, int]
+    def _scan(
+        self, rows: DataFrame, measures: Measures, distinct: bool, backwards: bool
     ) -> DataFrame:
-        """`until` for cut keys, where the time asked about may lie in any other slice.
-
-        Each moment sends an empty probe row to every time it asks about. The probes are sorted in
-        among the data, pick up the running figures there, and are gathered again.
-        """
-        moment = [*self.key, "_time"]
-        moments = rows.groupBy(*moment).agg(
-            *[m.summary(F.col("_time"), False).alias(f"_{name}") for name, m in measures.items()]
-        )
-
-        def with_probes(data: DataFrame) -> DataFrame:
-            shifts = F.lit(sorted(set(offsets.values()))).cast("array<long>")
-            probes = data.select(*moment, F.explode(shifts).alias("_offset"))
-            return data.unionByName(probes, allowMissingColumns=True).withColumns(
-                {
-                    "_at": F.col("_time") + F.coalesce("_offset", F.lit(0)),
-                    "_is_probe": F.isnotnull("_offset"),
-                }
-            )
-
-        line = Timeline.of(with_probes(rows.select(*moment)), self.key, ["_at", "_is_probe"])
-        running = {name: replace(measure, value=f"_{name}") for name, measure in measures.items()}
-        probes = line.before(with_probes(moments), **running).where("_is_probe")
-        answers = probes.groupBy(*moment).agg(
-            *[
-                F.max(F.when(F.col("_offset") == offset, F.col(name))).alias(name)
-                for name, offset in offsets.items()
-            ]
-        )
-        return spread_join(rows, answers, moment)
-
-    def _scan(self, rows: DataFrame, measures: dict[str, Measure], backwards: bool) -> DataFrame:
-        def earlier(partition: list[str], order: list[str]) -> WindowSpec:
-            ordering = [F.desc(name) if backwards else F.asc(name) for name in order]
-            window = Window.partitionBy(*partition).orderBy(*ordering)
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
         if self.cuts is None:
-            window = earlier(self.key, self.order)
-            return rows.withColumns({name: m.over(window) for name, m in measures.items()})
+            return _windowed(rows, self.key, self.order, measures, distinct, backwards)
+        if distinct and self.cuts.has_heavy_copies:
+            # No cut can part the copies of one row, so they are reduced before they are shuffled.
+            rows, distinct = rows.distinct(), False
+
+        reaches = _reaches(measures)
+        own = {name: _where_counted(measure, reaches) for name, measure in measures.items()}
+        sliced = self._sliced(rows, reaches)
+        local = _windowed(sliced, [*self.key, "_slice"], self.order, own, distinct, backwards)
+        local = local.where("_counted_0")
+        if not measures:
+            return local.select(*rows.columns)
+
+        hot = rows.where(has_hash_in(self.key, self.cuts.hashes))
+        hot = self._sliced(hot.distinct() if distinct else hot, reaches)
+        same_slice = F.struct(*self.key, "_slice") == F.col("_into")
+        carried = local.join(F.broadcast(self._carries(hot, own, backwards)), same_slice, "left")
+        combined = [
+            measure.combine(F.col(name), F.col("_carry")[name]).alias(name)
+            for name, measure in measures.items()
+        ]
+        return carried.select(*rows.columns, *combined)
 
-        sliced = self._with_slices(rows)
+    def _carries(self, sliced: DataFrame, measures: Measures, backwards: bool) -> DataFrame:
+        """For each slice, `_into`, the measures over the slices that precede it, as `_carry`."""
         position = F.struct(*self.order)
-        summaries = (
-            sliced.where("_is_cut")
-            .groupBy(*self.key, "_slice")
-            .agg(*[m.summary(position, backwards).alias(name) for name, m in measures.items()])
+        summaries = sliced.groupBy(*self.key, "_slice").agg(
+            *[each.summary(position, backwards).alias(name) for name, each in measures.items()]
         )
-        earlier_slices = earlier(self.key, ["_slice"])
-        carried = [
-            replace(measure, value=name).over(earlier_slices).alias(name)
+        earlier = _earlier_rows(self.key, ["_slice"], backwards)
+        carry = [
+            replace(measure, value=name).over(earlier).alias(name)
             for name, measure in measures.items()
         ]
-        carries = summaries.select(
-            F.struct(*self.key).alias("_key"),
-            F.col("_slice").alias("_into"),
-            F.struct(*carried).alias("_carry"),
+        return summaries.select(
+            F.struct(*self.key, "_slice").alias("_into"), F.struct(*carry).alias("_carry")
         )
 
-        in_slice = earlier([*self.key, "_slice"], self.order)
-        local = sliced.withColumns({name: m.over(in_slice) for name, m in measures.items()})
-        same_slice = self._same_key() & (F.col("_slice") == F.col("_into"))
-        combined = [
-            measure.combine(F.col(name), F.col("_carry")[name]).alias(name)
-            for name, measure in measures.items()
-        ]
-        return local.join(F.broadcast(carries), same_slice, "left").select(*rows.columns, *combined)
+    def _sliced(self, rows: DataFrame, reaches: list[timedelta | None]) -> DataFrame:
+        """The rows with their `_slice`, and whether they are `_counted_<n>` there for each reach.
+
+        A row is counted in the slice that holds the first row to reach it. For a measure with
+        `until` that can be another slice than its own, which then gets a copy as a guest.
+        """
 
-    def _with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of the key's cuts at or before the row, by binary search."""
-        sliced = rows.join(F.broadcast(self.cuts), self._same_key(), "left").withColumns(
-            {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
+        def places(column: Callable[[str], Column]) -> Column:
+            first, *rest = (column(name).alias(name) for name in self.order)
+            if len(reaches) == 1:
+                return F.array(F.struct(first, *rest))
+            # In half microseconds, so that a row is counted just before those that reach it.
+            shifts = [0, *(2 * (until // MICROSECOND) + 1 for until in reaches[1:])]
+            times = [(2 * to_micros(first) - shift).alias("time") for shift in shifts]
+            return F.array(*[F.struct(time, *rest) for time in times])
+
+        all_cuts = F.sort_array(F.flatten(F.transform("_cuts", lambda cut: places(cut.getField))))
+        cuts = F.broadcast(self.cuts.table.withColumn("_cuts", all_cuts))
+        placed = (
+            rows.join(cuts, F.xxhash64(*self.key) == F.col("_hash"), "left")
+            .withColumn("_places", F.when(F.isnotnull("_cuts"), places(F.col)))
+            .select("*", F.posexplode_outer("_places").alias("_reach", "_place"))
         )
-        for power in reversed(range(self.most_cuts.bit_length())):
-            further = F.col("_slice") + 2**power
-            reached = F.try_element_at("_cuts", further) <= F.struct(*self.order)
-            sliced = sliced.withColumn(
-                "_slice", F.when(reached, further).otherwise(F.col("_slice"))
-            )
-        return sliced.drop("_key", "_cuts")
-
-    def _same_key(self) -> Column:
-        return F.struct(*self.key) == F.col("_key")
+        placed = _with_slice(placed, self.cuts.most_per_key * len(reaches))
+
+        start, end = F.get("_cuts", F.col("_slice") - 1), F.get("_cuts", "_slice")
+        counted = {}
+        for number in range(len(reaches)):
+            place = F.get("_places", number)
+            counted[f"_counted_{number}"] = ~holds((place < start) | (place >= end))
+        is_spare = any_of(F.col(name) & (F.col("_reach") > n) for n, name in enumerate(counted))
+        needed = computed_once(placed, **counted).where(~holds(is_spare))
+        return needed.select(*rows.columns, "_slice", *counted)
+
+
+def _reaches(measures: Measures) -> list[timedelta | None]:
+    """The different values of `until`. The first is always None, the row's own place."""
+    return [None, *sorted({measure.until for measure in measures.values()} - {None})]
+
+
+def _where_counted(measure: Measure, reaches: list[timedelta | None]) -> Measure:
+    counted = F.col(f"_counted_{reaches.index(measure.until)}")
+    return replace(measure, value=F.when(counted, as_column(measure.value)))
+
+
+def _with_slice(placed: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_slice`, the number of `_cuts` at or before `_place`, by binary search."""
+    placed = placed.withColumn("_slice", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col("_slice") + 2**power
+        reached = F.try_element_at("_cuts", further) <= F.col("_place")
+        placed = placed.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return placed
+
+
+def _in_order(partition: list[str], order: list[str], backwards: bool) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.desc if backwards else F.asc, order))
+
+
+def _earlier_rows(partition: list[str], order: list[str], backwards: bool) -> WindowSpec:
+    return _in_order(partition, order, backwards).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _windowed(
+    rows: DataFrame,
+    partition: list[str],
+    order: list[str],
+    measures: Measures,
+    distinct: bool,
+    backwards: bool,
+) -> DataFrame:
+    """The measures as plain window functions, which all share one sort."""
+    if len(_reaches(measures)) > 1:
+        rows, order = rows.withColumn("_time", to_micros(order[0])), ["_time", *order[1:]]
+    if distinct:
+        window = _in_order(partition, order, backwards)
+        differs = any_of(~F.lag(name).over(window).eqNullSafe(F.col(name)) for name in order)
+        is_new = F.lag(F.lit(False), default=True).over(window) | differs
+        rows = rows.withColumn("_is_new", is_new).where("_is_new")
+
+    def frame(until: timedelta | None) -> WindowSpec:
+        if until is None:
+            return _earlier_rows(partition, order, backwards)
+        by_time = _in_order(partition, ["_time"], backwards)
+        return by_time.rangeBetween(Window.unboundedPreceding, until // MICROSECOND)
+
+    figures = [measure.over(frame(measure.until)).alias(name) for name, measure in measures.items()]
+    return rows.select("*", *figures).drop("_time", "_is_new")

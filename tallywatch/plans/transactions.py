@@ -4,6 +4,8 @@ Landed rows with the same id are copies of each other. Each view therefore takes
 its caller needs, and removes repeats with only those going through the shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +15,31 @@ from tallywatch.functions.times import parse_time
 from tallywatch.operators.quantiles import exact_quantile
 from tallywatch.operators.records import computed_once, once_per_id
 from tallywatch.operators.timeline import Timeline
-from tallywatch.rules import FLAG_COLUMNS, RuleSettings, any_fires, standard_rules
+from tallywatch.rules import FLAG_COLUMNS, Rule, RuleSettings, any_fires, standard_rules
+from tallywatch.sources.scratch import materialize
 
 BOOKING_ORDER = ("event_time", "transaction_id")
 
 
 def defect() -> Column:
-    """Why a row with an `event_time` column is not valid; null if it is."""
+    """Why a landed row is not valid; null if it is."""
     return (
         F.when(F.isnull("transaction_id"), "missing_transaction_id")
         .when(F.isnull("account_id"), "missing_account_id")
-        .when(F.isnull("event_time"), "invalid_timestamp")
+        .when(F.isnull(parse_time("timestamp")), "invalid_timestamp")
         .when(~holds(is_money("amount")), "invalid_amount")
     )
 
 
+def event_date() -> Column:
+    """The calendar day of `event_time`, named `event_date`."""
+    return F.col("event_time").cast("date").alias("event_date")
+
+
 def valid_rows(transactions: DataFrame) -> DataFrame:
     """Rows with an id, an account, a usable amount and a valid `event_time`; repeats stay."""
-    usable = transactions.dropna(subset=["transaction_id", "account_id"]).where(is_money("amount"))
+    identified = F.isnotnull("transaction_id") & F.isnotnull("account_id")
+    usable = transactions.where(identified & is_money("amount"))
     timed = computed_once(usable, event_time=parse_time("timestamp"))
     return timed.where(F.isnotnull("event_time"))
 
@@ -45,30 +54,46 @@ def valid_transactions(transactions: DataFrame, *columns: ColumnOrName) -> DataF
     return distinct_transactions(valid_rows(transactions), *columns)
 
 
-def account_timeline(rows: DataFrame) -> Timeline:
-    """Each account's transactions in booking order, for rows distributed like these."""
-    return Timeline.of(rows, ["account_id"], BOOKING_ORDER)
+def bookings(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Id, account, time and the columns of the valid rows; `account_timeline` drops the repeats."""
+    return valid_rows(transactions).select("transaction_id", "account_id", "event_time", *columns)
 
 
-def scored_rows(
-    transactions: DataFrame, settings: RuleSettings, only_flagged: bool = False
-) -> DataFrame:
-    """The valid rows with a flag column per standard rule and `is_flagged`; repeats stay.
+def account_timeline(transactions: DataFrame, *key: str) -> Timeline:
+    """Booking order within each account, or each account and further `key`, of these rows."""
+    timed = transactions.withColumn("event_time", parse_time("timestamp"))
+    return Timeline.of(timed, ["account_id", *key], BOOKING_ORDER)
 
-    The high-amount threshold is taken over the valid transactions, each counted once.
-    """
-    rows = valid_rows(transactions)
-    amounts = distinct_transactions(rows, "amount")
+
+def fitted_rules(transactions: DataFrame, settings: RuleSettings) -> list[Rule]:
+    """The standard rules, with the high-amount threshold taken over the valid transactions."""
+    amounts = valid_transactions(transactions, "amount")
     threshold = exact_quantile(amounts, "amount", settings.high_amount_quantile)
-    rules = standard_rules(threshold, settings)
-    if only_flagged:
-        rows = rows.where(any_fires(rules))
-    scored = rows.select("*", *[rule.flag for rule in rules])
-    return scored.withColumn("is_flagged", any_of(map(F.col, FLAG_COLUMNS)))
+    return standard_rules(threshold, settings)
+
+
+def with_flags(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows with the flag columns of these standard rules, and `is_flagged` for all six."""
+    flagged = rows.select("*", *[rule.flag for rule in rules])
+    return flagged.withColumn("is_flagged", any_of(map(F.col, FLAG_COLUMNS)))
+
+
+def flagged_rows(transactions: DataFrame, settings: RuleSettings) -> DataFrame:
+    """The landed rows that fire a standard rule, `with_flags`; repeats and invalid rows stay."""
+    rules = fitted_rules(transactions, settings)
+    return with_flags(transactions.where(any_fires(rules)), rules)
 
 
 def scored_transactions(
-    transactions: DataFrame, settings: RuleSettings, *columns: ColumnOrName
+    transactions: DataFrame, settings: RuleSettings, *columns: ColumnOrName, keep_id: bool = False
 ) -> DataFrame:
-    """`transaction_id` and any columns of `scored_rows`, once per valid transaction."""
-    return distinct_transactions(scored_rows(transactions, settings), *columns)
+    """`amount`, the columns and the flags of `with_flags`, once per valid transaction.
+
+    The threshold and the result both need the rows without repeats. They are therefore narrowed
+    to the flags that need no threshold, shuffled once, and stored.
+    """
+    fixed = [rule.flag for rule in standard_rules(None, settings) if rule.name != "high_amount"]
+    rows = valid_transactions(transactions, "amount", *columns, *fixed)
+    rows = materialize(rows if keep_id else rows.drop("transaction_id"))
+    rules = standard_rules(exact_quantile(rows, "amount", settings.high_amount_quantile), settings)
+    return with_flags(rows, [rule for rule in rules if rule.name == "high_amount"])

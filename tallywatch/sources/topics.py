@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywatch.functions.json_records import parse_record, read_record, sealed
+from tallywatch.functions.json_records import checked_record, parse_record
 from tallywatch.functions.times import from_instant, time_literal
 from tallywatch.operators.records import computed_once
 from tallywatch.schemas import ARRIVAL_ORDER, MESSAGES, Entity
 from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import Inputs, input_path
+from tallywatch.sources.sizes import across_cores
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ class StreamSettings:
         batch_limit: The most files (folder) or messages (Kafka) in one batch.
         disorder_hours: How far a later batch may reach back in arrival time. Jobs that expire
             state keep it this much longer, and fail if the promise is broken.
-        options: Further options for the source, such as Kafka's security settings.
+        options: Further options for the source, such as Kafka's `minPartitions` or security.
     """
 
     brokers: str | None = None
@@ -105,23 +106,35 @@ def stream_messages(
     limit = {"maxFilesPerTrigger": settings.batch_limit} if settings.batch_limit else {}
     messages = spark.readStream.load(path, "parquet", MESSAGES, **(limit | settings.options))
     if settings.start_time:
-        return messages.where(F.col("arrived_at") >= time_literal(settings.start))
-    return messages
+        messages = messages.where(F.col("arrived_at") >= time_literal(settings.start))
+    return across_cores(messages, spark.read.schema(MESSAGES).parquet(source.path))
 
 
-def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """The messages with `is_readable` and the schema's fields, which are null where it is not."""
-    texts = computed_once(messages, _text=sealed("value"))
-    parsed = computed_once(texts, _parsed=parse_record("_text", schema))
-    record = read_record(F.col("_text"), F.col("_parsed"), schema)
-    decoded = parsed.withColumns({"is_readable": record.is_readable, **record.fields})
-    return decoded.drop("_text", "_parsed")
+def decode(messages: DataFrame, **expected: tuple[str, T.StructType]) -> DataFrame:
+    """Add a column for each `name=(topic, schema)`, parsing every message once.
 
+    It holds the message's record as a struct: null on other topics and for unreadable messages.
+    """
+    parsed = {
+        f"_{name}": F.when(F.col("topic") == topic, parse_record("value", schema))
+        for name, (topic, schema) in expected.items()
+    }
+    checked = {
+        name: F.when(F.col("topic") == topic, checked_record("value", F.col(f"_{name}"), schema))
+        for name, (topic, schema) in expected.items()
+    }
+    return computed_once(messages.withColumns(parsed), **checked).drop(*parsed)
 
-def records_of(
-    messages: DataFrame, entity: Entity, topics: Topics = Topics(), only_readable: bool = False
-) -> DataFrame:
-    """One row per message of the entity's topic: its place in arrival order and its record."""
-    decoded = decode(messages.where(F.col("topic") == topics.of(entity)), entity.schema)
-    kept = decoded.where("is_readable") if only_readable else decoded
-    return kept.select(*ARRIVAL_ORDER, *entity.schema.names)
+
+def topic_records(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
+    """One row per message of the topic: its place in arrival order and the schema's fields.
+
+    An unreadable message is null in all fields.
+    """
+    decoded = decode(messages.where(F.col("topic") == topic), record=(topic, schema))
+    return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in schema.names])
+
+
+def records_of(messages: DataFrame, entity: Entity, topics: Topics = Topics()) -> DataFrame:
+    """`topic_records` of the entity's topic, under its full schema."""
+    return topic_records(messages, topics.of(entity), entity.schema)
