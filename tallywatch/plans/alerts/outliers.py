@@ -12,8 +12,9 @@ from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Total
 from tallywatch.plans.transactions import (
     account_timeline,
+    bookings,
     distinct_transactions,
-    valid_rows,
+    event_date,
     valid_transactions,
 )
 from tallywatch.rules import CREDIT_WITHDRAWAL_LIMIT, is_credit_withdrawal
@@ -76,16 +77,13 @@ def deviating_amounts(transactions: DataFrame, min_history: int, min_z_score: fl
     The sums are exact whole cents and are centred on the whole part of the mean before they turn
     into doubles. So no digits cancel, and a history of equal amounts has no spread at all.
     """
-    rows = valid_rows(transactions)
     cents, count, total = F.col("cents"), F.col("history_count"), F.col("total")
-    amounts = distinct_transactions(
-        rows,
-        "account_id",
-        "event_time",
-        (to_the_cent("amount") * 100).cast("decimal(16,0)").alias("cents"),
-    )
-    histories = account_timeline(rows).before(
-        amounts, history_count=Total(F.lit(1)), total=Total(cents), squares=Total(cents * cents)
+    histories = account_timeline(transactions).before(
+        bookings(transactions, (to_the_cent("amount") * 100).cast("decimal(16,0)").alias("cents")),
+        distinct=True,
+        history_count=Total(F.lit(1)),
+        total=Total(cents),
+        squares=Total(cents * cents),
     )
 
     centre = F.call_function("div", total, F.greatest(count, F.lit(1)))
@@ -119,7 +117,7 @@ def split_withdrawals(
     pieces = valid_transactions(
         transactions.where(is_credit_withdrawal() & (amount > 0) & (amount <= limit)),
         "account_id",
-        F.col("event_time").cast("date").alias("event_date"),
+        event_date(),
         amount.alias("amount"),
     )
     per_account = pieces.groupBy("account_id", "event_date").agg(

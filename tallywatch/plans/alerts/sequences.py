@@ -15,28 +15,20 @@ from tallywatch.functions.money import outflow, to_the_cent
 from tallywatch.functions.text import has_text, match_name
 from tallywatch.functions.times import MICROSECOND, seconds_between
 from tallywatch.operators.timeline import Nearest, Timeline, Total
-from tallywatch.plans.transactions import (
-    BOOKING_ORDER,
-    account_timeline,
-    distinct_transactions,
-    valid_rows,
-)
+from tallywatch.plans.transactions import account_timeline, bookings
 from tallywatch.sources.inputs import Inputs, read_transactions
 
 
 def bursts(transactions: DataFrame, period: timedelta, min_count: int) -> DataFrame:
     """Transactions that end a period, both ends included, with at least `min_count` of them."""
-    rows = valid_rows(transactions)
-    amounts = distinct_transactions(
-        rows, "account_id", "event_time", to_the_cent("amount").alias("amount")
-    )
     now, before_period = timedelta(0), -period - MICROSECOND
-    running = account_timeline(rows).until(
-        amounts,
-        count_now=(Total(F.lit(1)), now),
-        count_before=(Total(F.lit(1)), before_period),
-        amount_now=(Total("amount"), now),
-        amount_before=(Total("amount"), before_period),
+    running = account_timeline(transactions).before(
+        bookings(transactions, to_the_cent("amount").alias("amount")),
+        distinct=True,
+        count_now=Total(F.lit(1), until=now),
+        count_before=Total(F.lit(1), until=before_period),
+        amount_now=Total("amount", until=now),
+        amount_before=Total("amount", until=before_period),
     )
     return running.select(
         "transaction_id",
@@ -57,12 +49,11 @@ def velocity_alerts(
 
 def border_hops(transactions: DataFrame, within: timedelta) -> DataFrame:
     """Transactions at home that closely follow one abroad, or the other way about."""
-    rows = valid_rows(transactions.where(F.isnotnull("is_foreign") & has_text("location")))
-    places = distinct_transactions(rows, "account_id", "event_time", "is_foreign", "location")
+    located = transactions.where(F.isnotnull("is_foreign") & has_text("location"))
     previous = Nearest(F.struct("transaction_id", "event_time", "is_foreign", "location"))
     return (
-        account_timeline(rows)
-        .before(places, previous=previous)
+        account_timeline(located)
+        .before(bookings(located, "is_foreign", "location"), distinct=True, previous=previous)
         .where(F.col("is_foreign") != F.col("previous.is_foreign"))
         .where(F.col("event_time") - F.col("previous.event_time") <= within)
         .select(
@@ -86,13 +77,12 @@ def awakenings(
     transactions: DataFrame, quiet: timedelta, within: timedelta, min_outflow: float
 ) -> DataFrame:
     """Transactions that end a `quiet` spell, if `min_outflow` leaves the account `within` it."""
-    rows = valid_rows(transactions)
-    timeline = account_timeline(rows)
-    movements = distinct_transactions(rows, "account_id", "event_time", outflow().alias("spent"))
-    running = timeline.until(
-        timeline.before(movements, previous_time=Nearest("event_time")),
-        spent_before=(Total("spent"), -MICROSECOND),
-        spent_after=(Total("spent"), within),
+    running = account_timeline(transactions).before(
+        bookings(transactions, outflow().alias("spent")),
+        distinct=True,
+        previous_time=Nearest("event_time"),
+        spent_before=Total("spent", until=-MICROSECOND),
+        spent_after=Total("spent", until=within),
     )
     gap = F.col("event_time") - F.col("previous_time")
     spent = F.col("spent_after") - F.col("spent_before")
@@ -127,16 +117,18 @@ def passed_on_deposits(
     takes_part = F.col("transaction_type").isin("withdrawal", "transfer") | (
         is_deposit & (to_the_cent("amount") >= min_deposit)
     )
-    rows = valid_rows(transactions.where(takes_part)).withColumn("is_deposit", is_deposit)
-    movements = distinct_transactions(
-        rows, "account_id", "event_time", "is_deposit", to_the_cent("amount").alias("amount")
+    movements = bookings(
+        transactions.where(takes_part),
+        is_deposit.alias("is_deposit"),
+        to_the_cent("amount").alias("amount"),
     )
     # At equal times deposits come last, so whatever follows a deposit is strictly later.
-    timeline = Timeline.of(rows, ["account_id"], ["event_time", "is_deposit", "transaction_id"])
+    order = ["event_time", "is_deposit", "transaction_id"]
     an_outflow = F.when(~F.col("is_deposit"), F.struct("transaction_id", "event_time", "amount"))
     deposited, taken = F.col("amount"), F.col("next.amount")
     return (
-        timeline.after(movements, next=Nearest(an_outflow))
+        Timeline.of(movements, ["account_id"], order)
+        .after(movements, distinct=True, next=Nearest(an_outflow))
         .where(F.col("is_deposit") & (F.col("next.event_time") - F.col("event_time") <= within))
         .where(taken.between(deposited * Decimal(repr(min_share)), deposited))
         .select(
@@ -167,14 +159,14 @@ def pass_through_alerts(
 def repeated_charges(transactions: DataFrame, within: timedelta) -> DataFrame:
     """Purchases that closely follow one with the same account, merchant and amount."""
     is_purchase = (F.col("transaction_type") == "purchase") & has_text("merchant")
-    rows = valid_rows(transactions.where(is_purchase)).withColumns(
+    purchases = transactions.where(is_purchase).withColumns(
         {"merchant_name": match_name("merchant"), "price": to_the_cent("amount")}
     )
-    charge = ["account_id", "merchant_name", "price"]
     return (
-        Timeline.of(rows, charge, BOOKING_ORDER)
+        account_timeline(purchases, "merchant_name", "price")
         .before(
-            distinct_transactions(rows, *charge, "event_time", "amount"),
+            bookings(purchases, "merchant_name", "price", "amount"),
+            distinct=True,
             previous_id=Nearest("transaction_id"),
             previous_time=Nearest("event_time"),
         )

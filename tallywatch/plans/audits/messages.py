@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import any_of
-from tallywatch.functions.json_records import field_types, parse_fields, sealed
+from tallywatch.functions.json_records import describe_field, field_entries, parse_fields
 from tallywatch.operators.records import computed_once, first_per_key
 from tallywatch.operators.timeline import Nearest, Timeline
 from tallywatch.schemas import ARRIVAL_ORDER, ENTITIES
 from tallywatch.sources.inputs import Inputs, read_messages
+from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.topics import Topics
 
 
 def observed_fields(messages: DataFrame, topics: Topics = Topics()) -> DataFrame:
     """How often, and from when to when, each top-level field had each JSON type on each topic."""
-    parsed = computed_once(messages, parsed=parse_fields(sealed("value")))
-    fields = parsed.select("topic", "arrived_at", F.inline(field_types(F.col("parsed"))))
+    fields = (
+        computed_once(messages, parsed=parse_fields("value"))
+        .select("topic", "arrived_at", F.explode(field_entries(F.col("parsed"))).alias("entry"))
+        .select("topic", "arrived_at", *describe_field(F.col("entry")))
+    )
     in_schema = any_of(
         (F.col("topic") == topics.of(entity)) & F.col("field_name").isin(entity.schema.names)
         for entity in ENTITIES
@@ -37,7 +41,7 @@ def message_field_drift(
     spark: SparkSession, inputs: Inputs, *, topics: Topics = Topics()
 ) -> DataFrame:
     """List the JSON fields and types that occur on each topic, to show what the schemas drop."""
-    return observed_fields(read_messages(spark, inputs), topics)
+    return observed_fields(across_cores(read_messages(spark, inputs)), topics)
 
 
 def delivery_report(messages: DataFrame) -> DataFrame:

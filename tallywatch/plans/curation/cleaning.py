@@ -9,7 +9,7 @@ from tallywatch.functions.numbers import without_nan
 from tallywatch.functions.text import one_line, reason_list
 from tallywatch.functions.times import parse_date, parse_time
 from tallywatch.operators.records import once_per_id
-from tallywatch.plans.transactions import defect, distinct_transactions, valid_rows
+from tallywatch.plans.transactions import defect, distinct_transactions, event_date, valid_rows
 from tallywatch.sources.inputs import Inputs, read_customers, read_transactions
 from tallywatch.sources.tables import Table, output_folder, store
 
@@ -21,7 +21,7 @@ def typed_transactions(transactions: DataFrame) -> DataFrame:
         "account_id",
         "account_type",
         "event_time",
-        F.col("event_time").cast("date").alias("event_date"),
+        event_date(),
         to_the_cent("amount").cast("double").alias("amount"),
         "transaction_type",
         "merchant",
@@ -37,8 +37,7 @@ def typed_transactions(transactions: DataFrame) -> DataFrame:
 
 def invalid_transactions(transactions: DataFrame) -> DataFrame:
     """The rows that `typed_transactions` leaves out, unchanged, each with its `reason`."""
-    judged = transactions.withColumn("event_time", parse_time("timestamp"))
-    return judged.withColumn("reason", defect()).where(F.isnotnull("reason")).drop("event_time")
+    return transactions.withColumn("reason", defect()).where(F.isnotnull("reason"))
 
 
 @job

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.functions.money import is_money, money_total
 from tallywatch.functions.times import month_label
-from tallywatch.operators.skew import estimated_bytes
 from tallywatch.session import session_settings
 from tallywatch.sources.inputs import Inputs, read_transactions
+from tallywatch.sources.sizes import estimated_bytes
 from tallywatch.sources.tables import Table, output_folder
 
 DEFAULT_FILE_BYTES = 256 * 1024**2

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.functions.money import money_total
 from tallywatch.functions.text import non_empty, reason_list
-from tallywatch.plans.transactions import distinct_transactions, scored_rows, scored_transactions
+from tallywatch.plans.transactions import (
+    fitted_rules,
+    scored_transactions,
+    valid_transactions,
+    with_flags,
+)
 from tallywatch.rules import FLAG_COLUMNS, RULE_NAMES, RuleSettings, fired_names
 from tallywatch.sources.inputs import Inputs, read_transactions
 
@@ -16,9 +21,11 @@ from tallywatch.sources.inputs import Inputs, read_transactions
 _FLAGS = {**dict(zip(RULE_NAMES, FLAG_COLUMNS)), "any": "is_flagged"}
 
 
-def confusion_by_rule(transactions: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
+def confusion_by_rule(
+    transactions: DataFrame, settings: RuleSettings = RuleSettings()
+) -> DataFrame:
     """The confusion matrix, precision and recall of each rule and of "any", on labelled rows."""
-    scored = scored_transactions(transactions, settings, "is_fraud", *_FLAGS.values())
+    scored = scored_transactions(transactions, settings, "is_fraud")
     fraud, hits = F.col("is_fraud"), F.col("true_positives")
 
     def confusion(fired: Column) -> Column:
@@ -47,9 +54,8 @@ def rule_quality(
 
 def recall_by_reason(transactions: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """How many frauds of each labelled reason each rule catches."""
-    frauds = distinct_transactions(
-        scored_rows(transactions, settings).where("is_fraud"), "fraud_reasons", *_FLAGS.values()
-    )
+    scored = with_flags(transactions.where("is_fraud"), fitted_rules(transactions, settings))
+    frauds = valid_transactions(scored, "fraud_reasons", *_FLAGS.values())
     named = F.array_distinct(reason_list("fraud_reasons"))
     kinds = F.when(F.size(named) > 0, named).otherwise(F.lit(["unspecified"]))
 
@@ -71,7 +77,7 @@ def rule_recall_by_reason(
 
 def overlap_of_rules(transactions: DataFrame, settings: RuleSettings = RuleSettings()) -> DataFrame:
     """Transactions, frauds and fraudulent money for each set of rules that fire together."""
-    scored = scored_transactions(transactions, settings, "is_fraud", "amount", *FLAG_COLUMNS)
+    scored = scored_transactions(transactions, settings, "is_fraud")
     counts = scored.groupBy(*FLAG_COLUMNS).agg(
         F.count("*").alias("transactions"),
         F.count_if("is_fraud").alias("frauds"),

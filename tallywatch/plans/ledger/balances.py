@@ -16,11 +16,9 @@ from tallywatch.functions.money import (
 from tallywatch.operators.records import once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Nearest, Total
-from tallywatch.plans.transactions import account_timeline, distinct_transactions, valid_rows
+from tallywatch.plans.transactions import account_timeline, bookings, distinct_transactions
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
 
-_BOOKING_COLUMNS = ("account_id", "event_time", "amount", "transaction_type")
-
 
 def starting_balances(accounts: DataFrame) -> DataFrame:
     """`account_id` and the exact `balance` of each account that has a usable one."""
@@ -34,11 +32,10 @@ def book_transactions(transactions: DataFrame, accounts: DataFrame, *keep: str)
     Only outflows move the running balance, so it is the starting balance less their running
     total. `keep` names further transaction columns to carry along.
     """
-    rows = valid_rows(transactions)
-    bookings = distinct_transactions(rows, *_BOOKING_COLUMNS, *keep)
-    spending = account_timeline(rows).before(bookings, spent=Total(outflow()))
+    rows = bookings(transactions, "amount", "transaction_type", *keep)
+    spending = account_timeline(transactions).before(rows, distinct=True, spent=Total(outflow()))
     funded = spread_join(spending, starting_balances(accounts), "account_id", like=transactions)
-    return funded.select(*bookings.columns, *ledger_balances(F.col("balance") - F.col("spent")))
+    return funded.select(*rows.columns, *ledger_balances(F.col("balance") - F.col("spent")))
 
 
 @job
@@ -69,18 +66,16 @@ def ledger_row_violations(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def broken_links(transactions: DataFrame) -> DataFrame:
     """Transactions that were not booked on the closing balance of their account's previous one."""
-    rows = valid_rows(transactions.where(is_money("opening_balance") & is_money("closing_balance")))
-    links = distinct_transactions(
-        rows,
-        "account_id",
-        "event_time",
+    reported = transactions.where(is_money("opening_balance") & is_money("closing_balance"))
+    links = bookings(
+        reported,
         carried_balance("opening_balance", "closing_balance").alias("carried"),
         to_the_cent("closing_balance").alias("closing"),
     )
-    chained = account_timeline(rows).before(
-        links, previous_id=Nearest("transaction_id"), previous_closing=Nearest("closing")
+    chained = account_timeline(reported).before(
+        links, distinct=True, previous_id=Nearest("transaction_id"), left_over=Nearest("closing")
     )
-    difference = F.col("carried") - F.col("previous_closing")
+    difference = F.col("carried") - F.col("left_over")
     return chained.where(difference != 0).select(
         "transaction_id", "account_id", "previous_id", difference.cast("double").alias("difference")
     )

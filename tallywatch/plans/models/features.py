@@ -11,33 +11,31 @@ from tallywatch.functions.times import MICROSECOND, parse_time, seconds_between
 from tallywatch.operators.records import once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Nearest, Total
-from tallywatch.plans.transactions import account_timeline, valid_transactions
+from tallywatch.plans.transactions import account_timeline, bookings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
-from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import store
 
 
 def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per valid transaction. Only strictly earlier rows count, so nothing leaks."""
-    columns = ("account_id", "event_time", "merchant", "amount")
-    exact = to_the_cent("amount").alias("exact")
-    rows = materialize(valid_transactions(transactions, *columns, exact))
-    one, money, just_before = Total(F.lit(1)), Total("exact"), -MICROSECOND
-    past = account_timeline(rows).until(
+    rows = bookings(transactions, "merchant", "amount", to_the_cent("amount").alias("exact"))
+    one, just_before = F.lit(1), -MICROSECOND
+    past = account_timeline(transactions).before(
         rows,
-        past_count=(one, just_before),
-        count_before_24h=(one, just_before - timedelta(hours=24)),
-        past_amount=(money, just_before),
-        amount_before_7d=(money, just_before - timedelta(days=7)),
-        unrounded=(Total("amount"), just_before),
-        last_time=(Nearest("event_time"), just_before),
+        distinct=True,
+        past_count=Total(one, until=just_before),
+        count_before_24h=Total(one, until=just_before - timedelta(hours=24)),
+        past_amount=Total("exact", until=just_before),
+        amount_before_7d=Total("exact", until=just_before - timedelta(days=7)),
+        unrounded=Total("amount", until=just_before),
+        last_time=Nearest("event_time", until=just_before),
     )
 
     visit = ["account_id", "merchant"]
     first_visits = rows.groupBy(*visit).agg(F.min("event_time").alias("first_visit"))
     openings = once_per_id(accounts, "account_id", parse_time("created_at").alias("opened_at"))
-    past = spread_join(past, openings, "account_id", "left", like=rows)
-    return spread_join(past, first_visits, visit, "left", like=rows).select(
+    past = spread_join(past, openings, "account_id", "left", like=transactions)
+    return spread_join(past, first_visits, visit, "left", like=transactions).select(
         "transaction_id",
         (F.col("past_count") - F.col("count_before_24h")).alias("count_24h"),
         (F.col("past_amount") - F.col("amount_before_7d")).cast("double").alias("amount_7d"),

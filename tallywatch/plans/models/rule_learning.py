@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tallywatch.catalog import job
 from tallywatch.functions import all_of
 from tallywatch.functions.draws import Draws
-from tallywatch.plans.transactions import distinct_transactions, scored_rows
+from tallywatch.plans.transactions import fitted_rules, valid_transactions, with_flags
 from tallywatch.rules import Rule, RuleSettings
 from tallywatch.schemas import NUMBER, TEXT, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
@@ -97,8 +97,8 @@ def learn_rules(
     that played no part in learning.
     """
     fraud, held_out = F.col("is_fraud"), F.col("held_out")
-    labelled = distinct_transactions(
-        scored_rows(transactions, settings).where(fraud.isNotNull()),
+    labelled = valid_transactions(
+        with_flags(transactions.where(fraud.isNotNull()), fitted_rules(transactions, settings)),
         *_TEXT_COLUMNS,
         *_OTHER_COLUMNS,
         "is_fraud",

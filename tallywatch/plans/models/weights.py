@@ -23,7 +23,7 @@ def learned_weights(
     Six flags and a label have 128 combinations, and their counts are all that the loss depends
     on. So the data is aggregated once, not once per step of the optimizer.
     """
-    scored = scored_transactions(transactions, settings, "is_fraud", *FLAG_COLUMNS)
+    scored = scored_transactions(transactions, settings, "is_fraud")
     counts = scored.where(F.isnotnull("is_fraud")).groupBy(*FLAG_COLUMNS, "is_fraud").count()
     table = np.array([(1, *row) for row in counts.collect()], float).reshape(-1, len(_TERMS) + 2)
     fired, labels, sizes = table[:, :-2], table[:, -2], table[:, -1]

@@ -13,8 +13,9 @@ from tallywatch.operators.timeline import Nearest, Total
 from tallywatch.plans.transactions import (
     BOOKING_ORDER,
     account_timeline,
-    distinct_transactions,
-    scored_rows,
+    bookings,
+    event_date,
+    flagged_rows,
     valid_rows,
 )
 from tallywatch.rules import FLAG_COLUMNS, LOW_BALANCE_LIMIT, RuleSettings, fired_names
@@ -26,10 +27,11 @@ def episodes_below(transactions: DataFrame, limit: float) -> DataFrame:
 
     The rows of a run, and the one that ends it, have the same number of sound balances before them.
     """
-    rows = valid_rows(transactions.where(is_number("closing_balance")))
+    reported = transactions.where(is_number("closing_balance"))
     is_low = F.col("closing_balance") < limit
-    runs = account_timeline(rows).before(
-        distinct_transactions(rows, "account_id", "event_time", "closing_balance"),
+    runs = account_timeline(reported).before(
+        bookings(reported, "closing_balance"),
+        distinct=True,
         run_no=Total((~is_low).cast("int")),
         was_low=Nearest(is_low),
     )
@@ -65,11 +67,10 @@ def bundled_alerts(
     transactions: DataFrame, max_pause: timedelta, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """One case per run of an account's alerts in which no pause is longer than `max_pause`."""
-    rows = scored_rows(transactions, settings, only_flagged=True)
-    alerts = distinct_transactions(rows, "account_id", "event_time", "amount", *FLAG_COLUMNS)
-    timeline = account_timeline(rows)
+    rows = flagged_rows(transactions, settings)
+    timeline, alerts = account_timeline(rows), bookings(rows, "amount", *FLAG_COLUMNS)
     pause = F.col("event_time") - F.col("previous_time")
-    marked = timeline.before(alerts, previous_time=Nearest("event_time")).withColumn(
+    marked = timeline.before(alerts, distinct=True, previous_time=Nearest("event_time")).withColumn(
         "opens", F.when(pause.isNull() | (pause > max_pause), F.col("transaction_id"))
     )
     return (
@@ -102,10 +103,10 @@ def most_urgent(
 
     Spark applies the rank filter within each task first, so a day never gathers all its alerts.
     """
-    alerts = scored_rows(transactions, settings, only_flagged=True).select(
+    alerts = valid_rows(flagged_rows(transactions, settings)).select(
         "transaction_id",
         "account_id",
-        F.col("event_time").cast("date").alias("event_date"),
+        event_date(),
         sum(F.col(flag).cast("int") for flag in FLAG_COLUMNS).alias("rule_count"),
         "amount",
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.money import money_total
-from tallywatch.functions.text import has_text, match_name
+from tallywatch.functions.text import match_name
 from tallywatch.operators.records import once_per_id
-from tallywatch.plans.transactions import distinct_transactions, scored_rows, scored_transactions
+from tallywatch.plans.transactions import event_date, scored_transactions
 from tallywatch.rules import RuleSettings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_customers, read_transactions
 
@@ -22,9 +22,7 @@ def risk_by_customer(
     settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Activity and alerts of every customer. Each join sees one row per key on either side."""
-    scored = scored_transactions(
-        transactions, settings, "account_id", "event_time", "amount", "is_flagged"
-    )
+    scored = scored_transactions(transactions, settings, "account_id", "event_time")
     per_account = scored.groupBy("account_id").agg(
         *_alert_counts(),
         F.max(F.when(F.col("is_flagged"), F.col("event_time"))).alias("last_flagged_at"),
@@ -66,11 +64,9 @@ def riskiest_merchants(
     Every merchant is credited with `smoothing` clean transactions, so that a single alert does
     not lift a tiny one to the top.
     """
-    sales = distinct_transactions(
-        scored_rows(transactions, settings).where(has_text("merchant")),
-        match_name("merchant").alias("merchant_name"),
-        _flagged_account(),
-    )
+    merchant = match_name("merchant").alias("merchant_name")
+    scored = scored_transactions(transactions, settings, merchant, "account_id")
+    sales = scored.where(F.isnotnull("merchant_name")).select("merchant_name", _flagged_account())
     merchants = sales.groupBy("merchant_name").agg(
         F.count("*").alias("transactions"),
         F.count("flagged_account").alias("flagged"),
@@ -103,15 +99,7 @@ def alerts_by_day_and_type(
     Rows are first summed per flagged account, so the cube multiplies those sums and not the rows.
     """
     dimensions = ["event_date", "account_type"]
-    scored = scored_transactions(
-        transactions,
-        settings,
-        F.col("event_time").cast("date").alias("event_date"),
-        "account_type",
-        "amount",
-        "is_flagged",
-        _flagged_account(),
-    )
+    scored = scored_transactions(transactions, settings, event_date(), "account_type", "account_id")
     figures = {
         "transactions": F.sum("transactions"),
         "flagged": F.sum("flagged"),
@@ -120,7 +108,7 @@ def alerts_by_day_and_type(
     }
     grain = F.get(F.lit(_GRAINS), F.grouping_id().cast("int"))
     return (
-        scored.groupBy(*dimensions, "flagged_account")
+        scored.groupBy(*dimensions, _flagged_account())
         .agg(*_alert_counts())
         .cube(*dimensions)
         .agg(grain.alias("grain"), *[value.alias(name) for name, value in figures.items()])

@@ -1,25 +1,23 @@
 """The whole chain in one job: from raw messages to flagged transactions."""
 
-import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
-from tallywatch.functions.json_records import is_object, sealed
+from tallywatch.functions import all_of
 from tallywatch.operators.records import last_per_key
 from tallywatch.plans.detection.flagging import flag_denormalized
 from tallywatch.plans.exchange.denormalize import denormalize, with_owners
 from tallywatch.rules import RuleSettings
-from tallywatch.schemas import ARRIVAL_ORDER, ENTITIES, Entity
+from tallywatch.schemas import ARRIVAL_ORDER, ENTITIES, MESSAGES, Entity
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.tables import store
 from tallywatch.sources.topics import StreamSettings
+from tallywatch.streaming.ingest import decode_entities, entity_records
 from tallywatch.streaming.runner import StreamRun
 
-log = logging.getLogger(__name__)
-
 
 def latest_records(records: DataFrame, entity: Entity) -> DataFrame:
     """The last record to arrive for each id."""
@@ -27,6 +25,14 @@ def latest_records(records: DataFrame, entity: Entity) -> DataFrame:
     return last_per_key(identified, [entity.id_column], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
 
 
+def landed_parts(decoded: DataFrame) -> dict[str, DataFrame]:
+    """Decoded messages by the table that they land in."""
+    return {
+        **{f"landed_{entity.plural}": entity_records(decoded, entity) for entity in ENTITIES},
+        "unreadable_messages": decoded.where(_is_unreadable()).select(*MESSAGES.names),
+    }
+
+
 @job
 def flag_topics_end_to_end(
     spark: SparkSession,
@@ -43,19 +49,17 @@ def flag_topics_end_to_end(
     message can change an owner and moves the threshold. Every stage reports its rows.
     """
     with StreamRun(spark, inputs, output_dir, replace(stream, trigger_seconds=None)) as run:
-        for entity in ENTITIES:
-            run.land(run.records(entity, only_readable=True), f"landed_{entity.plural}")
-        unreadable = run.messages(*ENTITIES).where(~is_object(sealed("value")))
-        run.land(unreadable, "unreadable_messages")
-
-    stages = [*(f"landed_{entity.plural}" for entity in ENTITIES), "unreadable_messages"]
-    landed = {name: run.landed(name) for name in stages}
-    log.info("Landed in %s: %s", run.folder, {name: rows.count() for name, rows in landed.items()})
-
-    customers, accounts, transactions = (
-        latest_records(landed[f"landed_{entity.plural}"], entity) for entity in ENTITIES
-    )
-    owned = with_owners(accounts, customers)
-    joined = denormalize(transactions, owned, like=landed["landed_transactions"])
+        on_topic = F.col("topic").isin(*map(stream.topics.of, ENTITIES))
+        decoded = decode_entities(run.messages(*ENTITIES).where(on_topic), stream.topics)
+        raw_bytes = F.when(_is_unreadable(), F.col("value"))
+        run.route(decoded.withColumn("value", raw_bytes), "landing", landed_parts)
+
+    landed = [run.table(f"landed_{entity.plural}").read() for entity in ENTITIES]
+    customers, accounts, transactions = map(latest_records, landed, ENTITIES)
+    joined = denormalize(transactions, with_owners(accounts, customers), like=landed[-1])
     denormalized = store(joined, run.folder, "denormalized")
     return store(flag_denormalized(denormalized, rules), run.folder, "flagged")
+
+
+def _is_unreadable() -> Column:
+    return all_of(F.isnull(entity.name) for entity in ENTITIES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywatch.schemas import Entity
 from tallywatch.session import session_settings
 from tallywatch.sources.inputs import Inputs
-from tallywatch.sources.scratch import scratch_scope, small_table
-from tallywatch.sources.tables import KeyedTable, output_folder
+from tallywatch.sources.scratch import cached, scratch_scope, small_table
+from tallywatch.sources.tables import KeyedTable, Table, output_folder
 from tallywatch.sources.topics import StreamSettings, records_of, stream_messages
 
 # Used unless the session says otherwise. State lives on disk, as it can outgrow the heap. No
@@ -69,14 +69,18 @@ class StreamRun:
         """Where the job's table of that name lies."""
         return f"{self.folder}/{name}"
 
+    def table(self, name: str) -> Table:
+        """The job's table of that name, as it is now."""
+        return Table(self.spark, self.path(name))
+
     def messages(self, *entities: Entity) -> DataFrame:
         """A stream that subscribes to just the topics of these entities."""
         topics = [self.settings.topics.of(entity) for entity in entities]
         return stream_messages(self.spark, self.inputs, self.settings, topics)
 
-    def records(self, entity: Entity, only_readable: bool = False) -> DataFrame:
+    def records(self, entity: Entity) -> DataFrame:
         """A stream of the entity's decoded records, each with its place in arrival order."""
-        return records_of(self.messages(entity), entity, self.settings.topics, only_readable)
+        return records_of(self.messages(entity), entity, self.settings.topics)
 
     def land(self, rows: DataFrame, name: str) -> None:
         """Append a stream to a Parquet folder, exactly once by way of the sink's own log."""
@@ -107,6 +111,22 @@ class StreamRun:
         self._schemas[name], self._idle_handlers[name] = rows.schema, handle
         self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope), name)
 
+    def route(
+        self, rows: DataFrame, name: str, split: Callable[[DataFrame], Mapping[str, DataFrame]]
+    ) -> None:
+        """Append parts of each batch to several tables, reading and decoding the batch only once.
+
+        `split` gives the parts by table name. Each table notes the batches that it has, so a stop
+        between two of them doubles nothing.
+        """
+
+        def append_parts(batch: DataFrame, batch_id: int | None) -> None:
+            with cached(batch):
+                for table_name, part in split(batch).items():
+                    self.table(table_name).append(part, batch_id)
+
+        self.each_batch(rows, name, append_parts)
+
     def keep_current(self, aggregates: DataFrame, name: str, key: list[str]) -> KeyedTable:
         """Upsert the rows of a streaming aggregation into a table whenever they change."""
         table = KeyedTable(self.spark, self.path(name), key)
