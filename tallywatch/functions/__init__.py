@@ -1,7 +1,6 @@
 """Column expressions. They are all built-in Spark functions and work on batches and streams."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 from operator import and_, or_
 
 from pyspark.sql import Column
@@ -15,18 +14,31 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name."""
+    return [value.alias(name) for name, value in columns.items()]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one condition holds; false if there are none."""
     conditions = list(conditions)
-    return reduce(or_, conditions) if conditions else F.lit(False)
+    return _balanced(or_, conditions) if conditions else F.lit(False)
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
     conditions = list(conditions)
-    return reduce(and_, conditions) if conditions else F.lit(True)
+    return _balanced(and_, conditions) if conditions else F.lit(True)
 
 
 def holds(condition: ColumnOrName) -> Column:
     """The condition with unknown read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def _balanced(combine: Callable[[Column, Column], Column], parts: list[Column]) -> Column:
+    """Combine by halves; a chain of a thousand conditions would overflow Spark's stack."""
+    if len(parts) == 1:
+        return parts[0]
+    middle = len(parts) // 2
+    return combine(_balanced(combine, parts[:middle]), _balanced(combine, parts[middle:]))

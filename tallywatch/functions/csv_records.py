@@ -31,7 +31,8 @@ def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
     options = {"escape": '"', "columnNameOfCorruptRecord": _SURPLUS}
     commas = _count(F.regexp_replace(line, _QUOTED_TEXT, ""), ",")
     is_parsable = (F.octet_length(line) < _MAX_FIELDS) | (commas < len(schema))
-    return F.from_csv(F.when(is_parsable, F.concat(line, F.lit(f",{_END}"))), texts.toDDL(), options)
+    marked = F.when(is_parsable, F.concat(line, F.lit(f",{_END}")))
+    return F.from_csv(marked, texts.toDDL(), options)
 
 
 def line_kind(line: ColumnOrName, fields: Column, schema: T.StructType) -> Column:
@@ -39,9 +40,9 @@ def line_kind(line: ColumnOrName, fields: Column, schema: T.StructType) -> Colum
     is_whole = (fields[_END] == _END) & fields[_SURPLUS].isNull()
     is_header = all_of(fields[name] == name for name in schema.names)
     return (
-        F.when(is_whole, F.when(is_header, "header").otherwise("record"))
+        F.when(_count(line, '"') % 2 == 1, "open_quote")
+        .when(is_whole, F.when(is_header, "header").otherwise("record"))
         .when(as_column(line).isNull() | ~has_text(line), "blank")
-        .when(_count(line, '"') % 2 == 1, "open_quote")
         .otherwise("wrong_field_count")
     )
 

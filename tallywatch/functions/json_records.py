@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywatch.functions import ColumnOrName, any_of, as_column, holds
+from tallywatch.functions import ColumnOrName, any_of, as_column, holds, named
 from tallywatch.schemas import FLAG, NUMBER, TEXT, columns_of_type, schema_of
 
 _END = "_end_of_message"
@@ -57,8 +57,7 @@ def checked_record(value: ColumnOrName, parsed: Column, schema: T.StructType) ->
     fields = {name: parsed[name] for name in (*schema.names, _END, _FAULT)}
     fields |= {name: F.when(~is_quoted, parsed[name]) for name, is_quoted in quoted.items()}
     fields[_FAULT] = F.coalesce(parsed[_FAULT], F.when(any_of(quoted.values()), "quoted number"))
-    repaired = F.struct(*[field.alias(name) for name, field in fields.items()])
-    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, repaired)
+    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, F.struct(*named(fields)))
 
 
 def has_wrong_type(record: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName, as_column, holds
+from tallywatch.functions.numbers import total_of
 
 # From this size on, a double is too coarse to be trusted with cents.
 MONEY_LIMIT = 1e13
@@ -24,8 +25,7 @@ def to_the_cent(value: ColumnOrName) -> Column:
 
 def money_total(value: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the exact decimal sum of the (chosen) values, 0 if there are none."""
-    exact = to_the_cent(value)
-    return F.coalesce(F.sum(exact if where is None else F.when(where, exact)), F.lit(0))
+    return total_of(to_the_cent(value), where)
 
 
 def is_inflow(transaction_type: ColumnOrName = "transaction_type") -> Column:

@@ -18,11 +18,21 @@ def without_nan(value: ColumnOrName) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def unsigned_zero(value: ColumnOrName) -> Column:
+    """The value, with -0.0 turned into 0.0: the two are equal, but their bytes are not."""
+    return as_column(value) + 0.0
+
+
 def exceeds(value: ColumnOrName, limit: Column | float | None) -> Column:
     """Whether the value is strictly above the limit. NaN never is."""
     return (as_column(value) > F.lit(limit)) & ~F.isnan(value)
 
 
+def total_of(value: ColumnOrName, where: Column | None = None) -> Column:
+    """Aggregate: the sum of the (chosen) values, 0 if there are none."""
+    return F.coalesce(F.sum(value if where is None else F.when(where, as_column(value))), F.lit(0))
+
+
 def edges_below(value: ColumnOrName, edges: Sequence[float]) -> Column:
     """How many of the ascending edges lie strictly below the value, found by bisection."""
     value = as_column(value)

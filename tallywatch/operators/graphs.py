@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.operators.records import stacked
 from tallywatch.operators.skew import HotKeys, spread_join
 from tallywatch.sources.scratch import materialize, materialize_counted
 
@@ -107,32 +108,39 @@ def personalized_pagerank(
 ) -> DataFrame:
     """`node` and `score` after `steps` steps of a random walk that restarts at the seeds.
 
-    `seeds` has distinct values of `node`, each on some edge. Without seeds all scores are 0.
+    `seeds` has distinct values of `node`, each on some edge. Without seeds all scores are 0. The
+    steps work on node numbers, which are far cheaper to shuffle and sort than names.
     """
-    links = materialize(_both_ways(edges))
-    hubs = HotKeys.of(links, "node")
+    edges = materialize(edges)
     nodes, counts = materialize_counted(
-        links.groupBy("node")
+        _both_ways(edges)
+        .groupBy("node")
         .agg(F.count("*").alias("degree"))
-        .join(seeds.withColumn("is_seed", F.lit(True)), "node", "left"),
+        .join(seeds.withColumn("is_seed", F.lit(True)), "node", "left")
+        .withColumn("number", F.monotonically_increasing_id()),
         seeds=F.count("is_seed"),
     )
+    numbers = nodes.select("node", "number")
+    one_end = spread_join(edges, numbers.toDF("node", "sender"), "node")
+    both_ends = spread_join(one_end, numbers.toDF("neighbour", "number"), "neighbour", like=edges)
+    links = materialize(_both_ways(both_ends.select("sender", "number").toDF("node", "neighbour")))
+    hubs = HotKeys.of(links, "node")
+
     base = F.when(F.col("is_seed"), 1 / max(counts["seeds"], 1)).otherwise(0.0)
-    restarts = nodes.select("node", "degree", ((1 - damping) * base).alias("score"))
+    scores = nodes.select(F.col("number").alias("node"), "degree", base.alias("score"))
+    restarts = scores.withColumn("score", (1 - damping) * F.col("score"))
     passed_on = (damping * F.col("score") / F.col("degree")).alias("score")
-
-    scores = nodes.select("node", "degree", base.alias("score"))
     for step in range(1, steps + 1):
         sent = hubs.join(links, scores.where("score > 0").select("node", passed_on))
         scores = (
-            sent.select(F.col("neighbour").alias("node"), "score")
-            .unionByName(restarts, allowMissingColumns=True)
+            stacked(restarts, sent.select(F.col("neighbour").alias("node"), "score"))
             .groupBy("node")
             .agg(F.max("degree").alias("degree"), F.sum("score").alias("score"))
         )
-        if step % _STEPS_PER_CUT == 0:
+        if step % _STEPS_PER_CUT == 0 and step < steps:
             scores = materialize(scores)
-    return scores.select("node", "score")
+    by_number = scores.withColumnRenamed("node", "number")
+    return numbers.join(by_number, "number").select("node", "score")
 
 
 def _reversed(links: DataFrame) -> DataFrame:

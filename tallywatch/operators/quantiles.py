@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions import any_of
 from tallywatch.functions.numbers import is_number
-from tallywatch.sources.scratch import materialize, materialize_counted
+from tallywatch.sources.scratch import materialize_counted
 
 # Cells per doubling of the value, by pass; in the last pass every value is its own cell. All
-# doubles together fill a million first cells, and a cell splits into at most a few thousand.
-_RESOLUTIONS = (2**8, 2**20, 2**31, 2**41, None)
+# doubles together fill 270,000 first cells, and a cell splits into at most a few thousand.
+_RESOLUTIONS = (2**6, 2**19, 2**31, 2**41, None)
 
 # Added to a base-2 logarithm, this makes it positive for even the smallest double.
 _EXPONENT_SHIFT = 1076
@@ -82,22 +82,16 @@ def exact_quantile(
 
 
 def exact_quantile_by(
-    rows: DataFrame,
-    column: str,
-    share: float,
-    by: str,
-    weight: str | None = None,
-    counts_towards: Column | None = None,
+    rows: DataFrame, column: str, share: float, by: str, counts_towards: Column | None = None
 ) -> DataFrame:
     """`by`, `value_count` and `quantile` of each group. Nothing is collected.
 
     `by` is one non-null column; use a struct for several, or for nullable ones. Groups may
     overlap: `counts_towards` is then the array of groups that a value of `by` belongs to. Only
-    cell counts are copied to these groups, not rows.
+    cell counts are copied to these groups, not rows. The rows are evaluated once per pass.
     """
     _check_shares([share])
-    values = _weighted_values(rows, column, weight, by)
-    values = materialize(values.groupBy(by, "value").agg(F.sum("weight").alias("weight")))
+    values = _weighted_values(rows, column, None, by)
     position = F.lit(Decimal(repr(share))) * (F.col("value_count") - 1)
     rank, size = F.col("rank"), F.col("size")
     found = F.when((rank == 0) | (F.col("low") == F.col("high")), F.col("low")).when(

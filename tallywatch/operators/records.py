@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions import ColumnOrName
+from tallywatch.functions import ColumnOrName, named
 
 
 def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
@@ -45,7 +45,7 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     The optimizer copies a projected expression into every filter that uses it. It cannot move a
     filter below a generator, and this one yields exactly one row per input row.
     """
-    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    values = F.struct(*named(columns))
     return rows.select("*", F.inline(F.array(values)))
 
 

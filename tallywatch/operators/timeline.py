@@ -8,6 +8,7 @@ rows are shuffled once.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -22,7 +23,7 @@ from tallywatch.operators.skew import SAMPLED_PER_PIECE, SAMPLED_PER_TASK, has_h
 
 
 @dataclass(frozen=True)
-class Measure:
+class Measure(ABC):
     """A figure about a `value` on a row's other rows.
 
     With `until`, these are the rows up to the row's own time plus that offset, rows at exactly
@@ -32,6 +33,18 @@ class Measure:
     value: ColumnOrName
     until: timedelta | None = None
 
+    @abstractmethod
+    def over(self, window: WindowSpec) -> Column:
+        """The figure over a window's rows."""
+
+    @abstractmethod
+    def summary(self, position: Column, backwards: bool) -> Column:
+        """Aggregate: the figure over a whole slice, whose rows are ordered by `position`."""
+
+    @abstractmethod
+    def combine(self, near: Column, far: Column) -> Column:
+        """One figure from that within the row's own slice and that of the slices beyond."""
+
 
 class Total(Measure):
     """The sum of the value; 0 over no rows.
@@ -64,7 +77,20 @@ class Nearest(Measure):
         return F.coalesce(near, far)
 
 
-Measures = Mapping[str, Total | Nearest]
+class Highest(Measure):
+    """The largest value; null if there is none. For a rising value, a cheaper `Nearest`."""
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.max(self.value).over(window)
+
+    def summary(self, position: Column, backwards: bool) -> Column:
+        return F.max(self.value)
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.greatest(near, far)
+
+
+Measures = Mapping[str, Measure]
 
 
 @dataclass(frozen=True)
@@ -155,7 +181,8 @@ class Timeline:
             return local.select(*rows.columns)
 
         hot = rows.where(has_hash_in(self.key, self.cuts.hashes))
-        hot = self._sliced(hot.distinct() if distinct else hot, reaches)
+        copies_matter = distinct and any(isinstance(each, Total) for each in measures.values())
+        hot = self._sliced(hot.distinct() if copies_matter else hot, reaches)
         same_slice = F.struct(*self.key, "_slice") == F.col("_into")
         carried = local.join(F.broadcast(self._carries(hot, own, backwards)), same_slice, "left")
         combined = [

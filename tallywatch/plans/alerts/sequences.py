@@ -14,7 +14,7 @@ from tallywatch.catalog import job
 from tallywatch.functions.money import outflow, to_the_cent
 from tallywatch.functions.text import has_text, match_name
 from tallywatch.functions.times import MICROSECOND, seconds_between
-from tallywatch.operators.timeline import Nearest, Timeline, Total
+from tallywatch.operators.timeline import Highest, Nearest, Timeline, Total
 from tallywatch.plans.transactions import account_timeline, bookings
 from tallywatch.sources.inputs import Inputs, read_transactions
 
@@ -80,7 +80,7 @@ def awakenings(
     running = account_timeline(transactions).before(
         bookings(transactions, outflow().alias("spent")),
         distinct=True,
-        previous_time=Nearest("event_time"),
+        previous_time=Highest("event_time"),
         spent_before=Total("spent", until=-MICROSECOND),
         spent_after=Total("spent", until=within),
     )

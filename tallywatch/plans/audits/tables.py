@@ -1,17 +1,16 @@
 """Checks on the landed tables: control totals, profiles, lost rows and contradictions."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import holds
-from tallywatch.functions.numbers import exceeds
+from tallywatch.functions.numbers import exceeds, total_of
 from tallywatch.functions.text import has_text
 from tallywatch.functions.times import parse_time
-from tallywatch.operators.records import once_per_id
+from tallywatch.operators.records import once_per_id, stacked
 from tallywatch.operators.skew import spread_join
 from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.schemas import ENTITIES, TEXT, schema_of
@@ -29,14 +28,14 @@ from tallywatch.sources.tables import store
 def control_totals(rows: DataFrame, table_name: str) -> DataFrame:
     """One row of counts for a table whose first column is its id."""
     row_count, ids = F.count("*"), F.count(rows.columns[0])
-    distinct_ids = F.count_distinct(rows.columns[0])
+    different = F.count_distinct(rows.columns[0])
     frauds = F.count_if("is_fraud") if "is_fraud" in rows.columns else F.lit(None).cast("long")
     return rows.select(
         F.lit(table_name).alias("table_name"),
         row_count.alias("row_count"),
         (row_count - ids).alias("null_id_rows"),
-        distinct_ids.alias("distinct_ids"),
-        (ids - distinct_ids).alias("repeated_rows"),
+        different.alias("distinct_ids"),
+        (ids - different).alias("repeated_rows"),
         frauds.alias("fraud_rows"),
     )
 
@@ -45,7 +44,7 @@ def control_totals(rows: DataFrame, table_name: str) -> DataFrame:
 def run_summary(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Report the control totals of a load: rows, ids, repeats, rows without id, and frauds."""
     totals = [control_totals(rows, name) for name, rows in _landed_tables(spark, inputs).items()]
-    return reduce(DataFrame.unionByName, totals)
+    return stacked(*totals)
 
 
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,25 +53,21 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     All columns are stacked and counted by value, so each table is read once.
     """
     column = ["table_name", "column_name"]
-    cells = reduce(DataFrame.unionByName, [_cells(rows, name) for name, rows in tables.items()])
+    cells = stacked(*[_cells(rows, name) for name, rows in tables.items()])
     values = cells.groupBy(*column, "text", "number").count()
     every_column = small_table(
         cells.sparkSession,
         [(table, name) for table, rows in tables.items() for name in rows.columns],
         schema_of(table_name=TEXT, column_name=TEXT),
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
-
     is_null = F.isnull("text") & F.isnull("number")
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        stacked(values, every_column)
         .groupBy(*column)
         .agg(
-            rows_where(F.lit(True)).alias("row_count"),
-            rows_where(is_null).alias("null_count"),
-            rows_where(~has_text("text") | F.isnan("number")).alias("blank_count"),
+            total_of("count").alias("row_count"),
+            total_of("count", is_null).alias("null_count"),
+            total_of("count", ~has_text("text") | F.isnan("number")).alias("blank_count"),
             F.count_if(~is_null).alias("distinct_count"),
             F.max(F.length("text")).cast("long").alias("max_length"),
         )

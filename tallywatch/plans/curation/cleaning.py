@@ -9,19 +9,25 @@ from tallywatch.functions.numbers import without_nan
 from tallywatch.functions.text import one_line, reason_list
 from tallywatch.functions.times import parse_date, parse_time
 from tallywatch.operators.records import once_per_id
-from tallywatch.plans.transactions import defect, distinct_transactions, event_date, valid_rows
+from tallywatch.operators.timeline import Timeline
+from tallywatch.plans.transactions import BOOKING_ORDER, defect, event_date, valid_rows
 from tallywatch.sources.inputs import Inputs, read_customers, read_transactions
 from tallywatch.sources.tables import Table, output_folder, store
 
 
 def typed_transactions(transactions: DataFrame) -> DataFrame:
-    """The valid transactions with real times, whole cents, no NaN and their reasons as a list."""
-    return distinct_transactions(valid_rows(transactions).drop("timestamp")).select(
+    """The valid transactions with real times, whole cents, no NaN and their reasons as a list.
+
+    The one shuffle that removes the repeats also gathers each day into few tasks, in time order.
+    """
+    rows = valid_rows(transactions).select("*", event_date()).drop("timestamp")
+    days = Timeline.of(rows, ["event_date"], BOOKING_ORDER)
+    return days.distinct(rows).select(
         "transaction_id",
         "account_id",
         "account_type",
         "event_time",
-        event_date(),
+        "event_date",
         to_the_cent("amount").cast("double").alias("amount"),
         "transaction_type",
         "merchant",
@@ -53,8 +59,7 @@ def curate_transactions(
     folder = output_folder(spark, output_dir)
     store(invalid_transactions(transactions), folder, "transaction_quarantine")
     curated = Table(spark, f"{folder}/curated_transactions", partition_by="event_date")
-    # Rebalancing gathers a day into few files, but still splits a day that is too large.
-    curated.replace_partitions(typed_transactions(transactions).hint("rebalance", "event_date"))
+    curated.replace_partitions(typed_transactions(transactions))
     return curated.read()
 
 

@@ -21,8 +21,8 @@ class RowCountMismatch(RuntimeError):
     """The compacted files do not hold as many rows as the landed ones."""
 
 
-def compact(landed: DataFrame, table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> None:
-    """Replace the table by the landed rows, in files of about the target size per `event_month`.
+def compact(landed: DataFrame, path: str, target_file_bytes: int = DEFAULT_FILE_BYTES) -> DataFrame:
+    """Make the landed rows the table at `path`, in files of the target size per `event_month`.
 
     The new files are counted before they are published. Until then, and for good if the count is
     off or the job stops, readers see the old table.
@@ -39,8 +39,10 @@ def compact(landed: DataFrame, table: Table, target_file_bytes: int = DEFAULT_FI
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
     }
     by_month = landed.withColumn("event_month", month_label("timestamp"))
+    table = Table(landed.sparkSession, path, partition_by="event_month")
     with session_settings(landed.sparkSession, sizes):
         table.replace(by_month.hint("rebalance", "event_month"), check=check_count)
+    return table.read()
 
 
 def month_totals(compacted: DataFrame) -> DataFrame:
@@ -69,6 +71,4 @@ def compact_transactions(
     month's control totals.
     """
     path = f"{output_folder(spark, output_dir)}/compacted_transactions"
-    table = Table(spark, path, partition_by="event_month")
-    compact(read_transactions(spark, inputs), table, target_file_bytes)
-    return month_totals(table.read())
+    return month_totals(compact(read_transactions(spark, inputs), path, target_file_bytes))

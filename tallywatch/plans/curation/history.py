@@ -80,11 +80,9 @@ def customer_history(
     """
     path = f"{output_folder(spark, output_dir)}/customer_history"
     history = KeyedTable(spark, path, ["customer_id", "version_no"])
-    updates = (
-        records_of(read_messages(spark, inputs), CUSTOMER, topics)
-        .where(F.isnotnull("customer_id"))
-        .select("customer_id", *CONTACT_COLUMNS, *ARRIVAL_ORDER)
-    )
+    messages = read_messages(spark, inputs)
+    records = records_of(messages, CUSTOMER, topics, "customer_id", *CONTACT_COLUMNS)
+    updates = records.where(F.isnotnull("customer_id"))
     if history.is_empty:
         landed = once_per_id(read_customers(spark, inputs), "customer_id", *CONTACT_COLUMNS)
         history.upsert(contact_versions(landed.withColumn("version_no", F.lit(1)), updates))

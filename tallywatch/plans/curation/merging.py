@@ -10,6 +10,7 @@ from tallywatch.operators.records import first_per_key
 from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_messages, read_transactions
+from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.tables import Table, output_folder
 from tallywatch.sources.topics import Topics, records_of
 
@@ -49,5 +50,5 @@ def merge_new_transactions(
     if not target.exists:
         landed = distinct_transactions(read_transactions(spark, inputs))
         target.replace(landed.withColumn("origin", F.lit("landed")))
-    merge_messages(target, read_messages(spark, inputs), topics)
+    merge_messages(target, across_cores(read_messages(spark, inputs)), topics)
     return target.read()

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
-from tallywatch.functions import all_of
+from tallywatch.functions import all_of, holds
 from tallywatch.functions.numbers import exceeds
 from tallywatch.operators.quantiles import exact_quantiles
 from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.rules import Rule, any_fires, reasons
 from tallywatch.schemas import FLAG, NUMBER, TEXT, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_input, read_transactions
+from tallywatch.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +110,7 @@ def build_rules(terms: Sequence[Term], transactions: DataFrame) -> list[Rule]:
 
 def fired_rules(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each transaction that fires a rule, with `rule_count` and `rule_names`."""
-    fired = F.array_compact(F.array(*[F.when(rule.condition, True) for rule in rules]))
+    fired = F.array_remove(F.array(*[holds(rule.condition) for rule in rules]), False)
     return distinct_transactions(
         transactions.where(any_fires(rules)),
         F.size(fired).alias("rule_count"),
@@ -131,8 +132,11 @@ def _percentiles(terms: Sequence[Term], transactions: DataFrame) -> _Percentiles
     for term in terms:
         if term.comparison == "gt_percentile":
             shares[term.field_name].append(term.number_arg)
+    if not shares:
+        return {}
+    numbers = materialize(distinct_transactions(transactions, *shares).drop("transaction_id"))
     limits = {}
     for name, wanted in shares.items():
-        found = exact_quantiles(distinct_transactions(transactions, name), name, wanted)
+        found = exact_quantiles(numbers, name, wanted)
         limits.update({(name, share): value for share, value in zip(wanted, found.values)})
     return limits

@@ -9,7 +9,7 @@ from tallywatch.catalog import job
 from tallywatch.functions.draws import DEFAULT_SEED, Draws
 from tallywatch.functions.money import is_money, to_the_cent
 from tallywatch.operators.quantiles import exact_quantile
-from tallywatch.operators.records import computed_once
+from tallywatch.operators.records import computed_once, distinct_ids
 from tallywatch.operators.sampling import smallest_share
 from tallywatch.plans.ledger.balances import book_transactions
 from tallywatch.plans.transactions import distinct_transactions
@@ -66,7 +66,7 @@ def neutral_attributes(
     """A random type and country flags per transaction; `high_risk_rate` is of the foreign ones."""
     draws = Draws(seed)
     is_foreign = draws.chance("foreign", foreign_rate)
-    return distinct_transactions(transactions.select("transaction_id")).withColumns(
+    return distinct_ids(transactions, "transaction_id").withColumns(
         {
             "transaction_type": draws.choice("type", TRANSACTION_TYPES),
             "is_foreign": is_foreign,
@@ -91,15 +91,13 @@ def draw_weighted_attributes(
 def with_anomalies(transactions: DataFrame, injection: Injection = Injection()) -> DataFrame:
     """The honest transactions, with the chosen share turned into labelled anomalies.
 
-    Each change stays within its row, so the reported balances do not follow a planted amount;
-    `book_transactions` derives balances that do.
+    Each change depends on its row alone. So repeats stay copies of each other, and the reported
+    balances do not follow a planted amount; `book_transactions` derives balances that do.
     """
     honest = transactions.where(F.isnotnull("transaction_id") & ~F.col("is_fraud"))
     draws = Draws(injection.seed)
     picked = smallest_share(honest, "transaction_id", draws.digest("pick"), injection.share)
-    rows = computed_once(
-        distinct_transactions(honest), kind=F.when(picked, draws.choice("kind", ANOMALY_KINDS))
-    )
+    rows = computed_once(honest, kind=F.when(picked, draws.choice("kind", ANOMALY_KINDS)))
 
     high_amount, risky_country, draining, odd_type, blacklisted = (
         F.col("kind") == kind for kind in ANOMALY_KINDS
@@ -135,7 +133,7 @@ def inject_anomalies(
 
     Reports the numbers of rows and of anomalies.
     """
-    rows = with_anomalies(read_transactions(spark, inputs), injection)
+    rows = distinct_transactions(with_anomalies(read_transactions(spark, inputs), injection))
     return store(rows, output_dir, "injected_transactions", anomalies=F.count_if("is_fraud"))
 
 
@@ -166,5 +164,5 @@ def injected_rule_recall(
     rules: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Plant anomalies, recompute the balances, and count what the rules catch of each kind."""
-    injected = materialize(with_anomalies(read_transactions(spark, inputs), injection))
+    injected = with_anomalies(read_transactions(spark, inputs), injection)
     return recall_by_anomaly(injected, read_accounts(spark, inputs), rules)

@@ -8,14 +8,21 @@ from pyspark.sql import types as T
 
 from tallywatch.catalog import job
 from tallywatch.functions.money import is_money
-from tallywatch.functions.numbers import edges_below
+from tallywatch.functions.numbers import edges_below, total_of
 from tallywatch.operators.quantiles import exact_quantile_by, exact_quantiles
+from tallywatch.operators.records import stacked
 from tallywatch.operators.skew import spread_join
-from tallywatch.plans.transactions import distinct_transactions, valid_rows
+from tallywatch.plans.transactions import (
+    distinct_transactions,
+    event_date,
+    label_counts,
+    valid_transactions,
+)
 from tallywatch.rules import HIGH_AMOUNT_QUANTILE
 from tallywatch.schemas import NUMBER, TRANSACTION, schema_of
 from tallywatch.sources.inputs import Inputs, read_messages, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted, small_table
+from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.topics import Topics, records_of
 
 SWEPT_PERCENTILES = range(50, 100)
@@ -26,9 +33,9 @@ def threshold_sweep(transactions: DataFrame, percentiles: Sequence[int]) -> Data
     """What the high-amount rule would flag with its threshold at each of the percentiles."""
     percentiles = sorted(set(percentiles))
     amounts, totals = materialize_counted(
-        _amount_counts(valid_rows(transactions)), frauds=_sum("frauds")
+        _labelled_amounts(transactions), frauds=F.count_if("is_fraud")
     )
-    count, limits = exact_quantiles(amounts, "amount", [p / 100 for p in percentiles], "rows")
+    count, limits = exact_quantiles(amounts, "amount", [p / 100 for p in percentiles])
     limits = limits if count else []
     settings = small_table(
         transactions.sparkSession,
@@ -37,15 +44,15 @@ def threshold_sweep(transactions: DataFrame, percentiles: Sequence[int]) -> Data
     )
 
     bands = amounts.groupBy(edges_below("amount", limits).alias("band")).agg(
-        *[F.sum(name).alias(name) for name in ("rows", "frauds", "honest")]
+        F.count("*").alias("rows"), *label_counts()
     )
     exceeded = bands.withColumn("step", F.explode(F.sequence(F.lit(0), "band")))
-    hits, misses = _sum("frauds"), _sum("honest")
+    hits, misses = total_of("frauds"), total_of("honest")
     return (
         settings.join(exceeded, "step", "left")
         .groupBy("percentile_no", "threshold")
         .agg(
-            _sum("rows").alias("flagged"),
+            total_of("rows").alias("flagged"),
             hits.alias("true_positives"),
             misses.alias("false_positives"),
             F.try_divide(hits, hits + misses).alias("precision_rate"),
@@ -64,12 +71,9 @@ def amount_threshold_sweep(
 
 def trailing_thresholds(transactions: DataFrame, days: int, quantile: float) -> DataFrame:
     """Each day's alerts under the exact quantile of the `days` days before it."""
-    rows = valid_rows(transactions).withColumn("event_date", F.col("event_time").cast("date"))
-    amounts = materialize(_amount_counts(rows, "event_date"))
+    amounts = materialize(_labelled_amounts(transactions, event_date()))
     following_days = F.sequence(F.date_add("event_date", 1), F.date_add("event_date", days))
-    limits = exact_quantile_by(
-        amounts, "amount", quantile, "event_date", weight="rows", counts_towards=following_days
-    )
+    limits = exact_quantile_by(amounts, "amount", quantile, "event_date", following_days)
     is_high = F.col("amount") > F.col("quantile")
     return (
         spread_join(amounts, limits, "event_date", "left")
@@ -79,9 +83,9 @@ def trailing_thresholds(transactions: DataFrame, days: int, quantile: float) ->
             F.col("quantile").alias("threshold"),
         )
         .agg(
-            _sum("rows").alias("transactions"),
-            _sum("rows", is_high).alias("flagged"),
-            _sum("frauds", is_high).alias("flagged_frauds"),
+            F.count("*").alias("transactions"),
+            F.count_if(is_high).alias("flagged"),
+            F.count_if(is_high & F.col("is_fraud")).alias("flagged_frauds"),
         )
     )
 
@@ -102,18 +106,19 @@ def population_drift(
     The buckets lie between the baseline's quantiles. Half a row is added to each, so that an empty
     one has a finite term.
     """
-    amounts = materialize(baseline.groupBy("amount").agg(F.count("*").alias("baseline_count")))
-    count, edges = exact_quantiles(amounts, "amount", sorted(shares), "baseline_count")
+    amounts = materialize(baseline.select("amount"))
+    count, edges = exact_quantiles(amounts, "amount", sorted(shares))
     bucket = edges_below("amount", edges if count else []).alias("bucket_no")
     buckets, sides = len(shares) + 1, ("baseline_count", "recent_count")
 
     every_bucket = baseline.sparkSession.range(buckets, numPartitions=1)
+    placed = stacked(
+        every_bucket.select(F.col("id").cast("int").alias("bucket_no")),
+        amounts.select(bucket, F.lit(1).alias("baseline_count")),
+        recent.select(bucket, F.lit(1).alias("recent_count")),
+    )
     counts, totals = materialize_counted(
-        every_bucket.select(F.col("id").cast("int").alias("bucket_no"))
-        .unionByName(amounts.select(bucket, "baseline_count"), allowMissingColumns=True)
-        .unionByName(recent.select(bucket, F.lit(1).alias(sides[1])), allowMissingColumns=True)
-        .groupBy("bucket_no")
-        .agg(*[_sum(side).alias(side) for side in sides]),
+        placed.groupBy("bucket_no").agg(*[total_of(side).alias(side) for side in sides]),
         **{side: F.sum(side) for side in sides},
     )
     before, now = ((F.col(side) + 0.5) / (totals[side] + 0.5 * buckets) for side in sides)
@@ -124,23 +129,12 @@ def population_drift(
 def amount_drift(spark: SparkSession, inputs: Inputs, *, topics: Topics = Topics()) -> DataFrame:
     """Compare the amounts of new messages with the landed history, bucket by bucket."""
     landed = read_transactions(spark, inputs).where(is_money("amount"))
-    arrived = records_of(read_messages(spark, inputs), TRANSACTION, topics)
-    records = arrived.where(is_money("amount")).select(*TRANSACTION.schema.names)
-    return population_drift(distinct_transactions(landed, "amount"), distinct_transactions(records))
-
-
-def _amount_counts(rows: DataFrame, *by: str) -> DataFrame:
-    """How many transactions, frauds and honest ones have each amount."""
-    return (
-        distinct_transactions(rows, *by, "amount", "is_fraud")
-        .groupBy(*by, "amount")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("is_fraud").alias("frauds"),
-            F.count_if(~F.col("is_fraud")).alias("honest"),
-        )
-    )
+    arrived = records_of(across_cores(read_messages(spark, inputs)), TRANSACTION, topics)
+    usable = arrived.where(F.isnotnull("transaction_id") & is_money("amount"))
+    # Unlike landed rows, messages with the same id need not be copies.
+    recent = usable.select(*TRANSACTION.schema.names).distinct()
+    return population_drift(distinct_transactions(landed, "amount"), recent)
 
 
-def _sum(name: str, where: Column | None = None) -> Column:
-    return F.coalesce(F.sum(name if where is None else F.when(where, F.col(name))), F.lit(0))
+def _labelled_amounts(transactions: DataFrame, *columns: Column) -> DataFrame:
+    return valid_transactions(transactions, "amount", "is_fraud", *columns).drop("transaction_id")

@@ -1,22 +1,22 @@
 """Publishing customers, accounts and transactions as JSON messages."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.json_records import encode_record
+from tallywatch.operators.records import stacked
 from tallywatch.schemas import ENTITIES, Entity
-from tallywatch.sources.inputs import Inputs, read_input
-from tallywatch.sources.tables import store
-from tallywatch.sources.topics import Topics
+from tallywatch.sources.inputs import Inputs, input_path, read_input
+from tallywatch.sources.sizes import across_cores
+from tallywatch.sources.tables import output_folder
+from tallywatch.sources.topics import Topics, deliver_to_folder, kafka_sink_options
 
 
 def to_messages(records: DataFrame, entity: Entity, topics: Topics = Topics()) -> DataFrame:
     """`topic`, `record_id`, and `key` and `value` as UTF-8 bytes, for each record with an id.
 
-    Transactions are keyed by their account, so that a broker keeps each account's in order.
+    Transactions are keyed by their account, so that a broker keeps each account's together.
     """
     return records.where(F.isnotnull(entity.id_column)).select(
         F.lit(topics.of(entity)).alias("topic"),
@@ -26,15 +26,6 @@ def to_messages(records: DataFrame, entity: Entity, topics: Topics = Topics()) -
     )
 
 
-def kafka_sink_options(brokers: str) -> dict[str, str]:
-    """Options under which a write succeeds only once all replicas hold every message."""
-    return {
-        "kafka.bootstrap.servers": brokers,
-        "kafka.acks": "all",
-        "kafka.enable.idempotence": "true",
-    }
-
-
 @job
 def publish_topic_records(
     spark: SparkSession,
@@ -46,17 +37,17 @@ def publish_topic_records(
 ) -> DataFrame:
     """Publish the three landed tables as JSON messages on their topics.
 
-    The messages go to the Kafka `brokers` if these are given, else to the table
-    `published_messages`. The job ends when all are delivered and returns them as text.
+    The messages go to the Kafka `brokers` if these are given. Otherwise they are added to the
+    output folder, which the streaming jobs can then take as their inputs. The job ends when all
+    are delivered and returns them as text.
     """
-    messages = reduce(
-        DataFrame.unionByName,
-        [to_messages(read_input(spark, inputs, e.table), e, topics) for e in ENTITIES],
-    )
+    tables = [across_cores(read_input(spark, inputs, entity.table)) for entity in ENTITIES]
+    messages = stacked(*[to_messages(rows, each, topics) for rows, each in zip(tables, ENTITIES)])
     if brokers:
         messages.drop("record_id").write.save(format="kafka", **kafka_sink_options(brokers))
     else:
-        messages = store(messages, output_dir, "published_messages")
+        folder = input_path(output_folder(spark, output_dir), "topic_messages")
+        messages = deliver_to_folder(messages, folder)
     return messages.select(
         "topic",
         "record_id",

@@ -1,43 +1,44 @@
-"""Proposing block list entries from the labels."""
+"""Proposing block list entries from the labels.
+
+Each pick changes what the others are worth, but a pass over the data for every pick would be
+wasteful. So a few dozen contenders are fetched, together with their overlaps and the most that any
+other candidate could come to be worth. Picks are made among them for as long as that proves them
+right, which is usually to the end.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywatch.catalog import job
+from tallywatch.functions import holds
 from tallywatch.functions.text import match_name
-from tallywatch.operators.skew import spread_join
-from tallywatch.plans.transactions import distinct_transactions
+from tallywatch.plans.networks.nodes import node
+from tallywatch.plans.transactions import distinct_transactions, label_counts
 from tallywatch.schemas import TEXT, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, small_table
 
-_CANDIDATE = ["list_name", "entry"]
 _PICKS = schema_of(pick_no=T.IntegerType(), list_name=TEXT, entry=TEXT, frauds=WHOLE, honest=WHOLE)
 
 
-def greedy_blocks(transactions: DataFrame, max_picks: int) -> DataFrame:
+def greedy_blocks(transactions: DataFrame, max_picks: int, shortlist: int = 40) -> DataFrame:
     """One after another, the name whose blocking stops the most frauds less honest transactions.
 
     A transaction counts only for the first pick that covers it. Picking ends early when no name
-    does more good than harm.
+    does more good than harm. The length of the `shortlist` changes the cost, never the picks.
     """
-    overlaps = materialize(_viable(_overlaps(transactions), max_picks))
-    gain = F.col("frauds") - F.col("honest")
-    picks = []
-    while len(picks) < max_picks:
-        totals = overlaps.groupBy(*_CANDIDATE).agg(
-            F.sum("frauds").alias("frauds"), F.sum("honest").alias("honest")
-        )
-        best = totals.where(gain > 0).orderBy(gain.desc(), *_CANDIDATE).first()
-        if best is None:
-            break
-        picks.append((len(picks) + 1, *best))
-        name_on_that_list = F.when(F.col("list_name") == best.list_name, F.col("entry"))
-        overlaps = overlaps.where(
-            ~name_on_that_list.otherwise(F.col("other_entry")).eqNullSafe(best.entry)
-        )
-    return small_table(transactions.sparkSession, picks, _PICKS)
+    overlaps, picks = _overlaps(transactions), []
+    while new := list(islice(_proven_picks(overlaps, shortlist), max_picks - len(picks))):
+        picks += new
+        names = [name for name, _, _ in new]
+        is_covered = F.col("candidate").isin(names) | holds(F.col("other").isin(names))
+        overlaps = overlaps.where(~is_covered)
+    rows = [(no, *name.split(":", 1), *counts) for no, (name, *counts) in enumerate(picks, 1)]
+    return small_table(transactions.sparkSession, rows, _PICKS)
 
 
 @job
@@ -47,30 +48,51 @@ def propose_block_list(spark: SparkSession, inputs: Inputs, *, max_picks: int =
 
 
 def _overlaps(transactions: DataFrame) -> DataFrame:
-    """Each candidate's label counts, split by the `other_entry` that the rows have as well."""
+    """The label counts of each `candidate`, split by the `other` one that covers the same rows."""
     labelled = distinct_transactions(
         transactions.where(F.isnotnull("is_fraud")),
         match_name("merchant").alias("merchant"),
         match_name("location").alias("location"),
         "is_fraud",
     )
-    counts = labelled.groupBy("merchant", "location").agg(
-        F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("honest")
-    )
-    both_views = F.stack(
-        F.lit(2),
-        *(F.lit("merchant"), "merchant", "location"),
-        *(F.lit("location"), "location", "merchant"),
-    )
-    views = materialize(counts).select(
-        both_views.alias(*_CANDIDATE, "other_entry"), "frauds", "honest"
-    )
-    return views.where(F.isnotnull("entry"))
+    counts = materialize(labelled.groupBy("merchant", "location").agg(*label_counts()))
+    merchant, location = node("merchant", "merchant"), node("location", "location")
+    both_ways = F.stack(F.lit(2), merchant, location, location, merchant)
+    views = counts.select(both_ways.alias("candidate", "other"), "frauds", "honest")
+    return views.where(F.isnotnull("candidate"))
 
 
-def _viable(overlaps: DataFrame, max_picks: int) -> DataFrame:
-    """Leave out candidates that stay harmful even if every pick takes their worst rows away."""
+def _proven_picks(overlaps: DataFrame, shortlist: int) -> Iterator[tuple[str, int, int]]:
+    """The next picks with their frauds and honest rows; at least one unless none is left."""
     gain = F.col("frauds") - F.col("honest")
-    relieved = F.sum(gain) - max_picks * F.least(F.min(gain), F.lit(0))
-    bounds = overlaps.groupBy(*_CANDIDATE).agg(F.least(relieved, F.max(gain)).alias("promise"))
-    return spread_join(overlaps, bounds.where("promise > 0"), _CANDIDATE, "semi")
+    gains = overlaps.groupBy("candidate").agg(F.sum(gain).alias("gain")).where("gain > 0")
+    leaders = [row.candidate for row in gains.orderBy(F.desc("gain"), "candidate").take(shortlist)]
+    if not leaders:
+        return
+
+    # At best, picking leaders takes just those rows from a candidate that count against it.
+    is_shared = F.col("other").isin(leaders)
+    ceiling = F.sum(F.when(is_shared & (gain < 0), 0).otherwise(gain)).alias("ceiling")
+    contenders = (
+        overlaps.groupBy("candidate")
+        .agg(F.sum("frauds").alias("frauds"), F.sum("honest").alias("honest"), ceiling)
+        .orderBy(~F.col("candidate").isin(leaders), F.desc("ceiling"), "candidate")
+        .take(2 * shortlist)
+    )
+    has_outsiders, last = len(contenders) == 2 * shortlist, contenders[-1]
+    frauds = {row.candidate: row.frauds for row in contenders}
+    honest = {row.candidate: row.honest for row in contenders}
+    shared = overlaps.where(is_shared & F.col("candidate").isin(list(frauds))).collect()
+
+    best = leaders[0]
+    while True:
+        yield best, frauds.pop(best), honest.pop(best)
+        if best not in leaders or not frauds:
+            return
+        for row in shared:
+            if row.other == best and row.candidate in frauds:
+                frauds[row.candidate] -= row.frauds
+                honest[row.candidate] -= row.honest
+        loss, best = min((honest[name] - frauds[name], name) for name in frauds)
+        if loss >= 0 or (has_outsiders and (loss, best) > (-last.ceiling, last.candidate)):
+            return

@@ -1,83 +1,89 @@
 """A fraud model that scores a transaction from its own fields.
 
-It is a logistic regression on hashed traits. Hashing needs no vocabulary, so the model has a
-fixed size however many merchants there are, unseen text gets a score, and scoring needs no join.
+The model is a scorecard, as in credit scoring. Each value of a trait gets its weight of evidence,
+and a logistic regression decides how far each trait is to be trusted. A transaction's points add
+up to its log odds of fraud, so every score can be explained from the table. Learning takes two
+passes over the examples, however many steps the regression needs.
 """
 
-from uuid import uuid4
+import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
+from tallywatch.functions import named
 from tallywatch.functions.text import match_name
 from tallywatch.functions.times import parse_time, time_literal
-from tallywatch.plans.models.traits import share_band, size_band, trait
-from tallywatch.plans.transactions import distinct_transactions, valid_rows
-from tallywatch.schemas import FLAG, NUMBER, WHOLE, schema_of
-from tallywatch.sources.files import Location
+from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
+from tallywatch.plans.transactions import distinct_transactions, label_counts, valid_rows
+from tallywatch.schemas import NUMBER, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
-from tallywatch.sources.scratch import materialize, small_table
-from tallywatch.sources.tables import output_folder, store
+from tallywatch.sources.scratch import materialize, materialize_counted, small_table
+from tallywatch.sources.tables import store
 
-_HASH_BUCKETS = 2**16
+# The trait that all transactions share. Its points are the intercept.
+_BASE = "base"
 
+# Each value is credited with this many average transactions, so that a rare one says little.
+_PRIOR_ROWS = 20
 
-class ModelStore:
-    """A folder of saved models. A numbered note, written last, makes a model the current one."""
+# The regression sees evidence in steps of this size, which leaves it few different examples.
+_EVIDENCE_STEP = 0.5
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._location = Location(spark, path)
-        self._notes = self._location / "_versions"
+# Scores that agree to this many places count as tied when their quality is measured.
+_SCORE_PLACES = 5
 
-    @property
-    def exists(self) -> bool:
-        return bool(self._note_names())
 
-    def save(self, model: LogisticRegressionModel) -> None:
-        name = f"model-{uuid4().hex}"
-        model.save(f"{self._location.path}/{name}")
-        self._notes.publish_text(f"{len(self._note_names()) + 1:08d}.txt", name)
+def train_model(transactions: DataFrame, min_share: float = 1e-5) -> DataFrame:
+    """A scorecard learned from every labelled transaction, each counted once.
 
-    def load(self) -> LogisticRegressionModel:
-        name = (self._notes / self._note_names()[-1]).read_text()
-        return LogisticRegressionModel.load(f"{self._location.path}/{name}")
-
-    def _note_names(self) -> list[str]:
-        return [name for name in self._notes.names() if name.endswith(".txt")]
-
-
-def train_model(transactions: DataFrame, penalty: float = 1e-4) -> LogisticRegressionModel:
-    """Learn from every labelled transaction, each counted once."""
+    Values that fewer than `min_share` of the transactions have get no points, like unseen ones.
+    """
+    traits = _traits()
     labelled = transactions.where(F.isnotnull("is_fraud"))
-    examples = materialize(
-        distinct_transactions(labelled, "is_fraud", _traits()).drop("transaction_id")
+    examples, totals = materialize_counted(
+        distinct_transactions(labelled, "is_fraud", *named(traits)).drop("transaction_id"),
+        frauds=F.count_if("is_fraud"),
     )
-    # One example of each class without traits keeps the model finite if the data lacks a class.
-    prior = small_table(transactions.sparkSession, [(True,), (False,)], schema_of(is_fraud=FLAG))
-    examples = examples.unionByName(prior.withColumn("traits", F.array()))
-    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return learner.fit(
-        _hashed(examples, _HASH_BUCKETS).withColumn("label", F.col("is_fraud").cast("double"))
+    rate = (totals["frauds"] + 1) / (totals["rows"] + 2)
+    frauds, honest = F.col("frauds"), F.col("honest")
+    lift = (frauds / rate + _PRIOR_ROWS) / (honest / (1 - rate) + _PRIOR_ROWS)
+    evidence = materialize(
+        examples.unpivot("is_fraud", list(traits), "trait", "value")
+        .groupBy("trait", "value")
+        .agg(*label_counts())
+        .where(frauds + honest >= min_share * totals["rows"])
+        .withColumn("points", F.log(lift))
     )
 
+    intercept, trust = math.log(rate / (1 - rate)), {}
+    if 0 < totals["frauds"] < totals["rows"]:
+        intercept, trust = _regress(examples, [name for name in traits if name != _BASE], evidence)
+    points = F.when(F.col("trait") == _BASE, intercept)
+    for name, weight in trust.items():
+        points = points.when(F.col("trait") == name, F.col("points") * weight)
+    return evidence.withColumn("points", points.otherwise(0.0))
+
 
-def with_scores(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def with_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
     """The rows, of a batch or a stream, with their `score`: the chance of fraud, from 0 to 1."""
-    scored = model.transform(_hashed(rows.select("*", _traits()), model.numFeatures))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    traits = _traits()
+    chance = 1 / (1 + F.exp(-sum(map(F.col, traits))))
+    scored = to_points(rows.withColumns(traits), traits, model)
+    return scored.select(*rows.columns, chance.alias("score"))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the label counts, and the area under the ROC curve if both classes occur."""
-    frauds, honest = scored.select(F.count_if("is_fraud"), F.count_if(~F.col("is_fraud"))).first()
-    labelled = scored.select("score", F.col("is_fraud").cast("double").alias("label")).dropna()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(labelled) if frauds and honest else None
+    levels = scored.groupBy(F.round("score", _SCORE_PLACES)).agg(*label_counts())
+    frauds = honest = ordered_pairs = 0
+    for level in sorted(levels.collect()):
+        ordered_pairs += level.frauds * (honest + level.honest / 2)
+        frauds, honest = frauds + level.frauds, honest + level.honest
+    area = ordered_pairs / (frauds * honest) if frauds and honest else None
     columns = schema_of(frauds=WHOLE, honest=WHOLE, area_under_roc=NUMBER)
     return small_table(scored.sparkSession, [(frauds, honest, area)], columns)
 
@@ -92,36 +98,46 @@ def fraud_classifier(
 ) -> DataFrame:
     """Learn fraud from the transactions before `score_from` and score the later ones.
 
-    The model is saved as `fraud_model` and loaded from there to score. Scores are stored as
+    The model is saved as `fraud_model` and read from there to score. Scores are stored as
     `fraud_scores`, and their quality against the later labels as `fraud_model_quality`.
     """
-    folder = output_folder(spark, output_dir)
     rows = valid_rows(read_transactions(spark, inputs))
     is_later = F.col("event_time") >= time_literal(score_from)
-    models = ModelStore(spark, f"{folder}/fraud_model")
-    models.save(train_model(rows.where(~is_later)))
+    model = store(train_model(rows.where(~is_later)), output_dir, "fraud_model")
 
-    scored = with_scores(rows.where(is_later), models.load())
-    scores = store(distinct_transactions(scored, "score", "is_fraud"), folder, "fraud_scores")
+    scored = with_scores(rows.where(is_later), model)
+    scores = store(distinct_transactions(scored, "score", "is_fraud"), output_dir, "fraud_scores")
     area = F.max("area_under_roc")
-    store(ranking_quality(scores), folder, "fraud_model_quality", area_under_roc=area)
+    store(ranking_quality(scores), output_dir, "fraud_model_quality", area_under_roc=area)
     return scores.drop("is_fraud")
 
 
-def _traits() -> Column:
+def _traits() -> dict[str, Column]:
     """What the model sees of a transaction. The labels are not part of it."""
-    traits = {
-        "amount": [size_band("amount", 2)],
-        "share": [share_band(), "transaction_type"],
-        "closing": [size_band("closing_balance")],
-        "type": ["transaction_type", "account_type"],
-        "country": ["is_foreign", "is_high_risk_country"],
-        "merchant": [match_name("merchant")],
-        "location": [match_name("location")],
-        "hour": [F.hour(parse_time("timestamp"))],
+    return {
+        _BASE: F.lit(""),
+        "amount_size": trait(size_band("amount", 2)),
+        "balance_share": trait(share_band(), "transaction_type"),
+        "closing_size": trait(size_band("closing_balance")),
+        "types": trait("transaction_type", "account_type"),
+        "country_flags": trait("is_foreign", "is_high_risk_country"),
+        "merchant_name": trait(match_name("merchant")),
+        "location_name": trait(match_name("location")),
+        "hour_of_day": trait(F.hour(parse_time("timestamp"))),
+        "own_account": trait("account_id"),
     }
-    return F.array(*[trait(F.lit(name), *parts) for name, parts in traits.items()]).alias("traits")
 
 
-def _hashed(rows: DataFrame, buckets: int) -> DataFrame:
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=buckets).transform(rows)
+def _regress(
+    examples: DataFrame, traits: list[str], evidence: DataFrame
+) -> tuple[float, dict[str, float]]:
+    """The intercept and each trait's weight in a logistic regression on the evidence."""
+    steps = [F.rint(F.col(name) / _EVIDENCE_STEP) * _EVIDENCE_STEP for name in traits]
+    profiles = materialize(
+        to_points(examples, traits, evidence)
+        .groupBy(*named(dict(zip(traits, steps))), F.col("is_fraud").cast("double").alias("label"))
+        .count()
+    )
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
+    model = learner.fit(profiles.withColumn("features", array_to_vector(F.array(*traits))))
+    return model.intercept, dict(zip(traits, map(float, model.coefficients.toArray())))

@@ -10,7 +10,7 @@ from tallywatch.functions.money import to_the_cent
 from tallywatch.functions.times import MICROSECOND, parse_time, seconds_between
 from tallywatch.operators.records import once_per_id
 from tallywatch.operators.skew import spread_join
-from tallywatch.operators.timeline import Nearest, Total
+from tallywatch.operators.timeline import Highest, Total
 from tallywatch.plans.transactions import account_timeline, bookings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
 from tallywatch.sources.tables import store
@@ -28,7 +28,7 @@ def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         past_amount=Total("exact", until=just_before),
         amount_before_7d=Total("exact", until=just_before - timedelta(days=7)),
         unrounded=Total("amount", until=just_before),
-        last_time=Nearest("event_time", until=just_before),
+        last_time=Highest("event_time", until=just_before),
     )
 
     visit = ["account_id", "merchant"]

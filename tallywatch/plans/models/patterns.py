@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
-from tallywatch.functions.text import non_empty
 from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize_counted
@@ -29,18 +28,14 @@ def frequent_patterns(transactions: DataFrame, min_frauds: int, min_share: float
     1 / `min_share` such items. With all other values blanked the rows collapse into few
     profiles, and a cube over these counts every pattern at once.
     """
-    labelled = transactions.where(F.isnotnull("is_fraud"))
-    items = [_item(name).alias(name) for name in ATTRIBUTES]
+    texts = {name: F.col(name).cast("string") for name in ATTRIBUTES}
+    labelled = transactions.where(F.isnotnull("is_fraud")).withColumns(texts)
     frauds, counts = materialize_counted(
-        distinct_transactions(labelled.where("is_fraud"), *items).drop("transaction_id")
+        distinct_transactions(labelled.where("is_fraud"), *ATTRIBUTES).drop("transaction_id")
     )
     needed = max(min_frauds, math.ceil(Decimal(repr(min_share)) * counts["rows"]))
-    item_counts = frauds.select(F.explode(F.array(*ATTRIBUTES))).dropna().groupBy("col").count()
-    frequent = [item for item, _ in item_counts.where(F.col("count") >= needed).collect()]
-
-    kept = [F.when(_item(name).isin(frequent), _item(name)).alias(name) for name in ATTRIBUTES]
     profiles = (
-        distinct_transactions(labelled, "is_fraud", *kept)
+        distinct_transactions(labelled, "is_fraud", *_frequent_values(frauds, needed))
         .groupBy(*ATTRIBUTES)
         .agg(F.count_if("is_fraud").alias("frauds"), F.count("*").alias("matches"))
     )
@@ -51,8 +46,9 @@ def frequent_patterns(transactions: DataFrame, min_frauds: int, min_share: float
     )
     has_no_blank = F.size(F.array_compact(F.array(*ATTRIBUTES))) == F.col("item_count")
     is_pattern = has_no_blank & (F.col("item_count") > 0)
+    items = [F.concat(F.lit(f"{name}="), name) for name in ATTRIBUTES]
     return patterns.where(is_pattern & (F.col("frauds") >= needed)).select(
-        F.concat_ws(" & ", *ATTRIBUTES).alias("pattern"),
+        F.concat_ws(" & ", *items).alias("pattern"),
         "item_count",
         "frauds",
         "matches",
@@ -68,5 +64,12 @@ def mine_fraud_patterns(
     return frequent_patterns(read_transactions(spark, inputs), min_frauds, min_share)
 
 
-def _item(name: str) -> Column:
-    return F.concat(F.lit(f"{name}="), non_empty(F.col(name).cast("string")))
+def _frequent_values(frauds: DataFrame, needed: int) -> list[Column]:
+    """The attributes, null unless they hold a non-empty value that `needed` of the frauds have."""
+    items = frauds.unpivot([], list(ATTRIBUTES), "name", "value").where("value != ''")
+    frequent = items.groupBy("name", "value").count().where(F.col("count") >= needed).collect()
+    columns = []
+    for name in ATTRIBUTES:
+        is_frequent = F.col(name).isin([item.value for item in frequent if item.name == name])
+        columns.append(F.when(is_frequent, F.col(name)).alias(name))
+    return columns

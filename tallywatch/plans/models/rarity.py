@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
-from tallywatch.plans.models.traits import share_band, size_band, trait
+from tallywatch.functions import named
+from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
 from tallywatch.plans.transactions import valid_transactions
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted
@@ -16,33 +17,20 @@ def rarity_scores(transactions: DataFrame, min_share: float) -> DataFrame:
     """Each valid transaction's surprise: the sum over its traits of −ln(share with that value).
 
     This is the histogram-based outlier score of Goldstein and Dengel (2012). Values rarer than
-    `min_share` all count as that rare, so a histogram has at most 1 / `min_share` rows and can be
-    broadcast.
+    `min_share` all count as that rare, so a histogram has at most 1 / `min_share` rows.
     """
     traits = _traits()
-    rows, counts = materialize_counted(
-        valid_transactions(transactions, *[value.alias(name) for name, value in traits.items()])
-    )
+    rows, counts = materialize_counted(valid_transactions(transactions, *named(traits)))
     share = F.col("count") / max(counts["rows"], 1)
-    histograms = materialize(
+    scorecard = materialize(
         rows.unpivot([], list(traits), "trait", "value")
         .groupBy("trait", "value")
         .count()
         .where(share >= min_share)
-        .withColumn("surprise", -F.log(share))
+        .withColumn("points", -F.log(share))
     )
-
-    scored = rows.withColumn("anomaly_score", F.lit(0.0))
-    surprise = F.coalesce("surprise", F.lit(-math.log(min_share)))
-    for name in traits:
-        histogram = histograms.where(F.col("trait") == name)
-        histogram = histogram.select(F.col("value").alias(name), "surprise")
-        scored = (
-            scored.join(F.broadcast(histogram), name, "left")
-            .withColumn("anomaly_score", F.col("anomaly_score") + surprise)
-            .drop("surprise")
-        )
-    return scored.select("transaction_id", "anomaly_score")
+    surprises = to_points(rows, traits, scorecard, unlisted=-math.log(min_share))
+    return surprises.select("transaction_id", sum(map(F.col, traits)).alias("anomaly_score"))
 
 
 @job

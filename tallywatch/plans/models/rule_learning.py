@@ -3,11 +3,16 @@
 A rule grows by one condition at a time, each chosen by its information gain (Quinlan, "Learning
 logical definitions from relations", 1990). It joins the list if it raises the list's F1 score,
 and the next rule is learned from the rows that are still uncovered. The transactions are first
-reduced to counts per set of satisfied conditions, so the search never reads them again.
+reduced to counts per combination of attributes, so the search never reads them again.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,28 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywatch.catalog import job
-from tallywatch.functions import all_of
+from tallywatch.functions import all_of, holds
 from tallywatch.functions.draws import Draws
-from tallywatch.plans.transactions import fitted_rules, valid_transactions, with_flags
-from tallywatch.rules import Rule, RuleSettings
+from tallywatch.functions.numbers import total_of
+from tallywatch.plans.models.conditions import (
+    RULE_ATTRIBUTES,
+    Condition,
+    attribute_columns,
+    fixed_conditions,
+    text_conditions,
+    without_unused_texts,
+)
+from tallywatch.plans.transactions import fitted_rules, label_counts, valid_transactions
+from tallywatch.rules import Rule, RuleSettings, any_fires
 from tallywatch.schemas import NUMBER, TEXT, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
-from tallywatch.sources.scratch import cached, materialize_counted, small_table
+from tallywatch.sources.scratch import materialize, materialize_counted, small_table
 from tallywatch.sources.tables import store
 
-# The limits that a rule may use: numbers that are easy to read out and to remember.
-_MONEY_LIMITS = (0, *(lead * 10**power for power in range(1, 7) for lead in (1, 2, 5)))
-_SHARE_LIMITS = (0.25, 0.5, 0.75, 0.9, 1)
-
-_TEXT_COLUMNS = ("account_type", "transaction_type", "merchant", "location")
-_OTHER_COLUMNS = (
-    "amount",
-    "opening_balance",
-    "closing_balance",
-    "is_foreign",
-    "is_high_risk_country",
-)
-
 _LEARNED_RULES = schema_of(
     rule_no=T.IntegerType(),
     reason=TEXT,
@@ -52,21 +53,32 @@ _LEARNED_RULES = schema_of(
 )
 
 
-class Condition(NamedTuple):
-    """A test on a transaction, in words and as a Spark SQL expression."""
+@dataclass(frozen=True)
+class RuleSearch:
+    """How long the learned list may get.
+
+    Attributes:
+        max_rules: The most rules in the list.
+        max_conditions: The most conditions in one rule.
+        min_share: The share of all frauds that a rule must catch.
+        held_out_share: The share of the transactions that is kept back to measure the list.
+    """
 
-    words: str
-    sql: str
+    max_rules: int = 8
+    max_conditions: int = 3
+    min_share: float = 0.005
+    held_out_share: float = 0.25
 
 
 class Tally(NamedTuple):
     """The labels of a set of rows."""
 
-    frauds: int
-    honest: int
+    frauds: int = 0
+    honest: int = 0
 
-    def plus(self, other: "Tally") -> "Tally":
-        return Tally(self.frauds + other.frauds, self.honest + other.honest)
+    @classmethod
+    def total(cls, tallies: Iterable[Tally]) -> Tally:
+        return cls(*map(sum, zip(*tallies)))
 
     @property
     def precision(self) -> float | None:
@@ -82,63 +94,57 @@ class Tally(NamedTuple):
         return self.precision, self.frauds / all_frauds, self.f1(all_frauds)
 
 
+class _Draft(NamedTuple):
+    """A rule, and the still uncovered rows that it catches."""
+
+    conditions: list[Condition]
+    caught: Tally
+
+    @property
+    def fires(self) -> Column:
+        return all_of(condition.holds for condition in self.conditions)
+
+
 def learn_rules(
     transactions: DataFrame,
-    max_rules: int,
-    max_conditions: int,
-    min_share: float,
-    held_out_share: float,
+    search: RuleSearch = RuleSearch(),
     settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """One row per learned rule, with the training rows that it is the first to catch.
 
-    Each rule catches at least `min_share` of the frauds. The `list_` rates are those of the rules
-    up to this one, and the `standard_` rates those of the standard rules, both on held-out rows
-    that played no part in learning.
+    The `list_` rates are those of the rules up to this one, and the `standard_` rates those of the
+    standard rules, both on held-out rows that played no part in learning.
     """
     fraud, held_out = F.col("is_fraud"), F.col("held_out")
     labelled = valid_transactions(
-        with_flags(transactions.where(fraud.isNotNull()), fitted_rules(transactions, settings)),
-        *_TEXT_COLUMNS,
-        *_OTHER_COLUMNS,
+        transactions.where(fraud.isNotNull()),
+        *attribute_columns(),
         "is_fraud",
-        "is_flagged",
-        Draws().chance("held_out", held_out_share).alias("held_out"),
+        holds(any_fires(fitted_rules(transactions, settings))).alias("is_flagged"),
+        Draws().chance("held_out", search.held_out_share).alias("held_out"),
     )
     rows, totals = materialize_counted(
         labelled.drop("transaction_id"),
         frauds=F.count_if(fraud & ~held_out),
         honest=F.count_if(~fraud & ~held_out),
     )
-    needed = max(2, math.ceil(min_share * totals["frauds"]))
-    conditions = [*_fixed_conditions(), *_text_conditions(rows.where(~held_out), needed)]
-    tests = ", ".join(f"IF({each.sql}, {number}, NULL)" for number, each in enumerate(conditions))
-    satisfied = F.expr(f"array_compact(array({tests}))").alias("satisfied")
-
-    with cached(rows.groupBy(satisfied, "held_out", "is_flagged").agg(*_labels())) as profiles:
-        everything = Tally(totals["frauds"], totals["honest"])
-        learned = _cover(profiles.where(~held_out), everything, needed, max_rules, max_conditions)
-        flagged_by, so_far = [F.lit(True), F.col("is_flagged")], F.lit(False)
-        for numbers, _ in learned:
-            so_far = so_far | _satisfies(numbers)
-            flagged_by.append(so_far)
-        tallies = profiles.where(held_out).select(*map(_tally, flagged_by)).first()
-
-    unseen, standard, *lists = (Tally(*tally) for tally in tallies)
-    results = []
-    for rule_no, ((numbers, caught), flagged) in enumerate(zip(learned, lists), 1):
-        words = " and ".join(conditions[number].words for number in numbers)
-        sql = " AND ".join(conditions[number].sql for number in numbers)
-        rates = (*flagged.rates(unseen.frauds), *standard.rates(unseen.frauds))
-        results.append((rule_no, words[0].upper() + words[1:], sql, *caught, *rates))
-    return small_table(transactions.sparkSession, results, _LEARNED_RULES)
+    training = Tally(totals["frauds"], totals["honest"])
+    min_frauds = max(2, math.ceil(search.min_share * training.frauds))
+    conditions = [*fixed_conditions(), *text_conditions(rows.where(~held_out), min_frauds)]
+    profiles = materialize(
+        rows.withColumns(without_unused_texts(conditions))
+        .groupBy(*RULE_ATTRIBUTES, "held_out", "is_flagged")
+        .agg(*label_counts())
+    )
+    learned = _cover(profiles.where(~held_out), training, conditions, min_frauds, search)
+    return _report(learned, profiles.where(held_out))
 
 
 def as_rules(learned: DataFrame) -> list[Rule]:
     """The result of `learn_rules` as rules that score a batch or a stream."""
     return [
         Rule(f"learned_{row.rule_no}", F.expr(row.condition), row.reason)
-        for row in learned.orderBy("rule_no").collect()
+        for row in sorted(learned.select("rule_no", "condition", "reason").collect())
     ]
 
 
@@ -148,120 +154,81 @@ def learn_readable_rules(
     inputs: Inputs,
     output_dir: str | None = None,
     *,
-    max_rules: int = 8,
-    max_conditions: int = 3,
-    min_share: float = 0.005,
-    held_out_share: float = 0.25,
+    search: RuleSearch = RuleSearch(),
     rules: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Learn a few readable rules from the labels and compare them with the standard ones.
 
     They are stored as `learned_rules`, each with a reason text and a condition in Spark SQL.
     """
-    transactions = read_transactions(spark, inputs)
-    learned = learn_rules(transactions, max_rules, max_conditions, min_share, held_out_share, rules)
+    learned = learn_rules(read_transactions(spark, inputs), search, rules)
     return store(learned, output_dir, "learned_rules")
 
 
 def _cover(
-    profiles: DataFrame, everything: Tally, needed: int, max_rules: int, max_conditions: int
-) -> list[tuple[list[int], Tally]]:
-    """The rules as condition numbers, each with the rows that it is the first to catch."""
-    learned, caught = [], Tally(0, 0)
-    while len(learned) < max_rules:
-        uncovered = Tally(everything.frauds - caught.frauds, everything.honest - caught.honest)
-        stages = _grow(profiles, uncovered, needed, max_conditions)
-        if not stages:
-            break
-        numbers, tally = max(stages, key=lambda stage: caught.plus(stage[1]).f1(everything.frauds))
-        if caught.plus(tally).f1(everything.frauds) <= caught.f1(everything.frauds):
+    profiles: DataFrame,
+    everything: Tally,
+    conditions: Sequence[Condition],
+    min_frauds: int,
+    search: RuleSearch,
+) -> list[_Draft]:
+    """Add rules to a list for as long as they raise its F1 score."""
+    learned, uncovered = [], everything
+
+    def f1_with(*added: _Draft) -> float:
+        return Tally.total(rule.caught for rule in (*learned, *added)).f1(everything.frauds)
+
+    while len(learned) < search.max_rules:
+        drafts, draft = [], _Draft([], uncovered)
+        while len(drafts) < search.max_conditions:
+            draft = _extend(draft, profiles, conditions, min_frauds)
+            if draft is None:
+                break
+            drafts.append(draft)
+        best = max(drafts, key=f1_with, default=None)
+        if best is None or f1_with(best) <= f1_with():
             break
-        learned.append((numbers, tally))
-        caught = caught.plus(tally)
-        profiles = profiles.where(~_satisfies(numbers))
+        learned.append(best)
+        uncovered = Tally(*(left - caught for left, caught in zip(uncovered, best.caught)))
+        profiles = profiles.where(~best.fires)
     return learned
 
 
-def _grow(
-    profiles: DataFrame, matched: Tally, needed: int, max_conditions: int
-) -> list[tuple[list[int], Tally]]:
-    """One rule at each of its lengths, with the rows that it then matches."""
-    stages, numbers = [], []
-    while len(numbers) < max_conditions and matched.honest:
-        matching = profiles.where(_satisfies(numbers)).withColumn("number", F.explode("satisfied"))
-        options = matching.groupBy("number").agg(F.sum("frauds"), F.sum("honest")).collect()
-        tallies = {number: Tally(*labels) for number, *labels in sorted(options)}
-        gains = {
-            number: tally.frauds * math.log(tally.precision / matched.precision)
-            for number, tally in tallies.items()
-            if tally.frauds >= needed and tally.precision > matched.precision
-        }
-        if not gains:
-            break
-        best = max(gains, key=gains.get)
-        numbers, matched = [*numbers, best], tallies[best]
-        stages.append((numbers, matched))
-    return stages
-
-
-def _fixed_conditions() -> list[Condition]:
-    conditions = [
-        Condition("made abroad", "is_foreign"),
-        Condition("in a high-risk country", "is_high_risk_country"),
-    ]
-    share = "nanvl(try_divide(amount, opening_balance), NULL)"
-    for relation, operator in (("at least", ">="), ("below", "<")):
-        conditions += [
-            Condition(
-                f"{name.replace('_', ' ')} {relation} ₹{limit}",
-                f"nanvl({name}, NULL) {operator} {limit}",
-            )
-            for name in ("amount", "closing_balance")
-            for limit in _MONEY_LIMITS
-        ]
-        conditions += [
-            Condition(
-                f"amount {relation} {limit:.0%} of the opening balance",
-                f"{share} {operator} {limit}",
-            )
-            for limit in _SHARE_LIMITS
-        ]
-    return conditions
-
-
-def _text_conditions(rows: DataFrame, needed: int) -> list[Condition]:
-    """A condition per text with `needed` frauds; a column's mostly fraudulent texts share one.
-
-    As `needed` is a fixed share of all frauds, the number of such texts is bounded.
-    """
-    cells = rows.unpivot("is_fraud", list(_TEXT_COLUMNS), "name", "text").dropna()
-    counts = cells.groupBy("name", "text").agg(*_labels())
-    frequent = sorted(counts.where(F.col("frauds") >= needed).collect())
-    conditions = []
-    for name in _TEXT_COLUMNS:
-        own = [row for row in frequent if row.name == name]
-        risky = [row.text for row in own if row.frauds > row.honest]
-        for texts in filter(None, [risky, *([row.text] for row in own)]):
-            literals = ", ".join(map(_sql_text, texts))
-            words = f"{name.replace('_', ' ')} is {' or '.join(texts)}"
-            conditions.append(Condition(words, f"{name} IN ({literals})"))
-    return conditions
-
+def _extend(
+    draft: _Draft, profiles: DataFrame, conditions: Sequence[Condition], min_frauds: int
+) -> _Draft | None:
+    """The draft with the most informative further condition; None if none makes it more precise."""
+    if not draft.caught.honest or draft.caught.frauds < min_frauds:
+        return None
+    cells = profiles.where(draft.fires).unpivot(Tally._fields, RULE_ATTRIBUTES, "name", "value")
+    counts = cells.groupBy("name", "value").sum(*Tally._fields).collect()
+    histograms = {(name, value): Tally(*labels) for name, value, *labels in counts}
 
-def _sql_text(text: str) -> str:
-    """A Spark SQL string literal. An escaped brace keeps `${...}` from being substituted."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
-    return f"'{escaped}'"
+    options = []
+    for condition in conditions:
+        own = (histograms.get((condition.attribute, value), Tally()) for value in condition.values)
+        caught = Tally.total(own)
+        if caught.frauds >= min_frauds and caught.precision > draft.caught.precision:
+            options.append(_Draft([*draft.conditions, condition], caught))
 
+    def gain(option: _Draft) -> float:
+        return option.caught.frauds * math.log(option.caught.precision / draft.caught.precision)
 
-def _satisfies(numbers: Sequence[int]) -> Column:
-    return all_of(F.array_contains("satisfied", number) for number in numbers)
+    return max(options, key=gain, default=None)
 
 
-def _labels() -> list[Column]:
-    return [F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("honest")]
+def _report(learned: Sequence[_Draft], held_out: DataFrame) -> DataFrame:
+    lists = accumulate((rule.fires for rule in learned), or_)
+    tallies = held_out.select(*map(_tally, [F.lit(True), F.col("is_flagged"), *lists])).first()
+    unseen, standard, *by_list = (Tally(*tally) for tally in tallies)
+    rows = []
+    for rule_no, (rule, hits) in enumerate(zip(learned, by_list), 1):
+        words = " and ".join(condition.words for condition in rule.conditions)
+        sql = " AND ".join(condition.sql for condition in rule.conditions)
+        rates = (*hits.rates(unseen.frauds), *standard.rates(unseen.frauds))
+        rows.append((rule_no, words[0].upper() + words[1:], sql, *rule.caught, *rates))
+    return small_table(held_out.sparkSession, rows, _LEARNED_RULES)
 
 
 def _tally(where: Column) -> Column:
-    sums = [F.coalesce(F.sum(F.when(where, F.col(name))), F.lit(0)) for name in Tally._fields]
-    return F.array(*sums)
+    return F.array(*[total_of(name, where) for name in Tally._fields])

@@ -1,6 +1,12 @@
-"""Coarse, never-null descriptions of a single transaction, shared by the models."""
+"""Coarse, never-null descriptions of a single transaction, and scorecards that give them points.
 
-from pyspark.sql import Column
+A scorecard is a table of `trait`, `value` and `points`. It lists only values that a set share of
+all rows have, so its size does not grow with the data and it can be broadcast.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName, as_column
@@ -29,3 +35,15 @@ def trait(*parts: ColumnOrName) -> Column:
     """The parts as one text, in which a missing part is a value like any other."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit("?")) for part in parts]
     return F.concat_ws("|", *texts)
+
+
+def to_points(
+    rows: DataFrame, traits: Iterable[str], scorecard: DataFrame, unlisted: float = 0.0
+) -> DataFrame:
+    """The rows with each trait column replaced by its points. All lookups share one broadcast."""
+    lookup = F.broadcast(scorecard.select(F.xxhash64("trait", "value").alias("_entry"), "points"))
+    points = F.coalesce("points", F.lit(unlisted))
+    for name in traits:
+        listed = rows.join(lookup, F.xxhash64(F.lit(name), name) == F.col("_entry"), "left")
+        rows = listed.withColumn(name, points).drop("_entry", "points")
+    return rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.functions.text import digits_of, match_name, one_line
 from tallywatch.operators.graphs import connected_components, nearest_sources
-from tallywatch.operators.records import once_per_id
+from tallywatch.operators.records import distinct_ids, once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.plans.networks.nodes import node, node_id, node_kind
 from tallywatch.sources.inputs import Inputs, read_accounts, read_customers, read_transactions
@@ -39,8 +39,9 @@ def rings(customers: DataFrame) -> DataFrame:
     summaries = members.groupBy("component").agg(
         F.min("customer_id").alias("ring_id"), F.count("*").alias("ring_size")
     )
-    everyone = once_per_id(customers.select("customer_id"), "customer_id")
-    return everyone.join(spread_join(members, summaries, "component"), "customer_id", "left").select(
+    in_rings = spread_join(members, summaries, "component")
+    everyone = distinct_ids(customers, "customer_id")
+    return everyone.join(in_rings, "customer_id", "left").select(
         "customer_id",
         F.coalesce("ring_id", "customer_id").alias("ring_id"),
         F.coalesce("ring_size", F.lit(1)).alias("ring_size"),
@@ -59,8 +60,8 @@ def customers_with_fraud(
     """The ids of known customers who own an account with a labelled fraud."""
     hit = transactions.where("is_fraud").select("account_id").distinct()
     owners = once_per_id(accounts, "account_id", "customer_id").join(hit, "account_id")
-    known = once_per_id(customers.select("customer_id"), "customer_id")
-    return owners.select("customer_id").distinct().join(known, "customer_id")
+    known = distinct_ids(customers, "customer_id")
+    return distinct_ids(owners, "customer_id").join(known, "customer_id")
 
 
 def hops_to(sources: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def hops_to(sources: DataFrame, customers: DataFrame) -> DataFrame:
     is_pair = F.col("holders") == 2
     edges = shared_contacts(customers).select(
         node("customer", "customer_id").alias("node"),
-        F.when(is_pair, node("customer", "first_id")).otherwise(F.col("contact")).alias("neighbour"),
+        F.coalesce(F.when(is_pair, node("customer", "first_id")), "contact").alias("neighbour"),
         F.when(is_pair, 2).otherwise(1).alias("length"),
     )
     starts = sources.select(node("customer", "customer_id").alias("node"))

@@ -40,7 +40,7 @@ def risk_propagation(
 
 
 def fraud_core(transactions: DataFrame, min_neighbours: int) -> DataFrame:
-    """Accounts and merchants that each share frauds with at least `min_neighbours` of the others."""
+    """Accounts and merchants that each share frauds with `min_neighbours` or more of the rest."""
     core = k_core(dealings(transactions.where("is_fraud")), min_neighbours)
     return core.select(*_node_columns(), F.col("degree").alias("core_degree"))
 

@@ -9,7 +9,7 @@ from tallywatch.catalog import job
 from tallywatch.functions.money import money_total
 from tallywatch.functions.numbers import is_number
 from tallywatch.operators.records import first_per_key
-from tallywatch.operators.timeline import Nearest, Total
+from tallywatch.operators.timeline import Highest, Nearest, Total
 from tallywatch.plans.transactions import (
     BOOKING_ORDER,
     account_timeline,
@@ -70,7 +70,7 @@ def bundled_alerts(
     rows = flagged_rows(transactions, settings)
     timeline, alerts = account_timeline(rows), bookings(rows, "amount", *FLAG_COLUMNS)
     pause = F.col("event_time") - F.col("previous_time")
-    marked = timeline.before(alerts, distinct=True, previous_time=Nearest("event_time")).withColumn(
+    marked = timeline.before(alerts, distinct=True, previous_time=Highest("event_time")).withColumn(
         "opens", F.when(pause.isNull() | (pause > max_pause), F.col("transaction_id"))
     )
     return (

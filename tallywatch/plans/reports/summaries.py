@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
+from tallywatch.functions import named
 from tallywatch.functions.money import money_total
 from tallywatch.functions.text import match_name
-from tallywatch.operators.records import once_per_id
+from tallywatch.operators.records import distinct_ids, once_per_id
 from tallywatch.plans.transactions import event_date, scored_transactions
 from tallywatch.rules import RuleSettings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_customers, read_transactions
@@ -39,7 +40,7 @@ def risk_by_customer(
             F.max("last_flagged_at").alias("last_flagged_at"),
         )
     )
-    everyone = once_per_id(customers.select("customer_id"), "customer_id")
+    everyone = distinct_ids(customers, "customer_id")
     return everyone.join(per_customer, "customer_id", "left").fillna(0)
 
 
@@ -111,7 +112,7 @@ def alerts_by_day_and_type(
         scored.groupBy(*dimensions, _flagged_account())
         .agg(*_alert_counts())
         .cube(*dimensions)
-        .agg(grain.alias("grain"), *[value.alias(name) for name, value in figures.items()])
+        .agg(grain.alias("grain"), *named(figures))
         .select("grain", *dimensions, *figures)
     )
 

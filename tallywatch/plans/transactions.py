@@ -36,6 +36,11 @@ def event_date() -> Column:
     return F.col("event_time").cast("date").alias("event_date")
 
 
+def label_counts() -> list[Column]:
+    """Aggregates: the numbers of `frauds` and of `honest` rows. A null label is neither."""
+    return [F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("honest")]
+
+
 def valid_rows(transactions: DataFrame) -> DataFrame:
     """Rows with an id, an account, a usable amount and a valid `event_time`; repeats stay."""
     identified = F.isnotnull("transaction_id") & F.isnotnull("account_id")

@@ -23,7 +23,10 @@ def columns_of_type(schema: T.StructType, kind: T.DataType) -> list[str]:
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of bank record, which travels on its own topic and lands in its own table."""
+    """One kind of bank record, which travels on its own topic and lands in its own table.
+
+    Its `core_columns` are the few that consumers keep if they do not need the whole record.
+    """
 
     name: str
     table: str
@@ -39,11 +42,6 @@ class Entity:
     def plural(self) -> str:
         return f"{self.name}s"
 
-    @property
-    def core_schema(self) -> T.StructType:
-        """The few columns kept by consumers that do not need the whole record."""
-        return T.StructType([self.schema[name] for name in self.core_columns])
-
 
 CUSTOMER = Entity(
     name="customer",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallywatch.schemas import ACCOUNT, CUSTOMER, INPUT_TABLES, TRANSACTION
-from tallywatch.sources.tables import Table
+from tallywatch.sources.tables import read_table
 
-# A folder that holds each table as <name>.parquet, or the path of each table by its name.
-Inputs = str | Mapping[str, str]
+# A folder that holds each table as <name>.parquet, or each table's path or rows by its name.
+Inputs = str | Mapping[str, str | DataFrame]
 
 
 class SchemaError(ValueError):
@@ -33,16 +33,16 @@ def input_path(inputs: Inputs, name: str) -> str:
     """Where the table of that name lies."""
     if not isinstance(inputs, Mapping):
         return f"{str(inputs).rstrip('/')}/{name}.parquet"
-    if name not in inputs:
+    if name not in inputs or isinstance(inputs[name], DataFrame):
         raise KeyError(f"This job needs a path for the table {name}")
     return str(inputs[name])
 
 
 def read_input(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """An input table: plain Parquet, a stream's landing folder, or the result of another job."""
-    path = input_path(inputs, name)
-    table = Table(spark, path)
-    rows = table.read() if table.exists else spark.read.parquet(path)
+    rows = inputs.get(name) if isinstance(inputs, Mapping) else None
+    if not isinstance(rows, DataFrame):
+        rows = read_table(spark, input_path(inputs, name))
     return require_columns(rows, INPUT_TABLES[name], name)
 
 

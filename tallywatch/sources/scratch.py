@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallywatch.functions import named
 from tallywatch.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,8 +54,7 @@ def write_counted(
 ) -> dict[str, Any]:
     """Run a write and return its number of `rows` and other aggregates, without a second pass."""
     observation = Observation()
-    aggregates = [value.alias(name) for name, value in {"rows": F.count("*"), **metrics}.items()]
-    write(rows.observe(observation, *aggregates))
+    write(rows.observe(observation, F.count("*").alias("rows"), *named(metrics)))
     return observation.get
 
 

@@ -8,6 +8,9 @@ from tallywatch.sources.files import Location
 _MIN_TASK_BYTES = 512 * 1024
 _MAX_ROW_GROUP_BYTES = 128 * 1024**2
 
+# By default, Spark cuts no file into pieces smaller than this.
+_MIN_SPLIT_BYTES = 4 * 1024**2
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself goes by for a broadcast. After a join it errs far upwards."""
@@ -33,9 +36,11 @@ def across_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     if tasks < 2 or size > cores * _MAX_ROW_GROUP_BYTES:
         return rows
     files = [path for path in stored.inputFiles() if path.endswith(".parquet")]
-    if not files or 2 * len(files) * Location.of_uri(spark, files[0]).row_groups() > tasks:
+    if not files:
         return rows
-    return rows.repartition(tasks)
+    row_groups = len(files) * Location.of_uri(spark, files[0]).row_groups()
+    readers = min(row_groups, len(files) + size // _MIN_SPLIT_BYTES)
+    return rows.repartition(tasks) if 2 * readers <= tasks else rows
 
 
 def _plan_bytes(plan) -> int:

@@ -44,6 +44,9 @@ _CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
+# The column that orders the changes in a `KeyedTable`.
+_REVISION = "_revision"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its results: the folder given, or scratch space for a trial run."""
@@ -212,8 +215,6 @@ class KeyedTable:
     of rows per key into one, and must accept its own output among its input.
     """
 
-    _REVISION = "_revision"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -224,7 +225,7 @@ class KeyedTable:
     ):
         self._table = Table(spark, path)
         self.key = list(key)
-        self._merge = merge or (lambda rows: last_per_key(rows, key, [self._REVISION]))
+        self._merge = merge or (lambda rows: last_per_key(rows, key, [_REVISION]))
         self._merge_after = merge_after
 
     @property
@@ -237,7 +238,7 @@ class KeyedTable:
 
     def changes(self) -> DataFrame:
         """The stored rows without merging them, so outdated ones may be among them."""
-        return self._table.read().drop(self._REVISION)
+        return self._table.read().drop(_REVISION)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> dict[str, Any]:
         """Apply rows with distinct keys, unless they are a batch that was applied before."""
@@ -253,11 +254,11 @@ class KeyedTable:
             rows = rows.join(keys.select(*self.key), self.key, "semi").select(*rows.columns)
         if len(self._table.version.folders) > 1:
             rows = self._merge(rows)
-        return rows.drop(self._REVISION)
+        return rows.drop(_REVISION)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         number = self._table.version.number if self._table.exists else 0
-        return rows.withColumn(self._REVISION, F.lit(number))
+        return rows.withColumn(_REVISION, F.lit(number))
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str, **metrics: Column) -> DataFrame:
@@ -266,3 +267,12 @@ def store(rows: DataFrame, output_dir: str | None, name: str, **metrics: Column)
     table = Table(spark, f"{output_folder(spark, output_dir)}/{name}")
     table.replace(rows, **metrics)
     return table.read()
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a `Table`, of a stream's landing folder, or of plain Parquet."""
+    table = Table(spark, path)
+    rows = table.read() if table.exists else spark.read.parquet(str(path))
+    if _REVISION in rows.columns:
+        raise ValueError(f"{path} holds changes that have to be merged; open it as a KeyedTable")
+    return rows

@@ -20,6 +20,9 @@ from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import Inputs, input_path
 from tallywatch.sources.sizes import across_cores
 
+# Spark numbers the rows of a task in this many of the lower bits of a row's serial number.
+_ROW_NUMBER_BITS = 33
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -78,6 +81,35 @@ def kafka_options(settings: StreamSettings, topics: Sequence[str]) -> dict[str,
     return options | settings.options
 
 
+def kafka_sink_options(brokers: str) -> dict[str, str]:
+    """Options under which a write succeeds only once all replicas hold every message."""
+    return {
+        "kafka.bootstrap.servers": brokers,
+        "kafka.acks": "all",
+        "kafka.enable.idempotence": "true",
+    }
+
+
+def deliver_to_folder(messages: DataFrame, path: str) -> DataFrame:
+    """Add rows with `topic` and `value` to a folder of messages, and return them as stored.
+
+    Each writing task acts as a partition, whose offsets start above all those in the folder.
+    """
+    spark, first_offset = messages.sparkSession, 0
+    if Location(spark, path).exists():
+        (last,) = spark.read.schema(MESSAGES).parquet(path).select(F.max("msg_offset")).first()
+        first_offset = 0 if last is None else last + 1
+    placed = messages.withColumns(
+        {
+            "partition_no": F.spark_partition_id().cast("long"),
+            "msg_offset": F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS + first_offset,
+            "arrived_at": from_instant(F.current_timestamp()),
+        }
+    )
+    placed.write.mode("append").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path).where(F.col("msg_offset") >= first_offset)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages, with arrival times in UTC."""
     return records.select(
@@ -126,15 +158,13 @@ def decode(messages: DataFrame, **expected: tuple[str, T.StructType]) -> DataFra
     return computed_once(messages.withColumns(parsed), **checked).drop(*parsed)
 
 
-def topic_records(messages: DataFrame, topic: str, schema: T.StructType) -> DataFrame:
-    """One row per message of the topic: its place in arrival order and the schema's fields.
+def records_of(messages: DataFrame, entity: Entity, topics: Topics, *fields: str) -> DataFrame:
+    """One row per message of the entity's topic: its place in arrival order and its record.
 
-    An unreadable message is null in all fields.
+    Naming the `fields` that are needed saves up to half of the parsing. An unreadable message is
+    null in all of them.
     """
+    topic, names = topics.of(entity), fields or entity.schema.names
+    schema = T.StructType([entity.schema[name] for name in names])
     decoded = decode(messages.where(F.col("topic") == topic), record=(topic, schema))
-    return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in schema.names])
-
-
-def records_of(messages: DataFrame, entity: Entity, topics: Topics = Topics()) -> DataFrame:
-    """`topic_records` of the entity's topic, under its full schema."""
-    return topic_records(messages, topics.of(entity), entity.schema)
+    return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in names])

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
+from tallywatch.functions.numbers import unsigned_zero
 from tallywatch.functions.times import parse_time
 from tallywatch.operators.skew import spread_join
 from tallywatch.plans.exchange.denormalize import denormalize, distinct_owned_accounts
 from tallywatch.schemas import ACCOUNT, TRANSACTION
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import Table
 from tallywatch.sources.topics import StreamSettings
+from tallywatch.streaming.repeats import thin_copies
 from tallywatch.streaming.runner import StreamRun
 from tallywatch.streaming.timeliness import is_on_time, with_watermark
 
@@ -33,8 +34,7 @@ def stream_denormalize(
     """
     owned = distinct_owned_accounts(spark, inputs)
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        matched = Table(spark, run.path("denormalized_stream"))
-        unmatched = Table(spark, run.path("unmatched_transactions"))
+        matched, unmatched = run.table("denormalized_stream"), run.table("unmatched_transactions")
 
         def enrich(batch: DataFrame, batch_id: int | None) -> None:
             records = materialize(batch)
@@ -72,7 +72,7 @@ def early_uses(
             "transaction_id",
             F.col("account_id").alias("used_account"),
             "event_time",
-            (F.col("amount") + 0.0).alias("amount"),
+            unsigned_zero("amount").alias("amount"),
             F.pmod(F.hash("transaction_id"), F.lit(lanes)).alias("used_lane"),
         )
     )
@@ -83,11 +83,10 @@ def early_uses(
         & (used >= opened)
         & (used <= opened + period)
     )
-    openings = with_watermark(openings, "opened_at", "opened", tolerance, stream).dropDuplicates()
-    uses = with_watermark(uses, "event_time", "used", tolerance, stream).dropDuplicates()
-    return uses.join(openings, belongs).select(
-        "transaction_id", "account_id", "opened_at", "event_time", "amount"
-    )
+    openings = with_watermark(thin_copies(openings), "opened_at", "opened", tolerance, stream)
+    uses = with_watermark(thin_copies(uses), "event_time", "used", tolerance, stream)
+    pairs = uses.dropDuplicates().join(openings.dropDuplicates(), belongs)
+    return pairs.select("transaction_id", "account_id", "opened_at", "event_time", "amount")
 
 
 @job
@@ -108,7 +107,8 @@ def stream_new_account_activity(
     """
     period, tolerance = timedelta(hours=hours), timedelta(days=tolerance_days)
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        accounts, transactions = run.records(ACCOUNT), run.records(TRANSACTION)
+        accounts = run.records(ACCOUNT, "account_id", "created_at")
+        transactions = run.records(TRANSACTION, *TRANSACTION.core_columns)
         pairs = early_uses(accounts, transactions, period, tolerance, lanes, stream)
         run.land(pairs, "new_account_activity")
     return run.landed("new_account_activity")

@@ -107,7 +107,8 @@ def stream_running_ledger(
     """Keep each landed account's running balance, booking every transaction once as it arrives."""
     with StreamRun(spark, inputs, output_dir, stream) as run:
         ledger = RunningLedger(spark, run.folder, read_accounts(spark, inputs))
-        bookable = run.records(TRANSACTION).dropna(subset=_BOOKING).where(is_money("amount"))
+        records = run.records(TRANSACTION, *_BOOKING, "amount", "transaction_type")
+        bookable = records.dropna(subset=_BOOKING).where(is_money("amount"))
         run.each_batch(bookable.select(*_ARRIVAL), "ledger", ledger.book)
     return ledger.entries.read().select(
         "account_id", "entry_no", "transaction_id", "ledger_opening", "ledger_closing"

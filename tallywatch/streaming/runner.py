@@ -49,6 +49,8 @@ class StreamRun:
         self.folder = output_folder(spark, output_dir)
         self.settings = settings
         self._queries: list[StreamingQuery] = []
+        self._tables: dict[str, Table] = {}
+        self._checked_batches: dict[str, int] = {}
         self._schemas: dict[str, T.StructType] = {}
         self._idle_handlers: dict[str, Callable[[DataFrame, int | None], object]] = {}
 
@@ -70,17 +72,19 @@ class StreamRun:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
-        """The job's table of that name, as it is now."""
-        return Table(self.spark, self.path(name))
+        """The job's table of that name."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.path(name))
+        return self._tables[name]
 
     def messages(self, *entities: Entity) -> DataFrame:
         """A stream that subscribes to just the topics of these entities."""
         topics = [self.settings.topics.of(entity) for entity in entities]
         return stream_messages(self.spark, self.inputs, self.settings, topics)
 
-    def records(self, entity: Entity) -> DataFrame:
-        """A stream of the entity's decoded records, each with its place in arrival order."""
-        return records_of(self.messages(entity), entity, self.settings.topics)
+    def records(self, entity: Entity, *fields: str) -> DataFrame:
+        """The entity's records, or just the given fields, with their place in arrival order."""
+        return records_of(self.messages(entity), entity, self.settings.topics, *fields)
 
     def land(self, rows: DataFrame, name: str) -> None:
         """Append a stream to a Parquet folder, exactly once by way of the sink's own log."""
@@ -160,7 +164,11 @@ class StreamRun:
                 self._check_nothing_dropped(query)
 
     def _check_nothing_dropped(self, query: StreamingQuery) -> None:
-        for progress in query.recentProgress:
+        latest, checked = query.lastProgress, self._checked_batches.get(query.id, -1)
+        if latest is None:
+            return
+        self._checked_batches[query.id] = latest.batchId
+        for progress in [latest] if latest.batchId <= checked + 1 else query.recentProgress:
             if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
                 raise DisorderError(
                     f"Batch {progress.batchId} reached back more than"

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.plans.detection.thresholds import threshold_snapshot
-from tallywatch.plans.models.classifier import ModelStore, train_model, with_scores
+from tallywatch.plans.models.classifier import train_model, with_scores
 from tallywatch.rules import RuleSettings, flagged, standard_rules
 from tallywatch.schemas import MESSAGE_POSITION, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_transactions
-from tallywatch.sources.tables import Table
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
@@ -29,7 +28,7 @@ def stream_flag_transactions(
     history; it then stays fixed until `high_amount_threshold` stores a new one in the same folder.
     """
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        snapshot = Table(spark, run.path("amount_threshold"))
+        snapshot = run.table("amount_threshold")
         if not snapshot.exists:
             history = read_transactions(spark, inputs)
             snapshot.replace(threshold_snapshot(history, rules.high_amount_quantile))
@@ -59,10 +58,10 @@ def stream_model_scores(
     If the folder has no model yet, one is learned from the landed history first.
     """
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        models = ModelStore(spark, run.path("fraud_model"))
-        if not models.exists:
-            models.save(train_model(read_transactions(spark, inputs)))
+        model = run.table("fraud_model")
+        if not model.exists:
+            model.replace(train_model(read_transactions(spark, inputs)))
         records = run.records(TRANSACTION).where(F.isnotnull("transaction_id"))
-        scored = with_scores(records, models.load())
+        scored = with_scores(records, model.read())
         run.land(scored.select(*MESSAGE_POSITION, "transaction_id", "score"), "stream_scores")
     return run.landed("stream_scores")

@@ -12,10 +12,10 @@ from tallywatch.operators.quantiles import log_cell
 from tallywatch.operators.skew import spread_join
 from tallywatch.plans.reports.sketches import QUANTILE_ACCURACY
 from tallywatch.rules import HIGH_AMOUNT_QUANTILE
-from tallywatch.schemas import ARRIVAL_ORDER, MESSAGE_POSITION, TRANSACTION
+from tallywatch.schemas import MESSAGE_POSITION, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted
-from tallywatch.sources.tables import KeyedTable, Table
+from tallywatch.sources.tables import KeyedTable
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
@@ -38,7 +38,7 @@ def stream_approx_threshold(
     """
     with StreamRun(spark, inputs, output_dir, stream) as run:
         days = (
-            run.records(TRANSACTION)
+            run.records(TRANSACTION, "amount")
             .where(is_number("amount"))
             .groupBy(F.col("arrived_at").cast("date").alias("arrival_date"))
             .agg(
@@ -75,7 +75,7 @@ def thresholds_by_period(histogram: DataFrame, first: int, quantile: float) -> D
     lumped = histogram.withColumn("period", F.greatest("period", F.lit(first - 1)))
     cells = materialize(merge_histograms(lumped))
     periods = sorted(period for (period,) in cells.select("period").distinct().collect())
-    listed = F.split(F.lit(",".join(map(str, periods))), ",").try_cast("array<long>")
+    listed = F.expr(f"array({', '.join(map(str, periods))})").cast("array<long>")
 
     over_time = Window.partitionBy("cell").orderBy("period")
     place = F.array_position(listed, F.col("period"))
@@ -119,7 +119,7 @@ def stream_live_threshold_flags(
     """
     period = F.floor(to_micros("arrived_at") / (refresh_minutes * 60_000_000)).alias("period")
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        alerts = Table(spark, run.path("live_alerts"))
+        alerts = run.table("live_alerts")
         seen = KeyedTable(spark, run.path("amount_histogram"), ["period", "cell"], merge_histograms)
         if seen.is_empty:
             history = read_transactions(spark, inputs).where(is_number("amount"))
@@ -133,7 +133,6 @@ def stream_live_threshold_flags(
             columns = ("transaction_id", "account_id", "amount", "threshold", "history_count")
             alerts.append(high.select(*MESSAGE_POSITION, "arrived_at", *columns), batch_id)
 
-        amounts = run.records(TRANSACTION).where(is_number("amount"))
-        amounts = amounts.select(*ARRIVAL_ORDER, "transaction_id", "account_id", "amount", period)
-        run.each_batch(amounts, "live_alerts", flag)
+        records = run.records(TRANSACTION, "transaction_id", "account_id", "amount")
+        run.each_batch(records.where(is_number("amount")).select("*", period), "live_alerts", flag)
     return alerts.read()

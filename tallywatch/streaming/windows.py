@@ -12,7 +12,7 @@ from tallywatch.plans.transactions import valid_rows
 from tallywatch.schemas import TRANSACTION
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.topics import StreamSettings
-from tallywatch.streaming.ingest import fingerprint
+from tallywatch.streaming.repeats import fingerprint, thin_copies
 from tallywatch.streaming.runner import StreamRun
 from tallywatch.streaming.timeliness import is_on_time, with_watermark
 
@@ -21,10 +21,9 @@ def countable_records(
     valid: DataFrame, tolerance: timedelta, stream: StreamSettings, *columns: str
 ) -> DataFrame:
     """The columns of each different on-time record, and its event time as watermarked `instant`."""
-    on_time = valid.where(is_on_time("event_time", tolerance)).select(
-        "event_time", fingerprint(TRANSACTION.schema).alias("fingerprint"), *columns
-    )
-    marked = with_watermark(on_time, "event_time", "instant", tolerance, stream)
+    on_time = valid.where(is_on_time("event_time", tolerance))
+    narrow = thin_copies(on_time.select("event_time", fingerprint(TRANSACTION.schema), *columns))
+    marked = with_watermark(narrow, "event_time", "instant", tolerance, stream)
     return marked.dropDuplicates(["instant", "fingerprint"])
 
 
