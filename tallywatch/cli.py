@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, is_dataclass, replace
 from typing import Any
 
@@ -39,10 +40,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def describe(function: Job) -> str:
     """What a job does, and its settings with their defaults."""
-    lines = [inspect.getdoc(function), ""]
-    for name, value in _flattened(_defaults(function)):
-        lines.append(f"  {name}={json.dumps(value, default=_as_json, ensure_ascii=False)}")
-    return "\n".join(lines)
+    settings = [f"  {name}={_shown(value)}" for name, value in _flattened(_defaults(function))]
+    heading = ["", "Settings:"] if settings else []
+    return "\n".join([inspect.getdoc(function), *heading, *settings])
 
 
 def job_settings(function: Job, assignments: Mapping[str, str]) -> dict[str, Any]:
@@ -116,21 +116,25 @@ def _flattened(settings: Mapping[str, Any], prefix: str = "") -> Iterator[tuple[
             yield f"{prefix}{name}", value
 
 
-def _as_json(value: Any) -> Any:
-    return asdict(value) if is_dataclass(value) else list(value)
+def _shown(value: Any) -> str:
+    return value if isinstance(value, str) else json.dumps(value, default=asdict)
 
 
 def _parsed(text: str, default: Any) -> Any:
-    """The text as a value of the same kind as the default. All optional settings are text."""
-    if default is None or isinstance(default, str):
+    """The text as a value of the same kind as the default; without one, as JSON if it is that."""
+    if isinstance(default, str):
+        return text
+    if default is None:
+        with suppress(json.JSONDecodeError):
+            return json.loads(text)
         return text
     value = json.loads(text)
-    for kind in (bool, int | float, str, Sequence, Mapping):
+    for kind in (bool, int | float, list | tuple, dict):
         if isinstance(value, kind) != isinstance(default, kind):
-            raise TypeError(f"it should look like {json.dumps(default, default=_as_json)}")
-    if isinstance(default, Sequence) and is_dataclass(default[0]):
-        return [type(default[0])(**fields) for fields in value]
-    return value
+            raise TypeError(f"it should look like {_shown(default)}")
+    if not isinstance(default, tuple):
+        return value
+    return tuple(type(default[0])(**item) if is_dataclass(default[0]) else item for item in value)
 
 
 def _with_value(setting: Any, path: Sequence[str], value: Any) -> Any:

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywatch.functions import ColumnOrName, all_of, as_column
+from tallywatch.functions import ColumnOrName, as_column
 from tallywatch.functions.text import has_text
 from tallywatch.schemas import FLAG, NUMBER, TEXT, schema_of
 
@@ -38,7 +38,7 @@ def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
 def line_kind(line: ColumnOrName, fields: Column, schema: T.StructType) -> Column:
     """One of "record", "header", "blank", "open_quote" and "wrong_field_count"."""
     is_whole = (fields[_END] == _END) & fields[_SURPLUS].isNull()
-    is_header = all_of(fields[name] == name for name in schema.names)
+    is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
     return (
         F.when(_count(line, '"') % 2 == 1, "open_quote")
         .when(is_whole, F.when(is_header, "header").otherwise("record"))

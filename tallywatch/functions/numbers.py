@@ -1,5 +1,6 @@
 """Arithmetic that treats NaN as missing. Left alone, Spark sorts NaN above every number."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -23,9 +24,18 @@ def unsigned_zero(value: ColumnOrName) -> Column:
     return as_column(value) + 0.0
 
 
-def exceeds(value: ColumnOrName, limit: Column | float | None) -> Column:
-    """Whether the value is strictly above the limit. NaN never is."""
-    return (as_column(value) > F.lit(limit)) & ~F.isnan(value)
+def exceeds(value: ColumnOrName, limit: float | None) -> Column:
+    """Whether the value is strictly above the limit. NaN never is.
+
+    NaN is ruled out by a comparison because `isnan` would keep a filter out of the scan.
+    """
+    value = as_column(value)
+    return (value > F.lit(limit)) & (value <= math.inf)
+
+
+def logistic(log_odds: Column) -> Column:
+    """The chance, from 0 to 1, that has these natural log odds."""
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def total_of(value: ColumnOrName, where: Column | None = None) -> Column:

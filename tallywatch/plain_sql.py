@@ -12,6 +12,11 @@ from pathlib import Path
 _INCLUDE = re.compile(r"\$\{(\w+)(?::([^}]+))?\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The statement of that name, complete with all that it includes."""
     return expand(_files()[name].read_text(encoding="utf-8"))

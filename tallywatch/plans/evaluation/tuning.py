@@ -25,7 +25,7 @@ from tallywatch.sources.scratch import materialize, materialize_counted, small_t
 from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.topics import Topics, records_of
 
-SWEPT_PERCENTILES = range(50, 100)
+SWEPT_PERCENTILES = tuple(range(50, 100))
 DRIFT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95)
 
 

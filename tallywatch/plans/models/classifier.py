@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import named
+from tallywatch.functions.numbers import logistic
 from tallywatch.functions.text import match_name
 from tallywatch.functions.times import parse_time, time_literal
 from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
@@ -71,7 +72,7 @@ def train_model(transactions: DataFrame, min_share: float = 1e-5) -> DataFrame:
 def with_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
     """The rows, of a batch or a stream, with their `score`: the chance of fraud, from 0 to 1."""
     traits = _traits()
-    chance = 1 / (1 + F.exp(-sum(map(F.col, traits))))
+    chance = logistic(sum(map(F.col, traits)))
     scored = to_points(rows.withColumns(traits), traits, model)
     return scored.select(*rows.columns, chance.alias("score"))
 

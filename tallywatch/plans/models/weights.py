@@ -1,35 +1,35 @@
 """A weight per standard rule, so that alerts can be ranked by their chance of fraud."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
+from tallywatch.functions.numbers import logistic
 from tallywatch.plans.transactions import scored_transactions
-from tallywatch.rules import FLAG_COLUMNS, RULE_NAMES, RuleSettings
+from tallywatch.rules import FLAG_COLUMNS, RULE_NAMES, RuleSettings, fired_names
 from tallywatch.schemas import NUMBER, TEXT, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import small_table
 from tallywatch.sources.tables import store
 
+DEFAULT_PENALTY = 0.0005
+
 _TERMS = ("intercept", *RULE_NAMES)
 
 
-def learned_weights(
-    transactions: DataFrame, penalty: float, settings: RuleSettings = RuleSettings()
-) -> DataFrame:
+def learned_weights(scored: DataFrame, penalty: float = DEFAULT_PENALTY) -> DataFrame:
     """The logistic weights that minimise the mean log loss plus `penalty` × their squared sum.
 
-    Six flags and a label have 128 combinations, and their counts are all that the loss depends
-    on. So the data is aggregated once, not once per step of the optimizer.
+    The six flags and the label of `scored` have 128 combinations, and their counts are all that
+    the loss depends on. So the data is aggregated once, not once per step of the optimizer.
     """
-    scored = scored_transactions(transactions, settings, "is_fraud")
     counts = scored.where(F.isnotnull("is_fraud")).groupBy(*FLAG_COLUMNS, "is_fraud").count()
     table = np.array([(1, *row) for row in counts.collect()], float).reshape(-1, len(_TERMS) + 2)
     fired, labels, sizes = table[:, :-2], table[:, -2], table[:, -1]
     weights = _minimise(fired, labels, sizes / max(sizes.sum(), 1), penalty)
     return small_table(
-        transactions.sparkSession,
+        scored.sparkSession,
         zip(_TERMS, map(int, sizes @ fired), map(float, weights)),
         schema_of(term=TEXT, fired=WHOLE, weight=NUMBER),
     )
@@ -41,12 +41,39 @@ def rule_weights(
     inputs: Inputs,
     output_dir: str | None = None,
     *,
-    penalty: float = 0.0005,
+    penalty: float = DEFAULT_PENALTY,
     rules: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Learn a weight for each standard rule from the labels and store them as `rule_weights`."""
-    weights = learned_weights(read_transactions(spark, inputs), penalty, rules)
-    return store(weights, output_dir, "rule_weights")
+    scored = scored_transactions(read_transactions(spark, inputs), rules, "is_fraud")
+    return store(learned_weights(scored, penalty), output_dir, "rule_weights")
+
+
+def fraud_chance(weights: DataFrame) -> Column:
+    """The chance of fraud that `learned_weights` give to a row with flag columns."""
+    weight = dict(weights.select("term", "weight").collect())
+    fired = [F.col(flag).cast("int") * weight[name] for flag, name in zip(FLAG_COLUMNS, RULE_NAMES)]
+    return logistic(weight["intercept"] + sum(fired))
+
+
+@job
+def weighted_alerts(
+    spark: SparkSession,
+    inputs: Inputs,
+    *,
+    penalty: float = DEFAULT_PENALTY,
+    rules: RuleSettings = RuleSettings(),
+) -> DataFrame:
+    """Give each alert of the standard rules its chance of fraud, to work on the likeliest first."""
+    transactions = read_transactions(spark, inputs)
+    scored = scored_transactions(transactions, rules, "account_id", "is_fraud", keep_id=True)
+    return scored.where("is_flagged").select(
+        "transaction_id",
+        "account_id",
+        "amount",
+        fired_names().alias("rule_names"),
+        fraud_chance(learned_weights(scored, penalty)).alias("fraud_chance"),
+    )
 
 
 def _minimise(

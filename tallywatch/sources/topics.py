@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tallywatch.functions.json_records import checked_record, parse_record
 from tallywatch.functions.times import from_instant, time_literal
-from tallywatch.operators.records import computed_once
+from tallywatch.operators.records import computed_once, last_per_key
 from tallywatch.schemas import ARRIVAL_ORDER, MESSAGES, Entity
 from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import Inputs, input_path
@@ -168,3 +168,9 @@ def records_of(messages: DataFrame, entity: Entity, topics: Topics, *fields: str
     schema = T.StructType([entity.schema[name] for name in names])
     decoded = decode(messages.where(F.col("topic") == topic), record=(topic, schema))
     return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in names])
+
+
+def latest_records(records: DataFrame, entity: Entity) -> DataFrame:
+    """The last record to arrive for each id. One without an arrival comes before all others."""
+    identified = records.where(F.isnotnull(entity.id_column))
+    return last_per_key(identified, [entity.id_column], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)

@@ -7,24 +7,17 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import all_of
-from tallywatch.operators.records import last_per_key
 from tallywatch.plans.detection.flagging import flag_denormalized
 from tallywatch.plans.exchange.denormalize import denormalize, with_owners
 from tallywatch.rules import RuleSettings
-from tallywatch.schemas import ARRIVAL_ORDER, ENTITIES, MESSAGES, Entity
+from tallywatch.schemas import ENTITIES, MESSAGES
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.tables import store
-from tallywatch.sources.topics import StreamSettings
+from tallywatch.sources.topics import StreamSettings, latest_records
 from tallywatch.streaming.ingest import decode_entities, entity_records
 from tallywatch.streaming.runner import StreamRun
 
 
-def latest_records(records: DataFrame, entity: Entity) -> DataFrame:
-    """The last record to arrive for each id."""
-    identified = records.where(F.isnotnull(entity.id_column))
-    return last_per_key(identified, [entity.id_column], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-
-
 def landed_parts(decoded: DataFrame) -> dict[str, DataFrame]:
     """Decoded messages by the table that they land in."""
     return {

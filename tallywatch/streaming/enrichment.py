@@ -1,5 +1,6 @@
 """Joining arriving transactions to their accounts."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,14 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.functions.numbers import unsigned_zero
 from tallywatch.functions.times import parse_time
+from tallywatch.operators.records import stacked
 from tallywatch.operators.skew import spread_join
-from tallywatch.plans.exchange.denormalize import denormalize, distinct_owned_accounts
-from tallywatch.schemas import ACCOUNT, TRANSACTION
-from tallywatch.sources.inputs import Inputs
+from tallywatch.plans.exchange.denormalize import denormalize, distinct_owned_accounts, with_owners
+from tallywatch.schemas import ACCOUNT, CUSTOMER, TRANSACTION, Entity
+from tallywatch.sources.inputs import Inputs, read_input
 from tallywatch.sources.scratch import materialize
-from tallywatch.sources.topics import StreamSettings
+from tallywatch.sources.tables import output_folder, store
+from tallywatch.sources.topics import StreamSettings, latest_records
 from tallywatch.streaming.repeats import thin_copies
 from tallywatch.streaming.runner import StreamRun
 from tallywatch.streaming.timeliness import is_on_time, with_watermark
@@ -30,7 +33,7 @@ def stream_denormalize(
     """Add account and owner to arriving transactions and append them to `denormalized_stream`.
 
     Accounts and customers are taken as they are when the job starts. Messages that reach no owner
-    are kept in `unmatched_transactions` for a later try.
+    are kept in `unmatched_transactions`, for `retry_unmatched_transactions`.
     """
     owned = distinct_owned_accounts(spark, inputs)
     with StreamRun(spark, inputs, output_dir, stream) as run:
@@ -46,6 +49,34 @@ def stream_denormalize(
     return matched.read()
 
 
+@job
+def retry_unmatched_transactions(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """Match what `stream_denormalize` set aside to the accounts and customers known by now.
+
+    All three topics are caught up with first, and the last message about an account or customer
+    counts before its landed row. The matches replace the table `recovered_transactions`.
+    """
+    folder, catch_up = output_folder(spark, output_dir), replace(stream, trigger_seconds=None)
+    stream_denormalize(spark, inputs, folder, stream=catch_up)
+    with StreamRun(spark, inputs, folder, catch_up) as run:
+        for entity in (ACCOUNT, CUSTOMER):
+            run.land(run.records(entity), f"arrived_{entity.plural}")
+
+    def known(entity: Entity) -> DataFrame:
+        landed = read_input(spark, inputs, entity.table)
+        return latest_records(stacked(landed, run.landed(f"arrived_{entity.plural}")), entity)
+
+    waiting = run.table("unmatched_transactions").read().drop("arrived_at")
+    recovered = denormalize(waiting, with_owners(known(ACCOUNT), known(CUSTOMER)))
+    return store(recovered, folder, "recovered_transactions")
+
+
 def early_uses(
     accounts: DataFrame,
     transactions: DataFrame,

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.plans.detection.thresholds import threshold_snapshot
 from tallywatch.plans.models.classifier import train_model, with_scores
+from tallywatch.plans.models.rule_learning import as_rules, learn_rules
 from tallywatch.rules import RuleSettings, flagged, standard_rules
 from tallywatch.schemas import MESSAGE_POSITION, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
+_ALERT_COLUMNS = (*MESSAGE_POSITION, "transaction_id", "account_id", "amount")
+
 
 @job
 def stream_flag_transactions(
@@ -33,15 +36,9 @@ def stream_flag_transactions(
             history = read_transactions(spark, inputs)
             snapshot.replace(threshold_snapshot(history, rules.high_amount_quantile))
         threshold = snapshot.read().first().threshold
-        alerts = flagged(run.records(TRANSACTION), standard_rules(threshold, rules)).select(
-            *MESSAGE_POSITION,
-            "transaction_id",
-            "account_id",
-            "amount",
-            F.lit(threshold).cast("double").alias("threshold"),
-            "reason",
-        )
-        run.land(alerts, "stream_alerts")
+        alerts = flagged(run.records(TRANSACTION), standard_rules(threshold, rules))
+        limit = F.lit(threshold).cast("double").alias("threshold")
+        run.land(alerts.select(*_ALERT_COLUMNS, limit, "reason"), "stream_alerts")
     return run.landed("stream_alerts")
 
 
@@ -65,3 +62,24 @@ def stream_model_scores(
         scored = with_scores(records, model.read())
         run.land(scored.select(*MESSAGE_POSITION, "transaction_id", "score"), "stream_scores")
     return run.landed("stream_scores")
+
+
+@job
+def stream_learned_rule_alerts(
+    spark: SparkSession,
+    inputs: Inputs,
+    output_dir: str | None = None,
+    *,
+    stream: StreamSettings = StreamSettings(),
+) -> DataFrame:
+    """Apply the stored `learned_rules` to arriving transactions and append to `learned_alerts`.
+
+    If the folder has no rules yet, they are learned from the landed history first.
+    """
+    with StreamRun(spark, inputs, output_dir, stream) as run:
+        rules = run.table("learned_rules")
+        if not rules.exists:
+            rules.replace(learn_rules(read_transactions(spark, inputs)))
+        alerts = flagged(run.records(TRANSACTION), as_rules(rules.read()))
+        run.land(alerts.select(*_ALERT_COLUMNS, "reason"), "learned_alerts")
+    return run.landed("learned_alerts")

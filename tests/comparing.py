@@ -1,11 +1,16 @@
-"""Comparing results as unordered rows."""
+"""Comparing and measuring results."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallywatch.schemas import INPUT_TABLES
 
@@ -43,6 +48,26 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
+def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
+    """The chance that a fraud outscores an honest row, ties counting half."""
+    ranks, is_fraud = scores[labels.notna()].rank(), labels.dropna().astype(bool)
+    frauds, honest = is_fraud.sum(), (~is_fraud).sum()
+    return (ranks[is_fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * honest)
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage holds."""
+    tasks = Counter(task for *_, task in frame.select("*", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
