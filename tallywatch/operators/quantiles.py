@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions import any_of
 from tallywatch.functions.numbers import is_number
+from tallywatch.operators.skew import spread_join
 from tallywatch.sources.scratch import materialize_counted
 
 # Cells per doubling of the value, by pass; in the last pass every value is its own cell. All
@@ -106,7 +107,9 @@ def exact_quantile_by(
             ranks = F.array(F.floor(position), F.ceil(position)).cast("array<long>")
             cells = cells.select("*", F.posexplode(ranks).alias("side", "rank"))
         else:
-            inside = values.join(searches, _cell(level - 1) == searches.parent, "semi")
+            on = [by, "parent"] if counts_towards is None else ["parent"]
+            placed = values.withColumn("parent", _cell(level - 1))
+            inside = spread_join(placed, searches.select(*on), on, "semi")
             cells = _group_cells(inside, by, level, counts_towards).join(searches, [by, "parent"])
         skipped = F.sum("size").over(Window.partitionBy(by, "side").orderBy("low")) - size
         located = cells.withColumn("rank", rank - skipped).where((rank >= 0) & (rank < size))

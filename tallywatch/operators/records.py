@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName, named
+from tallywatch.sources.sizes import across_cores
 
 
 def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
@@ -14,7 +15,7 @@ def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> Data
     Only the id and the given columns are shuffled. Without any, whole rows are kept; these are
     cheaper to sort by their id than to hash.
     """
-    identified = rows.where(F.isnotnull(id_column))
+    identified = across_cores(rows, id_column).where(F.isnotnull(id_column))
     if columns:
         return identified.select(id_column, *columns).distinct()
     return first_per_key(identified, [id_column], [id_column])
@@ -22,7 +23,7 @@ def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> Data
 
 def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
     """The different non-null values of one column."""
-    return rows.select(id_column).dropna().distinct()
+    return across_cores(rows, id_column).select(id_column).dropna().distinct()
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:

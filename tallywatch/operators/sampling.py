@@ -6,6 +6,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.operators.records import distinct_ids
+
 # Each pass sorts the draws into 4096 bins by this many further hex digits.
 _DIGITS_PER_PASS = 3
 _DRAW_DIGITS = 32
@@ -22,7 +24,7 @@ def smallest_share(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, not at {share}")
-    ids = rows.select(id_column).distinct()
+    ids = distinct_ids(rows, id_column)
     digits, wanted, size = "", None, math.inf
     while size > bin_rows and len(digits) < _DRAW_DIGITS:
         leading = F.substring(draw, 1, len(digits) + _DIGITS_PER_PASS)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.sources.sizes import estimated_bytes, input_bytes
+from tallywatch.sources.sizes import UNKNOWN_BYTES, estimated_bytes, input_bytes
 
 # Session setting: a key with fewer rows than this is never split.
 TASK_ROWS_SETTING = "spark.tallywatch.taskRows"
@@ -42,6 +42,8 @@ def task_sample(rows: DataFrame) -> DataFrame | None:
     A task's rows are an even shuffle partition, but at least the configured number.
     """
     conf, size = rows.sparkSession.conf, input_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        size = rows.count() * _MIN_ROW_BYTES
     task_rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     if size < task_rows * _MIN_ROW_BYTES:
         return None

@@ -22,6 +22,7 @@ from tallywatch.sources.inputs import (
     read_transactions,
 )
 from tallywatch.sources.scratch import materialize, small_table
+from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.tables import store
 
 
@@ -168,4 +169,5 @@ def _cells(rows: DataFrame, table_name: str) -> DataFrame:
                 number.cast("double").alias("number"),
             )
         )
-    return rows.select(F.lit(table_name).alias("table_name"), F.inline(F.array(*cells)))
+    table = F.lit(table_name).alias("table_name")
+    return across_cores(rows).select(table, F.inline(F.array(*cells)))

@@ -35,6 +35,10 @@ ANOMALY_KINDS = (
     "simulated_blacklisted_merchant",
 )
 
+# The least planted high amount and the least drained share, each with the range above it.
+HIGH_AMOUNT_FROM, HIGH_AMOUNT_RANGE = 50_000, 50_000
+DRAINED_SHARE_FROM, DRAINED_SHARE_RANGE = 0.9, 0.1
+
 
 @dataclass(frozen=True)
 class Injection:
@@ -103,8 +107,9 @@ def with_anomalies(transactions: DataFrame, injection: Injection = Injection())
         F.col("kind") == kind for kind in ANOMALY_KINDS
     )
     size = draws.uniform("val")
-    large_sum = 50_000 + 50_000 * size
-    nearly_all = F.when(is_money("opening_balance"), F.col("opening_balance") * (0.9 + 0.1 * size))
+    large_sum = HIGH_AMOUNT_FROM + HIGH_AMOUNT_RANGE * size
+    drained_share = DRAINED_SHARE_FROM + DRAINED_SHARE_RANGE * size
+    nearly_all = F.when(is_money("opening_balance"), F.col("opening_balance") * drained_share)
     planted_amount = to_the_cent(F.when(high_amount, large_sum).otherwise(nearly_all))
     changes = {
         "amount": F.when(high_amount | draining, planted_amount.cast("double")),

@@ -17,12 +17,13 @@ from tallywatch.catalog import job
 from tallywatch.functions import named
 from tallywatch.functions.numbers import logistic
 from tallywatch.functions.text import match_name
-from tallywatch.functions.times import parse_time, time_literal
+from tallywatch.functions.times import time_literal
 from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
 from tallywatch.plans.transactions import distinct_transactions, label_counts, valid_rows
 from tallywatch.schemas import NUMBER, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted, small_table
+from tallywatch.sources.sizes import across_cores
 from tallywatch.sources.tables import store
 
 # The trait that all transactions share. Its points are the intercept.
@@ -106,7 +107,7 @@ def fraud_classifier(
     is_later = F.col("event_time") >= time_literal(score_from)
     model = store(train_model(rows.where(~is_later)), output_dir, "fraud_model")
 
-    scored = with_scores(rows.where(is_later), model)
+    scored = with_scores(across_cores(rows.where(is_later)), model)
     scores = store(distinct_transactions(scored, "score", "is_fraud"), output_dir, "fraud_scores")
     area = F.max("area_under_roc")
     store(ranking_quality(scores), output_dir, "fraud_model_quality", area_under_roc=area)
@@ -124,7 +125,7 @@ def _traits() -> dict[str, Column]:
         "country_flags": trait("is_foreign", "is_high_risk_country"),
         "merchant_name": trait(match_name("merchant")),
         "location_name": trait(match_name("location")),
-        "hour_of_day": trait(F.hour(parse_time("timestamp"))),
+        "hour_of_day": trait(F.substring("timestamp", 12, 2)),
         "own_account": trait("account_id"),
     }
 

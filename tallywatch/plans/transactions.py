@@ -17,6 +17,7 @@ from tallywatch.operators.records import computed_once, once_per_id
 from tallywatch.operators.timeline import Timeline
 from tallywatch.rules import FLAG_COLUMNS, Rule, RuleSettings, any_fires, standard_rules
 from tallywatch.sources.scratch import materialize
+from tallywatch.sources.sizes import across_cores
 
 BOOKING_ORDER = ("event_time", "transaction_id")
 
@@ -56,7 +57,8 @@ def distinct_transactions(transactions: DataFrame, *columns: ColumnOrName) -> Da
 
 def valid_transactions(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """`transaction_id` and the columns, once per valid transaction."""
-    return distinct_transactions(valid_rows(transactions), *columns)
+    rows = valid_rows(across_cores(transactions, "transaction_id"))
+    return rows.select("transaction_id", *columns).distinct()
 
 
 def bookings(transactions: DataFrame, *columns: ColumnOrName) -> DataFrame:

@@ -22,13 +22,17 @@ _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may do without the setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 

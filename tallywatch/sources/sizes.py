@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallywatch.sources.files import Location
 
+# The size that Spark assumes for a source that cannot tell, such as a database query.
+UNKNOWN_BYTES = 2**63 - 1
+
 # Less Parquet than this is not worth a task of its own; more than this is assumed to be splittable.
 _MIN_TASK_BYTES = 512 * 1024
 _MAX_ROW_GROUP_BYTES = 128 * 1024**2
@@ -23,12 +26,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_plan_bytes(leaves.apply(index)) for index in range(leaves.size()))
 
 
-def across_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def across_cores(rows: DataFrame, *key: str, stored: DataFrame | None = None) -> DataFrame:
     """The rows of a Parquet table, dealt over the cores if the files cannot keep these busy.
 
     A row group is read by one task, so a table of very few leaves most cores idle. That is worth
-    a shuffle only before costly work on each row, such as parsing or printing text. For a stream,
-    `stored` is its folder read as a batch.
+    a shuffle before costly work on each row, such as parsing or printing text; by the `key` of a
+    later grouping, it merely brings that shuffle forward. Large tables are returned as they are.
+    For a stream, `stored` is its folder read as a batch.
     """
     spark, stored = rows.sparkSession, rows if stored is None else stored
     size, cores = input_bytes(stored), spark.sparkContext.defaultParallelism
@@ -40,7 +44,7 @@ def across_cores(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         return rows
     row_groups = len(files) * Location.of_uri(spark, files[0]).row_groups()
     readers = min(row_groups, len(files) + size // _MIN_SPLIT_BYTES)
-    return rows.repartition(tasks) if 2 * readers <= tasks else rows
+    return rows.repartition(tasks, *key) if 2 * readers <= tasks else rows
 
 
 def _plan_bytes(plan) -> int:

@@ -81,6 +81,14 @@ def kafka_options(settings: StreamSettings, topics: Sequence[str]) -> dict[str,
     return options | settings.options
 
 
+def folder_options(settings: StreamSettings) -> dict[str, str]:
+    """The file source's options. By default it would skip files that are moved in late."""
+    options = {"maxFileAge": "36500d"}
+    if settings.batch_limit:
+        options["maxFilesPerTrigger"] = str(settings.batch_limit)
+    return options | settings.options
+
+
 def kafka_sink_options(brokers: str) -> dict[str, str]:
     """Options under which a write succeeds only once all replicas hold every message."""
     return {
@@ -135,11 +143,10 @@ def stream_messages(
         raise FileNotFoundError(f"There are no messages at {source.path}")
     # A file stream refuses the path of a single file, but takes a pattern that matches just it.
     path = source.path if source.is_folder() else f"{source.path[:-1]}[{source.path[-1]}]"
-    limit = {"maxFilesPerTrigger": settings.batch_limit} if settings.batch_limit else {}
-    messages = spark.readStream.load(path, "parquet", MESSAGES, **(limit | settings.options))
+    messages = spark.readStream.load(path, "parquet", MESSAGES, **folder_options(settings))
     if settings.start_time:
         messages = messages.where(F.col("arrived_at") >= time_literal(settings.start))
-    return across_cores(messages, spark.read.schema(MESSAGES).parquet(source.path))
+    return across_cores(messages, stored=spark.read.schema(MESSAGES).parquet(source.path))
 
 
 def decode(messages: DataFrame, **expected: tuple[str, T.StructType]) -> DataFrame:

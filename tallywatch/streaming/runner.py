@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallywatch.schemas import Entity
 from tallywatch.session import session_settings
 from tallywatch.sources.inputs import Inputs
-from tallywatch.sources.scratch import cached, scratch_scope, small_table
+from tallywatch.sources.scratch import cached, is_local, scratch_scope, small_table
 from tallywatch.sources.tables import KeyedTable, Table, output_folder
 from tallywatch.sources.topics import StreamSettings, records_of, stream_messages
 
@@ -150,8 +150,11 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{seconds} seconds")
-        conf = self.spark.conf
-        unset = {key: value for key, value in _STREAM_DEFAULTS.items() if not conf.get(key, None)}
+        defaults = dict(_STREAM_DEFAULTS)
+        if is_local(self.spark):
+            # Each partition is a state store, and Spark's 200 are far too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        unset = {key: defaults[key] for key in defaults if not self.spark.conf.get(key, None)}
         with session_settings(self.spark, unset):
             self._queries.append(writer.start(checkpointLocation=self.path(f"_progress/{name}")))
 

@@ -47,7 +47,7 @@ def message_labels(spark, sample_dir):
 
 
 def relabelled(transactions, where):
-    """The transactions with the chosen labels turned round, and all reasons changed."""
+    """The transactions with the chosen labels flipped, and all reasons changed."""
     label = F.when(where, ~F.col("is_fraud")).otherwise(F.col("is_fraud"))
     changed = transactions.withColumns({"is_fraud": label, "fraud_reasons": F.lit("changed")})
     return {"bank_transactions": changed}

@@ -9,6 +9,7 @@ from tallywatch.operators.sampling import smallest_share
 from tallywatch.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, spread_join
 from tallywatch.session import session_settings
 from tallywatch.sources.scratch import materialize
+from tallywatch.sources.sizes import UNKNOWN_BYTES, input_bytes
 from tests.building import frame
 from tests.comparing import largest_task_share, plan_of, rows_of
 
@@ -45,6 +46,13 @@ def test_a_hot_key_is_shared_among_tasks(spark, visits, names):
         assert largest_task_share(spread_join(visits, names, "key")) < 0.35
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_found_in_a_source_of_unknown_size(spark):
+    rows = spark.createDataFrame([(key,) for key in [0] * 500 + [1, 2]], "key long")
+    assert input_bytes(rows) == UNKNOWN_BYTES
+    assert len(HotKeys.of(rows, "key").lanes) == 1
+
+
 def test_only_a_side_within_the_size_limit_is_broadcast(spark, visits, names):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert "Broadcast" in plan_of(spread_join(visits, names, "key"))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import all_jobs
-from tallywatch.plain_sql import expand, statement
+from tallywatch.plain_sql import expand, has_statement, statement
 from tallywatch.schemas import ACCOUNT, CUSTOMER, ENTITIES
 from tallywatch.sources.tables import read_table
 from tallywatch.sources.topics import StreamSettings, Topics
