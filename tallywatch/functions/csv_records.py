@@ -12,6 +12,10 @@ from tallywatch.functions import ColumnOrName, as_column
 from tallywatch.functions.text import has_text
 from tallywatch.schemas import FLAG, NUMBER, TEXT, schema_of
 
+# Inner quotes are doubled. The parser also reserves one character, which it may swallow: by
+# default NUL, here a code point that Unicode never assigns.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
+
 _END = "_end_of_line"
 _SURPLUS = "_surplus_text"
 _NUMBER_PATTERN = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
@@ -28,7 +32,7 @@ def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
     number of fields and leaves no quote open.
     """
     texts = schema_of(**dict.fromkeys([*schema.names, _END, _SURPLUS], TEXT))
-    options = {"escape": '"', "columnNameOfCorruptRecord": _SURPLUS}
+    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": _SURPLUS}
     commas = _count(F.regexp_replace(line, _QUOTED_TEXT, ""), ",")
     is_parsable = (F.octet_length(line) < _MAX_FIELDS) | (commas < len(schema))
     marked = F.when(is_parsable, F.concat(line, F.lit(f",{_END}")))

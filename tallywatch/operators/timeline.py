@@ -114,18 +114,18 @@ class Cuts:
             return None
         numbers = F.sequence(F.lit(SAMPLED_PER_PIECE), F.size("seen"), F.lit(SAMPLED_PER_PIECE))
         cuts = F.transform(numbers, lambda number: F.element_at("seen", number))
-        found = (
+        by_key = (
             sample.groupBy(F.xxhash64(*key).alias("_hash"))
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("seen"))
             .where(F.size("seen") > SAMPLED_PER_TASK)
             .select("_hash", cuts.alias("_cuts"))
-            .withColumns({"count": F.size("_cuts"), "different": F.size(F.array_distinct("_cuts"))})
-            .toArrow()
         )
+        sizes = {"count": F.size("_cuts"), "different": F.size(F.array_distinct("_cuts"))}
+        found = by_key.withColumns(sizes).toArrow()
         if not found.num_rows:
             return None
         return cls(
-            table=rows.sparkSession.createDataFrame(found.select(["_hash", "_cuts"])),
+            table=rows.sparkSession.createDataFrame(found.select(by_key.columns), by_key.schema),
             hashes=found["_hash"].to_pylist(),
             most_per_key=max(found["count"].to_pylist()),
             has_heavy_copies=not found["count"].equals(found["different"]),

@@ -13,9 +13,8 @@ from tallywatch.functions.money import (
     outflow,
     to_the_cent,
 )
-from tallywatch.operators.records import once_per_id
-from tallywatch.operators.skew import spread_join
-from tallywatch.operators.timeline import Nearest, Total
+from tallywatch.operators.records import once_per_id, stacked
+from tallywatch.operators.timeline import Highest, Nearest, Total
 from tallywatch.plans.transactions import account_timeline, bookings, distinct_transactions
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
 
@@ -30,12 +29,18 @@ def book_transactions(transactions: DataFrame, accounts: DataFrame, *keep: str)
     """The valid transactions of known accounts with `ledger_opening` and `ledger_closing`.
 
     Only outflows move the running balance, so it is the starting balance less their running
-    total. `keep` names further transaction columns to carry along.
+    total. That balance is lined up as the account's first row, which saves a join. `keep` names
+    further transaction columns to carry along.
     """
     rows = bookings(transactions, "amount", "transaction_type", *keep)
-    spending = account_timeline(transactions).before(rows, distinct=True, spent=Total(outflow()))
-    funded = spread_join(spending, starting_balances(accounts), "account_id", like=transactions)
-    return funded.select(*rows.columns, *ledger_balances(F.col("balance") - F.col("spent")))
+    running = account_timeline(transactions).before(
+        stacked(rows, starting_balances(accounts)),
+        distinct=True,
+        start=Highest("balance"),
+        spent=Total(outflow()),
+    )
+    funded = running.where(F.isnotnull("start"))
+    return funded.select(*rows.columns, *ledger_balances(F.col("start") - F.col("spent")))
 
 
 @job

@@ -73,7 +73,7 @@ def points_of_compromise(transactions: DataFrame, within: timedelta, min_victims
     fraud_time = F.when(F.isnull("merchant_name"), F.col("event_time"))
     soon_defrauded = holds(F.col("next_fraud") - F.col("event_time") <= within)
     return (
-        timeline.after(events.distinct(), next_fraud=Nearest(fraud_time))
+        timeline.after(events, distinct=True, next_fraud=Nearest(fraud_time))
         .where(F.isnotnull("merchant_name"))
         .groupBy("account_id", "merchant_name")
         .agg(F.bool_or(soon_defrauded).alias("is_victim"))

@@ -9,7 +9,7 @@ from tallywatch.catalog import job
 from tallywatch.functions.money import money_total
 from tallywatch.functions.numbers import is_number
 from tallywatch.operators.records import first_per_key
-from tallywatch.operators.timeline import Highest, Nearest, Total
+from tallywatch.operators.timeline import Highest, Nearest, Timeline, Total
 from tallywatch.plans.transactions import (
     BOOKING_ORDER,
     account_timeline,
@@ -20,6 +20,7 @@ from tallywatch.plans.transactions import (
 )
 from tallywatch.rules import FLAG_COLUMNS, LOW_BALANCE_LIMIT, RuleSettings, fired_names
 from tallywatch.sources.inputs import Inputs, read_transactions
+from tallywatch.sources.scratch import materialize
 
 
 def episodes_below(transactions: DataFrame, limit: float) -> DataFrame:
@@ -67,8 +68,8 @@ def bundled_alerts(
     transactions: DataFrame, max_pause: timedelta, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
     """One case per run of an account's alerts in which no pause is longer than `max_pause`."""
-    rows = flagged_rows(transactions, settings)
-    timeline, alerts = account_timeline(rows), bookings(rows, "amount", *FLAG_COLUMNS)
+    alerts = materialize(bookings(flagged_rows(transactions, settings), "amount", *FLAG_COLUMNS))
+    timeline = Timeline.of(alerts, ["account_id"], BOOKING_ORDER)
     pause = F.col("event_time") - F.col("previous_time")
     marked = timeline.before(alerts, distinct=True, previous_time=Highest("event_time")).withColumn(
         "opens", F.when(pause.isNull() | (pause > max_pause), F.col("transaction_id"))

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallywatch.functions.csv_records import CSV_QUOTING
 from tallywatch.operators.records import last_per_key
 from tallywatch.sources.files import Location
 from tallywatch.sources.scratch import scratch_path, write_counted
@@ -33,9 +34,9 @@ log = logging.getLogger(__name__)
 
 # RFC 4180 with a header in every file. Only the difference between null and "" is lost.
 _CSV_OPTIONS = {
+    **CSV_QUOTING,
     "header": "true",
     "encoding": "UTF-8",
-    "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallywatch.plans.exchange.export_files import load_export_csv, refresh_expo
 from tallywatch.plans.exchange.publishing import publish_topic_records
 from tallywatch.schemas import DENORMALIZED, ENTITIES, MESSAGES
 from tallywatch.session import session_settings
+from tallywatch.sources.exports import classify_lines, export_records
 from tallywatch.sources.inputs import read_customers, read_input
 from tallywatch.sources.tables import Table, read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
@@ -148,6 +150,16 @@ def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
     ]
 
 
+def test_any_text_survives_in_an_export_line(spark):
+    random = Random(6)
+    texts = ["".join(random.choices('a ,"\\#\t\r\0é\ufeff', k=n % 5)) for n in range(3000)]
+    rows = [transaction(text, merchant=text, fraud_reasons=text) for text in texts]
+    lines = [(export_line(row, account("a1"), customer("c1")),) for row in rows]
+    records = export_records(classify_lines(frame(spark, "line_text string", lines)))
+    found = rows_of(records, "transaction_id", "merchant", "fraud_reasons")
+    assert_same_rows(found, [(text or None,) * 3 for text in texts])
+
+
 def test_refreshing_a_refreshed_export_changes_nothing(spark, awkward_dir, tmp_path):
     assert refresh_export_owners(spark, awkward_dir, tmp_path / "once").count()
     once = tmp_path / "once" / "refreshed_export"

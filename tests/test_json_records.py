@@ -2,6 +2,7 @@
 
 import json
 import math
+from random import Random
 
 from tallywatch.functions.json_records import encode_record
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
@@ -84,3 +85,25 @@ def test_encoding_is_plain_json_that_decodes_to_the_same_record(spark):
     assert [list(json.loads(text)) for text in texts] == [TRANSACTION.schema.names] * 2
     assert_same_rows([tuple(json.loads(text).values()) for text in texts], expected)
     assert_same_rows(decoded(spark, [text.encode() for text in texts]), expected)
+
+
+def test_randomly_damaged_messages_decode_as_with_a_strict_parser(spark):
+    random = Random(8)
+    whole = '{"merchant": "a\\"}", "amount": NaN, "x": {"y": [1, {}]}, "is_fraud": true}'
+    texts = []
+    for _ in range(4000):
+        start = random.randrange(len(whole) + 1)
+        patch = "".join(random.choices('{}[]",:\\ \n1', k=random.randrange(3)))
+        texts.append(whole[:start] + patch + whole[start + random.choice([0, 1, 3, 20]) :])
+
+    def expected(text):
+        try:
+            record = json.loads(text, parse_int=float)
+        except ValueError:
+            record = None
+        fields = record if isinstance(record, dict) else {}
+        amount, label = fields.get("amount"), fields.get("is_fraud")
+        return amount if type(amount) is float else None, label if type(label) is bool else None
+
+    found = decoded(spark, [text.encode() for text in texts], "amount", "is_fraud")
+    assert [text for text, row in zip(texts, found) if repr(row) != repr(expected(text))] == []

@@ -3,6 +3,7 @@
 import math
 import shutil
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -71,7 +72,8 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 def test_csv_reads_back_whatever_the_text(spark, tmp_path):
-    texts = [" a ", 'a,"b"', '"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#a", "null", "商\xa0", None]
+    letters = ["", *'a ,"\\#\t\r\n\0商\ufeff']
+    texts = ["null", *("".join(text) or None for text in product(letters, repeat=3))]
     numbers = [math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e-320, None]
     rows = [(text, number, text) for text in texts for number in numbers]
     table = Table(spark, tmp_path, "csv")

@@ -15,6 +15,9 @@ from tests.comparing import assert_same_rows, largest_task_share, rows_of
 SCHEMA = "key string, time timestamp_ntz, id int, value long"
 MINUTE = timedelta(minutes=1)
 
+# The events span an hour that daylight saving skips in the session's zone.
+START = datetime(2025, 3, 9, 1, 30)
+
 
 class Event(NamedTuple):
     key: str | None
@@ -28,7 +31,7 @@ def make_events(count):
     return [
         Event(
             random.choices(["busy", None, f"quiet{number % 20}"], [5, 3, 1])[0],
-            datetime(2025, 1, 1) + random.randrange(150) * MINUTE,
+            START + random.randrange(150) * MINUTE,
             number,
             random.choice([None, None, random.randrange(-50, 100)]),
         )
@@ -51,7 +54,7 @@ def position(event):
 
 
 @pytest.fixture(params=["whole_keys", *COPIES])
-def line(request, spark):
+def line(request, spark, far_time_zone):
     """The events with copies, and their timeline."""
     if request.param in COPIES:
         request.getfixturevalue("as_if_large")
