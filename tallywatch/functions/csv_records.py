@@ -16,53 +16,43 @@ from tallywatch.schemas import FLAG, NUMBER, TEXT, schema_of
 # default NUL, here a code point that Unicode never assigns.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 
-_END = "_end_of_line"
-_SURPLUS = "_surplus_text"
-_NUMBER_PATTERN = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
-_QUOTED_TEXT = r'"[^"]*+"'
+_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
+_OPEN_QUOTE = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+"'
+_NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
-# Spark's parser fails the job on a line with more fields than this.
-_MAX_FIELDS = 20_000
 
+def line_kind(line: ColumnOrName, schema: T.StructType) -> Column:
+    """One of "record", "header", "blank", "open_quote", "wrong_field_count" and "stray_quote"."""
+    line = as_column(line)
 
-def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
-    """The line's fields as a struct of texts without their quoting; an empty field is null.
+    def has_separators(repeat: str) -> Column:
+        return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeat}+\z")
 
-    An end mark is added as a last field. It comes out in its place only if the line has the right
-    number of fields and leaves no quote open.
-    """
-    texts = schema_of(**dict.fromkeys([*schema.names, _END, _SURPLUS], TEXT))
-    options = {**CSV_QUOTING, "columnNameOfCorruptRecord": _SURPLUS}
-    commas = _count(F.regexp_replace(line, _QUOTED_TEXT, ""), ",")
-    is_parsable = (F.octet_length(line) < _MAX_FIELDS) | (commas < len(schema))
-    marked = F.when(is_parsable, F.concat(line, F.lit(f",{_END}")))
-    return F.from_csv(marked, texts.toDDL(), options)
-
-
-def line_kind(line: ColumnOrName, fields: Column, schema: T.StructType) -> Column:
-    """One of "record", "header", "blank", "open_quote" and "wrong_field_count"."""
-    is_whole = (fields[_END] == _END) & fields[_SURPLUS].isNull()
     is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
+    whole_line = F.when(is_header, "header").otherwise("record")
     return (
-        F.when(_count(line, '"') % 2 == 1, "open_quote")
-        .when(is_whole, F.when(is_header, "header").otherwise("record"))
-        .when(as_column(line).isNull() | ~has_text(line), "blank")
-        .otherwise("wrong_field_count")
+        F.when(has_separators(f"{{{len(schema) - 1}}}"), whole_line)
+        .when(line.isNull() | ~has_text(line), "blank")
+        .when(line.rlike(_OPEN_QUOTE), "open_quote")
+        .when(has_separators("*"), "wrong_field_count")
+        .otherwise("stray_quote")
     )
 
 
+def split_line(record: ColumnOrName, schema: T.StructType) -> Column:
+    """A record's fields as a struct of texts without their quoting; an empty field is null."""
+    texts = schema_of(**dict.fromkeys(schema.names, TEXT))
+    return F.from_csv(record, texts.toDDL(), CSV_QUOTING)
+
+
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
-    """A record's fields under the schema's types; null where they do not parse."""
+    """The fields of `split_line` under the schema's types; null where they do not parse."""
     columns = []
     for field in schema:
         value = fields[field.name]
         if field.dataType == NUMBER:
-            value = F.when(value.rlike(_NUMBER_PATTERN), value.try_cast(NUMBER))
+            value = F.when(value.rlike(_NUMBER), value.try_cast(NUMBER))
         elif field.dataType == FLAG:
             value = F.when(F.lower(value).isin("true", "false"), value.try_cast(FLAG))
         columns.append(value.alias(field.name))
     return columns
-
-
-def _count(text: ColumnOrName, character: str) -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

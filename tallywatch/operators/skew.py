@@ -86,6 +86,8 @@ class HotKeys:
             raise ValueError(f"A {how} join cannot repeat the rows of its right side")
         if not self.lanes:
             return left.join(right, self.on, how)
+        if left.select(*self.on).dtypes != right.select(*self.on).dtypes:
+            raise TypeError(f"{self.on} must have the same types on both sides to hash alike")
         entries = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
         own_lanes = F.expr(f"map({entries})")[F.xxhash64(*self.on)]
         lanes = F.when(has_hash_in(self.on, self.lanes), own_lanes).otherwise(1)

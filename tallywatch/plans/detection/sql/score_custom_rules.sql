@@ -34,7 +34,7 @@ sorted AS (
 percentiles AS (
     SELECT
         term_id, numbers[floor(place)::BIGINT] AS low, numbers[ceil(place)::BIGINT] AS high,
-        low + (high - low) * (place - floor(place)) AS percentile
+        if(low = high, low, low + (high - low) * (place - floor(place))) AS percentile
     FROM sorted
 ),
 fired AS (

@@ -8,22 +8,15 @@ from tallywatch.functions.text import non_empty, one_line
 from tallywatch.operators.records import once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.schemas import CONTACT_COLUMNS, DENORMALIZED
-from tallywatch.sources.exports import classify_lines, export_records, read_export_lines
+from tallywatch.sources.exports import export_records, read_export_lines, rejected_lines
 from tallywatch.sources.inputs import Inputs, read_customers
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table, output_folder, store
 
 
-def distinct_records(classified: DataFrame) -> DataFrame:
+def distinct_records(lines: DataFrame) -> DataFrame:
     """Each different record among the lines, with its number of `copies`."""
-    return export_records(classified).groupBy(*DENORMALIZED.names).agg(F.count("*").alias("copies"))
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The blank and broken lines with their position and the `reason`."""
-    return classified.where(~F.col("line_kind").isin("record", "header")).select(
-        "file_name", "line_no", "line_text", F.col("line_kind").alias("reason")
-    )
+    return export_records(lines).groupBy(*DENORMALIZED.names).agg(F.count("*").alias("copies"))
 
 
 @job
@@ -35,9 +28,9 @@ def load_export_csv(
     Headers may be missing or anywhere. Blank and broken lines go to `export_quarantine`, so every
     line is accounted for.
     """
-    classified = classify_lines(read_export_lines(spark, inputs))
-    store(rejected_lines(classified), output_dir, "export_quarantine")
-    return store(distinct_records(classified), output_dir, "export_records", lines=F.sum("copies"))
+    lines = read_export_lines(spark, inputs)
+    store(rejected_lines(lines), output_dir, "export_quarantine")
+    return store(distinct_records(lines), output_dir, "export_records", lines=F.sum("copies"))
 
 
 def with_current_contacts(records: DataFrame, customers: DataFrame) -> DataFrame:
@@ -69,7 +62,7 @@ def refresh_export_owners(
 
     All records, changed or not, are written to the CSV table `refreshed_export`.
     """
-    records = materialize(export_records(classify_lines(read_export_lines(spark, inputs))))
+    records = materialize(export_records(read_export_lines(spark, inputs)))
     refreshed = with_current_contacts(records, read_customers(spark, inputs))
     export = Table(spark, f"{output_folder(spark, output_dir)}/refreshed_export", "csv")
     export.replace(refreshed.select(*DENORMALIZED.names))

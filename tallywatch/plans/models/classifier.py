@@ -134,10 +134,10 @@ def _regress(
     examples: DataFrame, traits: list[str], evidence: DataFrame
 ) -> tuple[float, dict[str, float]]:
     """The intercept and each trait's weight in a logistic regression on the evidence."""
-    steps = [F.rint(F.col(name) / _EVIDENCE_STEP) * _EVIDENCE_STEP for name in traits]
+    steps = {name: F.rint(F.col(name) / _EVIDENCE_STEP) * _EVIDENCE_STEP for name in traits}
     profiles = materialize(
         to_points(examples, traits, evidence)
-        .groupBy(*named(dict(zip(traits, steps))), F.col("is_fraud").cast("double").alias("label"))
+        .groupBy(*named(steps), F.col("is_fraud").cast("double").alias("label"))
         .count()
     )
     learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)

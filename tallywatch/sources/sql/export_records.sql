@@ -4,7 +4,7 @@ WITH split AS (
         FOR x IN regexp_extract_all(line_text || ',', '((?:[^,"]|"[^"]*")*),', 1)
     ] AS f
     FROM export_lines
-    WHERE len(regexp_extract_all(line_text, '"')) % 2 = 0
+    WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)*')
 )
 SELECT
     file_name, line_no,

@@ -45,7 +45,7 @@ _CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
-# The column that orders the changes in a `KeyedTable`.
+# The column that orders the changes in a `KeyedTable`. Its metadata says how to merge them.
 _REVISION = "_revision"
 
 
@@ -228,6 +228,7 @@ class KeyedTable:
         self.key = list(key)
         self._merge = merge or (lambda rows: last_per_key(rows, key, [_REVISION]))
         self._merge_after = merge_after
+        self._metadata = {} if merge else {"latest_per": self.key}
 
     @property
     def is_empty(self) -> bool:
@@ -259,7 +260,7 @@ class KeyedTable:
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         number = self._table.version.number if self._table.exists else 0
-        return rows.withColumn(_REVISION, F.lit(number))
+        return rows.select("*", F.lit(number).alias(_REVISION, metadata=self._metadata))
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str, **metrics: Column) -> DataFrame:
@@ -271,9 +272,11 @@ def store(rows: DataFrame, output_dir: str | None, name: str, **metrics: Column)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a `Table`, of a stream's landing folder, or of plain Parquet."""
+    """The current rows of a stored result, of a stream's landing folder, or of plain Parquet."""
     table = Table(spark, path)
     rows = table.read() if table.exists else spark.read.parquet(str(path))
-    if _REVISION in rows.columns:
-        raise ValueError(f"{path} holds changes that have to be merged; open it as a KeyedTable")
-    return rows
+    if _REVISION not in rows.columns:
+        return rows
+    if key := rows.schema[_REVISION].metadata.get("latest_per"):
+        return KeyedTable(spark, path, key).read()
+    raise ValueError(f"{path} merges its changes in its own way; open it as a KeyedTable")

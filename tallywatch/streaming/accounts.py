@@ -51,7 +51,8 @@ def stream_upsert_accounts(
 ) -> DataFrame:
     """Apply new and changed accounts to `current_accounts`, which starts as the landed ones.
 
-    A null field in a message keeps the stored value. Readers see a batch whole or not at all.
+    A null field in a message keeps the stored value. Read the table with `accounts_table`; it
+    shows a batch whole or not at all.
     """
     with StreamRun(spark, inputs, output_dir, stream) as run:
         accounts = accounts_table(spark, run.folder)

@@ -1,7 +1,5 @@
 """High-amount thresholds that follow the stream, from summaries and not from the amounts."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,37 +63,31 @@ def merge_histograms(histograms: DataFrame) -> DataFrame:
     )
 
 
-def thresholds_by_period(histogram: DataFrame, first: int, quantile: float) -> DataFrame:
-    """The `threshold` and `history_count` in force in each period from `first` on.
+def thresholds_by_period(histogram: DataFrame, first: int, last: int, quantile: float) -> DataFrame:
+    """The `threshold` and `history_count` in force in each period from `first` to `last`.
 
     They are taken over all earlier periods; a null period comes before all. The threshold is the
     highest amount in the cell that holds the quantile. The work depends on the numbers of periods
     and cells, not on that of the amounts.
     """
-    lumped = histogram.withColumn("period", F.greatest("period", F.lit(first - 1)))
-    cells = materialize(merge_histograms(lumped))
-    periods = sorted(period for (period,) in cells.select("period").distinct().collect())
-    listed = F.expr(f"array({', '.join(map(str, periods))})").cast("array<long>")
-
-    over_time = Window.partitionBy("cell").orderBy("period")
-    place = F.array_position(listed, F.col("period"))
-    so_far = cells.select(
+    period = F.col("period")
+    lumped = histogram.withColumn("period", F.greatest(period, F.lit(first - 1)))
+    over_time = Window.partitionBy("cell").orderBy(period)
+    so_far = merge_histograms(lumped.where(period < last)).select(
         "cell",
         F.sum("amounts").over(over_time).alias("amounts"),
         F.max("highest").over(over_time).alias("highest"),
-        place.alias("place"),
-        F.lead(place, default=len(periods)).over(over_time).alias("next_place"),
+        F.sequence(period + 1, F.lead(period, default=last).over(over_time)).alias("in_force"),
     )
-    unchanged_in = F.slice(listed, F.col("place") + 1, F.col("next_place") - F.col("place"))
-    in_period = Window.partitionBy("period")
-    ranked = so_far.withColumn("period", F.explode(unchanged_in)).withColumns(
+    in_period = Window.partitionBy(period)
+    ranked = so_far.withColumn("period", F.explode("in_force")).withColumns(
         {
             "history_count": F.sum("amounts").over(in_period),
             "reached": F.sum("amounts").over(in_period.orderBy("cell")),
         }
     )
     return (
-        ranked.where(F.col("reached") >= F.col("history_count") * Decimal(repr(quantile)))
+        ranked.where(F.col("reached") / F.col("history_count") >= quantile)
         .groupBy("period", "history_count")
         .agg(F.min("highest").alias("threshold"))
     )
@@ -126,9 +118,10 @@ def stream_live_threshold_flags(
             seen.upsert(amount_histogram(history.withColumn("period", F.lit(None).cast("long"))))
 
         def flag(batch: DataFrame, batch_id: int | None) -> None:
-            records, span = materialize_counted(batch, first=F.min("period"))
+            records, span = materialize_counted(batch, first=F.min("period"), last=F.max("period"))
             seen.upsert(amount_histogram(records), batch_id)
-            thresholds = thresholds_by_period(seen.changes(), span["first"] or 0, quantile)
+            first, last = span["first"] or 0, span["last"] or 0
+            thresholds = materialize(thresholds_by_period(seen.changes(), first, last, quantile))
             high = spread_join(records, thresholds, "period").where("amount > threshold")
             columns = ("transaction_id", "account_id", "amount", "threshold", "history_count")
             alerts.append(high.select(*MESSAGE_POSITION, "arrived_at", *columns), batch_id)

@@ -7,7 +7,7 @@ import pytest
 
 from tallywatch.plain_sql import statement
 from tallywatch.plans.curation.cleaning import curate_transactions
-from tallywatch.plans.curation.compaction import compact_transactions
+from tallywatch.plans.curation.compaction import RowCountMismatch, compact, compact_transactions
 from tallywatch.plans.curation.history import customer_history
 from tallywatch.plans.curation.merging import merge_messages, merge_new_transactions
 from tallywatch.plans.ledger.balances import rebuild_ledger
@@ -15,7 +15,7 @@ from tallywatch.sources.inputs import read_transactions
 from tallywatch.sources.tables import Table, read_table
 from tests.awkward import awkward_tables
 from tests.building import account, add_file, input_frame, message, transaction, write_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def landed(spark, *rows):
@@ -47,8 +47,12 @@ def test_a_rerun_replaces_its_days_and_one_day_reads_alone(spark, tmp_path):
     curate_transactions(spark, first_run, tmp_path)
     curated = curate_transactions(spark, landed(spark, transaction("new", **next_day)), tmp_path)
     assert rows_of(curated, "transaction_id") == [("kept",), ("new",)]
+
+    # Damage the other day on purpose, so that reading it would fail.
+    for path in tmp_path.rglob("event_date=2025-01-15/*.parquet"):
+        path.write_bytes(b"")
     one_day = curated.where(curated.event_date == date(2025, 1, 16))
-    assert "PartitionFilters" in plan_of(one_day)
+    assert rows_of(one_day, "transaction_id") == [("new",)]
 
 
 @pytest.mark.parametrize("run", [merge_new_transactions, customer_history])
@@ -81,6 +85,15 @@ def test_compaction_keeps_every_row_and_heeds_the_file_size(spark, awkward_dir,
     assert_same_rows(rows_of(compacted), rows_of(read_transactions(spark, awkward_dir)))
 
 
+def test_compaction_that_loses_rows_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    rows = input_frame(spark, "bank_transactions", [transaction("t1"), transaction("t2")])
+    compact(rows.limit(1), tmp_path)
+    monkeypatch.setattr(rows, "count", lambda: 3)
+    with pytest.raises(RowCountMismatch, match="read 3 rows but wrote 2"):
+        compact(rows, tmp_path)
+    assert read_table(spark, tmp_path).count() == 1
+
+
 def test_a_deposit_opens_lower_and_leaves_the_running_balance(spark):
     rows = [
         transaction("t1", amount=0.1),

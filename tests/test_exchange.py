@@ -20,7 +20,7 @@ from tallywatch.plans.exchange.export_files import load_export_csv, refresh_expo
 from tallywatch.plans.exchange.publishing import publish_topic_records
 from tallywatch.schemas import DENORMALIZED, ENTITIES, MESSAGES
 from tallywatch.session import session_settings
-from tallywatch.sources.exports import classify_lines, export_records
+from tallywatch.sources.exports import export_records
 from tallywatch.sources.inputs import read_customers, read_input
 from tallywatch.sources.tables import Table, read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
@@ -132,7 +132,7 @@ def test_a_later_run_leaves_earlier_batches_untouched(spark, awkward_dir, tmp_pa
 def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
     record = export_line(transaction("t1", merchant='A, "B" \\'), account("a1"), customer("c1"))
     # These lines are broken on purpose.
-    broken = ["", record[:30], record + ",more", record + '"open', "," * 30_000]
+    broken = ["", record[:30], record + ",more", record + '"open', '"",' * 30_000, '""' + record]
     export = tmp_path / "export"
     export.mkdir()
     (export / "a.csv").write_text("\r\n".join([csv_line(DENORMALIZED.names), record]))
@@ -147,6 +147,7 @@ def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
         (53, "wrong_field_count"),
         (54, "open_quote"),
         (55, "wrong_field_count"),
+        (56, "stray_quote"),
     ]
 
 
@@ -155,7 +156,7 @@ def test_any_text_survives_in_an_export_line(spark):
     texts = ["".join(random.choices('a ,"\\#\t\r\0é\ufeff', k=n % 5)) for n in range(3000)]
     rows = [transaction(text, merchant=text, fraud_reasons=text) for text in texts]
     lines = [(export_line(row, account("a1"), customer("c1")),) for row in rows]
-    records = export_records(classify_lines(frame(spark, "line_text string", lines)))
+    records = export_records(frame(spark, "line_text string", lines))
     found = rows_of(records, "transaction_id", "merchant", "fraud_reasons")
     assert_same_rows(found, [(text or None,) * 3 for text in texts])
 

@@ -65,6 +65,12 @@ def test_joins_that_keep_the_right_side_are_refused(visits, names):
         HotKeys.of(visits, "key").join(visits, names, "full")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_keys_of_different_types_are_refused(visits, names):
+    with pytest.raises(TypeError, match="same types"):
+        spread_join(visits, names.withColumn("key", F.col("key").cast("int")), "key")
+
+
 @pytest.mark.parametrize(
     ("count", "share", "size", "bin_rows"),
     [(19, 0.05, 0, 100), (100, 0.29, 29, 100), (50, 1, 50, 100), (20_010, 0.05, 1000, 1)],

@@ -86,8 +86,18 @@ def test_the_latest_upsert_of_a_key_wins_also_after_merging(spark, tmp_path):
     batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]]
     for batch_id, rows in [*enumerate(batches), (2, [("a", 99)])]:
         table.upsert(pairs(spark, *rows), batch_id)
-    assert_same_rows(rows_of(table.read()), [("a", 2), ("b", 4), (None, 3)])
+    assert_same_rows(rows_of(read_table(spark, tmp_path)), [("a", 2), ("b", 4), (None, 3)])
     assert rows_of(table.read(pairs(spark, ("b", 0)))) == [("b", 4)]
+
+
+def test_changes_with_their_own_merge_are_never_read_unmerged(spark, tmp_path):
+    def add_up(changes):
+        return changes.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = KeyedTable(spark, tmp_path, ["key"], add_up)
+    for value in (1, 2):
+        table.upsert(pairs(spark, ("a", value)))
+    assert rows_of(table.read()) == [("a", 3)]
     with pytest.raises(ValueError, match="KeyedTable"):
         read_table(spark, tmp_path)
 
