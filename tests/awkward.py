@@ -119,7 +119,10 @@ def _history(random: Random, account_id: str, count: int, gaps: list[timedelta])
     time, rows = datetime(2025, 2, 20), []
     for _ in range(count):
         time += random.choice(gaps) + timedelta(microseconds=random.random() < 0.1)
-        rows.append(_transaction(random, f"t{random.getrandbits(40):x}", account_id, time))
+        row = _transaction(random, f"t{random.getrandbits(40):x}", account_id, time)
+        if rows and random.random() < 0.15:
+            row |= {name: rows[-1][name] for name in ("transaction_type", "merchant", "amount")}
+        rows.append(row)
     return rows
 
 

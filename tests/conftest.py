@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallywatch.operators.skew import TASK_ROWS_SETTING
 from tallywatch.session import session_settings
 from tallywatch.sources.scratch import SHARED_FOLDER_SETTING
 from tests.awkward import awkward_tables
 from tests.building import write_tables
+from tests.settings import AS_IF_LARGE, FAR_TIME_ZONE
 
 
 @pytest.fixture(scope="session")
@@ -36,16 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few hundred rows take the paths of huge tables: keys are split, joins shuffle."""
-    settings = {TASK_ROWS_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark: SparkSession) -> Iterator[None]:
-    """A zone with daylight saving that is not a whole number of hours from UTC."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+    with session_settings(spark, FAR_TIME_ZONE):
         yield
 
 

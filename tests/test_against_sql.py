@@ -1,10 +1,15 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
+
 import pytest
 
 from tallywatch.catalog import all_jobs
 from tallywatch.plain_sql import has_statement, statement
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
+from tallywatch.session import session_settings
+from tests.comparing import assert_same_rows, plan_of, rows_of, run_sql
+from tests.settings import AS_IF_LARGE, FAR_TIME_ZONE
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
@@ -12,29 +17,62 @@ STATED = [name for name in JOBS if has_statement(name)]
 # Plan steps that pair all rows, or that call Python for each one.
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+# The session settings under which jobs run on each set of tables.
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE | FAR_TIME_ZONE, "empty_dir": {}}
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """The job of each selected test. Small jobs leave most cores idle, so several run at once."""
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            found = JOBS[name](session, folder)
+            return Result(found.columns, rows_of(found), plan_of(found))
+
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            (tables,) = set(SETTINGS) & set(test.fixturenames)
+            folder = request.getfixturevalue(tables)
+            started[test] = pool.submit(run, test.callspec.params["name"], folder, SETTINGS[tables])
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_jobs):
+    """What the job `name` returns on the tables that the test asks for."""
+    return started_jobs.pop(request.node).result()
+
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, statement(name), sample_dir)
+def test_on_sample_tables(name, sample_dir, result):
+    columns, expected = run_sql(statement(name), sample_dir)
+    assert result.columns == columns
+    assert_same_rows(result.rows, expected)
+    assert not [step for step in UNSCALABLE_STEPS if step in result.plan]
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.usefixtures("as_if_large", "far_time_zone")
-def test_on_awkward_tables_with_split_keys(spark, awkward_dir, name):
+def test_on_awkward_tables_with_split_keys(name, awkward_dir, result):
     _, expected = run_sql(statement(name), awkward_dir)
     assert expected, "the awkward tables should give this job something to find"
-    assert_same_rows(rows_of(JOBS[name](spark, awkward_dir)), expected)
+    assert_same_rows(result.rows, expected)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
+def test_on_empty_tables(name, empty_dir, result):
     if name in STATED:
-        assert_matches_sql(result, statement(name), empty_dir)
+        assert_same_rows(result.rows, run_sql(statement(name), empty_dir)[1])
     elif name == "rule_weights":
-        assert rows_of(result, "fired", "weight") == [(0, 0.0)] * 7
+        assert [figures for _, *figures in result.rows] == [[0, 0.0]] * 7
     else:
-        assert rows_of(result) == []
+        assert result.rows == []
