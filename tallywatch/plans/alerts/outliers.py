@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.money import is_money, to_the_cent
-from tallywatch.operators.records import once_per_id
+from tallywatch.operators.records import computed_once, once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Total
 from tallywatch.plans.transactions import (
@@ -86,13 +86,17 @@ def deviating_amounts(transactions: DataFrame, min_history: int, min_z_score: fl
         squares=Total(cents * cents),
     )
 
-    centre = F.call_function("div", total, F.greatest(count, F.lit(1)))
-    rest = F.try_mod(total, count).cast("long")
-    mean_fraction = F.try_divide(rest, count)
+    above_mean = computed_once(
+        histories.where((count >= min_history) & (cents * count > total)),
+        centre=F.call_function("div", total, count),
+        rest=(total % count).cast("long"),
+    )
+    centre, rest = F.col("centre"), F.col("rest")
+    mean_fraction = rest / count
     scatter = (F.col("squares") - centre * (total + rest)).cast("double") - rest * mean_fraction
     deviation = F.sqrt(F.try_divide(scatter, count - 1))
     z_score = F.try_divide((cents - centre).cast("double") - mean_fraction, deviation)
-    return histories.where((count >= min_history) & (z_score > min_z_score)).select(
+    return above_mean.where(z_score > min_z_score).select(
         "transaction_id",
         "account_id",
         "history_count",

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions import named
 from tallywatch.functions.numbers import edges_below
 from tallywatch.plans.transactions import label_counts
 
@@ -29,7 +30,7 @@ class Condition(NamedTuple):
 
     @property
     def holds(self) -> Column:
-        """The test on rows of attributes; never null."""
+        """The test on rows of attributes that have been cast to text; never null."""
         return F.expr(f"({self.attribute} IN ({_sql_texts(self.values)})) IS TRUE")
 
 
@@ -54,14 +55,20 @@ _SCALES = {
 
 RULE_ATTRIBUTES = (*TEXT_ATTRIBUTES, *_FLAG_WORDS, *_SCALES)
 
+# The columns of a transaction that conditions read; the standard rules read no others.
+RULE_INPUTS = (*TEXT_ATTRIBUTES, *_FLAG_WORDS, "amount", "opening_balance", "closing_balance")
 
-def attribute_columns() -> list[Column]:
-    """A transaction's attributes, all as text."""
-    values = {name: F.col(name) for name in (*TEXT_ATTRIBUTES, *_FLAG_WORDS)}
+
+def attribute_columns(conditions: Sequence[Condition]) -> list[Column]:
+    """A transaction's attributes; a text is null unless one of the conditions names it."""
+    values = {name: F.col(name) for name in _FLAG_WORDS}
+    for name in TEXT_ATTRIBUTES:
+        texts = {text for each in conditions if each.attribute == name for text in each.values}
+        values[name] = F.when(F.col(name).isin(sorted(texts)), F.col(name))
     for name, scale in _SCALES.items():
         number = F.expr(scale.sql)
         values[name] = F.when(number.isNotNull(), edges_below(number, scale.limits))
-    return [value.cast("string").alias(name) for name, value in values.items()]
+    return named(values)
 
 
 def fixed_conditions() -> list[Condition]:
@@ -95,15 +102,6 @@ def text_conditions(labelled: DataFrame, min_frauds: int) -> list[Condition]:
     return conditions
 
 
-def without_unused_texts(conditions: Sequence[Condition]) -> dict[str, Column]:
-    """The text attributes, null wherever none of the conditions names the text."""
-    kept = {}
-    for name in TEXT_ATTRIBUTES:
-        texts = {text for each in conditions if each.attribute == name for text in each.values}
-        kept[name] = F.when(F.col(name).isin(sorted(texts)), F.col(name))
-    return kept
-
-
 def _sql_texts(texts: Sequence[str]) -> str:
     """Spark SQL string literals. An escaped brace keeps `${...}` from being substituted."""
     escapes = str.maketrans({character: f"\\{character}" for character in "\\'{"})

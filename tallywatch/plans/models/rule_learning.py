@@ -20,19 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywatch.catalog import job
-from tallywatch.functions import all_of, holds
+from tallywatch.functions import all_of
 from tallywatch.functions.draws import Draws
 from tallywatch.functions.numbers import total_of
+from tallywatch.operators.quantiles import exact_quantile
 from tallywatch.plans.models.conditions import (
     RULE_ATTRIBUTES,
+    RULE_INPUTS,
     Condition,
     attribute_columns,
     fixed_conditions,
     text_conditions,
-    without_unused_texts,
 )
-from tallywatch.plans.transactions import fitted_rules, label_counts, valid_transactions
-from tallywatch.rules import Rule, RuleSettings, any_fires
+from tallywatch.plans.transactions import label_counts, valid_transactions
+from tallywatch.rules import Rule, RuleSettings, any_fires, standard_rules
 from tallywatch.schemas import NUMBER, TEXT, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted, small_table
@@ -116,25 +117,20 @@ def learn_rules(
     standard rules, both on held-out rows that played no part in learning.
     """
     fraud, held_out = F.col("is_fraud"), F.col("held_out")
-    labelled = valid_transactions(
-        transactions.where(fraud.isNotNull()),
-        *attribute_columns(),
-        "is_fraud",
-        holds(any_fires(fitted_rules(transactions, settings))).alias("is_flagged"),
-        Draws().chance("held_out", search.held_out_share).alias("held_out"),
-    )
+    drawn = Draws().chance("held_out", search.held_out_share).alias("held_out")
     rows, totals = materialize_counted(
-        labelled.drop("transaction_id"),
+        valid_transactions(transactions, *RULE_INPUTS, "is_fraud", drawn).drop("transaction_id"),
         frauds=F.count_if(fraud & ~held_out),
         honest=F.count_if(~fraud & ~held_out),
     )
     training = Tally(totals["frauds"], totals["honest"])
     min_frauds = max(2, math.ceil(search.min_share * training.frauds))
     conditions = [*fixed_conditions(), *text_conditions(rows.where(~held_out), min_frauds)]
+    rules = standard_rules(exact_quantile(rows, "amount", settings.high_amount_quantile), settings)
     profiles = materialize(
-        rows.withColumns(without_unused_texts(conditions))
-        .groupBy(*RULE_ATTRIBUTES, "held_out", "is_flagged")
+        rows.groupBy(*attribute_columns(conditions), held_out, any_fires(rules).alias("is_flagged"))
         .agg(*label_counts())
+        .withColumns({name: F.col(name).cast("string") for name in RULE_ATTRIBUTES})
     )
     learned = _cover(profiles.where(~held_out), training, conditions, min_frauds, search)
     return _report(learned, profiles.where(held_out))
