@@ -94,11 +94,6 @@ def exact_quantile_by(
     _check_shares([share])
     values = _weighted_values(rows, column, None, by)
     position = F.lit(Decimal(repr(share))) * (F.col("value_count") - 1)
-    rank, size = F.col("rank"), F.col("size")
-    found = F.when((rank == 0) | (F.col("low") == F.col("high")), F.col("low")).when(
-        rank == size - 1, F.col("high")
-    )
-
     passes, searches = [], None
     for level in range(len(_RESOLUTIONS)):
         if searches is None:
@@ -111,10 +106,8 @@ def exact_quantile_by(
             placed = values.withColumn("parent", _cell(level - 1))
             inside = spread_join(placed, searches.select(*on), on, "semi")
             cells = _group_cells(inside, by, level, counts_towards).join(searches, [by, "parent"])
-        skipped = F.sum("size").over(Window.partitionBy(by, "side").orderBy("low")) - size
-        located = cells.withColumn("rank", rank - skipped).where((rank >= 0) & (rank < size))
         located, counts = materialize_counted(
-            located.withColumn("found", found), open=F.count_if(F.isnull("found"))
+            _cells_at_rank(cells, by), open=F.count_if(F.isnull("found"))
         )
         passes.append(located.select(by, "value_count", "found"))
         if not counts["open"]:
@@ -167,6 +160,18 @@ def _group_cells(
     return shared.groupBy(by, "parent", "cell").agg(*_cell_totals(*_Cell._fields))
 
 
+def _cells_at_rank(cells: DataFrame, by: str) -> DataFrame:
+    """Per group and `side`, the cell that holds the `rank`, which then counts within that cell.
+
+    The value is `found` if it is the cell's lowest or highest; otherwise it takes another pass.
+    """
+    rank, size, low, high = map(F.col, ("rank", "size", "low", "high"))
+    skipped = F.sum(size).over(Window.partitionBy(by, "side").orderBy(low)) - size
+    found = F.when((rank == 0) | (low == high), low).when(rank == size - 1, high)
+    located = cells.withColumn("rank", rank - skipped).where((rank >= 0) & (rank < size))
+    return located.withColumn("found", found)
+
+
 def _values_at(values: DataFrame, cells: list[_Cell], ranks: Iterable[int]) -> dict[int, float]:
     """The value at each zero-based rank, starting from the cells of the first pass."""
     found = {}

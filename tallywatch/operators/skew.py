@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import UNKNOWN_BYTES, estimated_bytes, input_bytes
 
 # Session setting: a key with fewer rows than this is never split.
@@ -33,6 +34,9 @@ MAX_TASKS = 4096
 # The least and the most that a stored row is expected to take.
 _MIN_ROW_BYTES, _MAX_ROW_BYTES = 64, 1024
 
+# A table is narrowed to a batch's keys only if it is this many times as large as they are.
+_NARROWING_RATIO = 20
+
 _SEED = 7
 
 
@@ -113,6 +117,21 @@ def spread_join(
     return HotKeys.of(left if like is None else like, on).join(left, right, how)
 
 
+def narrowed_to(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+    """At least that part of the table which the rows can match.
+
+    Looking a small batch up in a huge table would shuffle the whole table. Instead it is scanned
+    once against the batch's broadcast keys. At any other sizes it is returned as it is.
+    """
+    keys = rows.select(*on)
+    if _fits_broadcast(table) or not _fits_broadcast(keys):
+        return table
+    if estimated_bytes(table) < _NARROWING_RATIO * estimated_bytes(keys):
+        return table
+    matching = table.join(F.broadcast(keys.distinct()), list(on), "semi")
+    return materialize(matching.select(*table.columns))
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     conf = rows.sparkSession.conf
     is_switched_off = conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

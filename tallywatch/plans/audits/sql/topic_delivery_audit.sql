@@ -2,7 +2,8 @@ WITH marked AS (
     SELECT
         *,
         coalesce(
-            msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset),
+            msg_offset - 1
+                - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset),
             0
         ) AS skipped,
         row_number() OVER (PARTITION BY topic, value ORDER BY arrived_at, partition_no, msg_offset)

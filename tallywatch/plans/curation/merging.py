@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.operators.records import first_per_key
+from tallywatch.operators.skew import narrowed_to
 from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_messages, read_transactions
@@ -21,7 +22,8 @@ def unseen_transactions(records: DataFrame, known: DataFrame) -> DataFrame:
     """The first record to arrive for each id that `known` does not have."""
     identified = records.where(F.isnotnull("transaction_id"))
     firsts = first_per_key(identified, ["transaction_id"], ARRIVAL_ORDER)
-    return firsts.join(known, "transaction_id", "anti").select(*TRANSACTION.schema.names)
+    taken = narrowed_to(firsts, known.select("transaction_id"), "transaction_id")
+    return firsts.join(taken, "transaction_id", "anti").select(*TRANSACTION.schema.names)
 
 
 def merge_messages(target: Table, messages: DataFrame, topics: Topics = Topics()) -> dict[str, int]:

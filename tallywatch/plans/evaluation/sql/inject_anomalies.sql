@@ -13,7 +13,8 @@ SELECT
     transaction_id, account_id, account_type, timestamp,
     CASE kind
         WHEN 0 THEN round(50000 + 50000 * v, 2)
-        WHEN 2 THEN if(${is_money:opening_balance}, round(opening_balance * (0.9 + 0.1 * v), 2), NULL)
+        WHEN 2
+            THEN if(${is_money:opening_balance}, round(opening_balance * (0.9 + 0.1 * v), 2), NULL)
         ELSE amount
     END AS amount,
     CASE kind

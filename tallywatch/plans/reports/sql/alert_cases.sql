@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(event_time > lag(event_time) OVER bookings + INTERVAL 24 HOURS, true) AS opens
+    SELECT
+        *, coalesce(event_time > lag(event_time) OVER bookings + INTERVAL 24 HOURS, true) AS opens
     FROM ${scored_transactions}
     WHERE is_flagged
     WINDOW bookings AS (PARTITION BY account_id ORDER BY event_time, transaction_id)

@@ -1,2 +1,3 @@
-SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body
+SELECT
+    *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body
 FROM (SELECT *, try(decode(value)) AS text FROM topic_messages)

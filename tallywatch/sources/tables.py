@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 
 from tallywatch.functions.csv_records import CSV_QUOTING
 from tallywatch.operators.records import last_per_key
+from tallywatch.operators.skew import spread_join
 from tallywatch.sources.files import Location
-from tallywatch.sources.scratch import scratch_path, write_counted
+from tallywatch.sources.scratch import materialize, scratch_path, write_counted
 
 log = logging.getLogger(__name__)
 
@@ -253,7 +254,9 @@ class KeyedTable:
         """The current rows, or those with the given non-null keys, which is far cheaper."""
         rows = self._table.read()
         if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "semi").select(*rows.columns)
+            # Once stored, few keys are seen to be few, and the table is scanned, not shuffled.
+            wanted = materialize(keys.select(*self.key).distinct())
+            rows = spread_join(rows, wanted, self.key, "semi").select(*rows.columns)
         if len(self._table.version.folders) > 1:
             rows = self._merge(rows)
         return rows.drop(_REVISION)

@@ -10,7 +10,7 @@ from tallywatch.catalog import job
 from tallywatch.functions.numbers import unsigned_zero
 from tallywatch.functions.times import parse_time
 from tallywatch.operators.records import stacked
-from tallywatch.operators.skew import spread_join
+from tallywatch.operators.skew import narrowed_to, spread_join
 from tallywatch.plans.exchange.denormalize import denormalize, distinct_owned_accounts, with_owners
 from tallywatch.schemas import ACCOUNT, CUSTOMER, TRANSACTION, Entity
 from tallywatch.sources.inputs import Inputs, read_input
@@ -41,8 +41,9 @@ def stream_denormalize(
 
         def enrich(batch: DataFrame, batch_id: int | None) -> None:
             records = materialize(batch)
-            matched.append(denormalize(records.drop("arrived_at"), owned), batch_id)
-            strays = spread_join(records, owned.select("account_id"), "account_id", "anti")
+            known = narrowed_to(records, owned, "account_id")
+            matched.append(denormalize(records.drop("arrived_at"), known), batch_id)
+            strays = spread_join(records, known.select("account_id"), "account_id", "anti")
             unmatched.append(strays.select(*records.columns), batch_id)
 
         run.each_batch(run.records(TRANSACTION), "denormalized_stream", enrich)
@@ -59,8 +60,9 @@ def retry_unmatched_transactions(
 ) -> DataFrame:
     """Match what `stream_denormalize` set aside to the accounts and customers known by now.
 
-    All three topics are caught up with first, and the last message about an account or customer
-    counts before its landed row. The matches replace the table `recovered_transactions`.
+    Run it on that job's folder while that job is stopped. All three topics are caught up with
+    first, and the last message about an account or customer counts before its landed row. The
+    matches replace the table `recovered_transactions`.
     """
     folder, catch_up = output_folder(spark, output_dir), replace(stream, trigger_seconds=None)
     stream_denormalize(spark, inputs, folder, stream=catch_up)

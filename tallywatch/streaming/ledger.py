@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallywatch.catalog import job
 from tallywatch.functions.money import is_money, ledger_balances, outflow
 from tallywatch.functions.times import time_literal
-from tallywatch.operators.records import first_per_key, last_per_key
-from tallywatch.operators.skew import spread_join
+from tallywatch.operators.records import first_per_key, last_per_key, stacked
+from tallywatch.operators.skew import narrowed_to, spread_join
 from tallywatch.operators.timeline import Timeline, Total
 from tallywatch.plans.ledger.balances import starting_balances
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
@@ -46,7 +46,7 @@ class RunningLedger:
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
         self.entries = KeyedTable(spark, f"{folder}/ledger", _BOOKING, merge_after=1024)
         self.balances = KeyedTable(spark, f"{folder}/ledger_balances", ["account_id"])
-        self._untouched = starting_balances(accounts).withColumn("entries", F.lit(0))
+        self._accounts = accounts.select("account_id", "balance")
 
     def book(self, batch: DataFrame, batch_id: int | None) -> None:
         """Book a batch. Balances follow from the stored entries, so a stop in between is safe."""
@@ -71,29 +71,31 @@ class RunningLedger:
         """
         arrivals, seen = materialize_counted(batch, since=F.min("arrived_at").cast("string"))
         if self.entries.is_empty or not seen["rows"]:
-            return arrivals, self._untouched
+            return arrivals, self._first_starts(arrivals)
 
         overtaken = F.col("arrived_at") >= time_literal(seen["since"])
         recent = self.entries.changes().where(overtaken).select(*_BOOKING)
-        known = materialize(self.entries.read(arrivals.select(*_BOOKING).union(recent).distinct()))
+        known = materialize(self.entries.read(arrivals.select(*_BOOKING).union(recent)))
         reopened = known.where(overtaken)
         fresh = spread_join(arrivals, known.where(~overtaken).select(*_BOOKING), _BOOKING, "anti")
         arrivals = materialize(fresh.unionByName(reopened.select(*_ARRIVAL)))
 
-        accounts = arrivals.select("account_id").distinct()
         rewound = reopened.select(
             "account_id",
             (F.col("entry_no") - 1).alias("entries"),
             F.col("carried").alias("balance"),
         )
-        options = (
-            rewound.unionByName(self.balances.read(accounts))
-            .withColumn("is_fallback", F.lit(False))
-            .unionByName(
-                self._untouched.join(accounts, "account_id").withColumn("is_fallback", F.lit(True))
-            )
+        options = stacked(
+            stacked(rewound, self.balances.read(arrivals)).withColumn("is_fallback", F.lit(False)),
+            self._first_starts(arrivals).withColumn("is_fallback", F.lit(True)),
         )
-        return arrivals, first_per_key(options, ["account_id"], ["is_fallback", "entries"])
+        starts = first_per_key(options, ["account_id"], ["is_fallback", "entries"])
+        return arrivals, materialize(starts)
+
+    def _first_starts(self, arrivals: DataFrame) -> DataFrame:
+        """Where the arrivals' accounts start from if they have no entries yet."""
+        accounts = narrowed_to(arrivals, self._accounts, "account_id")
+        return starting_balances(accounts).withColumn("entries", F.lit(0))
 
 
 @job

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.sampling import smallest_share
-from tallywatch.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, spread_join
+from tallywatch.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, narrowed_to, spread_join
 from tallywatch.session import session_settings
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import UNKNOWN_BYTES, input_bytes
@@ -60,6 +60,14 @@ def test_only_a_side_within_the_size_limit_is_broadcast(spark, visits, names):
             assert "Broadcast" not in plan_of(spread_join(visits, names, "key"))
 
 
+def test_only_a_small_batch_narrows_a_large_table(spark, names):
+    table = materialize(spark.range(100_000).select(F.md5(F.hex("id")), F.col("id").alias("key")))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: 100_000}):
+        assert sorted(rows_of(narrowed_to(names, table, "key"), "key")) == list(zip(range(200)))
+        assert narrowed_to(table, table, "key") is table
+        assert narrowed_to(names, names, "key") is names
+
+
 def test_joins_that_keep_the_right_side_are_refused(visits, names):
     with pytest.raises(ValueError, match="cannot repeat"):
         HotKeys.of(visits, "key").join(visits, names, "full")
