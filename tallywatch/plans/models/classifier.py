@@ -7,6 +7,7 @@ passes over the examples, however many steps the regression needs.
 """
 
 import math
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -17,7 +18,6 @@ from tallywatch.catalog import job
 from tallywatch.functions import named
 from tallywatch.functions.numbers import logistic
 from tallywatch.functions.text import match_name
-from tallywatch.functions.times import time_literal
 from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
 from tallywatch.plans.transactions import distinct_transactions, label_counts, valid_rows
 from tallywatch.schemas import NUMBER, WHOLE, schema_of
@@ -98,13 +98,14 @@ def fraud_classifier(
     *,
     score_from: str = "2025-05-01",
 ) -> DataFrame:
-    """Learn fraud from the transactions before `score_from` and score the later ones.
+    """Learn fraud from the transactions before the day `score_from` and score the later ones.
 
     The model is saved as `fraud_model` and read from there to score. Scores are stored as
     `fraud_scores`, and their quality against the later labels as `fraud_model_quality`.
     """
     rows = valid_rows(read_transactions(spark, inputs))
-    is_later = F.col("event_time") >= time_literal(score_from)
+    # Valid times sort like their text, and a filter on the text reaches the scan.
+    is_later = F.col("timestamp") >= date.fromisoformat(score_from).isoformat()
     model = store(train_model(rows.where(~is_later)), output_dir, "fraud_model")
 
     scored = with_scores(across_cores(rows.where(is_later)), model)

@@ -21,7 +21,7 @@ from tallywatch.plans.exchange.publishing import publish_topic_records
 from tallywatch.schemas import DENORMALIZED, ENTITIES, MESSAGES
 from tallywatch.session import session_settings
 from tallywatch.sources.exports import export_records
-from tallywatch.sources.inputs import read_customers, read_input
+from tallywatch.sources.inputs import read_customers, read_input, read_transactions
 from tallywatch.sources.tables import Table, read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
 from tallywatch.streaming.end_to_end import flag_topics_end_to_end
@@ -35,7 +35,7 @@ from tests.building import (
     transaction,
     write_tables,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 
 def csv_files(spark, path):
@@ -129,6 +129,14 @@ def test_a_later_run_leaves_earlier_batches_untouched(spark, awkward_dir, tmp_pa
     assert_matches_sql(whole, statement("append_denormalized_batches"), awkward_dir)
 
 
+def test_the_months_of_a_run_reach_the_scan(spark, awkward_dir):
+    march = Months("2025-03", "2025-04").of(read_transactions(spark, awkward_dir))
+    assert "GreaterThanOrEqual(timestamp,2025-03), LessThan(timestamp,2025-04)" in plan_of(march)
+    assert set(rows_of(march, "batch_id")) == {("2025-03",)}
+    with pytest.raises(ValueError, match="YYYY-MM"):
+        Months("March")
+
+
 def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
     record = export_line(transaction("t1", merchant='A, "B" \\'), account("a1"), customer("c1"))
     # These lines are broken on purpose.

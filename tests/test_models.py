@@ -12,7 +12,12 @@ from tallywatch.plans.models.blocking import greedy_blocks
 from tallywatch.plans.models.classifier import fraud_classifier, train_model, with_scores
 from tallywatch.plans.models.rarity import unlabelled_anomaly_scores
 from tallywatch.plans.models.rule_learning import as_rules, learn_readable_rules, learn_rules
-from tallywatch.plans.models.segments import FEATURES, account_segments, peer_group_amount_alerts
+from tallywatch.plans.models.segments import (
+    FEATURES,
+    account_segments,
+    cluster_accounts,
+    peer_group_amount_alerts,
+)
 from tallywatch.plans.models.weights import rule_weights, weighted_alerts
 from tallywatch.plans.transactions import valid_transactions
 from tallywatch.rules import RULE_NAMES, flagged
@@ -25,7 +30,7 @@ from tallywatch.streaming.scoring import (
     stream_learned_rule_alerts,
     stream_model_scores,
 )
-from tests.building import input_frame, transaction
+from tests.building import frame, input_frame, transaction
 from tests.comparing import area_under_roc, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.interrupting import in_arrival_order, run_in_pieces
 
@@ -149,6 +154,14 @@ def test_segments_are_tight_and_their_model_is_stored(spark, sample_dir, tmp_pat
     assert to_means[found.index, found.segment].sum() <= 0.6 * (points.values**2).sum()
 
 
+def test_a_few_extreme_accounts_leave_no_segment_unused(spark):
+    ordinary = np.random.default_rng(0).normal(scale=1e-6, size=(100, 4)).tolist()
+    extreme = [[size] * 4 for size in (1e-2, 1.0, 1e2)]
+    schema = ", ".join(f"{name} double" for name in FEATURES)
+    accounts, _ = cluster_accounts(frame(spark, schema, ordinary + extreme), 5, seed=42)
+    assert len(set(rows_of(accounts, "segment"))) == 5
+
+
 def test_peer_group_limits_are_the_quantiles_of_the_segments(spark, sample_dir, transactions):
     amounts = valid_transactions(transactions, "account_id", "amount").toPandas()
     rows = amounts.merge(account_segments(spark, sample_dir).toPandas())
