@@ -229,15 +229,17 @@ class Timeline:
             .withColumn("_places", F.when(F.isnotnull("_cuts"), places(F.col)))
             .select("*", F.posexplode_outer("_places").alias("_reach", "_place"))
         )
-        placed = _with_slice(placed, self.cuts.most_per_key * len(reaches))
+        placed = _with_cuts_passed(placed, self.cuts.most_per_key * len(reaches))
 
-        start, end = F.get("_cuts", F.col("_slice") - 1), F.get("_cuts", "_slice")
+        start, end = F.get("_cuts", F.col("_passed") - 1), F.get("_cuts", "_passed")
         counted = {}
         for number in range(len(reaches)):
             place = F.get("_places", number)
             counted[f"_counted_{number}"] = ~holds((place < start) | (place >= end))
         is_spare = any_of(F.col(name) & (F.col("_reach") > n) for n, name in enumerate(counted))
-        needed = computed_once(placed, **counted).where(~holds(is_spare))
+        # The optimizer inlines all that a join key is made of. For the steps of the search, that
+        # would take exponential time.
+        needed = computed_once(placed, _slice=F.col("_passed"), **counted).where(~holds(is_spare))
         return needed.select(*rows.columns, "_slice", *counted)
 
 
@@ -251,13 +253,13 @@ def _where_counted(measure: Measure, reaches: list[timedelta | None]) -> Measure
     return replace(measure, value=F.when(counted, as_column(measure.value)))
 
 
-def _with_slice(placed: DataFrame, most_cuts: int) -> DataFrame:
-    """Add `_slice`, the number of `_cuts` at or before `_place`, by binary search."""
-    placed = placed.withColumn("_slice", F.lit(0))
+def _with_cuts_passed(placed: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_passed`, the number of `_cuts` at or before `_place`, by binary search."""
+    placed = placed.withColumn("_passed", F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_slice") + 2**power
+        further = F.col("_passed") + 2**power
         reached = F.try_element_at("_cuts", further) <= F.col("_place")
-        placed = placed.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+        placed = placed.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
     return placed
 
 

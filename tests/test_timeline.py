@@ -5,6 +5,7 @@ from random import Random
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatch.functions.times import MICROSECOND
 from tallywatch.operators.timeline import Highest, Nearest, Timeline, Total
@@ -105,3 +106,12 @@ def test_a_single_key_is_shared_among_tasks(spark):
     totals = Timeline.of(rows, ["key"], ["time", "id"]).before(rows, total=Total("value"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert largest_task_share(totals) < 0.3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_key_can_be_cut_for_thousands_of_tasks(spark):
+    rows = spark.range(600_000).withColumn("key", F.col("id") < 0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 4000}):
+        timeline = Timeline.of(rows, ["key"], ["id"])
+    assert timeline.cuts.most_per_key > 9000
+    assert timeline.before(rows, earlier=Total(F.lit(1))).where("earlier = id").count() == 600_000
