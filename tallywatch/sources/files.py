@@ -62,6 +62,14 @@ class Location:
         if final.exists() or not self._file_system.rename(draft._hadoop_path, final._hadoop_path):
             raise FileExistsError(f"{final.path} was written by another job in the meantime")
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give files that were just written to this folder an ending that Spark does not offer."""
+        for name in self.names():
+            if name.endswith(old):
+                source, target = self / name, self / (name.removesuffix(old) + new)
+                if not self._file_system.rename(source._hadoop_path, target._hadoop_path):
+                    raise OSError(f"{source.path} could not be renamed")
+
 
 class TemporaryFolder(Location):
     """A new folder with a random name, removed on closing or else when the application ends.

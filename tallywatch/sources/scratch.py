@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallywatch.functions import named
+from tallywatch.session import session_settings
 from tallywatch.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,6 +54,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark free the shuffle files of each write inside the block as soon as it is done."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+
+
 def write_counted(
     rows: DataFrame, write: Callable[[DataFrame], None], **metrics: Column
 ) -> dict[str, Any]:
