@@ -2,10 +2,12 @@
 
 The wire format is strict JSON with one addition: NaN and the infinities are written as bare
 words. Spark's JSON functions are looser in reading (text after the object, single quotes, quoted
-"NaN") and quote those words in writing; the expressions here close these gaps.
+"NaN", +INF), respell numbers that stand in text fields, and quote those words in writing; the
+expressions here close these gaps.
 """
 
 import math
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from pyspark.sql import types as T
 from tallywatch.functions import ColumnOrName, any_of, as_column, holds, named
 from tallywatch.schemas import FLAG, NUMBER, TEXT, columns_of_type, schema_of
 
-_END = "_end_of_message"
+# Marks that are put into a message before it is parsed. They are random, so no sender knows them.
+_END = f"_{token_hex(8)}"
+_BARE = token_hex(8)
+
 _FAULT = "_rejected_text"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _FAULT}
 
@@ -22,6 +27,11 @@ _BLANKS = r"[ \t\r\n]*+"
 _EMPTY_OBJECT = rf"\A{_BLANKS}\{{{_BLANKS}\}}{_BLANKS}\z"
 _FINAL_BRACE = rf"\}}{_BLANKS}\z"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
+_NEXT_NUMBER = r'\G((?:[^"\dNI-]++|"(?:[^"\\]++|\\.)*+")*+)(NaN|-?Infinity|-?\d[\d.eE+-]*+)'
+_LOOSE_INFINITY = r"INF|\+Inf"
+
+# What Spark may have made of a number in a text field, or of a nested value with numbers in it.
+_RESPELLED = r'\A(?:[\[{"]|(?:0|-?\d++\.[\dE-]++)\z)'
 
 # The JSON type that each first character stands for, once strings are marked with an "s".
 _TYPE_BY_INITIAL = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
@@ -45,19 +55,30 @@ def parse_record(value: ColumnOrName, schema: T.StructType) -> Column:
 def checked_record(value: ColumnOrName, parsed: Column, schema: T.StructType) -> Column:
     """The record in a message as a struct; null unless the message is one complete JSON object.
 
-    A wrongly typed field is null and leaves the others alone. Only messages with a fault or a
-    non-finite number are parsed again.
+    A wrongly typed field is null and leaves the others alone. A number in a text field keeps its
+    spelling. Only messages with a fault or with such an odd value are parsed again.
     """
     text = _sealed(value)
     numbers = columns_of_type(schema, NUMBER)
     doubtful = parsed[_FAULT].isNotNull() | any_of(_is_non_finite(parsed[name]) for name in numbers)
+    respelled = {name: parsed[name].rlike(_RESPELLED) for name in columns_of_type(schema, TEXT)}
+    doubtful |= holds(any_of(respelled.values()))
     is_object = F.from_json(text, schema_of(**{_END: FLAG}), _STRICT)[_END]
 
     quoted = {name: _is_non_finite(parsed[name]) & _is_string(text, name) for name in numbers}
     fields = {name: parsed[name] for name in (*schema.names, _END, _FAULT)}
     fields |= {name: F.when(~is_quoted, parsed[name]) for name, is_quoted in quoted.items()}
     fields[_FAULT] = F.coalesce(parsed[_FAULT], F.when(any_of(quoted.values()), "quoted number"))
-    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, F.struct(*named(fields)))
+
+    def with_spellings(spelled: Column) -> Column:
+        unmarked = rf'"?{_BARE}([^"]*+)"?'
+        texts = {name: F.regexp_replace(spelled[name], unmarked, "$1") for name in respelled}
+        return F.struct(*named(fields | texts))
+
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_BARE}$2"')
+    spelled = F.from_json(marked, schema_of(**dict.fromkeys([*respelled, _END], TEXT)), _STRICT)
+    careful = F.transform(F.array(spelled), with_spellings)[0]
+    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, careful)
 
 
 def has_wrong_type(record: Column) -> Column:
@@ -103,8 +124,10 @@ def _sealed(value: ColumnOrName) -> Column:
     """
     text, mark = as_column(value).cast("string"), f'"{_END}":true}}'
     unclosed = F.substring(value, 1, F.octet_length(value) - 1).cast("string")
+    is_loose = F.regexp_replace(text, _STRING_TOKEN, "").rlike(_LOOSE_INFINITY)
     return (
         F.when(~F.is_valid_utf8(text), None)
+        .when((text.contains("INF") | text.contains("+Inf")) & is_loose, None)
         .when(text.startswith('{"') & text.endswith("}"), F.concat(unclosed, F.lit(f",{mark}")))
         .when(text.rlike(_EMPTY_OBJECT), f"{{{mark}")
         .otherwise(F.regexp_replace(text, _FINAL_BRACE, f",{mark}"))

@@ -25,6 +25,10 @@ UNREADABLE = [
     b"{'transaction_id': 't'}",
     b'{"transaction_id": "t", "amount": 01}',
     b'{"transaction_id": "t\xff"}',
+    b'{"transaction_id":"1","_end_of_message":true} junk',
+    b'{"transaction_id": "t", "amount":+INF}',
+    b'{"transaction_id": "t", "amount": +Infinity}',
+    b'{"transaction_id": "t", "extra": [-INF]}',
 ]
 
 
@@ -54,6 +58,13 @@ def test_a_text_field_takes_any_value_as_its_json(spark):
     assert decoded(spark, values, "merchant") == [("7",), ("true",), ('[1,"a"]',), (None,), (None,)]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    tokens = ["12345678.9", "1.50", "NaN", "-Infinity", "1e3", "1E400", "-0", '{"a":[1.50,"2 N"]}']
+    values = [f'{{"location": "\\"1.0", "merchant": {token}, "amount": 2.50}}' for token in tokens]
+    found = decoded(spark, [value.encode() for value in values], "merchant", "location", "amount")
+    assert found == [(token, '"1.0', 2.5) for token in tokens]
+
+
 def test_bare_nan_is_a_number_whatever_the_spacing(spark):
     value = b' {\n"merchant": "\\"amount\\": \\"NaN\\"", "amount" :NaN }\n'
     assert math.isnan(decoded(spark, [value], "amount")[0][0])
@@ -68,6 +79,7 @@ def test_each_fault_has_its_reason(spark):
         ({"transaction_id": "t", "is_fraud": 1}, "wrong_type"),
         ({}, "missing_id"),
         ({"transaction_id": 7, "amount": math.nan, "extra": [1]}, None),
+        ({"transaction_id": "+INF", "_end_of_message": "x", "_rejected_text": "y"}, None),
     ]
     judged = decode_entities(as_messages(spark, [value for value, _ in cases]), Topics())
     found = judged.orderBy("msg_offset").select(rejection_reason(Topics())).collect()
