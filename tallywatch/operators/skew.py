@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.sources.buckets import materialize_bucketed, shuffle_width
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import UNKNOWN_BYTES, estimated_bytes, input_bytes
 
@@ -51,7 +52,7 @@ def task_sample(rows: DataFrame) -> DataFrame | None:
     task_rows = int(conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
     if size < task_rows * _MIN_ROW_BYTES:
         return None
-    tasks = min(int(conf.get("spark.sql.shuffle.partitions")), MAX_TASKS)
+    tasks = min(shuffle_width(rows.sparkSession), MAX_TASKS)
     task_rows = max(task_rows, size // (_MAX_ROW_BYTES * tasks))
     thinned = rows.sample(min(1.0, SAMPLED_PER_TASK / task_rows), _SEED)
     return thinned.orderBy(F.rand(_SEED + 2**32)).limit(tasks * SAMPLED_PER_TASK)
@@ -112,7 +113,7 @@ def spread_join(
     A right side that is stored small enough is broadcast; beyond that, the left side's hot keys
     are spread. `like` is a cheaper table with about the keys of `left`, to be sampled instead.
     """
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), on if isinstance(on, str) else list(on), how)
     return HotKeys.of(left if like is None else like, on).join(left, right, how)
 
@@ -124,7 +125,7 @@ def narrowed_to(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     once against the batch's broadcast keys. At any other sizes it is returned as it is.
     """
     keys = rows.select(*on)
-    if _fits_broadcast(table) or not _fits_broadcast(keys):
+    if fits_broadcast(table) or not fits_broadcast(keys):
         return table
     if estimated_bytes(table) < _NARROWING_RATIO * estimated_bytes(keys):
         return table
@@ -132,7 +133,33 @@ def narrowed_to(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     return materialize(matching.select(*table.columns))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+class Lookup:
+    """A stored table that many batches are looked up in, and that is never shuffled again.
+
+    It is broadcast if it is small enough, and otherwise bucketed by its key once.
+    """
+
+    def __init__(self, table: DataFrame, key: str):
+        self.key, self._is_small = key, fits_broadcast(table)
+        dealt = table.repartition(shuffle_width(table.sparkSession), key)
+        self._table = table if self._is_small else materialize_bucketed(dealt, key)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """At least that part of the table which the rows can match."""
+        if self._is_small:
+            return self._table
+        return self._table.join(rows.select(self.key).distinct(), self.key, "semi")
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """`spread_join` of the rows with the table."""
+        if self._is_small:
+            return spread_join(rows, self._table, self.key, how)
+        rows = materialize(rows)
+        return spread_join(rows, materialize(self.matching(rows)), self.key, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are known to be small enough to be sent to every executor."""
     conf = rows.sparkSession.conf
     is_switched_off = conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     limit = int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from tallywatch.functions import ColumnOrName, any_of, as_column, holds
 from tallywatch.functions.times import MICROSECOND, to_micros
 from tallywatch.operators.records import computed_once
-from tallywatch.operators.skew import SAMPLED_PER_PIECE, SAMPLED_PER_TASK, has_hash_in, task_sample
+from tallywatch.operators.skew import (
+    SAMPLED_PER_PIECE,
+    SAMPLED_PER_TASK,
+    HotKeys,
+    fits_broadcast,
+    has_hash_in,
+    task_sample,
+)
+from tallywatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -102,8 +110,7 @@ class Cuts:
     """
 
     table: DataFrame
-    hashes: list[int]
-    most_per_key: int
+    per_hash: dict[int, int]
     has_heavy_copies: bool
 
     @classmethod
@@ -126,8 +133,7 @@ class Cuts:
             return None
         return cls(
             table=rows.sparkSession.createDataFrame(found.select(by_key.columns), by_key.schema),
-            hashes=found["_hash"].to_pylist(),
-            most_per_key=max(found["count"].to_pylist()),
+            per_hash=dict(zip(found["_hash"].to_pylist(), found["count"].to_pylist())),
             has_heavy_copies=not found["count"].equals(found["different"]),
         )
 
@@ -163,6 +169,12 @@ class Timeline:
         """The rows without copies, each key's together and in order."""
         return self._scan(rows, {}, distinct=True, backwards=False)
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """`spread_join` on the key, with the hot keys that the timeline has found already."""
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), self.key, how)
+        return HotKeys(self.key, self.cuts.per_hash if self.cuts else {}).join(rows, lookup, how)
+
     def _scan(
         self, rows: DataFrame, measures: Measures, distinct: bool, backwards: bool
     ) -> DataFrame:
@@ -171,6 +183,9 @@ class Timeline:
         if distinct and self.cuts.has_heavy_copies:
             # No cut can part the copies of one row, so they are reduced before they are shuffled.
             rows, distinct = rows.distinct(), False
+        if measures:
+            # The slices and their summaries both read the rows, which are worked out only once.
+            rows = materialize(rows)
 
         reaches = _reaches(measures)
         own = {name: _where_counted(measure, reaches) for name, measure in measures.items()}
@@ -180,7 +195,7 @@ class Timeline:
         if not measures:
             return local.select(*rows.columns)
 
-        hot = rows.where(has_hash_in(self.key, self.cuts.hashes))
+        hot = rows.where(has_hash_in(self.key, self.cuts.per_hash))
         copies_matter = distinct and any(isinstance(each, Total) for each in measures.values())
         hot = self._sliced(hot.distinct() if copies_matter else hot, reaches)
         same_slice = F.struct(*self.key, "_slice") == F.col("_into")
@@ -229,7 +244,7 @@ class Timeline:
             .withColumn("_places", F.when(F.isnotnull("_cuts"), places(F.col)))
             .select("*", F.posexplode_outer("_places").alias("_reach", "_place"))
         )
-        placed = _with_cuts_passed(placed, self.cuts.most_per_key * len(reaches))
+        placed = _with_cuts_passed(placed, max(self.cuts.per_hash.values()) * len(reaches))
 
         start, end = F.get("_cuts", F.col("_passed") - 1), F.get("_cuts", "_passed")
         counted = {}

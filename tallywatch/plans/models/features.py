@@ -9,18 +9,19 @@ from tallywatch.catalog import job
 from tallywatch.functions.money import to_the_cent
 from tallywatch.functions.times import MICROSECOND, parse_time, seconds_between
 from tallywatch.operators.records import once_per_id
-from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Highest, Total
 from tallywatch.plans.transactions import account_timeline, bookings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import store
 
 
 def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per valid transaction. Only strictly earlier rows count, so nothing leaks."""
     rows = bookings(transactions, "merchant", "amount", to_the_cent("amount").alias("exact"))
+    timeline = account_timeline(transactions)
     one, just_before = F.lit(1), -MICROSECOND
-    past = account_timeline(transactions).before(
+    past = timeline.before(
         rows,
         distinct=True,
         past_count=Total(one, until=just_before),
@@ -31,17 +32,19 @@ def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         last_time=Highest("event_time", until=just_before),
     )
 
-    visit = ["account_id", "merchant"]
-    first_visits = rows.groupBy(*visit).agg(F.min("event_time").alias("first_visit"))
+    past, visit = materialize(past), ["account_id", "merchant"]
+    first_visits = past.groupBy(*visit).agg(
+        F.min("event_time").alias("event_time"), F.lit(True).alias("is_first")
+    )
     openings = once_per_id(accounts, "account_id", parse_time("created_at").alias("opened_at"))
-    past = spread_join(past, openings, "account_id", "left", like=transactions)
-    return spread_join(past, first_visits, visit, "left", like=transactions).select(
+    marked = past.join(first_visits, [*visit, "event_time"], "left")
+    return timeline.join(marked, openings, "left").select(
         "transaction_id",
         (F.col("past_count") - F.col("count_before_24h")).alias("count_24h"),
         (F.col("past_amount") - F.col("amount_before_7d")).cast("double").alias("amount_7d"),
         F.try_divide("unrounded", "past_count").alias("past_mean"),
         seconds_between("last_time", "event_time").alias("seconds_since_last"),
-        (F.col("event_time") == F.col("first_visit")).alias("new_merchant"),
+        F.when(F.isnotnull("merchant"), F.isnotnull("is_first")).alias("new_merchant"),
         F.datediff("event_time", "opened_at").alias("account_age_days"),
     )
 

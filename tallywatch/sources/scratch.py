@@ -18,6 +18,7 @@ from tallywatch.session import session_settings
 from tallywatch.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
@@ -56,7 +57,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Let Spark free the shuffle files of each write inside the block as soon as it is done."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True})
+    return session_settings(spark, {_FREE_SHUFFLES_SETTING: True})
 
 
 def write_counted(

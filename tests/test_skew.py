@@ -6,7 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.operators.sampling import smallest_share
-from tallywatch.operators.skew import BROADCAST_BYTES_SETTING, HotKeys, narrowed_to, spread_join
+from tallywatch.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HotKeys,
+    Lookup,
+    narrowed_to,
+    spread_join,
+)
 from tallywatch.session import session_settings
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import UNKNOWN_BYTES, input_bytes
@@ -88,3 +94,12 @@ def test_a_sample_holds_exactly_the_smallest_draws(spark, count, share, size, bi
     chosen = rows.where(smallest_share(rows, "id", F.md5("id"), share, bin_rows)).distinct()
     by_draw = sorted(map(str, range(count)), key=lambda id_: hashlib.md5(id_.encode()).digest())
     assert {id_ for (id_,) in chosen.collect()} == set(by_draw[:size])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_lookup_table_is_not_shuffled_for_a_batch(spark):
+    lookup = Lookup(materialize(spark.range(1000).withColumn("twice", 2 * F.col("id"))), "id")
+    batch = frame(spark, "id long", [(1,), (1,), (None,), (-5,)])
+    plan = plan_of(lookup.matching(batch))
+    assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
+    assert rows_of(lookup.join(batch, "left")) == [(-5, None), (1, 2), (1, 2), (None, None)]

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.times import MICROSECOND
 from tallywatch.operators.timeline import Highest, Nearest, Timeline, Total
+from tallywatch.plans.models.features import history_features
+from tallywatch.plans.transactions import account_timeline
 from tallywatch.session import session_settings
-from tests.building import frame
+from tests.building import account, frame, input_frame, transaction
 from tests.comparing import assert_same_rows, largest_task_share, rows_of
 
 SCHEMA = "key string, time timestamp_ntz, id int, value long"
@@ -113,5 +115,21 @@ def test_a_key_can_be_cut_for_thousands_of_tasks(spark):
     rows = spark.range(600_000).withColumn("key", F.col("id") < 0)
     with session_settings(spark, {"spark.sql.shuffle.partitions": 4000}):
         timeline = Timeline.of(rows, ["key"], ["id"])
-    assert timeline.cuts.most_per_key > 9000
+    assert max(timeline.cuts.per_hash.values()) > 9000
     assert timeline.before(rows, earlier=Total(F.lit(1))).where("earlier = id").count() == 600_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_features_of_a_split_account_take_one_sample_and_one_scan(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    rows = input_frame(spark, "bank_transactions", [transaction(f"t{n}") for n in range(1000)])
+    accounts = input_frame(spark, "bank_accounts", [account("a1")])
+    assert account_timeline(rows).cuts
+    features = history_features(rows.mapInArrow(count_rows, rows.schema), accounts)
+    assert len(rows_of(features)) == 1000 and passed.value == 2000
