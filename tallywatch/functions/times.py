@@ -50,11 +50,6 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return (as_column(later) - as_column(earlier)).cast("decimal(18,6)").cast("double")
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """The time read as UTC. Watermarks only work on instants."""
-    return F.timestamp_micros(to_micros(time))
-
-
 def from_instant(instant: ColumnOrName) -> Column:
-    """What a UTC clock shows at the instant: the inverse of `to_instant`."""
+    """What a UTC clock shows at the instant."""
     return F.expr(_EPOCH) + F.expr(_TICK) * F.unix_micros(instant)

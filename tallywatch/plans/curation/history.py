@@ -5,68 +5,46 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import any_of
-from tallywatch.operators.records import once_per_id
+from tallywatch.operators.records import once_per_id, stacked
 from tallywatch.operators.skew import spread_join
 from tallywatch.operators.timeline import Nearest, Timeline, Total
 from tallywatch.schemas import ARRIVAL_ORDER, CONTACT_COLUMNS, CUSTOMER, MESSAGE_POSITION
 from tallywatch.sources.inputs import Inputs, read_customers, read_messages
-from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import KeyedTable, output_folder
+from tallywatch.sources.scratch import materialize, materialize_counted
+from tallywatch.sources.tables import BatchTable, KeyedTable, output_folder
 from tallywatch.sources.topics import Topics, records_of
 
 
-def contact_versions(starts: DataFrame, updates: DataFrame) -> DataFrame:
-    """The versions that result from applying updates, in arrival order, to starting versions.
+def contact_versions(line_up: DataFrame) -> DataFrame:
+    """The versions that each customer's stored rows give, taken in arrival order.
 
-    `starts` has at most one row per customer, with a `version_no`; it comes first because its
-    arrival is earlier or null. In an update, null means "unchanged". A version keeps the position
-    of the message that started it.
+    A landed row has no arrival and so comes first. In a message, null means "unchanged".
     """
-    line_up = materialize(starts.unionByName(updates, allowMissingColumns=True))
     timeline = Timeline.of(line_up, ["customer_id"], ARRIVAL_ORDER)
-
     earlier = {f"earlier_{name}": Nearest(name) for name in CONTACT_COLUMNS}
     in_force = {name: F.coalesce(name, f"earlier_{name}") for name in CONTACT_COLUMNS}
     differs = any_of(~new.eqNullSafe(F.col(f"earlier_{name}")) for name, new in in_force.items())
     changes = (
         timeline.before(line_up, earlier_rows=Total(F.lit(1)), **earlier)
         .where((F.col("earlier_rows") == 0) | differs)
-        .withColumns({**in_force, "step": F.coalesce("version_no", F.lit(1))})
+        .withColumns(in_force)
+        .select(*line_up.columns)
     )
-    numbered = timeline.before(changes, earlier_steps=Total("step"))
+    numbered = timeline.before(changes, earlier_versions=Total(F.lit(1)))
     return timeline.after(numbered, valid_to=Nearest("arrived_at")).select(
         "customer_id",
-        (F.col("earlier_steps") + F.col("step")).cast("int").alias("version_no"),
+        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         *CONTACT_COLUMNS,
         F.col("arrived_at").alias("valid_from"),
         "valid_to",
         F.isnull("valid_to").alias("is_current"),
-        *MESSAGE_POSITION,
     )
 
 
-def continued_versions(history: DataFrame, updates: DataFrame) -> DataFrame:
-    """The versions to upsert into a history: the current ones of updated customers, and new ones.
-
-    Updates up to the one that started the current version are in the history already.
-    """
-    current = history.where("is_current").select(
-        "customer_id",
-        "version_no",
-        *CONTACT_COLUMNS,
-        F.col("valid_from").alias("arrived_at"),
-        *MESSAGE_POSITION,
-    )
-    current, updates = materialize(current), materialize(updates)
-    arrival = F.struct(*ARRIVAL_ORDER)
-    applied = current.select("customer_id", arrival.alias("applied"))
-    later = (
-        spread_join(updates, applied, "customer_id", "left")
-        .where(F.isnull("applied") | (arrival > F.col("applied")))
-        .drop("applied")
-    )
-    updated = later.select("customer_id").distinct()
-    return contact_versions(current.join(updated, "customer_id", "semi"), later)
+def unapplied(line_up: DataFrame, applied: DataFrame) -> DataFrame:
+    """The landed rows and messages that are not among the applied ones."""
+    origin = F.struct("customer_id", *MESSAGE_POSITION).alias("origin")
+    return line_up.select("*", origin).join(applied.select(origin), "origin", "anti").drop("origin")
 
 
 @job
@@ -75,17 +53,33 @@ def customer_history(
 ) -> DataFrame:
     """Keep every version of each customer's contact details in the table `customer_history`.
 
-    The first run starts from the landed customers. Later runs close the current version of those
-    who changed and add their new ones; repeating a run changes nothing.
+    The landed rows and messages behind it are kept in `customer_details`. A later run makes the
+    versions anew for each customer with one that it has not seen, however late that comes, so the
+    history is always that of a single run on everything. Repeating a run changes nothing.
     """
-    path = f"{output_folder(spark, output_dir)}/customer_history"
-    history = KeyedTable(spark, path, ["customer_id", "version_no"])
+    folder = output_folder(spark, output_dir)
+    history = KeyedTable(spark, f"{folder}/customer_history", ["customer_id", "version_no"])
+    applied = BatchTable(spark, f"{folder}/customer_details")
+    landed = once_per_id(read_customers(spark, inputs), "customer_id", *CONTACT_COLUMNS)
     messages = read_messages(spark, inputs)
     records = records_of(messages, CUSTOMER, topics, "customer_id", *CONTACT_COLUMNS)
-    updates = records.where(F.isnotnull("customer_id"))
-    if history.is_empty:
-        landed = once_per_id(read_customers(spark, inputs), "customer_id", *CONTACT_COLUMNS)
-        history.upsert(contact_versions(landed.withColumn("version_no", F.lit(1)), updates))
+    line_up = materialize(stacked(landed, records.where(F.isnotnull("customer_id"))))
+
+    run = applied.next_batch()
+    if run.number:
+        news, counts = materialize_counted(unapplied(line_up, applied.read()))
+        if not counts["rows"]:
+            return history.read()
+        customers = materialize(news.select("customer_id").distinct())
+        known = spread_join(applied.read(), customers, "customer_id", "semi")
+        line_up = materialize(stacked(known, news))
     else:
-        history.upsert(continued_versions(history.read(), updates))
-    return history.read().drop(*MESSAGE_POSITION)
+        news = line_up
+
+    versions, surplus = contact_versions(line_up), None
+    if not history.is_empty:
+        versions = materialize(versions)
+        surplus = history.read(news).join(versions, history.key, "anti")
+    history.upsert(versions, removed=surplus)
+    applied.append(news, run)
+    return history.read()

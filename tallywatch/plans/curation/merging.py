@@ -12,7 +12,7 @@ from tallywatch.plans.transactions import distinct_transactions
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_messages, read_transactions
 from tallywatch.sources.sizes import across_cores
-from tallywatch.sources.tables import Table, output_folder
+from tallywatch.sources.tables import BatchTable, output_folder
 from tallywatch.sources.topics import Topics, records_of
 
 log = logging.getLogger(__name__)
@@ -26,14 +26,16 @@ def unseen_transactions(records: DataFrame, known: DataFrame) -> DataFrame:
     return firsts.join(taken, "transaction_id", "anti").select(*TRANSACTION.schema.names)
 
 
-def merge_messages(target: Table, messages: DataFrame, topics: Topics = Topics()) -> dict[str, int]:
+def merge_messages(
+    target: BatchTable, messages: DataFrame, topics: Topics = Topics()
+) -> dict[str, int]:
     """Insert the messages' new transactions, and count the `inserted` and `skipped` messages.
 
     Only the target's ids are read, and none of its files is rewritten.
     """
     arrived = messages.where(F.col("topic") == topics.transactions)
     new = unseen_transactions(records_of(arrived, TRANSACTION, topics), target.read())
-    inserted = target.append(new.withColumn("origin", F.lit("topic")))["rows"]
+    inserted = target.append(new.withColumn("origin", F.lit("topic")), target.next_batch())["rows"]
     counts = {"inserted": inserted, "skipped": arrived.count() - inserted}
     log.info("Merged into %s: %s", target.location.path, counts)
     return counts
@@ -48,9 +50,9 @@ def merge_new_transactions(
     The table starts as the landed transactions. A known id always keeps its row, and `origin`
     tells whether a row was "landed" or came from the "topic".
     """
-    target = Table(spark, f"{output_folder(spark, output_dir)}/merged_transactions")
-    if not target.exists:
+    target = BatchTable(spark, f"{output_folder(spark, output_dir)}/merged_transactions")
+    if not target.numbers():
         landed = distinct_transactions(read_transactions(spark, inputs))
-        target.replace(landed.withColumn("origin", F.lit("landed")))
+        target.append(landed.withColumn("origin", F.lit("landed")), target.next_batch())
     merge_messages(target, across_cores(read_messages(spark, inputs)), topics)
     return target.read()

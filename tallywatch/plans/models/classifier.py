@@ -18,7 +18,7 @@ from tallywatch.catalog import job
 from tallywatch.functions import named
 from tallywatch.functions.numbers import logistic
 from tallywatch.functions.text import match_name
-from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
+from tallywatch.plans.models.traits import Scorecard, share_band, size_band, trait
 from tallywatch.plans.transactions import distinct_transactions, label_counts, valid_rows
 from tallywatch.schemas import NUMBER, WHOLE, schema_of
 from tallywatch.sources.inputs import Inputs, read_transactions
@@ -39,11 +39,8 @@ _EVIDENCE_STEP = 0.5
 _SCORE_PLACES = 5
 
 
-def train_model(transactions: DataFrame, min_share: float = 1e-5) -> DataFrame:
-    """A scorecard learned from every labelled transaction, each counted once.
-
-    Values that fewer than `min_share` of the transactions have get no points, like unseen ones.
-    """
+def train_model(transactions: DataFrame) -> DataFrame:
+    """A scorecard learned from every labelled transaction, each counted once, with every value."""
     traits = _traits()
     labelled = transactions.where(F.isnotnull("is_fraud"))
     examples, totals = materialize_counted(
@@ -57,7 +54,6 @@ def train_model(transactions: DataFrame, min_share: float = 1e-5) -> DataFrame:
         examples.unpivot("is_fraud", list(traits), "trait", "value")
         .groupBy("trait", "value")
         .agg(*label_counts())
-        .where(frauds + honest >= min_share * totals["rows"])
         .withColumn("points", F.log(lift))
     )
 
@@ -70,11 +66,11 @@ def train_model(transactions: DataFrame, min_share: float = 1e-5) -> DataFrame:
     return evidence.withColumn("points", points.otherwise(0.0))
 
 
-def with_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """The rows, of a batch or a stream, with their `score`: the chance of fraud, from 0 to 1."""
+def with_scores(rows: DataFrame, model: Scorecard) -> DataFrame:
+    """The rows with their `score`: the chance of fraud, from 0 to 1."""
     traits = _traits()
     chance = logistic(sum(map(F.col, traits)))
-    scored = to_points(rows.withColumns(traits), traits, model)
+    scored = model.to_points(rows.withColumns(traits), traits)
     return scored.select(*rows.columns, chance.alias("score"))
 
 
@@ -108,7 +104,7 @@ def fraud_classifier(
     is_later = F.col("timestamp") >= date.fromisoformat(score_from).isoformat()
     model = store(train_model(rows.where(~is_later)), output_dir, "fraud_model")
 
-    scored = with_scores(across_cores(rows.where(is_later)), model)
+    scored = with_scores(across_cores(rows.where(is_later)), Scorecard(model))
     scores = store(distinct_transactions(scored, "score", "is_fraud"), output_dir, "fraud_scores")
     area = F.max("area_under_roc")
     store(ranking_quality(scores), output_dir, "fraud_model_quality", area_under_roc=area)
@@ -137,7 +133,8 @@ def _regress(
     """The intercept and each trait's weight in a logistic regression on the evidence."""
     steps = {name: F.rint(F.col(name) / _EVIDENCE_STEP) * _EVIDENCE_STEP for name in traits}
     profiles = materialize(
-        to_points(examples, traits, evidence)
+        Scorecard(evidence)
+        .to_points(examples, traits)
         .groupBy(*named(steps), F.col("is_fraud").cast("double").alias("label"))
         .count()
     )

@@ -1,23 +1,20 @@
 """Anomaly scores that need no labels."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions import named
-from tallywatch.plans.models.traits import share_band, size_band, to_points, trait
+from tallywatch.plans.models.traits import Scorecard, share_band, size_band, trait
 from tallywatch.plans.transactions import valid_transactions
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted
 
 
-def rarity_scores(transactions: DataFrame, min_share: float) -> DataFrame:
+def rarity_scores(transactions: DataFrame) -> DataFrame:
     """Each valid transaction's surprise: the sum over its traits of −ln(share with that value).
 
-    This is the histogram-based outlier score of Goldstein and Dengel (2012). Values rarer than
-    `min_share` all count as that rare, so a histogram has at most 1 / `min_share` rows.
+    This is the histogram-based outlier score of Goldstein and Dengel (2012).
     """
     traits = _traits()
     rows, counts = materialize_counted(valid_transactions(transactions, *named(traits)))
@@ -26,19 +23,16 @@ def rarity_scores(transactions: DataFrame, min_share: float) -> DataFrame:
         rows.unpivot([], list(traits), "trait", "value")
         .groupBy("trait", "value")
         .count()
-        .where(share >= min_share)
         .withColumn("points", -F.log(share))
     )
-    surprises = to_points(rows, traits, scorecard, unlisted=-math.log(min_share))
+    surprises = Scorecard(scorecard).to_points(rows, traits)
     return surprises.select("transaction_id", sum(map(F.col, traits)).alias("anomaly_score"))
 
 
 @job
-def unlabelled_anomaly_scores(
-    spark: SparkSession, inputs: Inputs, *, min_share: float = 1e-4
-) -> DataFrame:
+def unlabelled_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score how unusual each transaction is, learning from the transactions and not from labels."""
-    return rarity_scores(read_transactions(spark, inputs), min_share)
+    return rarity_scores(read_transactions(spark, inputs))
 
 
 def _traits() -> dict[str, Column]:

@@ -1,8 +1,4 @@
-"""Coarse, never-null descriptions of a single transaction, and scorecards that give them points.
-
-A scorecard is a table of `trait`, `value` and `points`. It lists only values that a set share of
-all rows have, so its size does not grow with the data and it can be broadcast.
-"""
+"""Coarse, never-null descriptions of a transaction, and scorecards that give them points."""
 
 from collections.abc import Iterable
 
@@ -12,6 +8,8 @@ from pyspark.sql import functions as F
 from tallywatch.functions import ColumnOrName, as_column
 from tallywatch.functions.numbers import edges_below, is_number
 from tallywatch.operators.quantiles import log_cell
+from tallywatch.operators.skew import Lookup, fits_broadcast
+from tallywatch.sources.scratch import materialize
 
 _SHARE_EDGES = (0, 0.01, 0.03, 0.1, 0.25, 0.5, 0.75, 0.899, 1, 2)
 
@@ -37,13 +35,29 @@ def trait(*parts: ColumnOrName) -> Column:
     return F.concat_ws("|", *texts)
 
 
-def to_points(
-    rows: DataFrame, traits: Iterable[str], scorecard: DataFrame, unlisted: float = 0.0
-) -> DataFrame:
-    """The rows with each trait column replaced by its points. All lookups share one broadcast."""
-    lookup = F.broadcast(scorecard.select(F.xxhash64("trait", "value").alias("_entry"), "points"))
-    points = F.coalesce("points", F.lit(unlisted))
-    for name in traits:
-        listed = rows.join(lookup, F.xxhash64(F.lit(name), name) == F.col("_entry"), "left")
-        rows = listed.withColumn(name, points).drop("_entry", "points")
-    return rows
+class Scorecard:
+    """A stored table of `trait`, `value` and `points`, ready for looking rows up in it.
+
+    A small one is broadcast once for all traits. Of a large one, each trait is a `Lookup`.
+    """
+
+    def __init__(self, table: DataFrame):
+        entry = F.xxhash64("trait", "value").alias("_entry")
+        self._entries = table.select("trait", entry, "points")
+        self._lookups: dict[str, Lookup] = {}
+
+    def to_points(self, rows: DataFrame, traits: Iterable[str]) -> DataFrame:
+        """The rows with each trait column replaced by its points, 0 for an unlisted value."""
+        for name in traits:
+            keyed = rows.withColumn("_entry", F.xxhash64(F.lit(name), name))
+            listed = self._lookup(name).join(keyed, "left").fillna(0.0, "points")
+            rows = listed.withColumn(name, F.col("points")).drop("_entry", "points")
+        return rows
+
+    def _lookup(self, name: str) -> Lookup:
+        if name not in self._lookups:
+            entries = self._entries
+            if not fits_broadcast(entries):
+                entries = materialize(entries.where(F.col("trait") == name))
+            self._lookups[name] = Lookup(entries.drop("trait"), "_entry")
+        return self._lookups[name]

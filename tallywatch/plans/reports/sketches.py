@@ -67,12 +67,13 @@ def approx_merchant_reach(
 ) -> DataFrame:
     """Estimate how many accounts a breach at each merchant would touch in a month.
 
-    The daily sketches are stored as `merchant_day_sketches`, replacing the months that the input
+    The daily sketches are stored as `merchant_day_sketches`, replacing the days that the input
     covers. Any period can be answered from them without reading a transaction again.
     """
     path = f"{output_folder(spark, output_dir)}/merchant_day_sketches"
-    sketches = Table(spark, path, partition_by="month_start")
-    sketches.replace_partitions(daily_account_sketches(read_transactions(spark, inputs)))
+    sketches = Table(spark, path, partition_by="event_date")
+    days = daily_account_sketches(read_transactions(spark, inputs))
+    sketches.replace_partitions(days.hint("rebalance", "event_date"))
     return monthly_reach(sketches.read())
 
 

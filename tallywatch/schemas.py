@@ -42,6 +42,10 @@ class Entity:
     def plural(self) -> str:
         return f"{self.name}s"
 
+    def fields(self, *names: str) -> T.StructType:
+        """The schema of just these columns, or of all if none is named."""
+        return T.StructType([self.schema[name] for name in names or self.schema.names])
+
 
 CUSTOMER = Entity(
     name="customer",

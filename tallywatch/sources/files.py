@@ -25,6 +25,15 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
+    @property
+    def parent(self) -> Location:
+        above = self._file_system.makeQualified(self._hadoop_path).getParent()
+        return Location(self.spark, above.toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -59,16 +68,19 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if final.exists() or not self._file_system.rename(draft._hadoop_path, final._hadoop_path):
-            raise FileExistsError(f"{final.path} was written by another job in the meantime")
+        draft.move_to(final)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder another path on the same file system. It must be free."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} was written by another job in the meantime")
 
     def change_suffixes(self, old: str, new: str) -> None:
         """Give files that were just written to this folder an ending that Spark does not offer."""
         for name in self.names():
             if name.endswith(old):
-                source, target = self / name, self / (name.removesuffix(old) + new)
-                if not self._file_system.rename(source._hadoop_path, target._hadoop_path):
-                    raise OSError(f"{source.path} could not be renamed")
+                (self / name).move_to(self / (name.removesuffix(old) + new))
 
 
 class TemporaryFolder(Location):

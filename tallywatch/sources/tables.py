@@ -1,34 +1,28 @@
-"""Stored results that change in one step and are never deleted by a job.
+"""Stored results: plain Parquet and CSV folders that any tool can read.
 
-Spark's own overwrite removes the old files before the new ones exist, and its append repeats rows
-when a job is retried. Here every write goes to a new folder of plain Parquet or CSV files, and a
-small version file, written last, names the folders that make up the table::
-
-    flagged_transactions/
-        _versions/00000002.json
-        write=00000001-5c1f09aa/part-....parquet    replaced
-        write=00000002-e07b3d41/part-....parquet    current
-
-A table takes one writer at a time. Folder names are relative, so a copy of it still reads.
+Spark's writer fills a folder beside the table, which is then renamed into place. A failed write
+thus leaves the table as it was. On a file system that renames folders in one step, readers never
+see a part of a write. No job deletes a result: what it replaces is kept under `_replaced`, for
+its owner's retention policy. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from typing import Any
-from uuid import uuid4
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
+from datetime import UTC, date, datetime
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallywatch.functions.csv_records import CSV_QUOTING
-from tallywatch.operators.records import last_per_key
+from tallywatch.operators.records import last_per_key, stacked
 from tallywatch.operators.skew import spread_join
-from tallywatch.sources.files import Location
+from tallywatch.sources.files import Location, TemporaryFolder
 from tallywatch.sources.scratch import materialize, scratch_path, write_counted
 
 log = logging.getLogger(__name__)
@@ -46,33 +40,43 @@ _CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"parquet": {}, "csv": _CSV_OPTIONS}
 
-# The column that orders the changes in a `KeyedTable`. Its metadata says how to merge them.
-_REVISION = "_revision"
+# Small files beside the data. Readers skip them for their first character.
+_LAYOUT, _NOTE, _WRITER = "_layout.json", "_note.json", "_stream_id"
 
+# The columns that order the changes in a `KeyedTable` and mark those that take a key out.
+_REVISION, _IS_REMOVAL = "_revision", "_is_removal"
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job stores its results: the folder given, or scratch space for a trial run."""
-    return str(output_dir) if output_dir else scratch_path(spark, "output")
+_BATCH_ID = T.StructField("batch_id", T.LongType())
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table."""
+class ForeignStreamError(RuntimeError):
+    """A table was written under other saved progress, so its batch numbers mean nothing here."""
 
+    def __init__(self, path: str):
+        super().__init__(
+            f"{path} was written by a stream whose saved progress is not here."
+            " Restore its _progress folder, or write to a new output folder."
+        )
+
+
+class Batch(NamedTuple):
+    """One of the numbered batches of a stream, which is named by its query's lasting id."""
+
+    stream_id: str
     number: int
-    file_format: str
-    schema: dict
-    folders: dict[str, list[str]]
-    partly_replaced: list[str]
-    batch_id: int | None
-    counts: dict[str, Any]
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its results: the folder given, or scratch space for a trial run."""
+    return str(output_dir) if output_dir else scratch_path(spark, "output")
 
 
 class Table:
-    """A Parquet or CSV table, optionally laid out by one column.
+    """A Parquet or CSV folder, optionally laid out by one column.
 
-    The writing methods return the number of `rows` written and any further `metrics`; they are
-    also logged and kept in the version file.
+    The writing methods return the number of `rows` written and any further `metrics`, and log
+    them. Files that others have put into the folder are left where they are.
     """
 
     def __init__(
@@ -86,135 +90,194 @@ class Table:
         self.location = Location(spark, path)
         self.file_format = file_format
         self.partition_by = partition_by
-        self._versions = self.location / "_versions"
-        self.version = self._latest_version()
 
     @property
     def exists(self) -> bool:
-        return self.version is not None
-
-    def has_batch(self, batch_id: int | None) -> bool:
-        """Whether a stream has already written this batch, as it may have before a restart."""
-        written = self.version.batch_id if self.version else None
-        return batch_id is not None and written is not None and batch_id <= written
+        return (self.location / _LAYOUT).exists()
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._read(self._current())
-
-    def data_folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files directly."""
-        return self._data_folders(self._current())
-
-    def retired_folders(self) -> list[str]:
-        """Folders of replaced or broken-off writes, which a retention policy may remove."""
-        version = self._current()
-        return [
-            f"{self.location.path}/{name}"
-            for name in self.location.names()
-            if name.startswith("write=")
-            and name not in version.folders
-            and name < f"write={version.number + 1:08d}"
-        ]
+        """The table as it is now, under the schema that it was written with."""
+        return self._read([self.location])
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **metrics: Column
     ) -> dict[str, Any]:
         """Make the rows the whole table, unless `check` raises on seeing them as written."""
-        return self._write(rows, lambda name, written: False, metrics, check=check)
+        with self._staged(rows, metrics) as (staged, counts):
+            self._describe(staged, rows)
+            if check:
+                check(Table(self.spark, staged.path).read())
+            self._swap(staged, self.location)
+        return counts
 
     def replace_partitions(self, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
         """Replace the partitions that occur in the rows and leave the others untouched."""
-        return self._write(rows, lambda name, written: name not in written, metrics)
+        if not self.exists:
+            return self.replace(rows, **metrics)
+        with self._staged(rows, metrics) as (staged, counts):
+            for name in self._partitions_in(staged):
+                self._swap(staged / name, self.location / name)
+        return counts
 
-    def append(
-        self, rows: DataFrame, batch_id: int | None = None, **metrics: Column
-    ) -> dict[str, Any]:
-        """Add the rows, unless they are a stream's batch that the table already has."""
-        if self.has_batch(batch_id):
-            return {"rows": 0}
-        return self._write(rows, lambda name, written: True, metrics, batch_id=batch_id)
+    def partition_values(self) -> list[str]:
+        """The values other than null that have a partition, as their folders spell them."""
+        values = (name.partition("=")[2] for name in self._partitions_in(self.location))
+        return [value for value in values if value != _NULL_PARTITION]
+
+    def move_partitions(self, values: Iterable[str], target: Table) -> None:
+        """Hand partitions over to a table of the same layout. Each is always in exactly one."""
+        if not target.exists:
+            target.location.publish_text(_LAYOUT, (self.location / _LAYOUT).read_text())
+        for value in values:
+            name = f"{self.partition_by}={value}"
+            (self.location / name).move_to(target.location / name)
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, metrics: dict[str, Column]
+    ) -> Iterator[tuple[Location, dict[str, Any]]]:
+        """The rows written to a new folder beside the table, and their counts."""
+        with closing(TemporaryFolder(self.spark, self.location.parent.path, "_incoming")) as folder:
+            staged, options = folder / "rows", _FORMAT_OPTIONS[self.file_format]
+
+            def save(counted: DataFrame) -> None:
+                writer = counted.write.format(self.file_format).options(**options)
+                writer.save(staged.path, partitionBy=self.partition_by)
+
+            counts = write_counted(rows, save, **metrics)
+            yield staged, counts
+        log.info("Wrote %s: %s", self.location.path, counts)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        keeps: Callable[[str, list[str]], bool],
-        metrics: dict[str, Column],
-        batch_id: int | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> dict[str, Any]:
-        """Write a folder, then publish it with those earlier partitions that `keeps` accepts."""
-        previous = self.version or Version(0, self.file_format, {}, {}, [], None, {})
-        number = previous.number + 1
-        folder = f"write={number:08d}-{uuid4().hex[:8]}"
-        counts = write_counted(rows, lambda counted: self._save(counted, folder), **metrics)
-        written = self._partitions_in(folder) if counts["rows"] else []
-
-        folders = {
-            earlier: [name for name in partitions if keeps(name, written)]
-            for earlier, partitions in previous.folders.items()
+    def _swap(self, new: Location, place: Location) -> None:
+        """Put a folder's contents in the place of what earlier writes left in another."""
+        names = place.names()
+        prefixes = ("part-", "_SUCCESS", _LAYOUT, f"{self.partition_by}=")
+        earlier = [name for name in names if name.startswith(prefixes)]
+        if earlier == names and self.exists or not place.exists():
+            self._keep_aside([place] if place.exists() else [])
+            new.move_to(place)
+        else:
+            self._keep_aside([place / name for name in earlier])
+            for name in reversed(new.names()):
+                (new / name).move_to(place / name)
+
+    def _keep_aside(self, entries: Iterable[Location]) -> None:
+        kept = f"_replaced/{self.location.name}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        for entry in entries:
+            entry.move_to(self.location.parent / f"{kept}/{entry.name}")
+
+    def _describe(self, folder: Location, rows: DataFrame) -> None:
+        layout = {"format": self.file_format, "schema": rows.schema.jsonValue()}
+        folder.publish_text(_LAYOUT, json.dumps(layout))
+
+    def _partitions_in(self, folder: Location) -> list[str]:
+        return [name for name in folder.names() if name.startswith(f"{self.partition_by}=")]
+
+    def _read(self, folders: Sequence[Location], *extra: T.StructField) -> DataFrame:
+        if not self.exists:
+            raise FileNotFoundError(f"No table has been written to {self.location.path}")
+        layout = json.loads((self.location / _LAYOUT).read_text())
+        schema = T.StructType([*T.StructType.fromJson(layout["schema"]), *extra])
+        options = _FORMAT_OPTIONS[layout["format"]] | {
+            "basePath": self.location.path,
+            "pathGlobFilter": "part-*",
         }
-        version = Version(
-            number=number,
-            file_format=self.file_format,
-            schema=rows.schema.jsonValue(),
-            folders={name: kept for name, kept in {**folders, folder: written}.items() if kept},
-            partly_replaced=[
-                name
-                for name, kept in folders.items()
-                if kept and (name in previous.partly_replaced or kept != previous.folders[name])
-            ],
-            batch_id=previous.batch_id if batch_id is None else batch_id,
-            counts=counts,
-        )
-        if check:
-            check(self._read(version))
-        self._versions.publish_text(f"{number:08d}.json", json.dumps(asdict(version), default=str))
-        self.version = version
-        log.info("Wrote %s: %s", self.location.path, counts)
+        paths = [folder.path for folder in folders]
+        rows = self.spark.read.load(paths, layout["format"], schema, **options)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
+
+    def _claim(self, batch: Batch) -> None:
+        """Note which stream writes the table, and refuse any other."""
+        writer = self.location / _WRITER
+        if not writer.exists():
+            self.location.publish_text(_WRITER, batch.stream_id)
+        elif writer.read_text() != batch.stream_id:
+            raise ForeignStreamError(self.location.path)
+
+
+class BatchTable(Table):
+    """A table that grows by one `batch_id=` partition per batch, each written at most once."""
+
+    def has_batch(self, batch: Batch | None) -> bool:
+        """Whether this batch is written already, as it may be after a restart."""
+        if batch is None:
+            return False
+        self._claim(batch)
+        return self._folder(batch.number).exists()
+
+    def append(self, rows: DataFrame, batch: Batch | None, **note: Any) -> dict[str, Any]:
+        """Add a batch with a `note` on it. Without a batch, only create the table."""
+        if not self.exists:
+            self._describe(self.location, rows)
+        if batch is None or self.has_batch(batch):
+            return {"rows": 0}
+        with self._staged(rows, {}) as (staged, counts):
+            if note:
+                staged.publish_text(_NOTE, json.dumps(note))
+            staged.move_to(self._folder(batch.number))
         return counts
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.save(f"{self.location.path}/{folder}", partitionBy=self.partition_by)
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        """The partition folders of one write; without partitioning, the folder itself."""
-        if not self.partition_by:
-            return ["."]
-        names = (self.location / folder).names()
-        return [name for name in names if name.startswith(f"{self.partition_by}=")]
-
-    def _data_folders(self, version: Version) -> list[str]:
-        folders = []
-        for folder, partitions in version.folders.items():
-            is_whole = folder not in version.partly_replaced
-            folders += [folder] if is_whole else [f"{folder}/{name}" for name in partitions]
-        return [f"{self.location.path}/{folder}" for folder in folders]
-
-    def _read(self, version: Version) -> DataFrame:
-        schema = T.StructType.fromJson(version.schema)
-        options = {"basePath": self.location.path, **_FORMAT_OPTIONS[version.file_format]}
-        folders = self._data_folders(version)
-        rows = self.spark.read.load(folders, version.file_format, schema, **options)
-        return rows.select(*schema.names)
-
-    def _current(self) -> Version:
-        if self.version is None:
-            raise FileNotFoundError(f"No table has been written to {self.location.path}")
-        return self.version
+    def next_batch(self) -> Batch:
+        """The batch after the last, for a job that is no stream and numbers its runs itself."""
+        return Batch("runs", max(self.numbers(), default=-1) + 1)
+
+    def numbers(self) -> list[int]:
+        """The numbers of the batches in the table, rising."""
+        names = (name.partition("=") for name in self.location.names())
+        return sorted(int(number) for column, _, number in names if column == _BATCH_ID.name)
+
+    def note(self, number: int) -> dict[str, Any]:
+        """What was noted on a batch; nothing if the table does not have it."""
+        file = self._folder(number) / _NOTE
+        return json.loads(file.read_text()) if file.exists() else {}
 
-    def _latest_version(self) -> Version | None:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads((self._versions / names[-1]).read_text())) if names else None
+    def read_batches(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows with their `batch_id`. Given numbers, no other batch is even listed."""
+        folders = [self.location] if numbers is None else [self._folder(it) for it in numbers]
+        return self._read(folders, _BATCH_ID)
+
+    def retire(self, numbers: Iterable[int]) -> None:
+        """Take batches out of the table and keep them under `_replaced`."""
+        self._keep_aside([self._folder(number) for number in numbers])
+
+    def _folder(self, number: int) -> Location:
+        return self.location / f"{_BATCH_ID.name}={number}"
+
+
+class DayTable(Table):
+    """A stream's rows by `event_date` and then by batch, so that a batch reads only its days."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, partition_by="event_date")
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch to those of its days that do not have it yet."""
+        self._claim(batch)
+        if not self.exists:
+            self._describe(self.location, rows)
+        with self._staged(rows.hint("rebalance", self.partition_by), {}) as (staged, _):
+            for day in self._partitions_in(staged):
+                place = self.location / f"{day}/{_BATCH_ID.name}={batch.number}"
+                if not place.exists():
+                    (staged / day).move_to(place)
+
+    def read_before(self, batch: Batch, days: Iterable[date]) -> DataFrame | None:
+        """The rows that earlier batches brought for these days; None if no day has any."""
+        wanted = {f"{self.partition_by}={day}" for day in days}
+        folders = [self.location / name for name in self.location.names() if name in wanted]
+        if not folders:
+            return None
+        rows = self._read(folders, _BATCH_ID)
+        return rows.where(F.col(_BATCH_ID.name) < batch.number).drop(_BATCH_ID.name)
 
 
 class KeyedTable:
     """A table with one row per key that takes upserts at the cost of the change alone.
 
-    Changes are appended and merged on reading; after `merge_after` of them the merged rows are
-    written back. By default the latest change to a key wins. A custom `merge` turns any number
-    of rows per key into one, and must accept its own output among its input.
+    Changes are appended and merged on reading, so other tools should be given a copy of `read`.
+    After `merge_after` changes the merged rows are written back, and older changes are retired
+    one such write later, when no reader needs them. By default the latest change to a key wins.
+    A custom `merge` turns any number of rows per key into one, and must accept its own output.
     """
 
     def __init__(
@@ -225,45 +288,77 @@ class KeyedTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         merge_after: int = 64,
     ):
-        self._table = Table(spark, path)
+        self._changes = BatchTable(spark, path)
         self.key = list(key)
-        self._merge = merge or (lambda rows: last_per_key(rows, key, [_REVISION]))
+        self._merge = merge
         self._merge_after = merge_after
-        self._metadata = {} if merge else {"latest_per": self.key}
 
     @property
     def is_empty(self) -> bool:
-        return not self._table.exists or not self._table.version.folders
+        return not self._current()
 
-    def has_batch(self, batch_id: int | None) -> bool:
+    def has_batch(self, batch: Batch | None) -> bool:
         """Whether a stream has already applied this batch."""
-        return self._table.has_batch(batch_id)
+        applied = self._state().get("applied")
+        if batch is None or applied is None:
+            return False
+        if batch.stream_id != Batch(*applied).stream_id:
+            raise ForeignStreamError(self._changes.location.path)
+        return batch.number <= Batch(*applied).number
 
     def changes(self) -> DataFrame:
         """The stored rows without merging them, so outdated ones may be among them."""
-        return self._table.read().drop(_REVISION)
+        return _without_marks(self._stored())
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> dict[str, Any]:
-        """Apply rows with distinct keys, unless they are a batch that was applied before."""
-        counts = self._table.append(self._stamped(rows), batch_id)
-        if len(self._table.version.folders) > self._merge_after:
-            self._table.replace(self._stamped(self.read()))
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None
+    ) -> dict[str, Any]:
+        """Apply rows with distinct keys and take the `removed` keys out, once for each batch."""
+        if self.has_batch(batch):
+            return {"rows": 0}
+        state = {"first": 0} | self._state() | ({"applied": batch} if batch else {})
+        counts = self._append(rows, removed, state)
+        if len(current := self._current()) > self._merge_after:
+            self._append(self.read(), None, state | {"first": current.stop})
+            self._changes.retire([it for it in self._changes.numbers() if it < current.start])
         return counts
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those with the given non-null keys, which is far cheaper."""
-        rows = self._table.read()
+        """The current rows, or far more cheaply those that match `keys` in its key columns."""
+        rows = self._stored()
         if keys is not None:
             # Once stored, few keys are seen to be few, and the table is scanned, not shuffled.
-            wanted = materialize(keys.select(*self.key).distinct())
-            rows = spread_join(rows, wanted, self.key, "semi").select(*rows.columns)
-        if len(self._table.version.folders) > 1:
-            rows = self._merge(rows)
-        return rows.drop(_REVISION)
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        number = self._table.version.number if self._table.exists else 0
-        return rows.select("*", F.lit(number).alias(_REVISION, metadata=self._metadata))
+            on = [name for name in self.key if name in keys.columns]
+            wanted = materialize(keys.select(*on).distinct())
+            rows = spread_join(rows, wanted, on, "semi").select(*rows.columns)
+        if len(self._current()) == 1:
+            return _without_marks(rows)
+        if self._merge:
+            return self._merge(_without_marks(rows))
+        return _without_marks(last_per_key(rows, self.key, [_REVISION]))
+
+    def _append(self, rows: DataFrame, removed: DataFrame | None, state: dict) -> dict[str, Any]:
+        change, marked = self._changes.next_batch(), rows.withColumn(_IS_REMOVAL, F.lit(False))
+        if removed is not None:
+            marked = stacked(marked, removed.select(*self.key, F.lit(True).alias(_IS_REMOVAL)))
+        metadata = {} if self._merge else {"latest_per": self.key}
+        revision = F.lit(change.number).alias(_REVISION, metadata=metadata)
+        return self._changes.append(marked.select("*", revision), change, **state)
+
+    def _state(self) -> dict[str, Any]:
+        """The `first` change that still counts, and the stream's last `applied` batch."""
+        return self._changes.note(self._changes.next_batch().number - 1)
+
+    def _current(self) -> range:
+        stop = self._changes.next_batch().number
+        return range(self._changes.note(stop - 1).get("first", 0), stop)
+
+    def _stored(self) -> DataFrame:
+        return self._changes.read_batches(self._current()).drop(_BATCH_ID.name)
+
+
+def _without_marks(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_IS_REMOVAL)).drop(_REVISION, _IS_REMOVAL)
 
 
 def store(rows: DataFrame, output_dir: str | None, name: str, **metrics: Column) -> DataFrame:

@@ -48,8 +48,6 @@ class StreamSettings:
         trigger_seconds: Keep running, with a batch this often. Without it the job ends once the
             waiting messages are done.
         batch_limit: The most files (folder) or messages (Kafka) in one batch.
-        disorder_hours: How far a later batch may reach back in arrival time. Jobs that expire
-            state keep it this much longer, and fail if the promise is broken.
         options: Further options for the source, such as Kafka's `minPartitions` or security.
     """
 
@@ -58,7 +56,6 @@ class StreamSettings:
     start: str = "earliest"
     trigger_seconds: float | None = None
     batch_limit: int | None = None
-    disorder_hours: float = 24
     options: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -68,8 +65,9 @@ class StreamSettings:
 
 
 def kafka_options(settings: StreamSettings, topics: Sequence[str]) -> dict[str, str]:
-    """The Kafka source's options for reading the topics."""
-    options = {"kafka.bootstrap.servers": settings.brokers, "subscribe": ",".join(topics)}
+    """The Kafka source's options for reading the topics, or all but its own if none is named."""
+    subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": "(?!__).*"}
+    options = {"kafka.bootstrap.servers": settings.brokers, **subscription}
     if settings.start_time:
         milliseconds = int(settings.start_time.replace(tzinfo=UTC).timestamp() * 1000)
         options["startingTimestamp"] = str(milliseconds)
@@ -171,10 +169,9 @@ def records_of(messages: DataFrame, entity: Entity, topics: Topics, *fields: str
     Naming the `fields` that are needed saves up to half of the parsing. An unreadable message is
     null in all of them.
     """
-    topic, names = topics.of(entity), fields or entity.schema.names
-    schema = T.StructType([entity.schema[name] for name in names])
+    topic, schema = topics.of(entity), entity.fields(*fields)
     decoded = decode(messages.where(F.col("topic") == topic), record=(topic, schema))
-    return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in names])
+    return decoded.select(*ARRIVAL_ORDER, *[f"record.{name}" for name in schema.names])
 
 
 def latest_records(records: DataFrame, entity: Entity) -> DataFrame:

@@ -63,6 +63,6 @@ def stream_upsert_accounts(
         run.each_batch(
             as_changes(run.records(ACCOUNT)),
             "current_accounts",
-            lambda changes, batch_id: accounts.upsert(merge_changes(changes), batch_id),
+            lambda changes, batch: accounts.upsert(merge_changes(changes), batch),
         )
     return accounts.read().select(*ACCOUNT.schema.names, "updated_at")

@@ -1,7 +1,5 @@
 """The whole chain in one job: from raw messages to flagged transactions."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +39,15 @@ def flag_topics_end_to_end(
     `denormalized` and `flagged` are then made anew from all that has landed, because a new
     message can change an owner and moves the threshold. Every stage reports its rows.
     """
-    with StreamRun(spark, inputs, output_dir, replace(stream, trigger_seconds=None)) as run:
+    if stream.trigger_seconds is not None:
+        raise ValueError("This job flags once the waiting messages are landed; it takes no trigger")
+    with StreamRun(spark, inputs, output_dir, stream) as run:
         on_topic = F.col("topic").isin(*map(stream.topics.of, ENTITIES))
         decoded = decode_entities(run.messages(*ENTITIES).where(on_topic), stream.topics)
         raw_bytes = F.when(_is_unreadable(), F.col("value"))
         run.route(decoded.withColumn("value", raw_bytes), "landing", landed_parts)
 
-    landed = [run.table(f"landed_{entity.plural}").read() for entity in ENTITIES]
+    landed = [run.batches(f"landed_{entity.plural}").read() for entity in ENTITIES]
     customers, accounts, transactions = map(latest_records, landed, ENTITIES)
     joined = denormalize(transactions, with_owners(accounts, customers), like=landed[-1])
     denormalized = store(joined, run.folder, "denormalized")

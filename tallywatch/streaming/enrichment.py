@@ -3,23 +3,29 @@
 from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.numbers import unsigned_zero
 from tallywatch.functions.times import parse_time
 from tallywatch.operators.records import stacked
-from tallywatch.operators.skew import narrowed_to, spread_join
+from tallywatch.operators.skew import Lookup, narrowed_to, spread_join
 from tallywatch.plans.exchange.denormalize import denormalize, distinct_owned_accounts, with_owners
-from tallywatch.schemas import ACCOUNT, CUSTOMER, TRANSACTION, Entity
+from tallywatch.schemas import (
+    ACCOUNT,
+    CUSTOMER,
+    DENORMALIZED,
+    MESSAGE_POSITION,
+    TRANSACTION,
+    Entity,
+)
 from tallywatch.sources.inputs import Inputs, read_input
-from tallywatch.sources.scratch import materialize
-from tallywatch.sources.tables import output_folder, store
-from tallywatch.sources.topics import StreamSettings, latest_records
-from tallywatch.streaming.repeats import thin_copies
+from tallywatch.sources.scratch import materialize, materialize_counted
+from tallywatch.sources.tables import Batch, DayTable, output_folder
+from tallywatch.sources.topics import StreamSettings, Topics, decode, latest_records
 from tallywatch.streaming.runner import StreamRun
-from tallywatch.streaming.timeliness import is_on_time, with_watermark
+from tallywatch.streaming.timeliness import is_on_time
 
 
 @job
@@ -35,16 +41,16 @@ def stream_denormalize(
     Accounts and customers are taken as they are when the job starts. Messages that reach no owner
     are kept in `unmatched_transactions`, for `retry_unmatched_transactions`.
     """
-    owned = distinct_owned_accounts(spark, inputs)
+    owned = Lookup(distinct_owned_accounts(spark, inputs), "account_id")
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        matched, unmatched = run.table("denormalized_stream"), run.table("unmatched_transactions")
+        matched, strays = run.batches("denormalized_stream"), run.batches("unmatched_transactions")
 
-        def enrich(batch: DataFrame, batch_id: int | None) -> None:
-            records = materialize(batch)
-            known = narrowed_to(records, owned, "account_id")
-            matched.append(denormalize(records.drop("arrived_at"), known), batch_id)
-            strays = spread_join(records, known.select("account_id"), "account_id", "anti")
-            unmatched.append(strays.select(*records.columns), batch_id)
+        def enrich(records: DataFrame, batch: Batch | None) -> None:
+            joined = materialize(owned.join(records, "left"))
+            found = joined.withColumnRenamed("account_type", "account_type_txn")
+            found = found.where(F.isnotnull("customer_id"))
+            matched.append(found.select(*MESSAGE_POSITION, *DENORMALIZED.names), batch)
+            strays.append(joined.where(F.isnull("customer_id")).select(*records.columns), batch)
 
         run.each_batch(run.records(TRANSACTION), "denormalized_stream", enrich)
     return matched.read()
@@ -61,8 +67,9 @@ def retry_unmatched_transactions(
     """Match what `stream_denormalize` set aside to the accounts and customers known by now.
 
     Run it on that job's folder while that job is stopped. All three topics are caught up with
-    first, and the last message about an account or customer counts before its landed row. The
-    matches replace the table `recovered_transactions`.
+    first, and the last message about an account or customer counts before its landed row. Matches
+    are appended to `recovered_transactions` and never tried again. The rest wait for the next run
+    in the last batch of `open_transactions`.
     """
     folder, catch_up = output_folder(spark, output_dir), replace(stream, trigger_seconds=None)
     stream_denormalize(spark, inputs, folder, stream=catch_up)
@@ -70,56 +77,57 @@ def retry_unmatched_transactions(
         for entity in (ACCOUNT, CUSTOMER):
             run.land(run.records(entity), f"arrived_{entity.plural}")
 
-    def known(entity: Entity) -> DataFrame:
-        landed = read_input(spark, inputs, entity.table)
-        return latest_records(stacked(landed, run.landed(f"arrived_{entity.plural}")), entity)
-
-    waiting = run.table("unmatched_transactions").read().drop("arrived_at")
-    recovered = denormalize(waiting, with_owners(known(ACCOUNT), known(CUSTOMER)))
-    return store(recovered, folder, "recovered_transactions")
-
-
-def early_uses(
-    accounts: DataFrame,
-    transactions: DataFrame,
-    period: timedelta,
-    tolerance: timedelta,
-    lanes: int,
-    stream: StreamSettings,
-) -> DataFrame:
-    """Each opening of an account with each transaction in the `period` after it, from two streams.
-
-    Either side waits in the state store until the other can no longer come. A transaction takes
-    one of `lanes` lanes and an opening all of them, so a busy account's state is spread out.
-    """
-    openings = (
-        accounts.withColumn("opened_at", parse_time("created_at"))
-        .where(F.isnotnull("account_id") & is_on_time("opened_at", tolerance))
-        .select("account_id", "opened_at", F.explode(F.lit(list(range(lanes)))).alias("lane"))
-    )
-    uses = (
-        transactions.dropna(subset=["transaction_id", "account_id"])
-        .withColumn("event_time", parse_time("timestamp"))
-        .where(is_on_time("event_time", tolerance))
-        .select(
-            "transaction_id",
-            F.col("account_id").alias("used_account"),
-            "event_time",
-            unsigned_zero("amount").alias("amount"),
-            F.pmod(F.hash("transaction_id"), F.lit(lanes)).alias("used_lane"),
+    def known(entity: Entity, wanted: DataFrame) -> DataFrame:
+        versions = stacked(
+            read_input(spark, inputs, entity.table), run.landed(f"arrived_{entity.plural}")
         )
+        return materialize(latest_records(narrowed_to(wanted, versions, entity.id_column), entity))
+
+    set_aside, still_open = run.batches("unmatched_transactions"), run.batches("open_transactions")
+    recovered, attempt = run.batches("recovered_transactions"), still_open.next_batch()
+    tried = still_open.note(attempt.number - 1).get("tried_through", -1)
+    untried = [number for number in set_aside.numbers() if number > tried]
+    waiting = set_aside.read_batches(untried)
+    if attempt.number:
+        waiting = waiting.unionByName(still_open.read_batches([attempt.number - 1]))
+    waiting = waiting.drop("batch_id")
+
+    accounts = known(ACCOUNT, waiting)
+    owned = with_owners(accounts, known(CUSTOMER, accounts))
+    recovered.append(denormalize(waiting.drop("arrived_at"), owned), attempt)
+    rest = waiting.join(recovered.read_batches([attempt.number]), list(MESSAGE_POSITION), "anti")
+    still_open.append(rest, attempt, tried_through=max(untried, default=tried))
+    still_open.retire(still_open.numbers()[:-1])
+    return recovered.read()
+
+
+def account_events(messages: DataFrame, topics: Topics, tolerance: timedelta) -> DataFrame:
+    """The on-time openings and uses of accounts. An opening has no `transaction_id`."""
+    decoded = decode(
+        messages,
+        opening=(topics.accounts, ACCOUNT.fields("account_id", "created_at")),
+        use=(topics.transactions, TRANSACTION.fields(*TRANSACTION.core_columns)),
+    )
+    events = decoded.where(F.isnotnull("opening") | F.isnotnull("use.transaction_id")).select(
+        "arrived_at",
+        "use.transaction_id",
+        F.coalesce("opening.account_id", "use.account_id").alias("account_id"),
+        parse_time(F.coalesce("opening.created_at", "use.timestamp")).alias("event_time"),
+        unsigned_zero("use.amount").alias("amount"),
     )
-    opened, used = F.col("opened"), F.col("used")
-    belongs = (
-        (F.col("account_id") == F.col("used_account"))
-        & (F.col("lane") == F.col("used_lane"))
-        & (used >= opened)
-        & (used <= opened + period)
+    usable = events.where(F.isnotnull("account_id") & is_on_time("event_time", tolerance))
+    return usable.drop("arrived_at").withColumn("event_date", F.col("event_time").cast("date"))
+
+
+def early_uses(openings: DataFrame, uses: DataFrame, period: timedelta) -> DataFrame:
+    """Each opening among the first events with each use among the second in the period after it."""
+    opened = openings.where(F.isnull("transaction_id"))
+    opened = materialize(opened.select("account_id", F.col("event_time").alias("opened_at")))
+    pairs = spread_join(uses.where(F.isnotnull("transaction_id")), opened, "account_id")
+    is_early = F.col("event_time").between(F.col("opened_at"), F.col("opened_at") + period)
+    return pairs.where(is_early).select(
+        "transaction_id", "account_id", "opened_at", "event_time", "amount"
     )
-    openings = with_watermark(thin_copies(openings), "opened_at", "opened", tolerance, stream)
-    uses = with_watermark(thin_copies(uses), "event_time", "used", tolerance, stream)
-    pairs = uses.dropDuplicates().join(openings.dropDuplicates(), belongs)
-    return pairs.select("transaction_id", "account_id", "opened_at", "event_time", "amount")
 
 
 @job
@@ -131,17 +139,38 @@ def stream_new_account_activity(
     stream: StreamSettings = StreamSettings(),
     hours: float = 72,
     tolerance_days: float = 7,
-    lanes: int = 8,
 ) -> DataFrame:
     """Pair account openings with the transactions of their first hours, whichever arrives first.
 
     Pairs are appended to `new_account_activity`. A message that arrives more than
-    `tolerance_days` from its own time is ignored.
+    `tolerance_days` from its own time is ignored. The others wait for their partners in
+    `account_events`, of which a batch reads only the days within reach of its own.
     """
     period, tolerance = timedelta(hours=hours), timedelta(days=tolerance_days)
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        accounts = run.records(ACCOUNT, "account_id", "created_at")
-        transactions = run.records(TRANSACTION, *TRANSACTION.core_columns)
-        pairs = early_uses(accounts, transactions, period, tolerance, lanes, stream)
-        run.land(pairs, "new_account_activity")
-    return run.landed("new_account_activity")
+        pairs = run.batches("new_account_activity")
+        stored = DayTable(spark, run.path("account_events"))
+
+        def pair_up(events: DataFrame, batch: Batch | None) -> None:
+            new, seen = materialize_counted(events.distinct(), days=_days_within(period))
+            earlier = batch and stored.read_before(batch, seen["days"])
+            if earlier is None:
+                pairs.append(early_uses(new, new, period), batch)
+            else:
+                earlier = narrowed_to(new, earlier, "account_id")
+                new = materialize(new.subtract(earlier))
+                with_new_uses = early_uses(stacked(earlier, new), new, period)
+                pairs.append(stacked(with_new_uses, early_uses(new, earlier, period)), batch)
+            if batch:
+                stored.append(new, batch)
+
+        events = account_events(run.messages(ACCOUNT, TRANSACTION), stream.topics, tolerance)
+        run.each_batch(events, "new_account_activity", pair_up)
+    return pairs.read()
+
+
+def _days_within(period: timedelta) -> Column:
+    """Aggregate: the days that lie within the period before or after an event."""
+    first, last = ((F.col("event_time") + step).cast("date") for step in (-period, period))
+    spans = F.collect_set(F.array(first, last))
+    return F.flatten(F.transform(spans, lambda span: F.sequence(span[0], span[1])))

@@ -1,38 +1,55 @@
 """A ledger that books transactions in the order of their arrival.
 
-Per-key stream state would hand all of a busy account's messages to one task. So each batch is
-booked like a batch job, on top of a table of the balances reached so far.
+The state store only remembers which transactions have been seen. Balances kept there would hand
+all of a busy account's messages to one task, so each batch is booked like a batch job, on top of
+a table of the balances reached so far.
 """
 
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.money import is_money, ledger_balances, outflow
-from tallywatch.functions.times import time_literal
+from tallywatch.functions.times import to_micros
 from tallywatch.operators.records import first_per_key, last_per_key, stacked
-from tallywatch.operators.skew import narrowed_to, spread_join
+from tallywatch.operators.skew import Lookup, spread_join
 from tallywatch.operators.timeline import Timeline, Total
 from tallywatch.plans.ledger.balances import starting_balances
 from tallywatch.schemas import ARRIVAL_ORDER, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_accounts
 from tallywatch.sources.scratch import materialize, materialize_counted
-from tallywatch.sources.tables import KeyedTable
+from tallywatch.sources.tables import Batch, BatchTable, KeyedTable
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
 _BOOKING = ["account_id", "transaction_id"]
-_ARRIVAL = [*_BOOKING, *ARRIVAL_ORDER, "amount", "transaction_type"]
+_DETAILS = [*ARRIVAL_ORDER, "amount", "transaction_type"]
+_ARRIVAL = [*_BOOKING, *_DETAILS]
 _EXACT_BALANCE = "decimal(30,2)"
 
 
+def earliest_copies(records: DataFrame) -> DataFrame:
+    """A stream, for update mode, of each copy that arrived before all known ones of its booking.
+
+    A stream's clock stands still during a batch, so it tells whether the earliest copy is new.
+    """
+    stamped = records.withColumn("read_at", F.current_timestamp())
+    copies = stamped.groupBy(*_BOOKING).agg(
+        F.min(F.struct(*_DETAILS, "read_at")).alias("earliest"), F.max("read_at").alias("last_read")
+    )
+    news = copies.where(F.col("earliest.read_at") == F.col("last_read"))
+    return news.select(*_BOOKING, *(f"earliest.{name}" for name in _DETAILS))
+
+
 def book_arrivals(arrivals: DataFrame, starts: DataFrame) -> DataFrame:
     """Book the first copy of each transaction; `starts` has each account's `entries`, `balance`."""
     timeline = Timeline.of(arrivals, ["account_id"], ARRIVAL_ORDER)
     firsts = first_per_key(arrivals, _BOOKING, ARRIVAL_ORDER)
     running = timeline.before(firsts, earlier=Total(F.lit(1)), spent=Total(outflow()))
     carried = (F.col("balance") - F.col("spent")).cast(_EXACT_BALANCE)
-    return spread_join(running, starts, "account_id", like=arrivals).select(
+    return timeline.join(running, starts).select(
         *_ARRIVAL,
         (F.col("entries") + F.col("earlier") + 1).alias("entry_no"),
         carried.alias("carried"),
@@ -41,61 +58,70 @@ def book_arrivals(arrivals: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 class RunningLedger:
-    """The tables `ledger` and `ledger_balances`, advanced batch by batch."""
+    """The tables `ledger` and `ledger_balances`, advanced batch by batch.
+
+    The ledger is only appended to; if a booking is in several batches, the last one counts. Each
+    batch notes the `latest` arrival so far, which tells how far back a later batch has to look.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, accounts: DataFrame):
-        self.entries = KeyedTable(spark, f"{folder}/ledger", _BOOKING, merge_after=1024)
+        self.entries = BatchTable(spark, f"{folder}/ledger")
         self.balances = KeyedTable(spark, f"{folder}/ledger_balances", ["account_id"])
-        self._accounts = accounts.select("account_id", "balance")
-
-    def book(self, batch: DataFrame, batch_id: int | None) -> None:
-        """Book a batch. Balances follow from the stored entries, so a stop in between is safe."""
-        if not self.entries.has_batch(batch_id):
-            booked = book_arrivals(*self._work(batch))
-            self.entries.upsert(
-                booked.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id
+        unbooked = starting_balances(accounts).withColumn("entries", F.lit(0))
+        self._first_starts = Lookup(materialize(unbooked), "account_id")
+
+    def read(self, batches: list[int] | None = None) -> DataFrame:
+        """The entries in force, or those among the given last batches."""
+        return last_per_key(self.entries.read_batches(batches), _BOOKING, ["batch_id"])
+
+    def book(self, copies: DataFrame, batch: Batch | None) -> None:
+        """Book a batch of `earliest_copies`. Balances follow the entries, so a stop is safe."""
+        time = to_micros("arrived_at")
+        arrivals, span = materialize_counted(copies, since=F.min(time), until=F.max(time))
+        number = batch.number if batch else 0
+        if not self.entries.has_batch(batch):
+            times = (span["until"], self.entries.note(number - 1).get("latest"))
+            latest = max((it for it in times if it is not None), default=None)
+            booked = book_arrivals(*self._work(arrivals, span["since"], number))
+            self.entries.append(booked, batch, latest=latest)
+        if batch:
+            reached = self.entries.read_batches([number]).select(
+                "account_id",
+                F.col("entry_no").alias("entries"),
+                (F.col("carried") - outflow()).cast(_EXACT_BALANCE).alias("balance"),
             )
-        written = self.entries.changes().where(F.col("batch_id") == F.lit(batch_id))
-        reached = written.select(
-            "account_id",
-            F.col("entry_no").alias("entries"),
-            (F.col("carried") - outflow()).cast(_EXACT_BALANCE).alias("balance"),
-        )
-        self.balances.upsert(last_per_key(reached, ["account_id"], ["entries"]), batch_id)
-
-    def _work(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+            self.balances.upsert(last_per_key(reached, ["account_id"], ["entries"]), batch)
+
+    def overtaken_batches(self, since: int | None, number: int) -> list[int]:
+        """The batches before this one that may hold entries which arrived at `since` or later."""
+
+        def reaches(earlier: int) -> bool:
+            latest = self.entries.note(earlier).get("latest")
+            return None not in (latest, since) and latest >= since
+
+        return list(takewhile(reaches, count(number - 1, -1)))
+
+    def _work(
+        self, arrivals: DataFrame, since: int | None, number: int
+    ) -> tuple[DataFrame, DataFrame]:
         """The arrivals to book, and where their accounts start from.
 
         Partitions are read at different speeds, so a batch can hold messages that arrived before
         some that are booked already. Those entries are opened again and booked with the batch.
         """
-        arrivals, seen = materialize_counted(batch, since=F.min("arrived_at").cast("string"))
-        if self.entries.is_empty or not seen["rows"]:
-            return arrivals, self._first_starts(arrivals)
-
-        overtaken = F.col("arrived_at") >= time_literal(seen["since"])
-        recent = self.entries.changes().where(overtaken).select(*_BOOKING)
-        known = materialize(self.entries.read(arrivals.select(*_BOOKING).union(recent)))
-        reopened = known.where(overtaken)
-        fresh = spread_join(arrivals, known.where(~overtaken).select(*_BOOKING), _BOOKING, "anti")
-        arrivals = materialize(fresh.unionByName(reopened.select(*_ARRIVAL)))
-
-        rewound = reopened.select(
-            "account_id",
-            (F.col("entry_no") - 1).alias("entries"),
-            F.col("carried").alias("balance"),
-        )
-        options = stacked(
-            stacked(rewound, self.balances.read(arrivals)).withColumn("is_fallback", F.lit(False)),
-            self._first_starts(arrivals).withColumn("is_fallback", F.lit(True)),
-        )
-        starts = first_per_key(options, ["account_id"], ["is_fallback", "entries"])
-        return arrivals, materialize(starts)
-
-    def _first_starts(self, arrivals: DataFrame) -> DataFrame:
-        """Where the arrivals' accounts start from if they have no entries yet."""
-        accounts = narrowed_to(arrivals, self._accounts, "account_id")
-        return starting_balances(accounts).withColumn("entries", F.lit(0))
+        starts = [self._first_starts.matching(arrivals).withColumn("is_fallback", F.lit(True))]
+        if self.balances.is_empty:
+            return arrivals, starts[0]
+        starts.append(self.balances.read(arrivals))
+        if overtaken := self.overtaken_batches(since, number):
+            accounts = materialize(arrivals.select("account_id").distinct())
+            later = self.read(overtaken).where(to_micros("arrived_at") >= since)
+            reopened = materialize(spread_join(later, accounts, "account_id", "semi"))
+            before = (F.col("entry_no") - 1).alias("entries"), F.col("carried").alias("balance")
+            starts.append(reopened.select("account_id", *before))
+            arrivals = arrivals.unionByName(reopened.select(*_ARRIVAL))
+        chosen = first_per_key(stacked(*starts), ["account_id"], ["is_fallback", "entries"])
+        return arrivals, materialize(chosen)
 
 
 @job
@@ -111,7 +137,7 @@ def stream_running_ledger(
         ledger = RunningLedger(spark, run.folder, read_accounts(spark, inputs))
         records = run.records(TRANSACTION, *_BOOKING, "amount", "transaction_type")
         bookable = records.dropna(subset=_BOOKING).where(is_money("amount"))
-        run.each_batch(bookable.select(*_ARRIVAL), "ledger", ledger.book)
-    return ledger.entries.read().select(
+        run.each_batch(earliest_copies(bookable), "ledger", ledger.book, "update")
+    return ledger.read().select(
         "account_id", "entry_no", "transaction_id", "ledger_opening", "ledger_closing"
     )

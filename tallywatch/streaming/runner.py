@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.schemas import Entity
 from tallywatch.session import session_settings
+from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.scratch import cached, is_local, scratch_scope, small_table
-from tallywatch.sources.tables import KeyedTable, Table, output_folder
+from tallywatch.sources.tables import (
+    Batch,
+    BatchTable,
+    ForeignStreamError,
+    KeyedTable,
+    Table,
+    output_folder,
+)
 from tallywatch.sources.topics import StreamSettings, records_of, stream_messages
 
 # Used unless the session says otherwise. State lives on disk, as it can outgrow the heap. No
-# output here waits for a watermark, so batches without data would only cost time.
+# stream here has a watermark, so batches without data would only cost time.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,10 +39,6 @@ _STREAM_DEFAULTS = {
 _WATCH_SECONDS = 0.5
 
 
-class DisorderError(RuntimeError):
-    """Messages came so far out of arrival order that their state had already been let go."""
-
-
 class StreamRun:
     """The streaming queries of one job, which end together.
 
@@ -49,10 +54,8 @@ class StreamRun:
         self.folder = output_folder(spark, output_dir)
         self.settings = settings
         self._queries: list[StreamingQuery] = []
-        self._tables: dict[str, Table] = {}
-        self._checked_batches: dict[str, int] = {}
         self._schemas: dict[str, T.StructType] = {}
-        self._idle_handlers: dict[str, Callable[[DataFrame, int | None], object]] = {}
+        self._idle_handlers: dict[str, Callable[[DataFrame, Batch | None], object]] = {}
 
     def __enter__(self) -> StreamRun:
         return self
@@ -72,10 +75,12 @@ class StreamRun:
         return f"{self.folder}/{name}"
 
     def table(self, name: str) -> Table:
-        """The job's table of that name."""
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.path(name))
-        return self._tables[name]
+        """The job's table of that name, which is written as a whole."""
+        return Table(self.spark, self.path(name))
+
+    def batches(self, name: str) -> BatchTable:
+        """The job's table of that name, which grows batch by batch."""
+        return BatchTable(self.spark, self.path(name))
 
     def messages(self, *entities: Entity) -> DataFrame:
         """A stream that subscribes to just the topics of these entities."""
@@ -88,6 +93,9 @@ class StreamRun:
 
     def land(self, rows: DataFrame, name: str) -> None:
         """Append a stream to a Parquet folder, exactly once by way of the sink's own log."""
+        sink_log = Location(self.spark, self.path(f"{name}/_spark_metadata"))
+        if not self._identity(name).exists() and sink_log.names():
+            raise ForeignStreamError(self.path(name))
         self._schemas[name] = rows.schema
         self._start(rows.writeStream.format("parquet").option("path", self.path(name)), name)
 
@@ -99,18 +107,19 @@ class StreamRun:
         self,
         rows: DataFrame,
         name: str,
-        handle: Callable[[DataFrame, int | None], object],
+        handle: Callable[[DataFrame, Batch | None], object],
         output_mode: str = "append",
     ) -> None:
-        """Pass each batch and its id to `handle`, which may see a batch again after a restart.
+        """Pass the rows of each batch to `handle`, which may see them again after a restart.
 
-        A run without messages passes one empty batch without an id, so that tables get created.
+        A run without messages passes no rows and no batch, so that tables get created.
         """
 
-        def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        def handle_in_scope(arrived: DataFrame, number: int) -> None:
             self._idle_handlers.pop(name, None)
+            stream_id = json.loads(self._identity(name).read_text())["id"]
             with scratch_scope(self.spark):
-                handle(batch, batch_id)
+                handle(arrived, Batch(stream_id, number))
 
         self._schemas[name], self._idle_handlers[name] = rows.schema, handle
         self._start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope), name)
@@ -124,10 +133,10 @@ class StreamRun:
         between two of them doubles nothing.
         """
 
-        def append_parts(batch: DataFrame, batch_id: int | None) -> None:
-            with cached(batch):
-                for table_name, part in split(batch).items():
-                    self.table(table_name).append(part, batch_id)
+        def append_parts(arrived: DataFrame, batch: Batch | None) -> None:
+            with cached(arrived):
+                for table_name, part in split(arrived).items():
+                    self.batches(table_name).append(part, batch)
 
         self.each_batch(rows, name, append_parts)
 
@@ -135,15 +144,20 @@ class StreamRun:
         """Upsert the rows of a streaming aggregation into a table whenever they change."""
         table = KeyedTable(self.spark, self.path(name), key)
 
-        def upsert(changed: DataFrame, batch_id: int | None) -> None:
-            if table.has_batch(batch_id):
+        def upsert(changed: DataFrame, batch: Batch | None) -> None:
+            if table.has_batch(batch):
                 # The state store commits a batch only once all its rows have been computed.
                 changed.write.format("noop").mode("append").save()
-            table.upsert(changed, batch_id)
+            if batch or table.is_empty:
+                table.upsert(changed, batch)
 
         self.each_batch(aggregates, name, upsert, "update")
         return table
 
+    def _identity(self, name: str) -> Location:
+        """The file in which Spark keeps the lasting id of a query."""
+        return Location(self.spark, self.path(f"_progress/{name}/metadata"))
+
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         seconds = self.settings.trigger_seconds
         if seconds is None:
@@ -164,17 +178,3 @@ class StreamRun:
             for query in list(running):
                 if query.awaitTermination(_WATCH_SECONDS):
                     running.remove(query)
-                self._check_nothing_dropped(query)
-
-    def _check_nothing_dropped(self, query: StreamingQuery) -> None:
-        latest, checked = query.lastProgress, self._checked_batches.get(query.id, -1)
-        if latest is None:
-            return
-        self._checked_batches[query.id] = latest.batchId
-        for progress in [latest] if latest.batchId <= checked + 1 else query.recentProgress:
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                raise DisorderError(
-                    f"Batch {progress.batchId} reached back more than"
-                    f" {self.settings.disorder_hours} hours in arrival time, so the tables in"
-                    f" {self.folder} lack rows. Start afresh with a larger disorder_hours."
-                )

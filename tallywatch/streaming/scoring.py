@@ -1,4 +1,4 @@
-"""Scoring transactions as they arrive. Nothing here shuffles or keeps state."""
+"""Scoring transactions as they arrive. Nothing here keeps state."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +7,12 @@ from tallywatch.catalog import job
 from tallywatch.plans.detection.thresholds import threshold_snapshot
 from tallywatch.plans.models.classifier import train_model, with_scores
 from tallywatch.plans.models.rule_learning import as_rules, learn_rules
+from tallywatch.plans.models.traits import Scorecard
 from tallywatch.rules import RuleSettings, flagged, standard_rules
 from tallywatch.schemas import MESSAGE_POSITION, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_transactions
+from tallywatch.sources.scratch import materialize
+from tallywatch.sources.tables import Batch
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
@@ -58,10 +61,15 @@ def stream_model_scores(
         model = run.table("fraud_model")
         if not model.exists:
             model.replace(train_model(read_transactions(spark, inputs)))
+        scorecard, scores = Scorecard(materialize(model.read())), run.batches("stream_scores")
+
+        def score(records: DataFrame, batch: Batch | None) -> None:
+            scored = with_scores(records, scorecard)
+            scores.append(scored.select(*MESSAGE_POSITION, "transaction_id", "score"), batch)
+
         records = run.records(TRANSACTION).where(F.isnotnull("transaction_id"))
-        scored = with_scores(records, model.read())
-        run.land(scored.select(*MESSAGE_POSITION, "transaction_id", "score"), "stream_scores")
-    return run.landed("stream_scores")
+        run.each_batch(records, "stream_scores", score)
+    return scores.read()
 
 
 @job

@@ -13,7 +13,7 @@ from tallywatch.rules import HIGH_AMOUNT_QUANTILE
 from tallywatch.schemas import MESSAGE_POSITION, TRANSACTION
 from tallywatch.sources.inputs import Inputs, read_transactions
 from tallywatch.sources.scratch import materialize, materialize_counted
-from tallywatch.sources.tables import KeyedTable
+from tallywatch.sources.tables import Batch, KeyedTable
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.runner import StreamRun
 
@@ -111,20 +111,20 @@ def stream_live_threshold_flags(
     """
     period = F.floor(to_micros("arrived_at") / (refresh_minutes * 60_000_000)).alias("period")
     with StreamRun(spark, inputs, output_dir, stream) as run:
-        alerts = run.table("live_alerts")
+        alerts = run.batches("live_alerts")
         seen = KeyedTable(spark, run.path("amount_histogram"), ["period", "cell"], merge_histograms)
         if seen.is_empty:
             history = read_transactions(spark, inputs).where(is_number("amount"))
             seen.upsert(amount_histogram(history.withColumn("period", F.lit(None).cast("long"))))
 
-        def flag(batch: DataFrame, batch_id: int | None) -> None:
-            records, span = materialize_counted(batch, first=F.min("period"), last=F.max("period"))
-            seen.upsert(amount_histogram(records), batch_id)
+        def flag(rows: DataFrame, batch: Batch | None) -> None:
+            records, span = materialize_counted(rows, first=F.min("period"), last=F.max("period"))
+            seen.upsert(amount_histogram(records), batch)
             first, last = span["first"] or 0, span["last"] or 0
             thresholds = materialize(thresholds_by_period(seen.changes(), first, last, quantile))
             high = spread_join(records, thresholds, "period").where("amount > threshold")
             columns = ("transaction_id", "account_id", "amount", "threshold", "history_count")
-            alerts.append(high.select(*MESSAGE_POSITION, "arrived_at", *columns), batch_id)
+            alerts.append(high.select(*MESSAGE_POSITION, "arrived_at", *columns), batch)
 
         records = run.records(TRANSACTION, "transaction_id", "account_id", "amount")
         run.each_batch(records.where(is_number("amount")).select("*", period), "live_alerts", flag)

@@ -1,31 +1,15 @@
 """Lateness, judged so that it does not depend on how messages fall into batches.
 
-A watermark alone drops different rows for different batch sizes. Here each message is judged by
-its own arrival time, and the watermark trails far enough behind that it only frees state.
+A watermark would drop different rows for different batch sizes, and a whole partition that lags
+behind the others. So no stream here has one: each message is judged by its own arrival time.
 """
 
-import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallywatch.functions.times import to_instant
-from tallywatch.sources.topics import StreamSettings
-
 
 def is_on_time(time: str, tolerance: timedelta) -> Column:
     """Whether the message arrived at most `tolerance` before or after the time in that column."""
     return F.abs(F.col("arrived_at") - F.col(time)) <= tolerance
-
-
-def with_watermark(
-    on_time: DataFrame, time: str, name: str, tolerance: timedelta, stream: StreamSettings
-) -> DataFrame:
-    """Add the time as an instant called `name`, with a watermark that no on-time row is behind.
-
-    One message may be `tolerance` early and the next as much late, hence twice the tolerance.
-    """
-    delay = 2 * tolerance + timedelta(hours=stream.disorder_hours, seconds=1)
-    instants = on_time.withColumn(name, to_instant(time))
-    return instants.withWatermark(name, f"{math.ceil(delay.total_seconds())} seconds")

@@ -1,4 +1,8 @@
-"""Totals over periods of event time, kept current as messages arrive."""
+"""Totals over periods of event time, kept current as messages arrive.
+
+A partition may lag by any time, so no period is ever closed: the state on disk grows by a
+fingerprint per record and a total per period, and a batch touches only its own keys.
+"""
 
 from datetime import timedelta
 
@@ -7,24 +11,20 @@ from pyspark.sql import functions as F
 
 from tallywatch.catalog import job
 from tallywatch.functions.money import money_total
-from tallywatch.functions.times import from_instant
 from tallywatch.plans.transactions import valid_rows
 from tallywatch.schemas import TRANSACTION
 from tallywatch.sources.inputs import Inputs
 from tallywatch.sources.topics import StreamSettings
 from tallywatch.streaming.repeats import fingerprint, thin_copies
 from tallywatch.streaming.runner import StreamRun
-from tallywatch.streaming.timeliness import is_on_time, with_watermark
+from tallywatch.streaming.timeliness import is_on_time
 
 
-def countable_records(
-    valid: DataFrame, tolerance: timedelta, stream: StreamSettings, *columns: str
-) -> DataFrame:
-    """The columns of each different on-time record, and its event time as watermarked `instant`."""
+def countable_records(valid: DataFrame, tolerance: timedelta, *columns: str) -> DataFrame:
+    """The `event_time` and the given columns of each different on-time record."""
     on_time = valid.where(is_on_time("event_time", tolerance))
     narrow = thin_copies(on_time.select("event_time", fingerprint(TRANSACTION.schema), *columns))
-    marked = with_watermark(narrow, "event_time", "instant", tolerance, stream)
-    return marked.dropDuplicates(["instant", "fingerprint"])
+    return narrow.dropDuplicates(["fingerprint"])
 
 
 @job
@@ -46,10 +46,10 @@ def stream_hourly_totals(
         valid = valid_rows(run.records(TRANSACTION))
         run.land(valid.where(~is_on_time("event_time", tolerance)), "out_of_time_transactions")
         totals = (
-            countable_records(valid, tolerance, stream, "transaction_type", "amount", "is_foreign")
-            .groupBy(F.window("instant", "1 hour"), "transaction_type")
+            countable_records(valid, tolerance, "transaction_type", "amount", "is_foreign")
+            .groupBy(F.window("event_time", "1 hour"), "transaction_type")
             .agg(*_count_and_sum(), F.count_if("is_foreign").alias("foreign_count"))
-            .select(from_instant("window.start").alias("hour_start"), "*")
+            .select(F.col("window.start").alias("hour_start"), "*")
             .drop("window")
         )
         table = run.keep_current(totals, "hourly_totals", ["hour_start", "transaction_type"])
@@ -73,15 +73,15 @@ def stream_velocity_windows(
     An alert is written as soon as a period reaches `min_count`, and updated if more follow.
     """
     tolerance = timedelta(hours=tolerance_hours)
-    period = F.window("instant", f"{minutes} minutes", f"{slide_minutes} minutes")
+    period = F.window("event_time", f"{minutes} minutes", f"{slide_minutes} minutes")
     with StreamRun(spark, inputs, output_dir, stream) as run:
         valid = valid_rows(run.records(TRANSACTION))
         alerts = (
-            countable_records(valid, tolerance, stream, "account_id", "amount")
+            countable_records(valid, tolerance, "account_id", "amount")
             .groupBy("account_id", period)
             .agg(*_count_and_sum())
             .where(F.col("transactions") >= min_count)
-            .withColumn("window", from_instant("window.start"))
+            .withColumn("window", F.col("window.start"))
             .withColumnRenamed("window", "window_start")
         )
         table = run.keep_current(alerts, "velocity_windows", ["account_id", "window_start"])

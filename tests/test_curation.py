@@ -2,19 +2,30 @@
 
 import math
 from datetime import date
+from random import Random
 
 import pytest
 
 from tallywatch.plain_sql import statement
+from tallywatch.plans.curation.archiving import archive_closed_months
 from tallywatch.plans.curation.cleaning import curate_transactions
 from tallywatch.plans.curation.compaction import RowCountMismatch, compact, compact_transactions
 from tallywatch.plans.curation.history import customer_history
 from tallywatch.plans.curation.merging import merge_messages, merge_new_transactions
 from tallywatch.plans.ledger.balances import rebuild_ledger
+from tallywatch.plans.reports.sketches import approx_merchant_reach
 from tallywatch.sources.inputs import read_transactions
-from tallywatch.sources.tables import Table, read_table
+from tallywatch.sources.tables import BatchTable, read_table
 from tests.awkward import awkward_tables
-from tests.building import account, add_file, input_frame, message, transaction, write_tables
+from tests.building import (
+    account,
+    add_file,
+    customer,
+    input_frame,
+    message,
+    transaction,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -67,9 +78,48 @@ def test_runs_on_growing_and_repeated_input_equal_one_run(spark, tmp_path, run):
         assert_matches_sql(run(spark, inputs, tmp_path / "output"), statement(run.__name__), inputs)
 
 
+def test_a_history_made_in_shuffled_pieces_equals_one_run(spark, tmp_path):
+    tables, inputs = awkward_tables(), write_tables(tmp_path)
+    messages = Random(3).sample(tables["topic_messages"], len(tables["topic_messages"]))
+    for piece in range(3):
+        add_file(tmp_path, "topic_messages", messages[piece::3])
+        add_file(tmp_path, "bank_customers", tables["bank_customers"][piece::3])
+        history = customer_history(spark, inputs, tmp_path / "output")
+    assert_matches_sql(history, statement("customer_history"), inputs)
+
+
+def test_a_late_row_can_make_versions_needless(spark, tmp_path):
+    details = customer("c1", phone="1")
+    parts = [{"customer_id": "c1", name: details[name]} for name in ("name", "email", "phone")]
+    messages = [message(*part, topic="customers_topic") for part in enumerate(parts)]
+    inputs = write_tables(tmp_path, topic_messages=messages)
+    assert customer_history(spark, inputs, tmp_path).count() == 3
+    add_file(tmp_path, "bank_customers", [details])
+    history = customer_history(spark, inputs, tmp_path)
+    assert rows_of(history, "version_no", "valid_from", "is_current") == [(1, None, True)]
+
+
+def test_merchant_reach_day_by_day_covers_the_whole_month(spark, tmp_path):
+    for day, accounts in [(1, ["a1", "a2"]), (2, ["a9"]), (2, ["a2", "a3"])]:
+        time = f"2025-06-0{day}T12:00:00"
+        rows = [transaction(name, account_id=name, timestamp=time) for name in accounts]
+        reach = approx_merchant_reach(spark, landed(spark, *rows), tmp_path)
+    assert rows_of(reach) == [("corner shop", date(2025, 6, 1), 3)]
+
+
+def test_closing_in_steps_or_again_keeps_every_row_once(spark, awkward_dir, tmp_path):
+    for closing_date in ("2025-03-10", "2025-04-01", "2025-04-01"):
+        carried = archive_closed_months(spark, awkward_dir, tmp_path, closing_date=closing_date)
+    assert_matches_sql(carried, statement("archive_closed_months"), awkward_dir)
+    tables = [spark.read.parquet(f"{tmp_path}/{it}_transactions") for it in ("live", "archived")]
+    stored = [row for table in tables for row in rows_of(table.drop("event_date"))]
+    assert_same_rows(stored, rows_of(read_transactions(spark, awkward_dir)))
+
+
 def test_a_merge_counts_inserted_and_skipped_messages(spark, tmp_path):
-    target = Table(spark, tmp_path)
-    target.replace(input_frame(spark, "bank_transactions", [transaction("old")]))
+    target = BatchTable(spark, tmp_path)
+    known = input_frame(spark, "bank_transactions", [transaction("old")])
+    target.append(known, target.next_batch())
     values = [transaction("old", amount=1.0), transaction("new"), transaction("new"), b"broken"]
     messages = input_frame(spark, "topic_messages", [message(*pair) for pair in enumerate(values)])
     assert merge_messages(target, messages) == {"inserted": 1, "skipped": 3}

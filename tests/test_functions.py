@@ -12,7 +12,7 @@ from tallywatch.functions.draws import Draws
 from tallywatch.functions.money import money_total, to_the_cent
 from tallywatch.functions.numbers import edges_below, exceeds
 from tallywatch.functions.text import match_name
-from tallywatch.functions.times import from_instant, month_label, parse_date, parse_time, to_instant
+from tallywatch.functions.times import from_instant, month_label, parse_date, parse_time, to_micros
 from tests.building import frame
 
 
@@ -58,7 +58,11 @@ def test_a_month_needs_a_valid_time(spark):
 def test_instants_keep_times_that_daylight_saving_skips(spark):
     times = [datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
     same = dict(zip(times, times))
-    assert_maps(spark, lambda name: from_instant(to_instant(name)), "timestamp_ntz", same)
+
+    def there_and_back(name):
+        return from_instant(F.timestamp_micros(to_micros(name)))
+
+    assert_maps(spark, there_and_back, "timestamp_ntz", same)
 
 
 def test_halves_of_a_cent_go_away_from_zero(spark):

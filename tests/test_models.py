@@ -1,5 +1,6 @@
 """Learned scores, weights, groups and rules, judged on rows that they did not learn from."""
 
+import math
 from collections import Counter
 from random import Random
 
@@ -18,11 +19,14 @@ from tallywatch.plans.models.segments import (
     cluster_accounts,
     peer_group_amount_alerts,
 )
+from tallywatch.plans.models.traits import Scorecard
 from tallywatch.plans.models.weights import rule_weights, weighted_alerts
 from tallywatch.plans.transactions import valid_transactions
 from tallywatch.rules import RULE_NAMES, flagged
 from tallywatch.schemas import TRANSACTION
+from tallywatch.session import session_settings
 from tallywatch.sources.inputs import read_messages, read_transactions
+from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table, read_table
 from tallywatch.sources.topics import Topics, records_of
 from tallywatch.streaming.scoring import (
@@ -31,7 +35,14 @@ from tallywatch.streaming.scoring import (
     stream_model_scores,
 )
 from tests.building import frame, input_frame, transaction
-from tests.comparing import area_under_roc, assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import (
+    area_under_roc,
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    run_sql,
+)
 from tests.interrupting import in_arrival_order, run_in_pieces
 
 
@@ -78,10 +89,35 @@ def test_the_classifier_scores_awkward_rows_without_seeing_their_labels(spark, a
 
 def test_a_model_learned_without_frauds_gives_low_scores(spark):
     rows = input_frame(spark, "bank_transactions", [transaction(f"t{n}") for n in range(98)] + [{}])
-    scored = with_scores(rows, train_model(rows))
+    scored = with_scores(rows, Scorecard(train_model(rows)))
     assert [score for (score,) in rows_of(scored, "score")] == pytest.approx([0.01] * 99)
 
 
+def test_a_value_counts_however_small_its_share(spark):
+    number = F.col("id")
+    fields = {name: F.lit(value) for name, value in transaction("t").items()} | {
+        "transaction_id": number.cast("string"),
+        "account_id": F.least(number, F.lit(6)).cast("string"),
+        "transaction_type": F.when(number < 1, "once").when(number < 6, "rare").otherwise("usual"),
+        "is_fraud": number < 6,
+    }
+    rows = materialize(spark.range(150_000).withColumns(fields).drop("id"))
+    assert train_model(rows).where("trait = 'own_account'").count() == 7
+    scores = unlabelled_anomaly_scores(spark, {"bank_transactions": rows})
+    once, rare, usual = dict(rows_of(scores.where("transaction_id IN ('0', '1', '9')"))).values()
+    assert (once - rare, rare - usual) == pytest.approx((math.log(5), math.log(149_994 / 5)))
+
+
+def test_a_scorecard_too_large_to_broadcast_gives_the_same_scores(spark, awkward_dir):
+    rows = read_transactions(spark, awkward_dir)
+    model = materialize(train_model(rows))
+    expected = rows_of(with_scores(rows, Scorecard(model)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scored = with_scores(rows, Scorecard(model))
+        assert "BroadcastExchange" not in plan_of(scored)
+        assert_same_rows(rows_of(scored), expected)
+
+
 def test_the_stream_model_ranks_arriving_frauds_high(spark, sample_dir, message_labels):
     scored = stream_model_scores(spark, sample_dir).toPandas().merge(message_labels)
     assert len(scored) == message_labels.transaction_id.count()
@@ -92,8 +128,8 @@ def test_stream_scores_come_from_one_model_across_restarts(spark, tmp_path):
     scores = run_in_pieces(spark, stream_model_scores, tmp_path, in_arrival_order())
     records = records_of(read_messages(spark, tmp_path), TRANSACTION, Topics())
     model = Table(spark, tmp_path / "output" / "fraud_model")
-    expected = with_scores(records.where(F.isnotnull("transaction_id")), model.read())
-    assert model.version.number == 1
+    expected = with_scores(records.where(F.isnotnull("transaction_id")), Scorecard(model.read()))
+    assert not (tmp_path / "output" / "_replaced").exists()
     assert_same_rows(rows_of(scores), rows_of(expected, *scores.columns))
 
 

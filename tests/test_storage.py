@@ -4,7 +4,6 @@ import math
 import shutil
 from datetime import date
 from itertools import product
-from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -13,7 +12,14 @@ from pyspark.sql import functions as F
 from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import SchemaError, read_accounts
 from tallywatch.sources.scratch import materialize, scratch_scope, shared_folder
-from tallywatch.sources.tables import KeyedTable, Table, read_table
+from tallywatch.sources.tables import (
+    Batch,
+    BatchTable,
+    ForeignStreamError,
+    KeyedTable,
+    Table,
+    read_table,
+)
 from tests.building import account, frame, input_frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -22,20 +28,19 @@ def pairs(spark, *rows):
     return frame(spark, "key string, value long", rows)
 
 
-def files_in(folder):
-    return {path for path in Path(folder).rglob("*") if path.is_file()}
+def test_a_replaced_table_is_a_plain_folder_and_nothing_is_deleted(spark, tmp_path):
+    path = tmp_path / "table"
+    Table(spark, path).replace(pairs(spark, ("a", 1)))
+    Table(spark, path).replace(pairs(spark, ("b", 2)))
+    (path / "notes.txt").write_text("not ours")
 
-
-def test_replacing_deletes_nothing_and_leaves_earlier_readers_their_rows(spark, tmp_path):
-    table = Table(spark, tmp_path)
-    table.replace(pairs(spark, ("a", 1)))
-    earlier, earlier_folders, earlier_files = table.read(), table.data_folders(), files_in(tmp_path)
-
-    assert table.replace(pairs(spark, ("b", 2)), total=F.sum("value")) == {"rows": 1, "total": 2}
-    assert rows_of(Table(spark, tmp_path).read()) == [("b", 2)]
-    assert rows_of(earlier) == [("a", 1)]
-    assert earlier_files < files_in(tmp_path)
-    assert table.retired_folders() == earlier_folders
+    counts = Table(spark, path).replace(pairs(spark, ("c", 3)), total=F.sum("value"))
+    assert counts == {"rows": 1, "total": 3}
+    assert rows_of(spark.read.parquet(str(path), pathGlobFilter="*.parquet")) == [("c", 3)]
+    assert rows_of(Table(spark, path).read()) == [("c", 3)]
+    assert (path / "notes.txt").read_text() == "not ours"
+    kept = spark.read.parquet(f"{tmp_path}/_replaced/table", recursiveFileLookup=True)
+    assert rows_of(kept) == [("a", 1), ("b", 2)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -46,12 +51,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(Table(spark, tmp_path).read()) == [(0,)]
 
 
-def test_a_second_writer_is_refused(spark, tmp_path):
-    first, second = Table(spark, tmp_path), Table(spark, tmp_path)
-    first.append(pairs(spark, ("a", 1)))
+def test_a_second_writer_of_a_batch_is_refused(spark, tmp_path, monkeypatch):
+    first, second = BatchTable(spark, tmp_path), BatchTable(spark, tmp_path)
+    monkeypatch.setattr(second, "has_batch", lambda batch: False)
+    first.append(pairs(spark, ("a", 1)), Batch("stream", 0))
     with pytest.raises(FileExistsError):
-        second.append(pairs(spark, ("b", 2)))
-    assert rows_of(Table(spark, tmp_path).read()) == [("a", 1)]
+        second.append(pairs(spark, ("b", 2)), Batch("stream", 0))
+    with pytest.raises(ForeignStreamError):
+        first.append(pairs(spark, ("c", 3)), Batch("another stream", 0))
+    assert rows_of(read_table(spark, tmp_path)) == [("a", 1)]
 
 
 def test_only_written_partitions_are_replaced_and_a_copy_still_reads(spark, tmp_path):
@@ -65,10 +73,13 @@ def test_only_written_partitions_are_replaced_and_a_copy_still_reads(spark, tmp_
     assert all("copy" in path.partition(str(tmp_path))[2] for path in copied.inputFiles())
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
-    for batch_id in (0, 1, 1):
-        Table(spark, tmp_path).append(pairs(spark, ("a", batch_id)), batch_id)
-    assert rows_of(Table(spark, tmp_path).read()) == [("a", 0), ("a", 1)]
+def test_a_batch_is_appended_once_and_writes_nothing_outside_its_partition(spark, tmp_path):
+    shared_files = set()
+    for number in (0, 1, 1, 2):
+        BatchTable(spark, tmp_path).append(pairs(spark, ("a", 7)), Batch("stream", number))
+        shared_files.add(frozenset(it.read_bytes() for it in tmp_path.iterdir() if it.is_file()))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [("a", 7, 0), ("a", 7, 1), ("a", 7, 2)]
+    assert len(shared_files) == 1
 
 
 def test_csv_reads_back_whatever_the_text(spark, tmp_path):
@@ -83,9 +94,11 @@ def test_csv_reads_back_whatever_the_text(spark, tmp_path):
 
 def test_the_latest_upsert_of_a_key_wins_also_after_merging(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], merge_after=2)
-    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]]
-    for batch_id, rows in [*enumerate(batches), (2, [("a", 99)])]:
-        table.upsert(pairs(spark, *rows), batch_id)
+    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)], [("c", 5)]]
+    for number, rows in [*enumerate(batches), (2, [("a", 99)])]:
+        table.upsert(pairs(spark, *rows), Batch("stream", number))
+    table.upsert(pairs(spark), removed=pairs(spark, ("c", 0)))
+    assert not (tmp_path / "batch_id=0").exists()
     assert_same_rows(rows_of(read_table(spark, tmp_path)), [("a", 2), ("b", 4), (None, 3)])
     assert rows_of(table.read(pairs(spark, ("b", 0)))) == [("b", 4)]
 

@@ -1,26 +1,34 @@
 """Streams must give the same tables whatever the batches, stops and crashes."""
 
+import shutil
 from dataclasses import replace
-from datetime import timedelta
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallywatch.catalog import all_jobs
 from tallywatch.plain_sql import expand, has_statement, statement
+from tallywatch.plans.audits.messages import topic_delivery_audit
 from tallywatch.schemas import ACCOUNT, CUSTOMER, ENTITIES
-from tallywatch.sources.tables import read_table
+from tallywatch.sources.tables import ForeignStreamError, read_table
 from tallywatch.sources.topics import StreamSettings, Topics
-from tallywatch.streaming.ingest import stream_ingest_transactions, stream_traceable_ingest
+from tallywatch.streaming.end_to_end import flag_topics_end_to_end
+from tallywatch.streaming.enrichment import retry_unmatched_transactions
+from tallywatch.streaming.ingest import (
+    stream_archive_messages,
+    stream_ingest_transactions,
+    stream_traceable_ingest,
+)
+from tallywatch.streaming.ledger import stream_running_ledger
 from tallywatch.streaming.repeats import thin_copies
-from tallywatch.streaming.runner import DisorderError, StreamRun
+from tallywatch.streaming.runner import StreamRun
 from tallywatch.streaming.thresholds import stream_live_threshold_flags
-from tallywatch.streaming.windows import stream_velocity_windows
 from tests.awkward import awkward_tables
-from tests.building import FIRST_ARRIVAL, add_file, message, transaction, write_tables
+from tests.building import account, add_file, customer, message, transaction, write_tables
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 from tests.interrupting import in_arrival_order, run_in_pieces
 
@@ -52,9 +60,12 @@ ACCOUNTED_FOR = {
 }
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_batches_and_a_crash_change_nothing(spark, tmp_path, name):
-    result = run_in_pieces(spark, STREAM_JOBS[name], tmp_path, in_arrival_order())
+# A retry matches a row to the accounts known at the time, so its result depends on when it runs.
+@pytest.mark.parametrize("name", sorted(STREAM_JOBS.keys() - {"retry_unmatched_transactions"}))
+def test_batches_in_any_order_and_a_crash_change_nothing(spark, tmp_path, name):
+    messages = in_arrival_order()
+    Random(1).shuffle(messages)
+    result = run_in_pieces(spark, STREAM_JOBS[name], tmp_path, messages)
     assert_matches_sql(result, statement(name), tmp_path)
     if name in ACCOUNTED_FOR:
         tables, messages = ACCOUNTED_FOR[name]
@@ -62,25 +73,71 @@ def test_batches_and_a_crash_change_nothing(spark, tmp_path, name):
         assert [(stored,)] == run_sql(expand(f"SELECT count(*) FROM {messages}"), tmp_path)[1]
 
 
-@pytest.mark.parametrize("name", ["stream_running_ledger", "stream_upsert_accounts"])
-def test_arrival_order_counts_even_if_batches_do_not_follow_it(spark, tmp_path, name):
-    messages = in_arrival_order()
-    Random(1).shuffle(messages)
-    result = run_in_pieces(spark, STREAM_JOBS[name], tmp_path, messages)
-    assert_matches_sql(result, statement(name), tmp_path)
-
-
-def test_messages_from_before_the_kept_state_stop_the_job(spark, tmp_path):
-    def on_time(offset):
-        time = FIRST_ARRIVAL + timedelta(minutes=offset)
-        return [message(offset, transaction(f"t{offset}", timestamp=time.isoformat()))]
-
-    for offset in (9000, 9001):
-        add_file(tmp_path, "topic_messages", on_time(offset))
-        stream_velocity_windows(spark, tmp_path, tmp_path / "output")
-    add_file(tmp_path, "topic_messages", on_time(0))
-    with pytest.raises(DisorderError, match="disorder_hours"):
-        stream_velocity_windows(spark, tmp_path, tmp_path / "output")
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_totals", "stream_velocity_windows", "stream_new_account_activity"]
+)
+def test_a_partition_that_lags_by_weeks_loses_nothing(spark, sample_dir, tmp_path, name):
+    messages = pq.read_table(f"{sample_dir}/topic_messages.parquet").to_pylist()
+    first, second, *others = sorted({row["partition_no"] for row in messages})
+    for partitions in ([[first], [second]], [others]):
+        for own in partitions:
+            delivered = [row for row in messages if row["partition_no"] in own]
+            add_file(tmp_path, "topic_messages", delivered)
+        found = STREAM_JOBS[name](spark, tmp_path, tmp_path, stream=StreamSettings(batch_limit=1))
+    assert_matches_sql(found, statement(name), sample_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["quarantine_messages", "stream_ingest_transactions", "stream_upsert_accounts"]
+)
+def test_tables_without_their_saved_progress_are_refused(spark, awkward_dir, tmp_path, name):
+    STREAM_JOBS[name](spark, awkward_dir, tmp_path / "output")
+    without_progress = shutil.ignore_patterns("_progress")
+    shutil.copytree(tmp_path / "output", tmp_path / "copy", ignore=without_progress)
+    with pytest.raises((ForeignStreamError, StreamingQueryException), match="saved progress"):
+        STREAM_JOBS[name](spark, awkward_dir, tmp_path / "copy")
+
+
+def test_a_batch_in_arrival_order_reads_none_of_the_ledger(spark, tmp_path):
+    first, output = message(0, transaction("t1")), tmp_path / "output"
+    inputs = write_tables(tmp_path, bank_accounts=[account("a1")], topic_messages=[first])
+    stream_running_ledger(spark, inputs, output)
+
+    # Damage the first batch on purpose, so that reading it would fail.
+    contents = {path: path.read_bytes() for path in output.glob("ledger/batch_id=0/*.parquet")}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    later = [message(1, transaction("t1", amount=7.0)), message(2, transaction("t2"))]
+    add_file(tmp_path, "topic_messages", later)
+    ledger = stream_running_ledger(spark, inputs, output)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert rows_of(ledger) == [("a1", 1, "t1", 5000.0, 4900.0), ("a1", 2, "t2", 4900.0, 4800.0)]
+
+
+def test_only_the_rows_that_are_still_open_are_tried_again(spark, tmp_path):
+    strays = [message(n, transaction(f"t{n}", account_id=f"a{n}")) for n in range(3)]
+    owners = [customer("c1"), customer("c2")]
+    inputs = write_tables(tmp_path, bank_customers=owners, topic_messages=strays)
+    for offset, news in [(10, [account("a0")]), (20, [account("a0", "c2"), account("a1", "c2")])]:
+        arrived = [message(*it, topic="accounts_topic") for it in enumerate(news, offset)]
+        add_file(tmp_path, "topic_messages", arrived)
+        recovered = retry_unmatched_transactions(spark, inputs, tmp_path)
+    assert rows_of(recovered, "transaction_id", "customer_id") == [("t0", "c1"), ("t1", "c2")]
+    assert rows_of(read_table(spark, tmp_path / "open_transactions"), "transaction_id") == [("t2",)]
+
+
+def test_the_archive_of_raw_messages_is_an_input_for_batch_and_stream(spark, awkward_dir, tmp_path):
+    stream_archive_messages(spark, awkward_dir, tmp_path)
+    for reader in (topic_delivery_audit, stream_ingest_transactions):
+        assert_matches_sql(reader(spark, tmp_path), statement(reader.__name__), awkward_dir)
+    chosen = stream_archive_messages(spark, awkward_dir, only_topics=["accounts_topic"])
+    assert set(rows_of(chosen, "topic")) == {("accounts_topic",)}
+
+
+def test_the_end_to_end_job_refuses_a_trigger(spark, awkward_dir):
+    with pytest.raises(ValueError, match="no trigger"):
+        flag_topics_end_to_end(spark, awkward_dir, stream=StreamSettings(trigger_seconds=1))
 
 
 def test_one_failing_query_stops_the_others(spark, awkward_dir):
