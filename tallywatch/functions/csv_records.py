@@ -16,33 +16,42 @@ from tallywatch.schemas import FLAG, NUMBER, TEXT, schema_of
 # default NUL, here a code point that Unicode never assigns.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 
-_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
+_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+_QUOTED_FIELD = r'(?:"[^"]*+")++'
+_TIDY_FIELD = rf'(?:{_QUOTED_FIELD}|[^,"]*+)'
 _OPEN_QUOTE = r'\A[^"]*+(?:"[^"]*+"[^"]*+)*+"'
 _NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 
 
 def line_kind(line: ColumnOrName, schema: T.StructType) -> Column:
-    """One of "record", "header", "blank", "open_quote", "wrong_field_count" and "stray_quote"."""
+    """One of "record", "header", "blank", "open_quote" and "wrong_field_count"."""
     line = as_column(line)
-
-    def has_separators(repeat: str) -> Column:
-        return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeat}+\z")
-
     is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
     whole_line = F.when(is_header, "header").otherwise("record")
     return (
-        F.when(has_separators(f"{{{len(schema) - 1}}}"), whole_line)
+        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}+\z"), whole_line)
         .when(line.isNull() | ~has_text(line), "blank")
         .when(line.rlike(_OPEN_QUOTE), "open_quote")
-        .when(has_separators("*"), "wrong_field_count")
-        .otherwise("stray_quote")
+        .otherwise("wrong_field_count")
     )
 
 
 def split_line(record: ColumnOrName, schema: T.StructType) -> Column:
-    """A record's fields as a struct of texts without their quoting; an empty field is null."""
-    texts = schema_of(**dict.fromkeys(schema.names, TEXT))
-    return F.from_csv(record, texts.toDDL(), CSV_QUOTING)
+    """A record's fields as a struct of texts without their quoting; an empty field is null.
+
+    A field that has quotes but does not stand in them, as in `Joe "Big" Diner`, stays as it is.
+    Spark's parser has its own ideas about those, so they are put in quotes for it.
+    """
+    record = as_column(record)
+
+    def tidied(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(rf"\A{_TIDY_FIELD}\z"), field).otherwise(quoted)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    is_tidy = record.rlike(rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\z")
+    tidy = F.when(is_tidy, record).otherwise(F.array_join(F.transform(fields, tidied), ","))
+    return F.from_csv(tidy, schema_of(**dict.fromkeys(schema.names, TEXT)).toDDL(), CSV_QUOTING)
 
 
 def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:

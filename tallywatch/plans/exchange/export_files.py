@@ -8,17 +8,12 @@ from tallywatch.functions.text import non_empty, one_line
 from tallywatch.operators.records import once_per_id
 from tallywatch.operators.skew import spread_join
 from tallywatch.schemas import CONTACT_COLUMNS, DENORMALIZED
-from tallywatch.sources.exports import export_records, read_export_lines, rejected_lines
+from tallywatch.sources.exports import open_export
 from tallywatch.sources.inputs import Inputs, read_customers
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import Table, output_folder, store
 
 
-def distinct_records(lines: DataFrame) -> DataFrame:
-    """Each different record among the lines, with its number of `copies`."""
-    return export_records(lines).groupBy(*DENORMALIZED.names).agg(F.count("*").alias("copies"))
-
-
 @job
 def load_export_csv(
     spark: SparkSession, inputs: Inputs, output_dir: str | None = None
@@ -28,9 +23,10 @@ def load_export_csv(
     Headers may be missing or anywhere. Blank and broken lines go to `export_quarantine`, so every
     line is accounted for.
     """
-    lines = read_export_lines(spark, inputs)
-    store(rejected_lines(lines), output_dir, "export_quarantine")
-    return store(distinct_records(lines), output_dir, "export_records", lines=F.sum("copies"))
+    export = open_export(spark, inputs)
+    store(export.rejected, output_dir, "export_quarantine")
+    distinct = export.records.groupBy(*DENORMALIZED.names).agg(F.count("*").alias("copies"))
+    return store(distinct, output_dir, "export_records", lines=F.sum("copies"))
 
 
 def with_current_contacts(records: DataFrame, customers: DataFrame) -> DataFrame:
@@ -62,7 +58,7 @@ def refresh_export_owners(
 
     All records, changed or not, are written to the CSV table `refreshed_export`.
     """
-    records = materialize(export_records(read_export_lines(spark, inputs)))
+    records = materialize(open_export(spark, inputs).records)
     refreshed = with_current_contacts(records, read_customers(spark, inputs))
     export = Table(spark, f"{output_folder(spark, output_dir)}/refreshed_export", "csv")
     export.replace(refreshed.select(*DENORMALIZED.names))

@@ -1,10 +1,10 @@
 WITH split AS (
     SELECT file_name, line_no, [
-        nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+        nullif(if(regexp_full_match(x, '("[^"]*")+'), replace(x[2:-2], '""', '"'), x), '')
         FOR x IN regexp_extract_all(line_text || ',', '((?:[^,"]|"[^"]*")*),', 1)
     ] AS f
     FROM export_lines
-    WHERE regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^,"]*),)*')
+    WHERE len(string_split(line_text, '"')) % 2 = 1
 )
 SELECT
     file_name, line_no,

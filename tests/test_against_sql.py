@@ -1,9 +1,11 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallywatch.catalog import all_jobs
 from tallywatch.plain_sql import has_statement, statement
@@ -20,6 +22,12 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 # The session settings under which jobs run on each set of tables.
 SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE | FAR_TIME_ZONE, "empty_dir": {}}
 
+# Names the job in a session whose plans are noted before their rows are stored.
+WATCHED_JOB_SETTING = "spark.tallywatch.test.watchedJob"
+
+# The settings that have no usable default. The secret is made up for the tests.
+REQUIRED = {"pseudonymize_export": {"secret": "made up"}}
+
 
 class Result(NamedTuple):
     columns: list[str]
@@ -30,21 +38,31 @@ class Result(NamedTuple):
 @pytest.fixture(scope="module")
 def started_jobs(request, spark):
     """The job of each selected test. Small jobs leave most cores idle, so several run at once."""
+    plans, write = defaultdict(list), DataFrame.write.fget
+
+    def noting_the_plan(rows):
+        if name := rows.sparkSession.conf.get(WATCHED_JOB_SETTING, None):
+            plans[name].append(plan_of(rows))
+        return write(rows)
 
-    def run(name, folder, settings):
+    def run(name, folder, tables):
         session = spark.newSession()
-        with session_settings(session, settings):
-            found = JOBS[name](session, folder)
-            return Result(found.columns, rows_of(found), plan_of(found))
+        watched = {WATCHED_JOB_SETTING: name} if tables == "sample_dir" else {}
+        with session_settings(session, SETTINGS[tables] | watched):
+            found = JOBS[name](session, folder, **REQUIRED.get(name, {}))
+            return Result(found.columns, rows_of(found), "".join([*plans[name], plan_of(found)]))
 
+    patches = pytest.MonkeyPatch()
+    patches.setattr(DataFrame, "write", property(noting_the_plan))
     pool, started = ThreadPoolExecutor(4), {}
     for test in request.session.items:
         if test.module is request.module:
             (tables,) = set(SETTINGS) & set(test.fixturenames)
             folder = request.getfixturevalue(tables)
-            started[test] = pool.submit(run, test.callspec.params["name"], folder, SETTINGS[tables])
+            started[test] = pool.submit(run, test.callspec.params["name"], folder, tables)
     yield started
     pool.shutdown(cancel_futures=True)
+    patches.undo()
 
 
 @pytest.fixture

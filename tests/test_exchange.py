@@ -1,28 +1,30 @@
 """What the jobs write for others to read, and how they take such files back in."""
 
 import csv
+import hmac
 import json
 from datetime import datetime
-from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.plain_sql import statement
+from tallywatch.plain_sql import expand, statement
 from tallywatch.plans.detection.flagging import flag_export_transactions, flag_landed_transactions
+from tallywatch.plans.exchange.csv_outputs import publish_csv_outputs
 from tallywatch.plans.exchange.denormalize import (
     Months,
     append_denormalized_batches,
     denormalize_transactions,
 )
 from tallywatch.plans.exchange.export_files import load_export_csv, refresh_export_owners
+from tallywatch.plans.exchange.pseudonyms import IDENTIFYING_COLUMNS, pseudonymize_export
 from tallywatch.plans.exchange.publishing import publish_topic_records
 from tallywatch.schemas import DENORMALIZED, ENTITIES, MESSAGES
 from tallywatch.session import session_settings
 from tallywatch.sources.exports import export_records
 from tallywatch.sources.inputs import read_customers, read_input, read_transactions
-from tallywatch.sources.tables import Table, read_table
+from tallywatch.sources.tables import read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
 from tallywatch.streaming.end_to_end import flag_topics_end_to_end
 from tests.awkward import awkward_tables
@@ -35,19 +37,22 @@ from tests.building import (
     transaction,
     write_tables,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
 
 
-def csv_files(spark, path):
-    """The rows of each current file of a CSV table, as Python's own reader sees them."""
+def csv_files(path):
+    """The rows of every CSV file beneath a folder, as Python's own reader sees them."""
     contents = []
-    for folder in Table(spark, path).data_folders():
-        for name in Path(folder).rglob("*.csv"):
-            with name.open(encoding="utf-8", newline="") as file:
-                contents.append(list(csv.reader(file)))
+    for name in path.rglob("*.csv"):
+        with name.open(encoding="utf-8", newline="") as file:
+            contents.append(list(csv.reader(file)))
     return contents
 
 
+def csv_records(path):
+    return sorted(record for lines in csv_files(path) for record in lines[1:])
+
+
 def test_published_messages_hold_the_source_rows(spark, awkward_dir):
     published = publish_topic_records(spark, awkward_dir).collect()
     for entity in ENTITIES:
@@ -101,7 +106,7 @@ def test_every_exported_file_has_the_header(spark, awkward_dir, tmp_path, single
     inputs = {entity.table: read_input(spark, awkward_dir, entity.table) for entity in ENTITIES}
     inputs["bank_transactions"] = inputs["bank_transactions"].repartition(3)
     rows = denormalize_transactions(spark, inputs, tmp_path, single_file=single_file)
-    files = csv_files(spark, tmp_path / "denormalized_csv")
+    files = csv_files(tmp_path / "denormalized_csv")
     assert [lines[0] for lines in files] == [DENORMALIZED.names] * (1 if single_file else 3)
     assert sum(len(lines) - 1 for lines in files) == rows.count()
 
@@ -113,7 +118,7 @@ def test_flagging_the_export_equals_flagging_the_tables(spark, awkward_dir, tmp_
     )
     expected = rows_of(flag_landed_transactions(spark, awkward_dir), "transaction_id", "reason")
     assert rows_of(by_export, "transaction_id", "reason") == expected
-    written = csv_files(spark, tmp_path / "flagged_csv")
+    written = csv_files(tmp_path / "flagged_csv")
     assert {tuple(lines[0]) for lines in written} == {(*DENORMALIZED.names, "reason")}
     assert sum(len(lines) - 1 for lines in written) == len(expected)
 
@@ -140,7 +145,7 @@ def test_the_months_of_a_run_reach_the_scan(spark, awkward_dir):
 def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
     record = export_line(transaction("t1", merchant='A, "B" \\'), account("a1"), customer("c1"))
     # These lines are broken on purpose.
-    broken = ["", record[:30], record + ",more", record + '"open', '"",' * 30_000, '""' + record]
+    broken = ["", record[:30], record + ",more", record + '"open', '"",' * 30_000]
     export = tmp_path / "export"
     export.mkdir()
     (export / "a.csv").write_text("\r\n".join([csv_line(DENORMALIZED.names), record]))
@@ -155,7 +160,6 @@ def test_every_line_of_untidy_files_is_accounted_for(spark, tmp_path):
         (53, "wrong_field_count"),
         (54, "open_quote"),
         (55, "wrong_field_count"),
-        (56, "stray_quote"),
     ]
 
 
@@ -176,3 +180,61 @@ def test_refreshing_a_refreshed_export_changes_nothing(spark, awkward_dir, tmp_p
     assert rows_of(refresh_export_owners(spark, inputs, tmp_path / "twice")) == []
     twice = read_table(spark, tmp_path / "twice" / "refreshed_export")
     assert_same_rows(rows_of(twice), rows_of(read_table(spark, once)))
+
+
+def test_any_reader_finds_each_row_once_after_a_second_run(spark, awkward_dir, tmp_path):
+    def run_all():
+        publish_csv_outputs(spark, awkward_dir, tmp_path)
+        refresh_export_owners(spark, awkward_dir, tmp_path)
+        append_denormalized_batches(spark, awkward_dir, tmp_path, runs=[Months()])
+        return {path: csv_records(path) for path in tmp_path.glob("[!_.]*")}
+
+    first = run_all()
+    assert len(first) == 7 and all(first.values()) and run_all() == first
+    for path, records in first.items():
+        found = spark.read.csv(str(path), header=True, multiLine=True, escape='"')
+        assert found.count() == len(records)
+        assert found.drop("batch_id").columns == csv_files(path)[0][0]
+
+
+def test_no_record_of_an_own_export_is_lost_on_the_way_back(spark, sample_dir, tmp_path):
+    exported = denormalize_transactions(spark, sample_dir, tmp_path)
+    assert not exported.where(F.col("address").contains("\n")).isEmpty()
+    inputs = {
+        "export_files": tmp_path / "denormalized_csv",
+        "bank_customers": read_customers(spark, sample_dir),
+    }
+    (loaded,) = load_export_csv(spark, inputs).agg(F.sum("copies")).first()
+    changed = rows_of(refresh_export_owners(spark, inputs, tmp_path), "file_name", "line_no")
+    assert loaded == len(csv_records(tmp_path / "refreshed_export")) == exported.count()
+    assert len(set(changed)) == len(changed) and min(line for _, line in changed) >= 2
+
+
+def test_balanced_quotes_inside_a_field_are_plain_text(spark, tmp_path):
+    row = transaction("t1", merchant="MERCHANT", location='x, "y"', closing_balance=1.0)
+    line = export_line(row, account("a1"), customer("c1"))
+    merchants = ['Joe "Big" Diner', '"Big" Joe', 'Joe "Big, Bad" Diner', '"a" and "b"']
+    (tmp_path / "a.csv").write_text("\n".join(line.replace("MERCHANT", it) for it in merchants))
+    for run in (load_export_csv, flag_export_transactions):
+        found = rows_of(run(spark, {"export_files": tmp_path}), "merchant", "location")
+        assert_same_rows(found, [(merchant, 'x, "y"') for merchant in merchants])
+
+
+def test_tokens_are_keyed_digests_and_the_keys_show_nowhere(spark, awkward_dir, tmp_path):
+    # This secret is made up for the test.
+    secret = b"made up"
+    keys = {name: hmac.digest(secret, name.encode(), "sha256") for name in IDENTIFYING_COLUMNS}
+
+    def copied(name, value):
+        is_token = name in keys and value is not None
+        return hmac.digest(keys[name], value.encode(), "sha256").hex() if is_token else value
+
+    sql = expand("SELECT * REPLACE (year(${parse_date:dob}) AS dob) FROM ${export_records}")
+    names, records = run_sql(sql, awkward_dir)
+    copy = pseudonymize_export(spark, awkward_dir, tmp_path, secret=secret.decode())
+    assert_same_rows(rows_of(copy), [tuple(map(copied, names, record)) for record in records])
+    assert csv_files(tmp_path)[0][0] == copy.columns and not {"dob", *keys} & set(copy.columns)
+    inner_key = bytes(byte ^ 0x36 for byte in keys["account_id"])
+    assert inner_key.hex()[:16] not in plan_of(copy).lower()
+    with pytest.raises(ValueError, match="secret"):
+        pseudonymize_export(spark, awkward_dir)
