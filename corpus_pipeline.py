@@ -40,10 +40,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten or more sources share from all but their first document.
 
-    A document that loses all its words this way goes; one that had none stays as it is.
+    A document that loses all its words this way goes; one that had none stays as it is. A column
+    `n_chars` is brought up to date.
     """
     edits = boilerplate_edits(docs, "source", SpreadRule(keep_first=True))
-    return edits.where((F.col("n_removed") == 0) | F.col("row.text").rlike(WORD)).select("row.*")
+    is_unchanged = F.col("n_removed") == 0
+    if kind := dict(docs.dtypes).get("n_chars"):
+        recounted = F.length("row.text").cast(kind)
+        n_chars = F.when(is_unchanged, F.col("row.n_chars")).otherwise(recounted)
+        edits = edits.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return edits.where(is_unchanged | F.col("row.text").rlike(WORD)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
