@@ -62,8 +62,8 @@ def capture_histories(
     """
     shards = shards or shuffle_width(captures.sparkSession)
     digits = F.regexp_replace(F.coalesce(F.col("captured_at").cast("string"), F.lit("")), r"\D", "")
-    line = F.concat_ws(" ", url_key(F.col("url")), F.rpad(digits, 20, "0"), F.to_json(F.struct("*")))
-    lines = materialize(captures.select(line.alias("line")))
+    fields = url_key(F.col("url")), F.rpad(digits, 20, "0"), F.to_json(F.struct("*"))
+    lines = materialize(captures.select(F.concat_ws(" ", *fields).alias("line")))
 
     drawn = lines.orderBy(F.xxhash64("line")).limit(shards * _SAMPLED_PER_SHARD)
     sample = sorted(row.line for row in drawn.collect())
