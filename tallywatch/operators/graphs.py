@@ -1,8 +1,9 @@
 """Algorithms on undirected graphs, given as rows of `node` and `neighbour`, each edge once.
 
 Every step is a few joins and aggregations whose result is written to the shared folder, so plans
-stay short and a lost executor costs one step at most. Hubs are spread over tasks when edges are
-joined and reduced before they are shuffled; no neighbourhood is ever gathered or paired up.
+stay short and a lost executor costs one step at most. A step's files are freed once the next one
+is stored. Hubs are spread over tasks when edges are joined and reduced before they are shuffled;
+no neighbourhood is ever gathered or paired up.
 """
 
 from itertools import count
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.records import stacked
 from tallywatch.operators.skew import HotKeys, spread_join
-from tallywatch.sources.scratch import materialize, materialize_counted
+from tallywatch.sources.scratch import materialize, materialize_counted, release
 
 # A search that is not done after this many steps is following long chains, and takes shortcuts.
 PATIENCE = 16
@@ -33,12 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.least(F.min(_shuffled("neighbour", step)), _shuffled("node", step))
         leaders = materialize(links.groupBy("node").agg(first["id"].alias("component")))
         merges.append(leaders)
-        hubs = HotKeys.of(links, "node")
+        hubs, earlier = HotKeys.of(links, "node"), links
         for _ in ("one end", "the other end"):
             links = hubs.join(links, leaders).select(
                 F.col("neighbour").alias("node"), F.col("component").alias("neighbour")
             )
         links, left = materialize_counted(links.where("node != neighbour").distinct())
+        release(earlier)
         if not left["rows"]:
             break
 
@@ -63,12 +65,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, patience: int = PATIEN
         offers = _offers(links, labels.where("new")).withColumn("new", F.lit(True))
         best = F.min(F.struct("label", "new")).alias("best")
         options = labels.withColumn("new", F.lit(False)).unionByName(offers)
-        labels = options.groupBy("node").agg(best).select("node", "best.*")
+        earlier, labels = labels, options.groupBy("node").agg(best).select("node", "best.*")
         labels, counts = materialize_counted(labels, improved=F.count_if("new"))
+        release(earlier)
         if not counts["improved"]:
             break
         if step >= patience:
-            links, ways_in = _bypass(links, labels, step)
+            earlier, (links, ways_in) = links, _bypass(links, labels, step)
+            release(earlier)
             bypassed.append(ways_in)
 
     labels = labels.drop("new")
@@ -99,7 +103,8 @@ def k_core(edges: DataFrame, k: int, patience: int = PATIENCE) -> DataFrame:
             stretches = materialize(connected_components(frail.where("node < neighbour")))
             loose = stretches.join(doomed, "node").select("component").distinct()
             doomed = doomed.union(spread_join(stretches, loose, "component").select("node"))
-        links = materialize(_at_both_ends(links, hubs, doomed, "anti"))
+        earlier, links = links, materialize(_at_both_ends(links, hubs, doomed, "anti"))
+        release(earlier, degrees)
     return degrees
 
 

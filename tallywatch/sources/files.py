@@ -86,7 +86,7 @@ class Location:
 class TemporaryFolder(Location):
     """A new folder with a random name, removed on closing or else when the application ends.
 
-    It is the only thing that the library ever removes.
+    It and its contents are all that the library ever removes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
@@ -94,6 +94,10 @@ class TemporaryFolder(Location):
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def discard(self, name: str) -> None:
+        """Remove one entry ahead of the rest."""
+        self._file_system.delete((self / name)._hadoop_path, True)
+
     def close(self) -> None:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)

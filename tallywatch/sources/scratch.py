@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager, closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,8 +21,9 @@ from tallywatch.sources.files import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_application_folders: dict[tuple[str, str], str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_steps: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -41,14 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts as long as the application, or the enclosing `scratch_scope`."""
-    return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark).path}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block at its end, as long-lived sessions must."""
-    with closing(TemporaryFolder(spark, _application_folder(spark), "scope")) as folder:
-        token = _scoped_folder.set(folder.path)
+    with closing(TemporaryFolder(spark, _application_folder(spark).path, "scope")) as folder:
+        token = _scoped_folder.set(folder)
         try:
             yield
         finally:
@@ -75,16 +77,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy is Parquet, so later steps prune its columns and the planner knows its true size
     when it decides on a broadcast.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_step(rows, rows.write.parquet)[0]
 
 
 def materialize_counted(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, together with the counts of `write_counted`."""
-    path = scratch_path(rows.sparkSession, "step")
-    counts = write_counted(rows, lambda counted: counted.write.parquet(path), **metrics)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), counts
+
+    def write(path: str) -> dict[str, Any]:
+        return write_counted(rows, lambda counted: counted.write.parquet(path), **metrics)
+
+    return _stored_step(rows, write)
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for step in steps:
+        folder, name = _steps.pop(step)
+        folder.discard(name)
 
 
 @contextmanager
@@ -103,9 +112,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _stored_step(rows: DataFrame, write: Callable[[str], Any]) -> tuple[DataFrame, Any]:
+    folder, name = _current_folder(rows.sparkSession), f"step-{uuid4().hex}"
+    outcome = write(f"{folder.path}/{name}")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _steps[stored] = folder, name
+    return stored, outcome
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
-        _application_folders[owner] = TemporaryFolder(spark, parent, "tallywatch").path
+        _application_folders[owner] = TemporaryFolder(spark, parent, "tallywatch")
     return _application_folders[owner]
