@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, is_dataclass, replace
 from typing import Any
@@ -20,9 +20,16 @@ class SettingError(ValueError):
     """A job was given a setting that it does not have, or a value that does not fit."""
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command given by the arguments, or by those of the process."""
-    jobs = all_jobs()
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    tables: Iterable[str] = INPUT_TABLES,
+) -> None:
+    """Run the command given by the arguments, or by those of the process.
+
+    By default the jobs are those of the catalog, and the input tables those of the bank.
+    """
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":
@@ -35,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             settings = job_settings(jobs[options.job], dict(options.set))
         except SettingError as error:
             parser.error(str(error))
-        _run(jobs[options.job], options, settings)
+        _run(jobs[options.job], options, settings, tables)
 
 
 def describe(function: Job) -> str:
@@ -62,10 +69,12 @@ def job_settings(function: Job, assignments: Mapping[str, str]) -> dict[str, Any
     return settings
 
 
-def _run(function: Job, options: argparse.Namespace, settings: dict[str, Any]) -> None:
+def _run(
+    function: Job, options: argparse.Namespace, settings: dict[str, Any], tables: Iterable[str]
+) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallywatch").setLevel(logging.INFO)
-    inputs = {name: input_path(options.inputs, name) for name in INPUT_TABLES if options.inputs}
+    inputs = {name: input_path(options.inputs, name) for name in tables if options.inputs}
     inputs |= dict(options.table)
     with job_session(f"tallywatch {options.job}", options.log_level) as spark:
         if "output_dir" in inspect.signature(function).parameters:
