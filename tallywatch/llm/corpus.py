@@ -5,14 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.operators.records import last_per_key
 from tallywatch.operators.skew import spread_join
 from tallywatch.sources.inputs import Inputs, input_path
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import across_cores
 
+CORPUS_TABLES = ("documents", "pages", "labels")
+
 
 def read_corpus_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
-    """`documents`, `pages` or `labels` with all its columns, in enough pieces to use the cores."""
+    """One of the `CORPUS_TABLES` with all its columns, in enough pieces to use the cores."""
     rows = inputs.get(name) if isinstance(inputs, Mapping) else None
     if isinstance(rows, DataFrame):
         return rows
@@ -38,10 +41,12 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`doc_id`, `label` and `text` for at most `max_examples` of the usable labels.
 
-    They are picked by a hash of the id, so every run picks the same ones.
+    They are picked by a hash of the id, so every run picks the same ones. Of rows with the same
+    id, that with the last text counts.
     """
     picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return last_per_key(examples, ["doc_id"], ["text"])
 
 
 def whole_row() -> Column:

@@ -73,8 +73,7 @@ class QualityModel:
         """
         sample = labelled_sample(docs, usable_labels(labels), max_examples)
         terms = per_text(lambda it: rows_as_lists(term_weights(it)), "array<float>", F.col("text"))
-        examples = sample.select("doc_id", "label", terms.alias("terms")).dropDuplicates(["doc_id"])
-        examples = examples.toArrow().sort_by("doc_id")
+        examples = sample.withColumn("terms", terms).drop("text").toArrow().sort_by("doc_id")
         matrix = pc.list_flatten(examples["terms"]).to_numpy().reshape(-1, TERMS)
 
         rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))

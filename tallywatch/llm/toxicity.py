@@ -18,6 +18,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ _PADDING_CODES = 4
 
 # The words of each ordinary example that its dictionary is trained on.
 _TRAINING_WORDS = 64
+_MIN_SAMPLES = 8
 
 _EVIDENCE = "struct<saved_bytes: long, size_class: long>"
 
@@ -189,16 +191,18 @@ def _telling_words(examples: DataFrame, toxic_share: float, training: Training)
 def _trained(passages: DataFrame, size: int) -> bytes:
     """The content of a dictionary for passages of codes, of which each example has at most one.
 
-    If all their words fit, there is nothing to choose. Otherwise Zstandard's trainer picks the
-    stretches that cover the passages best.
+    Zstandard's trainer picks the stretches that cover the different passages best. It needs a few
+    of them, and passes over some rare words; these fill any room that it leaves.
     """
     lists = passages.toArrow().column(0).combine_chunks()
-    distinct = np.unique(lists.flatten().to_numpy()).astype("<i8").tobytes()
-    if len(distinct) <= size:
-        return distinct
-    samples = sorted(passage.values.to_numpy().astype("<i8").tobytes() for passage in lists)
-    stretch = 4 * _CODE_BYTES
-    return zstandard.train_dictionary(size, samples, k=stretch, d=_CODE_BYTES).as_bytes()
+    distinct = {passage.values.to_numpy().astype("<i8").tobytes() for passage in lists} - {b""}
+    samples, content = sorted(distinct, key=xxhash.xxh3_128_digest), b""
+    if len(samples) >= _MIN_SAMPLES:
+        search = {"k": 4 * _CODE_BYTES, "d": _CODE_BYTES, "f": 22, "split_point": 1.0}
+        content = zstandard.train_dictionary(size, samples, **search).as_bytes()
+    held = np.frombuffer(content[len(content) % _CODE_BYTES :], "<i8")
+    missing = np.setdiff1d(lists.flatten().to_numpy(), held).astype("<i8")
+    return missing[: (size - len(content)) // _CODE_BYTES].tobytes() + content
 
 
 def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
