@@ -122,6 +122,20 @@ def texts_without_boilerplate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return edits.select("row.doc_id", "n_lines", "n_removed", "row.text")
 
 
+REPORTS = (
+    toxicity_scores,
+    url_verdicts,
+    archived_pages,
+    quality_scores,
+    source_mix,
+    near_duplicates,
+    exact_duplicates,
+    quality_verdicts,
+    token_round_trip,
+    texts_without_boilerplate,
+)
+
+
 def _predictions(
     docs: DataFrame, score: Column, holdout: tuple[int, int], limit: float
 ) -> DataFrame:

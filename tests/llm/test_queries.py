@@ -1,5 +1,6 @@
 """The corpus reports on the sample tables and on empty ones."""
 
+import runpy
 import zlib
 from hashlib import sha256
 from pathlib import Path
@@ -13,19 +14,6 @@ from tallywatch.plain_sql import statement
 from tests.comparing import area_under_roc, assert_same_rows, rows_of
 from tests.llm.test_bpe import ENCODING
 
-REPORTS = [
-    queries.toxicity_scores,
-    queries.url_verdicts,
-    queries.archived_pages,
-    queries.quality_scores,
-    queries.source_mix,
-    queries.near_duplicates,
-    queries.exact_duplicates,
-    queries.quality_verdicts,
-    queries.token_round_trip,
-    queries.texts_without_boilerplate,
-]
-
 
 def table(folder, name):
     return pd.read_parquet(Path(folder, f"{name}.parquet"))
@@ -88,8 +76,16 @@ def test_every_page_is_archived_whole(spark, sample_dir):
     assert_same_rows(found, [(page.page_id, len(page.html.encode())) for page in pages])
 
 
-@pytest.mark.parametrize("report", REPORTS)
+@pytest.mark.parametrize("report", queries.REPORTS)
 def test_empty_tables_give_no_rows(spark, sample_dir, report):
     names = ("documents", "pages", "labels")
     empty = {name: spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0) for name in names}
     assert rows_of(report(spark, empty)) == []
+
+
+def test_a_report_runs_from_the_command_line(spark, sample_dir, tmp_path, monkeypatch):
+    arguments = ["run", "quality_verdicts", "--inputs", sample_dir, "--output", str(tmp_path)]
+    monkeypatch.setattr("sys.argv", ["tallywatch.llm", *arguments])
+    runpy.run_module("tallywatch.llm", run_name="__main__")
+    stored = pd.read_parquet(tmp_path / "quality_verdicts")
+    assert len(stored) == len(table(sample_dir, "documents"))
