@@ -23,10 +23,8 @@ import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallywatch.llm.words import as_lists, bounds_of, bytes_of, text_slices
-from tallywatch.operators.skew import spread_join
 from tallywatch.sources.buckets import materialize_bucketed
 from tallywatch.sources.scratch import freeing_shuffles, materialize
 
@@ -43,6 +41,7 @@ _BROADCAST_WORD_BYTES = 32
 
 _BLOCK = "doc_ids array<long>, word_counts array<long>, words array<string>, slots binary"
 _WORDS_AT_A_TIME = 16_384
+_ROWS_AT_A_TIME = 512
 
 
 @dataclass(frozen=True)
@@ -69,10 +68,9 @@ class Vocabulary:
             pairs = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
-    def token_table(self, spark: SparkSession) -> DataFrame:
+    def token_table(self) -> pa.Table:
         """The `id` and the bytes, as `token`, of every token."""
-        ids = pa.array(self.ranks.values(), pa.int32())
-        return spark.createDataFrame(pa.table({"id": ids, "token": list(self.ranks)}))
+        return pa.table({"id": pa.array(self.ranks.values(), pa.int32()), "token": [*self.ranks]})
 
 
 def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -122,7 +120,7 @@ def encode(
     common = lexicon.where(is_common).select("word", "ids")
     common_ids = spark.sparkContext.broadcast(common.toArrow().combine_chunks())
     rare = words.join(F.broadcast(common.select("word")), "word", "anti")
-    rare_ids = spread_join(rare, lexicon.where(~is_common), "word").select("block", "slot", "ids")
+    rare_ids = rare.join(lexicon.where(~is_common), "word").select("block", "slot", "ids")
 
     def reassemble(block: pa.Table, joined: pa.Table) -> pa.Table:
         return _reassemble(block, joined, common_ids.value)
@@ -134,23 +132,24 @@ def encode(
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The rows with the bytes of their `ids` as `decoded`, in place of any such column.
 
-    The ids are exploded and joined with the broadcast token table. That keeps them in their task
-    and in order, so the bytes are put together without a shuffle. Null or no ids give no bytes.
-    A null or unknown id gives the replacement character.
+    The token table is broadcast, and each task hash-joins the flattened ids of its rows with it,
+    which keeps them in order without a shuffle. Null or no ids give no bytes. A null or unknown
+    id gives the replacement character.
     """
-    ids = encoded.select(F.struct("*").alias("row")).select(
-        "row", F.posexplode_outer("row.ids").alias("position", "id")
-    )
-    unknown = F.when(F.col("position").isNotNull(), F.lit("�".encode()))
-    tokens = ids.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left").select(
-        F.when(F.coalesce("position", F.lit(0)) == 0, F.array("row")).alias("opens"),
-        F.coalesce("token", unknown).alias("token"),
-    )
-    schema = T.StructType().add("row", encoded.schema).add("decoded", T.BinaryType())
-    joined = tokens.mapInArrow(_concatenated, schema)
-    return joined.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select(
-        "row.*"
-    )
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
+
+    def joined(lists: pa.Array) -> pa.Array:
+        table = shared.value
+        tokens = table["token"].chunk(0).take(pc.index_in(lists.flatten(), table["id"]))
+        data, bounds = bytes_of(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+        cuts = bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        return _between(data, cuts).cast(pa.binary())
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        starts = range(0, len(lists), _ROWS_AT_A_TIME)
+        return pa.concat_arrays([joined(lists[it : it + _ROWS_AT_A_TIME]) for it in starts])
+
+    return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")("ids"))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -185,8 +184,9 @@ def _split(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarr
     piece_words = pa.ListArray.from_arrays(matches.offsets, words.indices)
     slots, bounds = _spelled_out(piece_words, pieces.indices, np.searchsorted(cuts, text_bounds))
 
-    by_frequency = np.argsort(-np.bincount(slots.to_numpy()), kind="stable")
-    slots = np.argsort(by_frequency).astype(np.uint32)[slots.to_numpy()]
+    counted = pa.table({"count": np.bincount(slots.to_numpy()), "word": words.dictionary})
+    by_frequency = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")])
+    slots = np.argsort(by_frequency.to_numpy()).astype(np.uint32)[slots.to_numpy()]
     return words.dictionary.take(by_frequency), slots, np.diff(bounds)
 
 
@@ -223,24 +223,6 @@ def _reassemble(block: pa.Table, joined: pa.Table, common: pa.Table) -> pa.Table
     return pa.table({"doc_id": doc_ids, "ids": as_lists(ids, bounds)})
 
 
-def _concatenated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row with the bytes of the token that `opens` it and of those that follow."""
-    last_row, last_bytes = None, bytearray()
-    for batch in batches:
-        data, bounds = bytes_of(batch["token"])
-        opening = np.flatnonzero(batch["opens"].is_valid().to_numpy(zero_copy_only=False))
-        cuts, rows = bounds[opening], batch["opens"].take(opening).flatten()
-        last_bytes += data[: cuts[0] if len(cuts) else None].tobytes()
-        if len(rows):
-            if last_row is not None:
-                yield pa.record_batch({"row": last_row, "decoded": [bytes(last_bytes)]})
-            whole = _between(data, cuts).cast(pa.binary())
-            yield pa.record_batch({"row": rows[:-1], "decoded": whole})
-            last_row, last_bytes = rows[-1:], bytearray(data[cuts[-1] :])
-    if last_row is not None:
-        yield pa.record_batch({"row": last_row, "decoded": [bytes(last_bytes)]})
-
-
 def _spelled_out(
     lists: pa.ListArray, picks: np.ndarray | pa.Array, bounds: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
