@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.records import distinct_ids
+from tallywatch.sources.scratch import materialize
 
 # Each pass sorts the draws into 4096 bins by this many further hex digits.
 _DIGITS_PER_PASS = 3
@@ -20,7 +21,8 @@ def smallest_share(
 
     These are the ids with the smallest `draw`, a hex digest of the id; ties go to the smaller id.
     Counting the draws by their leading digits narrows the last chosen one down to a bin of at
-    most `bin_rows` ids, and only that bin is sorted.
+    most `bin_rows` ids, and only that bin is sorted. The rows are read twice at any size, because
+    a bin that needs narrowing is stored first.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, not at {share}")
@@ -28,8 +30,9 @@ def smallest_share(
     digits, wanted, size = "", None, math.inf
     while size > bin_rows and len(digits) < _DRAW_DIGITS:
         leading = F.substring(draw, 1, len(digits) + _DIGITS_PER_PASS)
-        candidates = ids.where(draw.startswith(digits)) if digits else ids
-        bins = sorted(candidates.groupBy(leading).count().collect())
+        if digits:
+            ids = materialize(ids.where(draw.startswith(digits)))
+        bins = sorted(ids.groupBy(leading).count().collect())
         if wanted is None:
             wanted = math.floor(Decimal(repr(share)) * sum(size for _, size in bins))
         if not wanted:

@@ -7,6 +7,7 @@ connector on the class path.
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tallywatch.operators.records import computed_once, last_per_key
 from tallywatch.schemas import ARRIVAL_ORDER, MESSAGES, Entity
 from tallywatch.sources.files import Location
 from tallywatch.sources.inputs import Inputs, input_path
+from tallywatch.sources.scratch import write_counted
 from tallywatch.sources.sizes import across_cores
 
 # Spark numbers the rows of a task in this many of the lower bits of a row's serial number.
@@ -99,12 +101,11 @@ def kafka_sink_options(brokers: str) -> dict[str, str]:
 def deliver_to_folder(messages: DataFrame, path: str) -> DataFrame:
     """Add rows with `topic` and `value` to a folder of messages, and return them as stored.
 
-    Each writing task acts as a partition, whose offsets start above all those in the folder.
+    Each writing task acts as a partition, whose offsets start above all those in the folder. The
+    next offset is noted, so the folder is scanned for it only if its files have changed since.
     """
-    spark, first_offset = messages.sparkSession, 0
-    if Location(spark, path).exists():
-        (last,) = spark.read.schema(MESSAGES).parquet(path).select(F.max("msg_offset")).first()
-        first_offset = 0 if last is None else last + 1
+    spark = messages.sparkSession
+    first_offset = _next_offset(spark, path) if Location(spark, path).exists() else 0
     placed = messages.withColumns(
         {
             "partition_no": F.spark_partition_id().cast("long"),
@@ -112,10 +113,26 @@ def deliver_to_folder(messages: DataFrame, path: str) -> DataFrame:
             "arrived_at": from_instant(F.current_timestamp()),
         }
     )
-    placed.write.mode("append").parquet(path)
+    following = F.coalesce(F.max("msg_offset") + 1, F.lit(first_offset))
+    counts = write_counted(placed, lambda rows: rows.write.parquet(path, "append"), next=following)
+    if not (note := _offset_note(spark, path)).exists():
+        note.parent.publish_text(note.name, str(counts["next"]))
     return spark.read.schema(placed.schema).parquet(path).where(F.col("msg_offset") >= first_offset)
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    if (note := _offset_note(spark, path)).exists():
+        return int(note.read_text())
+    (last,) = spark.read.schema(MESSAGES).parquet(path).select(F.max("msg_offset")).first()
+    return 0 if last is None else last + 1
+
+
+def _offset_note(spark: SparkSession, path: str) -> Location:
+    """Where the next offset is noted for exactly the files that the folder has now."""
+    files = sorted(spark.read.schema(MESSAGES).parquet(path).inputFiles())
+    return Location(spark, f"{path}/_next_offsets/{sha256(' '.join(files).encode()).hexdigest()}")
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages, with arrival times in UTC."""
     return records.select(
