@@ -56,5 +56,6 @@ def whole_row() -> Column:
 
 def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the rejected ones."""
-    ids = materialize(rejected.select("doc_id"))
-    return spread_join(docs.select("doc_id", whole_row()), ids, "doc_id", "anti").select("row.*")
+    doc_id = F.col("doc_id").cast("long")
+    ids = materialize(rejected.select(doc_id))
+    return spread_join(docs.select(doc_id, whole_row()), ids, "doc_id", "anti").select("row.*")

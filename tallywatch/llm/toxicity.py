@@ -127,8 +127,8 @@ class ToxicityModel:
         A text that is null or has no words saves nothing and scores like the shortest ordinary
         text. A model that saw no labels gives 0.5.
         """
-        (base, per_byte, per_size), evidence = self.calibration, self.dictionaries.evidence(text)
-        odds = base + per_byte * evidence["saved_bytes"] + per_size * evidence["size_class"]
+        (base, by_bytes, by_size), evidence = self.calibration, self.dictionaries.evidence(text)
+        odds = base + by_bytes * F.log1p(evidence["saved_bytes"]) + by_size * evidence["size_class"]
         return 1 / (1 + F.exp(-odds))
 
 
@@ -151,11 +151,15 @@ def _contents(sample: DataFrame, training: Training) -> tuple[bytes, bytes]:
     )
     spare = F.greatest(F.size("codes") - _TRAINING_WORDS, F.lit(0))
     start = F.pmod(F.xxhash64("doc_id"), spare + 1).cast("int") + 1
-    passages = examples.where("label = 0").select(F.slice("codes", start, _TRAINING_WORDS))
-    ordinary = _trained(passages, training.dictionary_bytes)
-    if not 0 < counts["toxic"] < counts["rows"]:
-        return ordinary, ordinary
-    telling = _telling_words(examples, counts["toxic"] / counts["rows"], training)
+    plain = _passages(examples.where("label = 0").select(F.slice("codes", start, _TRAINING_WORDS)))
+    telling = []
+    if 0 < counts["toxic"] < counts["rows"]:
+        telling = _passages(_telling_words(examples, counts["toxic"] / counts["rows"], training))
+
+    # One wrong label must not make a toxic word ordinary.
+    toxic_words = {code for passage in telling for code in passage.tolist()}
+    plain = [passage for passage in plain if toxic_words.isdisjoint(passage.tolist())]
+    ordinary = _trained(plain, training.dictionary_bytes)
     return _trained(telling, training.dictionary_bytes) + ordinary, ordinary
 
 
@@ -188,20 +192,24 @@ def _telling_words(examples: DataFrame, toxic_share: float, training: Training)
     )
 
 
-def _trained(passages: DataFrame, size: int) -> bytes:
-    """The content of a dictionary for passages of codes, of which each example has at most one.
+def _passages(rows: DataFrame) -> list[np.ndarray]:
+    """A column of a few codes for some of the examples, brought home for training."""
+    return [codes.values.to_numpy().astype("<i8") for codes in rows.toArrow().column(0)]
+
+
+def _trained(passages: list[np.ndarray], size: int) -> bytes:
+    """The content of a dictionary for the passages.
 
     Zstandard's trainer picks the stretches that cover the different passages best. It needs a few
     of them, and passes over some rare words; these fill any room that it leaves.
     """
-    lists = passages.toArrow().column(0).combine_chunks()
-    distinct = {passage.values.to_numpy().astype("<i8").tobytes() for passage in lists} - {b""}
+    distinct = {passage.tobytes() for passage in passages} - {b""}
     samples, content = sorted(distinct, key=xxhash.xxh3_128_digest), b""
     if len(samples) >= _MIN_SAMPLES:
         search = {"k": 4 * _CODE_BYTES, "d": _CODE_BYTES, "f": 22, "split_point": 1.0}
         content = zstandard.train_dictionary(size, samples, **search).as_bytes()
     held = np.frombuffer(content[len(content) % _CODE_BYTES :], "<i8")
-    missing = np.setdiff1d(lists.flatten().to_numpy(), held).astype("<i8")
+    missing = np.setdiff1d(np.frombuffer(b"".join(samples), "<i8"), held)
     return missing[: (size - len(content)) // _CODE_BYTES].tobytes() + content
 
 
@@ -230,10 +238,12 @@ def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
 def _calibration(tally: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression by Newton's method, on rows of saved bytes, size, toxic and all texts.
 
-    A slight pull towards zero keeps the weights finite when the classes separate fully.
+    The bytes enter by their logarithm, as the first few say the most. A slight pull towards zero
+    keeps the weights finite when the classes separate fully.
     """
     saved, sizes, toxic, texts = tally.reshape(-1, 4).T
-    features, pull = np.column_stack([np.ones_like(saved), saved, sizes]), np.diag([0.01, 1, 1])
+    features = np.column_stack([np.ones_like(saved), np.log1p(saved), sizes])
+    pull = np.diag([0.01, 0.01, 1])
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.llm.quality_classifier import QualityModel
-from tallywatch.llm.toxicity import ToxicityModel, Training
+from tallywatch.llm.toxicity import ToxicityModel
 from tests.building import frame
 from tests.llm.texts import INSULTS, ODD_TEXTS, documents, prose, with_words
 
@@ -46,7 +46,8 @@ def toxicity(spark):
         with_words(random, text, random.choices(INSULTS, k=2 * label))
         for text, label in zip([prose(random, random.randint(5, 400)) for _ in labels], labels)
     ]
-    return fitted(spark, ToxicityModel, texts, labels, training=Training(dictionary_bytes=4096))
+    wrongly_labelled = " ".join(INSULTS)
+    return fitted(spark, ToxicityModel, [*texts, wrongly_labelled], [*labels, 0])
 
 
 @pytest.fixture(scope="module")
