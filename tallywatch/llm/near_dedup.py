@@ -114,15 +114,16 @@ def _candidates(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> Da
 
 
 def _compare_within_cells(candidates: DataFrame, similarity: Similarity, size: int) -> DataFrame:
-    """`doc_id`, `hub`, `cell` and `places`, with a `label` that only connected documents share."""
+    """Where each document sat, and a `label` that only connected documents share."""
 
     def label(tile: pa.Table) -> pa.Table:
         labels, hub = linked_labels(tile, similarity), tile["hub"][0].as_py()
         with_hub = np.isin(labels, labels[tile["doc_id"].to_numpy() == hub])
-        own = tile.select(["doc_id", "hub", "cell", "places"])
+        own = tile.select(["doc_id", "hub", "followers", "cell", "places"])
         return own.append_column("label", [np.where(with_hub, hub, labels)]).filter(tile["at_home"])
 
-    groups = materialize(candidates.groupBy("hub").agg(_cells(size)))
+    followers = F.count("*").alias("followers")
+    groups = materialize(candidates.groupBy("hub").agg(_cells(size), followers))
     everywhere = F.sequence(F.lit(0), F.col("cells") - 1)
     visited = F.when(F.col("doc_id") == F.col("hub"), everywhere).otherwise(F.array(_home_cell()))
     tiles = (
@@ -131,7 +132,7 @@ def _compare_within_cells(candidates: DataFrame, similarity: Similarity, size: i
         .withColumn("at_home", F.col("cell") == _home_cell())
         .withColumns({"label": F.col("doc_id"), "side": F.lit(0)})
     )
-    schema = "doc_id long, hub long, cell long, places double, label long"
+    schema = "doc_id long, hub long, followers long, cell long, places double, label long"
     return materialize(tiles.groupBy("hub", "cell").applyInArrow(label, schema))
 
 
@@ -150,13 +151,17 @@ def _compare_across_cells(
     open_buckets, counts = materialize_counted(
         spread_join(members, labels, "doc_id")
         .groupBy("bucket")
-        .agg((varies("label") & (varies("hub") | varies("cell"))).alias("is_open"))
+        .agg(
+            (varies("label") & (varies("hub") | varies("cell"))).alias("is_open"),
+            F.max(F.struct("followers", "hub")).alias("largest"),
+        )
         .where("is_open")
     )
     if not counts["rows"]:
         return None
-    members = spread_join(members, open_buckets, "bucket", "semi")
-    parts = _parts(labels.join(members.select("doc_id").distinct(), "doc_id"), size)
+    members = spread_join(members, open_buckets, "bucket")
+    regions = members.groupBy("doc_id").agg(F.max("largest")["hub"].alias("region"))
+    parts = _parts(labels.join(regions, "doc_id"), size)
     seated = parts.select("doc_id", "label", "part", _home_cell().alias("cell"))
     tiles = spread_join(candidates, seated, "doc_id").join(_tiles(members, parts), ["part", "cell"])
     links, counts = materialize_counted(
@@ -169,20 +174,18 @@ def _parts(labels: DataFrame, size: int) -> DataFrame:
     """The documents with their `part` and its number of `cells`.
 
     A label that fills a cell is a part of its own, which needs no comparing with itself. The
-    other followers of a hub are one mixed part.
+    other documents of a `region`, the largest hub that they meet, are one mixed part. Strays at
+    the edge of a large family thus share cells, where each would else meet all its cells alone.
     """
     labels = materialize(labels)
-    large = labels.groupBy("hub", "label").agg(F.sum("places").alias("total"))
+    large = labels.groupBy("label").agg(F.sum("places").alias("total"))
     large = materialize(large.where(F.col("total") >= size))
     is_mixed = F.col("total").isNull()
-    part = F.struct(
-        "hub",
-        is_mixed.alias("is_mixed"),
-        F.when(is_mixed, F.col("hub")).otherwise(F.col("label")).alias("name"),
-    )
-    parted = spread_join(labels, large, ["hub", "label"], "left").withColumn("part", part)
+    name = F.when(is_mixed, F.col("region")).otherwise(F.col("label"))
+    part = F.struct(is_mixed.alias("is_mixed"), name.alias("name"))
+    parted = spread_join(labels, large, "label", "left").withColumn("part", part)
     sizes = materialize(parted.groupBy("part").agg(_cells(size)))
-    return materialize(spread_join(parted, sizes, "part").select("doc_id", "label", "part", "cells"))
+    return materialize(spread_join(parted.select("doc_id", "label", "part"), sizes, "part"))
 
 
 def _tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
