@@ -1,10 +1,8 @@
 """Comparing and measuring results."""
 
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -62,10 +60,9 @@ def largest_task_share(frame: DataFrame) -> float:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. `explain` would print it, which threads cannot capture apart."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
 
 
 def _same_value(found: object, wanted: object) -> bool:
