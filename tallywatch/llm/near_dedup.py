@@ -189,7 +189,10 @@ def _parts(labels: DataFrame, size: int) -> DataFrame:
 
 
 def _tiles(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """The `tile`s that each `cell` of each `part` is a `side` of: one per cell that it may meet."""
+    """The `tile`s that each `cell` of each `part` is a `side` of: one per cell that it may meet.
+
+    A bucket has few parts however large it is, as its members mostly share one region.
+    """
     present = spread_join(members, parts, "doc_id").select("bucket", "part", "cells").distinct()
     meetings = (
         present.join(present.toDF("bucket", "other_part", "other_cells"), "bucket")
