@@ -27,7 +27,7 @@ from tallywatch.llm.queries import (
 from tallywatch.llm.toxicity import ToxicityModel
 from tallywatch.llm.words import WORD
 from tallywatch.session import job_session
-from tallywatch.sources.scratch import scratch_scope
+from tallywatch.sources.scratch import materialize, scratch_scope
 from tallywatch.sources.tables import output_folder
 
 
@@ -66,9 +66,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, and the SHA-256 of what they decode to. Null counts as empty."""
+    """The token ids of every row, and the SHA-256 of what they decode to. Null counts as empty.
+
+    The ids are stored before they are decoded. In one step, each task would need two Python
+    workers, and the executors would keep them all for the rest of the session.
+    """
     vocabulary = Vocabulary.load(RANKS_FILE)
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return decode(materialize(encode(docs, vocabulary)), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
