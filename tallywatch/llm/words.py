@@ -52,7 +52,11 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
     """A column computed from whole texts, which the function gets a slice at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        # Workers are reused, and would otherwise hold the most that any earlier task needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return results
 
     return F.arrow_udf(in_slices, result_type)(text.cast("string"))
 
