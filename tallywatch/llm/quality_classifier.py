@@ -92,27 +92,12 @@ class QualityModel:
         without examples gives 0.5.
         """
         shared = SparkSession.active().sparkContext.broadcast(vars(self))
-        return per_text(lambda it: pa.array(QualityModel(**shared.value).vote(it)), "double", text)
-
-    def embed(self, texts: pa.Array) -> np.ndarray:
-        """The unit vector of each text, or zeros if it has no words."""
-        return _unit(term_weights(texts) @ self.projection)
-
-    def vote(self, texts: pa.Array) -> np.ndarray:
-        """The scores of texts that a task holds."""
-        scores = np.full(len(texts), 0.5)
-        if not len(self.labels):
-            return scores
-        vectors, mean = self.embed(texts), self.labels.mean()
-        for start in range(0, len(texts), _BLOCK_ROWS):
-            cosines = vectors[start : start + _BLOCK_ROWS] @ self.vectors.T
-            last = np.partition(cosines, -self.neighbours, axis=1)[:, [-self.neighbours]]
-            rows, voters = np.nonzero(cosines > np.maximum(last - _TOLERANCE, 0))
-            weights = cosines[rows, voters]
-            ayes = np.bincount(rows, weights * self.labels[voters], len(cosines))
-            votes = np.bincount(rows, weights, len(cosines))
-            scores[start : start + _BLOCK_ROWS] = (ayes + _TOLERANCE * mean) / (votes + _TOLERANCE)
-        return scores
+        return per_text(lambda texts: pa.array(_vote(texts, **shared.value)), "double", text)
+
+
+def embed(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
+    """The unit vector of each text, or zeros if it has no words."""
+    return _unit(term_weights(texts) @ projection)
 
 
 def term_weights(texts: pa.Array) -> np.ndarray:
@@ -129,6 +114,29 @@ def term_weights(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / np.maximum(words.counts, 1)[:, None]).astype(np.float32)
 
 
+def _vote(
+    texts: pa.Array,
+    projection: np.ndarray,
+    vectors: np.ndarray,
+    labels: np.ndarray,
+    neighbours: int,
+) -> np.ndarray:
+    """The scores of the texts that a task holds."""
+    scores = np.full(len(texts), 0.5)
+    if not len(labels):
+        return scores
+    embedded, mean = embed(texts, projection), labels.mean()
+    for start in range(0, len(texts), _BLOCK_ROWS):
+        cosines = embedded[start : start + _BLOCK_ROWS] @ vectors.T
+        last = np.partition(cosines, -neighbours, axis=1)[:, [-neighbours]]
+        rows, voters = np.nonzero(cosines > np.maximum(last - _TOLERANCE, 0))
+        weights = cosines[rows, voters]
+        ayes = np.bincount(rows, weights * labels[voters], len(cosines))
+        votes = np.bincount(rows, weights, len(cosines))
+        scores[start : start + _BLOCK_ROWS] = (ayes + _TOLERANCE * mean) / (votes + _TOLERANCE)
+    return scores
+
+
 def _shapes(words: Words) -> np.ndarray:
     classes = np.full(256, len(_BYTE_CLASSES))
     for number, members in enumerate(_BYTE_CLASSES):

@@ -1,8 +1,10 @@
-"""The corpus tests work on few rows, for which few partitions are quicker."""
+"""What holds in all corpus tests."""
 
+import re
 from collections.abc import Iterator
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import SparkSession
 
 from tallywatch.session import session_settings
@@ -10,6 +12,20 @@ from tallywatch.session import session_settings
 
 @pytest.fixture(autouse=True, scope="module")
 def few_partitions(spark: SparkSession) -> Iterator[None]:
+    """The tests work on few rows, for which few partitions are quicker."""
     settings = {"spark.sql.shuffle.partitions": 3, "spark.sql.leafNodeDefaultParallelism": 3}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(autouse=True)
+def self_contained_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Executors may lack the package, so task code must not refer to its other parts."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, code: object) -> bytes:
+        pickled = dumps(serializer, code)
+        assert not re.findall(rb"tallywatch\.(?!llm)[\w.]+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallywatch.llm.quality_classifier import QualityModel
+from tallywatch.llm.quality_classifier import QualityModel, embed
 from tallywatch.llm.toxicity import ToxicityModel
 from tests.building import frame
 from tests.llm.texts import INSULTS, ODD_TEXTS, documents, prose, with_words
@@ -84,7 +84,7 @@ def test_the_blocked_vote_equals_a_plain_one(spark, quality):
     texts = [f"{prose(random, random.randrange(300))} {junk(random, n)}" for n in range(300)]
     texts += ODD_TEXTS[3:]
     expected = []
-    for vector in quality.embed(pa.array(texts)):
+    for vector in embed(pa.array(texts), quality.projection):
         pairs = sorted(zip(quality.vectors @ vector, quality.labels), reverse=True)
         voters = [pair for pair in pairs if pair[0] > pairs[quality.neighbours - 1][0] - 1e-9]
         expected.append(sum(c * y for c, y in voters) / sum(c for c, _ in voters))
