@@ -3,8 +3,8 @@
 A word is a match of the split pattern. Texts are cut into words a block at a time, and a block
 keeps each of its distinct words once, with the slot of the word at every position. The words of
 all blocks are shuffled together and encoded, their ids are joined back to the blocks, and each
-block lays them out by position again. The positions, which are the bulk of the data, stay in a
-bucketed table and are never shuffled.
+block lays them out by position again. The positions, which are the bulk of the data, and the
+encoded words stay in bucketed tables and are never shuffled.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.words import as_lists, bounds_of, bytes_of, text_slices
 from tallywatch.sources.buckets import materialize_bucketed
-from tallywatch.sources.scratch import freeing_shuffles, materialize
+from tallywatch.sources.scratch import freeing_shuffles
 
 # The split pattern that the common byte-level vocabularies of about 50,000 ranks were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -114,7 +114,8 @@ def encode(
     words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
     distinct = words.groupBy("word").agg(F.floor(8 * F.log2(F.count("*"))).alias("spread"))
     with freeing_shuffles(spark):
-        lexicon = materialize(distinct.withColumn("ids", _word_ids(spark, vocabulary)))
+        encoded = distinct.withColumn("ids", _word_ids(spark, vocabulary))
+        lexicon = materialize_bucketed(encoded, "word")
 
     is_common = _is_common(lexicon, broadcast_words)
     common = lexicon.where(is_common).select("word", "ids")
