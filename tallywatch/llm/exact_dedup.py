@@ -70,11 +70,16 @@ class DigestIndex:
         ).repartition(self._files.buckets, "digest")
         self._files.append(self.unseen(groups))
 
-        keepers = materialize(groups.drop("keep_id").join(self.entries().hint("merge"), "digest"))
-        return spread_join(digests, keepers, "digest").select(
+        # Most texts are new and occur once. Only the others have to be looked up.
+        entered = groups.withColumnRenamed("keep_id", "first_id").join(
+            self.entries().hint("merge"), "digest"
+        )
+        repeated = materialize(entered.where("group_size > 1 OR NOT first_id <=> keep_id"))
+        keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))
+        return spread_join(digests, repeated, "digest", "left").select(
             "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            keep_id.alias("keep_id"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+            F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
