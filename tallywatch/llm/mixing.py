@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm.corpus import whole_row
 from tallywatch.llm.words import WORD
-from tallywatch.operators.skew import spread_join
+from tallywatch.operators.skew import HotKeys, spread_join
 from tallywatch.sources.scratch import materialize, materialize_counted
 
 # The weight of each source by name, or a cycle of weights for the sources in order, null last.
@@ -84,7 +84,8 @@ class Mix:
 
     def allotments(self) -> DataFrame:
         """Per input row: its `size`, its source's size and `target`, and the words `taken`."""
-        return spread_join(self.sizes, self.plan, _DOCUMENT_KEY).select(
+        repeated_rows = HotKeys.of(self.sizes, _DOCUMENT_KEY)
+        return repeated_rows.join(self.sizes, self.plan).select(
             "doc_id",
             "size",
             "source_size",
