@@ -28,6 +28,7 @@ _EMPTY_OBJECT = rf"\A{_BLANKS}\{{{_BLANKS}\}}{_BLANKS}\z"
 _FINAL_BRACE = rf"\}}{_BLANKS}\z"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _NEXT_NUMBER = r'\G((?:[^"\dNI-]++|"(?:[^"\\]++|\\.)*+")*+)(NaN|-?Infinity|-?\d[\d.eE+-]*+)'
+_MARKED_NUMBER = rf'"?{_BARE}([^"]*+)"?'
 _LOOSE_INFINITY = r"INF|\+Inf"
 
 # What Spark may have made of a number in a text field, or of a nested value with numbers in it.
@@ -46,39 +47,56 @@ def encode_record(schema: T.StructType) -> Column:
     return F.when(has_word, F.regexp_replace(text, quoted_word, "$1$2")).otherwise(text)
 
 
-def parse_record(value: ColumnOrName, schema: T.StructType) -> Column:
-    """A first reading of a message, to be passed on to `checked_record`."""
+def sealed_text(value: ColumnOrName) -> Column:
+    """The text of a message's bytes, with an end mark added as a field before its final brace.
+
+    A parser meets the mark only if that brace closes the outermost object, so finding it proves
+    that the message is one object and nothing more. The usual message needs no pattern matching.
+    """
+    text, mark = as_column(value).cast("string"), f'"{_END}":true}}'
+    unclosed = F.substring(value, 1, F.octet_length(value) - 1).cast("string")
+    is_loose = F.regexp_replace(text, _STRING_TOKEN, "").rlike(_LOOSE_INFINITY)
+    return (
+        F.when(~F.is_valid_utf8(text), None)
+        .when((text.contains("INF") | text.contains("+Inf")) & is_loose, None)
+        .when(text.startswith('{"') & text.endswith("}"), F.concat(unclosed, F.lit(f",{mark}")))
+        .when(text.rlike(_EMPTY_OBJECT), f"{{{mark}")
+        .otherwise(F.regexp_replace(text, _FINAL_BRACE, f",{mark}"))
+    )
+
+
+def parse_record(sealed: Column, schema: T.StructType) -> Column:
+    """A first reading of a message's `sealed_text`, to be passed on to `checked_record`."""
     extras = schema_of(**{_END: FLAG, _FAULT: TEXT})
-    return F.from_json(_sealed(value), T.StructType([*schema, *extras]), _STRICT)
+    return F.from_json(sealed, T.StructType([*schema, *extras]), _STRICT)
 
 
-def checked_record(value: ColumnOrName, parsed: Column, schema: T.StructType) -> Column:
+def checked_record(sealed: Column, parsed: Column, schema: T.StructType) -> Column:
     """The record in a message as a struct; null unless the message is one complete JSON object.
 
     A wrongly typed field is null and leaves the others alone. A number in a text field keeps its
-    spelling. Only messages with a fault or with such an odd value are parsed again.
+    spelling. Only messages with a fault or with such an odd value are read again, with each bare
+    number as a marked string: that keeps its spelling, and tells NaN from "NaN". Both inputs are
+    used many times, so they should be plain columns.
     """
-    text = _sealed(value)
-    numbers = columns_of_type(schema, NUMBER)
-    doubtful = parsed[_FAULT].isNotNull() | any_of(_is_non_finite(parsed[name]) for name in numbers)
-    respelled = {name: parsed[name].rlike(_RESPELLED) for name in columns_of_type(schema, TEXT)}
-    doubtful |= holds(any_of(respelled.values()))
-    is_object = F.from_json(text, schema_of(**{_END: FLAG}), _STRICT)[_END]
-
-    quoted = {name: _is_non_finite(parsed[name]) & _is_string(text, name) for name in numbers}
+    texts, numbers = columns_of_type(schema, TEXT), columns_of_type(schema, NUMBER)
     fields = {name: parsed[name] for name in (*schema.names, _END, _FAULT)}
-    fields |= {name: F.when(~is_quoted, parsed[name]) for name, is_quoted in quoted.items()}
-    fields[_FAULT] = F.coalesce(parsed[_FAULT], F.when(any_of(quoted.values()), "quoted number"))
+    is_word = {name: _is_non_finite(fields[name]) for name in numbers}
+    is_respelled = holds(any_of(fields[name].rlike(_RESPELLED) for name in texts))
+    is_doubtful = any_of([fields[_FAULT].isNotNull(), *is_word.values(), is_respelled])
 
-    def with_spellings(spelled: Column) -> Column:
-        unmarked = rf'"?{_BARE}([^"]*+)"?'
-        texts = {name: F.regexp_replace(spelled[name], unmarked, "$1") for name in respelled}
-        return F.struct(*named(fields | texts))
+    def corrected(spelled: Column) -> Column:
+        quoted = {name: is_word[name] & ~spelled[name].startswith(_BARE) for name in numbers}
+        changes = {name: F.regexp_replace(spelled[name], _MARKED_NUMBER, "$1") for name in texts}
+        changes |= {name: F.when(~quoted[name], fields[name]) for name in numbers}
+        fault = F.coalesce(fields[_FAULT], F.when(any_of(quoted.values()), "quoted number"))
+        return F.struct(*named(fields | changes | {_FAULT: fault}))
 
-    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_BARE}$2"')
-    spelled = F.from_json(marked, schema_of(**dict.fromkeys([*respelled, _END], TEXT)), _STRICT)
-    careful = F.transform(F.array(spelled), with_spellings)[0]
-    return F.when(parsed[_END] & ~doubtful, parsed).when(is_object, careful)
+    is_object = F.from_json(sealed, schema_of(**{_END: FLAG}), _STRICT)[_END]
+    marked = F.regexp_replace(sealed, _NEXT_NUMBER, f'$1"{_BARE}$2"')
+    as_texts = schema_of(**dict.fromkeys([*texts, *numbers, _END], TEXT))
+    careful = F.transform(F.array(F.from_json(marked, as_texts, _STRICT)), corrected)[0]
+    return F.when(fields[_END] & ~is_doubtful, parsed).when(is_object, careful)
 
 
 def has_wrong_type(record: Column) -> Column:
@@ -88,7 +106,7 @@ def has_wrong_type(record: Column) -> Column:
 
 def parse_fields(value: ColumnOrName) -> Column:
     """A first reading of a message without a schema, to be passed on to `field_entries`."""
-    return F.from_json(_with_marked_strings(_sealed(value)), T.MapType(TEXT, TEXT), _STRICT)
+    return F.from_json(_with_marked_strings(sealed_text(value)), T.MapType(TEXT, TEXT), _STRICT)
 
 
 def field_entries(parsed: Column) -> Column:
@@ -116,35 +134,11 @@ def describe_field(entry: Column) -> list[Column]:
     ]
 
 
-def _sealed(value: ColumnOrName) -> Column:
-    """The text of a message's bytes, with an end mark added as a field before its final brace.
-
-    A parser meets the mark only if that brace closes the outermost object, so finding it proves
-    that the message is one object and nothing more. The usual message needs no pattern matching.
-    """
-    text, mark = as_column(value).cast("string"), f'"{_END}":true}}'
-    unclosed = F.substring(value, 1, F.octet_length(value) - 1).cast("string")
-    is_loose = F.regexp_replace(text, _STRING_TOKEN, "").rlike(_LOOSE_INFINITY)
-    return (
-        F.when(~F.is_valid_utf8(text), None)
-        .when((text.contains("INF") | text.contains("+Inf")) & is_loose, None)
-        .when(text.startswith('{"') & text.endswith("}"), F.concat(unclosed, F.lit(f",{mark}")))
-        .when(text.rlike(_EMPTY_OBJECT), f"{{{mark}")
-        .otherwise(F.regexp_replace(text, _FINAL_BRACE, f",{mark}"))
-    )
-
-
 def _with_marked_strings(text: Column) -> Column:
     """Put an "s" in front of every string, so that "1" and 1 still differ when read as text."""
     return F.regexp_replace(text, _STRING_TOKEN, '"s$1')
 
 
-def _is_string(text: Column, name: str) -> Column:
-    marked = f"s{name}"
-    value = F.from_json(_with_marked_strings(text), schema_of(**{marked: TEXT}), _STRICT)[marked]
-    return holds(value.startswith("s"))
-
-
 def _is_non_finite(number: ColumnOrName) -> Column:
     """Whether the number is infinite or NaN, which Spark orders above infinity."""
     return holds(F.abs(number) >= math.inf)

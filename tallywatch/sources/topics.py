@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallywatch.functions.json_records import checked_record, parse_record
+from tallywatch.functions.json_records import checked_record, parse_record, sealed_text
 from tallywatch.functions.times import from_instant, time_literal
 from tallywatch.operators.records import computed_once, last_per_key
 from tallywatch.schemas import ARRIVAL_ORDER, MESSAGES, Entity
@@ -169,15 +169,17 @@ def decode(messages: DataFrame, **expected: tuple[str, T.StructType]) -> DataFra
 
     It holds the message's record as a struct: null on other topics and for unreadable messages.
     """
+    sealed = F.col("_sealed")
     parsed = {
-        f"_{name}": F.when(F.col("topic") == topic, parse_record("value", schema))
+        f"_{name}": F.when(F.col("topic") == topic, parse_record(sealed, schema))
         for name, (topic, schema) in expected.items()
     }
     checked = {
-        name: F.when(F.col("topic") == topic, checked_record("value", F.col(f"_{name}"), schema))
+        name: F.when(F.col("topic") == topic, checked_record(sealed, F.col(f"_{name}"), schema))
         for name, (topic, schema) in expected.items()
     }
-    return computed_once(messages.withColumns(parsed), **checked).drop(*parsed)
+    readings = messages.withColumn("_sealed", sealed_text("value")).withColumns(parsed)
+    return computed_once(readings, **checked).drop("_sealed", *parsed)
 
 
 def records_of(messages: DataFrame, entity: Entity, topics: Topics, *fields: str) -> DataFrame:

@@ -70,6 +70,19 @@ def test_bare_nan_is_a_number_whatever_the_spacing(spark):
     assert math.isnan(decoded(spark, [value], "amount")[0][0])
 
 
+def test_a_quoted_word_is_no_number_beside_bare_ones(spark):
+    value = b'{"amount": "Infinity", "opening_balance": -Infinity, "closing_balance": 1E400}'
+    found = decoded(spark, [value], "amount", "opening_balance", "closing_balance")
+    assert found == [(None, -math.inf, math.inf)]
+
+
+def test_all_topics_share_one_check_of_the_bytes(spark, tmp_path):
+    as_messages(spark, [{}]).write.parquet(f"{tmp_path}/messages")
+    entities = decode_entities(spark.read.parquet(f"{tmp_path}/messages"), Topics())
+    plan = entities._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("isValid") == 1
+
+
 def test_each_fault_has_its_reason(spark):
     cases = [
         (None, "empty"),
