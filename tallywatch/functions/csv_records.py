@@ -26,31 +26,34 @@ _NUMBER = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 def line_kind(line: ColumnOrName, schema: T.StructType) -> Column:
     """One of "record", "header", "blank", "open_quote" and "wrong_field_count"."""
     line = as_column(line)
-    is_header = F.replace(line, F.lit('"')) == ",".join(schema.names)
-    whole_line = F.when(is_header, "header").otherwise("record")
+    whole_line = F.when(_is_header(line, schema), "header").otherwise("record")
     return (
-        F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}+\z"), whole_line)
+        F.when(_has_fields(line, _FIELD, len(schema)), whole_line)
         .when(line.isNull() | ~has_text(line), "blank")
         .when(line.rlike(_OPEN_QUOTE), "open_quote")
         .otherwise("wrong_field_count")
     )
 
 
-def split_line(record: ColumnOrName, schema: T.StructType) -> Column:
-    """A record's fields as a struct of texts without their quoting; an empty field is null.
+def split_line(line: ColumnOrName, schema: T.StructType) -> Column:
+    """A record's fields as a struct of texts without their quoting; null for any other line.
 
-    A field that has quotes but does not stand in them, as in `Joe "Big" Diner`, stays as it is.
-    Spark's parser has its own ideas about those, so they are put in quotes for it.
+    An empty field is null. One that has quotes but does not stand in them, as in `Joe "Big"
+    Diner`, stays as it is. Spark's parser has its own ideas about those, so they are put in quotes
+    for it. The usual line is matched against just one pattern.
     """
-    record = as_column(record)
+    line = as_column(line)
 
     def tidied(field: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(field.rlike(rf"\A{_TIDY_FIELD}\z"), field).otherwise(quoted)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    is_tidy = record.rlike(rf"\A{_TIDY_FIELD}(?:,{_TIDY_FIELD})*+\z")
-    tidy = F.when(is_tidy, record).otherwise(F.array_join(F.transform(fields, tidied), ","))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    tidy = (
+        F.when(_is_header(line, schema), None)
+        .when(_has_fields(line, _TIDY_FIELD, len(schema)), line)
+        .when(_has_fields(line, _FIELD, len(schema)), F.concat_ws(",", F.transform(fields, tidied)))
+    )
     return F.from_csv(tidy, schema_of(**dict.fromkeys(schema.names, TEXT)).toDDL(), CSV_QUOTING)
 
 
@@ -65,3 +68,11 @@ def typed_fields(fields: Column, schema: T.StructType) -> list[Column]:
             value = F.when(F.lower(value).isin("true", "false"), value.try_cast(FLAG))
         columns.append(value.alias(field.name))
     return columns
+
+
+def _is_header(line: Column, schema: T.StructType) -> Column:
+    return F.replace(line, F.lit('"')) == ",".join(schema.names)
+
+
+def _has_fields(line: Column, field: str, count: int) -> Column:
+    return line.rlike(rf"\A{field}(?:,{field}){{{count - 1}}}+\z")
