@@ -66,7 +66,8 @@ def write_warc(
 
     The payload is the html in UTF-8. Of equal payloads with at least `min_revisit_bytes`, that
     with the smallest id is a response and the others are revisits that refer to it. Smaller ones
-    are all responses. `captured_at` is a time in UTC without a zone; null stands for 1970.
+    are all responses. `captured_at` is a time in UTC without a zone; null stands for 1970. A file
+    has at most `file_records` records, which bounds what a reader holds at a time.
 
     Null html is an empty payload, and a null or empty URL is written as "about:blank". Spaces and
     control characters in a URL are percent-encoded. A repeated row is written again as the same
@@ -89,7 +90,8 @@ def write_warc(
     members = spread_join(captures, originals, "content_key", "left").mapInArrow(
         _gzip_members, "member binary"
     )
-    members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write
+    writer.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep="\0")
     Location(pages.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
 

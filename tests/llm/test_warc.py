@@ -68,6 +68,13 @@ def test_small_payloads_may_be_stored_again(spark, tmp_path):
     assert rows_of(found, "page_id", "refers_to") == [(0, None), (1, None), (2, None), (3, 2)]
 
 
+def test_a_task_starts_a_new_file_when_one_is_full(spark, tmp_path):
+    rows = [(n, f"http://a.test/{n}", f"page {n}") for n in range(100)]
+    found = archive(spark, tmp_path / "warc", rows, file_records=4)
+    assert_same_rows(rows_of(found, "page_id", "url"), [row[:2] for row in rows])
+    assert max(rows_of(found.groupBy("file").count(), "count")) == (4,)
+
+
 def test_a_plain_archive_from_elsewhere_is_read_and_a_damaged_one_refused(spark, tmp_path):
     def record(kind, block):
         head = f"WARC/1.0\r\nwarc-type: {kind}\r\nContent-Length: {len(block)}"
