@@ -76,9 +76,8 @@ class Mix:
             F.count("*").alias("documents"),
             F.avg("quality").alias("mean_quality"),
         )
-        sources, counts = materialize_counted(
-            sources.withColumn("weight", _source_weight(weights)), size=F.sum("source_size")
-        )
+        weighted = _with_weights(sources, weights)
+        sources, counts = materialize_counted(weighted, size=F.sum("source_size"))
         targets = capped_targets(sources, share * (counts["size"] or 0), max_epochs)
         return cls(docs, sizes, materialize(_copies(sizes, targets, seed)))
 
@@ -162,14 +161,27 @@ def _document_key() -> list[Column]:
     return [F.struct("source").alias("pool"), F.xxhash64("doc_id", "text").alias("fingerprint")]
 
 
-def _source_weight(weights: Weights) -> Column:
-    """The weight in a table of one row per source. A source that a mapping lacks weighs 0."""
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    """A table of one row per source, with its `weight`. One that a mapping lacks weighs 0."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError("A mix needs weights, and none may be negative")
     source = F.col("pool.source")
     if isinstance(weights, Mapping):
         named = [F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items()]
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(value) for value in values])[place % len(values)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    in_turn = F.lit([float(value) for value in values])[F.col("place") % len(values)]
+    return _numbered(sources, source.asc_nulls_last()).withColumn("weight", in_turn).drop("place")
+
+
+def _numbered(rows: DataFrame, order: Column) -> DataFrame:
+    """The rows with their `place` in the order, from 0.
+
+    Sources may be as many as web sites, so each task numbers one range of them. Only the sizes of
+    the ranges, one per shuffle partition, meet in one task and are broadcast.
+    """
+    ranged = materialize(rows.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    ranges = ranged.groupBy("range").agg(F.count("*").alias("size"))
+    offsets = ranges.select("range", _size_before(Window.orderBy("range")).alias("offset"))
+    place = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranged.join(F.broadcast(offsets), "range").select(*rows.columns, place.alias("place"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatch.llm.mixing import Mix, capped_targets
+from tallywatch.session import session_settings
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
@@ -49,6 +50,14 @@ def test_whole_epochs_come_first_and_each_source_ends_near_its_target(spark):
     assert_same_rows(rows_of(Mix.of(docs.repartition(5), (5, 2, 1)).allotments()), found)
 
 
+def test_the_cycle_of_weights_runs_on_from_one_range_of_sources_to_the_next(spark):
+    sources = [*sorted(f"{initial}{n}" for initial in "Zaé\uffee🙂" for n in range(40)), None]
+    docs = documents(spark, [(n, "one two", source) for n, source in enumerate(sources)][::-1])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        targets = dict(rows_of(Mix.of(docs, (5, 2, 1)).allotments(), "source", "target"))
+    assert [targets[source] for source in sources] == pytest.approx([3.75, 1.5, 0.75] * 67)
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     rows = [(n, "same size", "wanted") for n in range(6000)] + [(-1, "other", "unlisted")]
     quality = F.lit([1.0, 4.0, None, float("nan"), 0.0, -1.0])[F.pmod("doc_id", F.lit(6))]
