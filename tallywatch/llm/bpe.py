@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.words import as_lists, bounds_of, bytes_of, text_slices
+from tallywatch.llm.words import as_lists, bounds_of, bytes_of, release_memory, text_slices
 from tallywatch.sources.buckets import materialize_bucketed
 from tallywatch.sources.scratch import freeing_shuffles
 
@@ -99,11 +99,15 @@ def encode(
     vocabulary: Vocabulary,
     block_bytes: int = BLOCK_BYTES,
     broadcast_words: int = BROADCAST_WORDS,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """`doc_id` and the token `ids` of its whole `text`, for each row. There are no special tokens.
 
     A null or empty text has no ids. Every row comes back once, also a repeated one or one without
     an id, and other columns are ignored. The two sizes change only how the work is dealt out.
+
+    `with_decoded` adds what `decode` makes of the ids, in the worker that has just laid them out.
+    Calling `decode` on the unstored result takes a second Python worker for each task.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -123,11 +127,18 @@ def encode(
     rare = words.join(F.broadcast(common.select("word")), "word", "anti")
     rare_ids = rare.join(lexicon.where(~is_common), "word").select("block", "slot", "ids")
 
+    tokens = spark.sparkContext.broadcast(vocabulary.token_table()) if with_decoded else None
+
     def reassemble(block: pa.Table, joined: pa.Table) -> pa.Table:
-        return _reassemble(block, joined, common_ids.value)
+        rows = _reassemble(block, joined, common_ids.value)
+        if with_decoded:
+            rows = rows.append_column("decoded", _decoded(rows["ids"].chunk(0), tokens.value))
+        release_memory()
+        return rows
 
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if with_decoded else "")
     by_block = blocks.groupBy("block").cogroup(rare_ids.toDF(*rare_ids.columns).groupBy("block"))
-    return by_block.applyInArrow(reassemble, "doc_id long, ids array<int>")
+    return by_block.applyInArrow(reassemble, schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -139,20 +150,27 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_table())
 
-    def joined(lists: pa.Array) -> pa.Array:
-        table = shared.value
-        tokens = table["token"].chunk(0).take(pc.index_in(lists.flatten(), table["id"]))
-        data, bounds = bytes_of(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
-        cuts = bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-        return _between(data, cuts).cast(pa.binary())
-
     def decoded(lists: pa.Array) -> pa.Array:
-        starts = range(0, len(lists), _ROWS_AT_A_TIME)
-        return pa.concat_arrays([joined(lists[it : it + _ROWS_AT_A_TIME]) for it in starts])
+        texts = _decoded(lists, shared.value)
+        release_memory()
+        return texts
 
     return encoded.withColumn("decoded", F.arrow_udf(decoded, "binary")("ids"))
 
 
+def _decoded(lists: pa.Array, table: pa.Table) -> pa.Array:
+    """The bytes of each list of ids, by a join with the token table, a few rows at a time."""
+
+    def joined(some: pa.Array) -> pa.Array:
+        tokens = table["token"].chunk(0).take(pc.index_in(some.flatten(), table["id"]))
+        data, bounds = bytes_of(tokens.fill_null("\N{REPLACEMENT CHARACTER}".encode()))
+        cuts = bounds[bounds_of(some.value_lengths().fill_null(0).to_numpy())]
+        return _between(data, cuts).cast(pa.binary())
+
+    starts = range(0, len(lists), _ROWS_AT_A_TIME)
+    return pa.concat_arrays([joined(lists[it : it + _ROWS_AT_A_TIME]) for it in starts])
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, size: int) -> Iterator[pa.RecordBatch]:
     splitter = regex.compile(pattern)
     for batch in batches:
@@ -161,6 +179,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, size: int) -> Itera
             lists = {"doc_ids": batch["doc_id"][part], "word_counts": counts, "words": words}
             row = {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
             yield pa.record_batch(row | {"slots": [_packed(slots)]})
+            release_memory()
 
 
 def _split(texts: pa.Array, splitter: regex.Pattern) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.llm.bpe import Vocabulary, decode, encode
+from tallywatch.llm.bpe import Vocabulary, encode
 from tallywatch.llm.capture_index import capture_histories
 from tallywatch.llm.corpus import in_fold, read_corpus_table
 from tallywatch.llm.exact_dedup import DigestIndex
@@ -106,9 +106,8 @@ def quality_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Encode and decode every document, and report its token count and a digest of each form."""
-    vocabulary = Vocabulary.load(RANKS_FILE)
-    encoded = encode(read_corpus_table(spark, inputs, "documents"), vocabulary)
-    return decode(encoded, vocabulary).select(
+    docs = read_corpus_table(spark, inputs, "documents")
+    return encode(docs, Vocabulary.load(RANKS_FILE), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

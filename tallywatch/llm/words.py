@@ -53,14 +53,18 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
 
     def in_slices(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
-        # Workers are reused, and would otherwise hold the most that any earlier task needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
         return results
 
     return F.arrow_udf(in_slices, result_type)(text.cast("string"))
 
 
+def release_memory() -> None:
+    """Give freed memory back. A reused worker would else hold the most that any task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def split_words(texts: pa.Array) -> Words:
     """The matches of `WORD` in each text. A null text has none."""
     pieces = pc.ascii_split_whitespace(texts.fill_null(""))

@@ -56,3 +56,12 @@ def test_missing_and_unknown_ids_decode_to_defined_bytes(spark):
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every single byte"):
         Vocabulary({b"a": 0})
+
+
+def test_ids_can_be_decoded_as_they_are_laid_out(spark):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one")]
+    vocabulary = Vocabulary.load(RANKS_FILE)
+    found = encode(documents(spark, rows), vocabulary, block_bytes=16, with_decoded=True)
+    texts = [(doc_id, text or "") for doc_id, text in rows]
+    expected = [(doc_id, ENCODING.encode_ordinary(text), text.encode()) for doc_id, text in texts]
+    assert_same_rows(rows_of(found), expected)
