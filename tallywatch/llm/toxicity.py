@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.llm.corpus import labelled_sample, usable_labels
@@ -38,6 +38,10 @@ _PADDING_CODES = 4
 _TRAINING_WORDS = 64
 _MIN_SAMPLES = 8
 
+# A trained dictionary starts with coding tables, which end in these three repeat offsets. They are
+# not words, and as content they would match the end of a window and its padding by chance.
+_HEADER_END = np.array([1, 4, 8], "<u4").tobytes()
+
 _EVIDENCE = "struct<saved_bytes: long, size_class: long>"
 
 
@@ -45,16 +49,16 @@ _EVIDENCE = "struct<saved_bytes: long, size_class: long>"
 class Training:
     """How a model is made.
 
-    The dictionaries learn from at most `max_examples` labelled documents and have at most
-    `dictionary_bytes` each. A toxic example contributes its `telling_words` most significant
-    words. These must be `min_lift` times as common in toxic examples as in ordinary ones, by a
-    margin that chance gives less often than `significance`. Texts are judged in windows of
-    `window_words`, by the `telling_words` windows in which the toxic dictionary saves most.
+    The dictionaries learn from at most `max_examples` labelled documents and are trained to
+    `dictionary_bytes` each. The toxic one grows beyond that as needed to hold every word that is
+    `min_lift` times as common in toxic examples as in ordinary ones, by a margin that chance gives
+    less often than `significance`. Texts are judged in windows of `window_words`, by the
+    `telling_windows` in which the toxic dictionary saves most.
     """
 
     max_examples: int = 20_000
     dictionary_bytes: int = 32 * 1024
-    telling_words: int = 2
+    telling_windows: int = 2
     min_lift: float = 20.0
     significance: float = 1e-3
     window_words: int = 16
@@ -87,7 +91,7 @@ class Dictionaries:
         savings, counts = self.window_savings(texts)
         owners = owners_of(counts)
         falling = np.maximum(savings[np.lexsort([-savings, owners])], 0)
-        is_telling = places_in(counts) < self.training.telling_words
+        is_telling = places_in(counts) < self.training.telling_windows
         saved = np.bincount(owners, falling * is_telling, len(texts))
         fields = [saved.astype(np.int64), np.frexp(np.maximum(counts, 1))[1].astype(np.int64)]
         return pa.StructArray.from_arrays(fields, ["saved_bytes", "size_class"])
@@ -160,14 +164,12 @@ def _contents(sample: DataFrame, training: Training) -> tuple[bytes, bytes]:
     toxic_words = {code for passage in telling for code in passage.tolist()}
     plain = [passage for passage in plain if toxic_words.isdisjoint(passage.tolist())]
     ordinary = _trained(plain, training.dictionary_bytes)
-    return _trained(telling, training.dictionary_bytes) + ordinary, ordinary
+    toxic = _trained(telling, training.dictionary_bytes, keep_all=True)
+    return toxic + ordinary, ordinary
 
 
 def _telling_words(examples: DataFrame, toxic_share: float, training: Training) -> DataFrame:
-    """For each toxic example, the codes of the few words that best explain its label.
-
-    Taking only the best keeps out the rare words that merely happen to stand beside them.
-    """
+    """For each toxic example, the codes of all its words with enough lift and significance."""
     words = examples.select("doc_id", "label", F.explode(F.array_distinct("codes")).alias("code"))
     toxic, ordinary = F.col("toxic"), F.col("examples") - F.col("toxic")
 
@@ -181,11 +183,8 @@ def _telling_words(examples: DataFrame, toxic_share: float, training: Training)
         .withColumn("surprise", excess(toxic, toxic_share) + excess(ordinary, 1 - toxic_share))
         .where(F.col("surprise") >= -log(training.significance))
     )
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("surprise"), "code")
     return (
         spread_join(words.where("label = 1"), suspects, "code")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= training.telling_words)
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list("code")))
         .drop("doc_id")
@@ -193,35 +192,40 @@ def _telling_words(examples: DataFrame, toxic_share: float, training: Training)
 
 
 def _passages(rows: DataFrame) -> list[np.ndarray]:
-    """A column of a few codes for some of the examples, brought home for training."""
+    """A column of codes for some of the examples, brought home for training."""
     return [codes.values.to_numpy().astype("<i8") for codes in rows.toArrow().column(0)]
 
 
-def _trained(passages: list[np.ndarray], size: int) -> bytes:
+def _trained(passages: list[np.ndarray], size: int, keep_all: bool = False) -> bytes:
     """The content of a dictionary for the passages.
 
     Zstandard's trainer picks the stretches that cover the different passages best. It needs a few
-    of them, and passes over some rare words; these fill any room that it leaves.
+    of them, and passes over some rare words; these fill any room that it leaves. With `keep_all`
+    they are all added, whatever the size.
     """
     distinct = {passage.tobytes() for passage in passages} - {b""}
     samples, content = sorted(distinct, key=xxhash.xxh3_128_digest), b""
     if len(samples) >= _MIN_SAMPLES:
         search = {"k": 4 * _CODE_BYTES, "d": _CODE_BYTES, "f": 22, "split_point": 1.0}
-        content = zstandard.train_dictionary(size, samples, **search).as_bytes()
+        trained = zstandard.train_dictionary(size, samples, **search).as_bytes()
+        content = trained.split(_HEADER_END, 1)[1]
     held = np.frombuffer(content[len(content) % _CODE_BYTES :], "<i8")
     missing = np.setdiff1d(np.frombuffer(b"".join(samples), "<i8"), held)
-    return missing[: (size - len(content)) // _CODE_BYTES].tobytes() + content
+    room = len(missing) if keep_all else (size - len(content)) // _CODE_BYTES
+    return missing[:room].tobytes() + content
 
 
 def _compressed_lengths(windows: np.ndarray, content: bytes) -> np.ndarray:
     """The size of each row when it is compressed on its own with the dictionary."""
     if not len(windows):
         return np.zeros(0, np.int64)
+    # The search tables grow with the dictionary, or its first words would be out of their reach.
+    reach = len(content).bit_length() + 1
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
-        window_log=20,
-        hash_log=17,
-        chain_log=17,
+        window_log=max(20, reach),
+        hash_log=max(17, reach),
+        chain_log=max(17, reach),
         search_log=4,
         min_match=6,
     )

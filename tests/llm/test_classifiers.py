@@ -72,6 +72,29 @@ def test_only_the_window_with_the_insult_compresses_better(toxicity):
     assert list(counts) == [0, 4] and list(savings >= 3) == [False, False, True, False]
 
 
+def test_an_insult_that_always_stood_beside_stronger_ones_is_found_alone(spark):
+    random, labels = Random(15), [int(n % 6 == 0) for n in range(600)]
+    stronger, weaker = INSULTS[:2], INSULTS[2]
+    texts = [
+        with_words(random, prose(random, 80), stronger * label + [weaker] * (n % 24 == 0))
+        for n, label in enumerate(labels)
+    ]
+    model = fitted(spark, ToxicityModel, texts, labels)
+    clean = [prose(random, 80) for _ in range(20)]
+    assert scores(spark, model, [f"{weaker} {text} {weaker}" for text in clean]).min() >= 0.7
+    assert scores(spark, model, clean).max() < 0.3
+
+
+def test_the_toxic_dictionary_has_room_for_every_significant_word(spark):
+    # The insults are made up for the test. Their codes are several times `dictionary_bytes`.
+    random, insults = Random(16), [f"zorp{n}" for n in range(30_000)]
+    toxic = [" ".join([prose(random, 9), *insults[n % 20 :: 20]]) for n in range(100)]
+    clean = [prose(random, 80) for _ in range(500)]
+    model = fitted(spark, ToxicityModel, toxic + clean, [1] * len(toxic) + [0] * len(clean))
+    savings, _ = model.dictionaries.window_savings(pa.array(insults))
+    assert savings.min() > 0
+
+
 def test_junk_of_every_kind_is_told_from_prose(spark, quality):
     random = Random(12)
     assert len(quality.labels) <= 500
