@@ -3,8 +3,9 @@
 Everything here runs in the JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -13,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatch.functions import named
 from tallywatch.operators.skew import spread_join
 from tallywatch.sources.buckets import shuffle_width
 from tallywatch.sources.scratch import materialize, materialize_counted
@@ -22,6 +24,8 @@ ALLOW, BLOCK = "allow", "block"
 # The host, the path and the query after the first "://".
 _URL = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 
+_RULE = ("tokens", "support", "confidence")
+
 
 class ListedRule(NamedTuple):
     """A verdict on a host and all its subdomains, for the paths that start with `path`."""
@@ -40,15 +44,15 @@ class Mining:
     """What makes a combination of tokens a blocking rule.
 
     It occurs in `min_support` of the blocked URLs and in at least `min_urls` of them, and
-    `min_confidence` of all labelled URLs with it are blocked. The number of combinations doubles
-    with each token, so an example proposes those of its `max_tokens` most telling tokens. Support
-    and confidence are then counted on all tokens of all examples.
+    `min_confidence` of all labelled URLs with it are blocked. FP-growth lists every frequent
+    combination, and their number doubles with each token. URLs with more than `growth_tokens` to
+    combine are therefore searched level by level. That setting has no effect on the rules.
     """
 
     min_support: float = 0.02
     min_urls: int = 10
     min_confidence: float = 0.95
-    max_tokens: int = 8
+    growth_tokens: int = 8
 
 
 def url_host(url: Column) -> Column:
@@ -103,6 +107,9 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     FP-growth finds the combinations that are frequent among blocked URLs. Those that are not
     confident enough are pruned, and so is any rule that contains a shorter one. A URL counts once
     per verdict, and rows with a null are ignored. Without blocked examples there are no rules.
+
+    No rule is lost by narrowing the search: a token that is a rule by itself is in no longer one,
+    and of twins, which are tokens that occur in just the same URLs, one stands for all.
     """
     usable = examples.where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     baskets, counts = materialize_counted(
@@ -114,42 +121,56 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     )
     blocked = counts["blocked"] or 0
     min_urls = max(mining.min_urls, ceil(mining.min_support * blocked), 1)
-    figures = [
-        F.sum("blocked").alias("support"),
-        (F.sum("blocked") / F.sum("urls")).alias("confidence"),
-    ]
     postings = baskets.withColumn("token", F.explode("present"))
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "present")) for seed in (1, 2)))
+    is_confident = F.col("confidence") >= mining.min_confidence
     frequent, found = materialize_counted(
-        postings.groupBy("token").agg(*figures).where(F.col("support") >= min_urls)
+        postings.groupBy("token")
+        .agg(*_figures(), fingerprint.alias("fingerprint"))
+        .where(F.col("support") >= min_urls),
+        undecided=F.count_if(~is_confident),
     )
-    if not found["rows"]:
-        return frequent.select(F.array("token").alias("tokens"), "support", "confidence")
-
-    telling = F.array_sort(F.collect_list(F.struct(-F.col("confidence"), "token")))["token"]
-    proposals = materialize(
-        spread_join(postings.where("blocked > 0"), frequent, "token")
-        .groupBy("present")
-        .agg(F.slice(telling, 1, mining.max_tokens).alias("items"))
+    singles = frequent.where(is_confident).withColumn("tokens", F.array("token")).select(*_RULE)
+    if found["undecided"] < 2:
+        return singles
+
+    undecided = materialize(
+        frequent.where(~is_confident)
+        .groupBy("fingerprint", "support", "allowed")
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("twins"))
     )
-    blocked_urls = usable.where(F.col("verdict") == BLOCK).select("url").distinct()
-    transactions, counts = materialize_counted(
-        spread_join(_with_tokens(blocked_urls), proposals, "present").select("items")
+    is_long = F.size("items") > mining.growth_tokens
+    narrowed, sizes = materialize_counted(
+        spread_join(postings, undecided.select("token"), "token")
+        .groupBy(*baskets.columns)
+        .agg(F.array_sort(F.collect_list("token")).alias("items")),
+        short=F.sum(F.when(~is_long, F.col("blocked"))),
+        long=F.sum(F.when(is_long, F.col("blocked"))),
     )
-    growth = FPGrowth(
-        minSupport=min(1.0, (min_urls - 0.5) / counts["rows"]),
-        numPartitions=shuffle_width(examples.sparkSession),
+    merged = materialize(
+        narrowed.groupBy(F.col("items").alias("present")).agg(
+            F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")
+        )
     )
-    itemsets = growth.fit(transactions).freqItemsets.select(F.array_sort("items").alias("tokens"))
 
-    confident = materialize(
-        matching_rules(baskets, materialize(itemsets))
-        .groupBy("tokens")
-        .agg(*figures)
-        .where(F.col("confidence") >= mining.min_confidence)
-    )
-    contained = matching_rules(confident.select(F.col("tokens").alias("present")), confident)
-    longer = contained.where("present != tokens").select(F.col("present").alias("tokens"))
-    return materialize(confident.join(longer, "tokens", "anti"))
+    # A rule either occurs in a long blocked URL, or has all its support among the short ones.
+    parts = []
+    if (sizes["short"] or 0) >= min_urls:
+        urls = _with_tokens(usable.where(F.col("verdict") == BLOCK).select("url").distinct())
+        short = narrowed.where(~is_long).where("blocked > 0")
+        transactions = materialize(spread_join(urls, short, "present").select("items"))
+        growth = FPGrowth(
+            minSupport=(min_urls - 0.5) / sizes["short"],
+            numPartitions=shuffle_width(examples.sparkSession),
+        )
+        sets = growth.fit(transactions).freqItemsets.select(F.array_sort("items").alias("tokens"))
+        parts.append(_shortest(materialize(_measured(sets, merged).where(is_confident))))
+    if sizes["long"]:
+        parts.extend(_rules_by_level(merged, undecided, min_urls, mining))
+    if not parts:
+        return singles
+    combined = reduce(DataFrame.unionByName, (part.select(*_RULE) for part in parts)).distinct()
+    return materialize(singles.unionByName(_with_twins(combined, undecided)))
 
 
 def matching_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
@@ -202,6 +223,78 @@ def judge_urls(
     return every.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 
+def _figures() -> list[Column]:
+    blocked, urls = F.sum("blocked"), F.sum("urls")
+    return named({"support": blocked, "confidence": blocked / urls, "allowed": urls - blocked})
+
+
+def _measured(sets: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Each combination of `tokens` with its figures over all baskets."""
+    return matching_rules(baskets, materialize(sets)).groupBy(*sets.columns).agg(*_figures())
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """The rules that contain no other."""
+    contained = matching_rules(rules.select(F.col("tokens").alias("present")), rules)
+    longer = contained.where("present != tokens").select(F.col("present").alias("tokens"))
+    return rules.join(longer, "tokens", "anti")
+
+
+def _rules_by_level(
+    baskets: DataFrame, undecided: DataFrame, min_urls: int, mining: Mining
+) -> Iterator[DataFrame]:
+    """The shortest rules that occur in long blocked baskets: of two tokens, of three, and so on.
+
+    A combination is tried if all its parts with one token less are open: frequent, but not yet
+    confident. Each of its tokens must also keep out some allowed URL. Otherwise it would be at
+    least as confident without that token, and so would any longer one.
+    """
+    long = baskets.where((F.size("present") > mining.growth_tokens) & (F.col("blocked") > 0))
+    is_confident = F.col("confidence") >= mining.min_confidence
+    later = F.filter("present", lambda token: token > F.element_at("tokens", -1))
+    parts = F.transform("longer", lambda token: F.array_except("longer", F.array(token)))
+    open_sets = undecided.select(F.array("token").alias("tokens"), "allowed")
+    while True:
+        candidates = (
+            matching_rules(long, open_sets)
+            .select("tokens", F.explode(later).alias("token"))
+            .select(F.concat("tokens", F.array("token")).alias("longer"))
+            .distinct()
+            .withColumn("tokens", F.explode(parts))
+            .join(open_sets, "tokens")
+            .groupBy("longer")
+            .agg(F.count("*").alias("open_parts"), F.min("allowed").alias("allowed_in_part"))
+            .where(F.col("open_parts") == F.size("longer"))
+            .select(F.col("longer").alias("tokens"), "allowed_in_part")
+        )
+        level, counts = materialize_counted(
+            _measured(candidates, baskets)
+            .where(F.col("support") >= min_urls)
+            .where("allowed < allowed_in_part"),
+            open=F.count_if(~is_confident),
+        )
+        yield level.where(is_confident)
+        if not counts["open"]:
+            return
+        open_sets = level.where(~is_confident).select("tokens", "allowed")
+
+
+def _with_twins(rules: DataFrame, undecided: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the twins of its tokens."""
+    tokens = materialize(rules.withColumn("token", F.explode("tokens")))
+    choices, counts = materialize_counted(
+        spread_join(tokens, undecided.select("token", "twins"), "token")
+        .groupBy(*_RULE)
+        .agg(F.collect_list("twins").alias("twins")),
+        longest=F.max(F.size("twins")),
+    )
+    chosen = [f"token_{place}" for place in range(counts["longest"] or 1)]
+    for place, name in enumerate(chosen):
+        choices = choices.withColumn(name, F.explode_outer(F.get("twins", place)))
+    spelled = F.array_sort(F.array_compact(F.array(*chosen)))
+    return choices.withColumn("tokens", spelled).select(*_RULE)
+
+
 def _with_tokens(rows: DataFrame) -> DataFrame:
     return rows.withColumn("present", F.array_sort(url_tokens(F.col("url"))))
 

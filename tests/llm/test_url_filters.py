@@ -1,6 +1,6 @@
 """Listed and mined URL rules. All addresses are made up for the tests."""
 
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -67,6 +67,42 @@ def test_the_mined_rules_are_the_shortest_confident_combinations(spark):
     assert_same_rows(rows_of(rules), expected)
 
 
+def test_tokens_that_tell_only_together_are_found_behind_a_long_template(spark):
+    template = "a/b/c/d/e/f/g/h"
+    kinds = [
+        (f"{template}/cheap/pills", BLOCK, 30),
+        (template, ALLOW, 20),
+        ("cheap", ALLOW, 30),
+        ("pills", ALLOW, 30),
+    ]
+    rows = [(f"http:///{path}/{n}", verdict) for path, verdict, urls in kinds for n in range(urls)]
+    pairs = [("cheap", "pills"), *product(template.split("/"), ["cheap", "pills"])]
+    expected = [(sorted(f"path:{it}" for it in pair), 30, 1.0) for pair in pairs]
+    assert_same_rows(rows_of(mine_rules(examples(spark, rows))), expected)
+
+
+def test_long_and_short_urls_together_give_every_shortest_rule(spark):
+    random, words = Random(5), "abcdefghijkz"
+    paths = [set(random.sample(words[:-1], random.randint(2, 11))) for _ in range(300)]
+    paths = [path | {"z"} if "a" in path else path for path in paths]
+    bad = [any(set(cause) <= path for cause in ("ab", "cde", "fghi")) for path in paths]
+    rows = [
+        (f"http:///{'/'.join(sorted(path))}/{n}", BLOCK if is_bad else ALLOW)
+        for n, (path, is_bad) in enumerate(zip(paths, bad))
+    ]
+
+    confident = {}
+    for tokens in (it for size in range(1, len(words) + 1) for it in combinations(words, size)):
+        hits = [is_bad for path, is_bad in zip(paths, bad) if path.issuperset(tokens)]
+        is_shortest = not any(set(shorter) < set(tokens) for shorter in confident)
+        if is_shortest and sum(hits) >= 10 and sum(hits) / len(hits) >= 0.95:
+            confident[tokens] = (sum(hits), sum(hits) / len(hits))
+    assert {2, 3, 4} <= set(map(len, confident))
+
+    expected = [([f"path:{it}" for it in tokens], *rest) for tokens, rest in confident.items()]
+    assert_same_rows(rows_of(mine_rules(examples(spark, rows))), expected)
+
+
 def test_mined_rules_judge_only_what_the_list_leaves_open(spark):
     template = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
     blocked = [(f"http://casino.test/{template}/{n}", BLOCK) for n in range(20)]
