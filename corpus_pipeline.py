@@ -38,8 +38,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more sources share from all but their first document.
+    """Remove the lines that many sources share from all but their first document.
 
+    That takes four sources for a line of three or more words, and ten for a shorter one.
     A document that loses all its words this way goes; one that had none stays as it is. A column
     `n_chars` is brought up to date.
     """

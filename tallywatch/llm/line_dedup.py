@@ -23,6 +23,9 @@ _TEXT_KEY = ["id_hash", "text_hash"]
 class SpreadRule:
     """A line on at least `min_sites` sites is boilerplate.
 
+    Sites rarely share a phrase, a line of `phrase_words` or more words, by chance. For a phrase,
+    `min_phrase_sites` are therefore enough.
+
     A sketch has `2 ** precision` registers. Lines whose estimate is within `doubt` standard
     errors of the limit, plus one site, are counted exactly. With `keep_first`, each line stays
     in the document with the smallest id, so that a widely mirrored text survives once.
@@ -32,28 +35,43 @@ class SpreadRule:
     precision: int = 12
     doubt: float = 8.0
     keep_first: bool = False
+    min_phrase_sites: int = 4
+    phrase_words: int = 3
+
+    def is_phrase(self, line: Column) -> Column:
+        """Whether the line has enough words for the lower limit."""
+        return line.rlike(rf"^\s*+(?:\S++\s*+){{{self.phrase_words}}}")
+
+    def limit(self, is_phrase: Column) -> Column:
+        """The number of sites from which a line is boilerplate."""
+        lower = min(self.min_phrase_sites, self.min_sites)
+        return F.when(is_phrase, lower).otherwise(self.min_sites)
 
-    @property
-    def margin(self) -> float:
+    def margin(self, limit: Column) -> Column:
         """How far from the limit an estimate must be to decide on its own."""
-        return 1 + self.min_sites * self.doubt * 1.04 / 2 ** (self.precision / 2)
+        return 1 + limit * self.doubt * 1.04 / 2 ** (self.precision / 2)
+
+
+def document_lines(docs: DataFrame, site: Column, rule: SpreadRule = SpreadRule()) -> DataFrame:
+    """Each non-blank line's document, `site_hash`, `position`, `line_hash` and `is_phrase`."""
 
+    def described(line: Column) -> Column:
+        is_phrase = rule.is_phrase(line).alias("is_phrase")
+        return F.struct(_line_hash(line).alias("line_hash"), is_phrase)
 
-def document_lines(docs: DataFrame, site: Column) -> DataFrame:
-    """A row per line that is not blank: its document, `site_hash`, `position` and `line_hash`."""
     texts = docs.select(
         "doc_id",
         *_text_key(),
         F.when(site.isNotNull(), F.xxhash64(site)).alias("site_hash"),
-        F.transform(F.split("text", "\n"), _line_hash).alias("line_hashes"),
+        F.transform(F.split("text", "\n"), described).alias("lines"),
     )
     lines = materialize(texts).select(
         "doc_id",
         *_TEXT_KEY,
         "site_hash",
-        F.posexplode("line_hashes").alias("position", "line_hash"),
+        F.posexplode("lines").alias("position", "line"),
     )
-    return lines.where(F.col("line_hash").isNotNull())
+    return lines.select("*", "line.*").drop("line").where(F.col("line_hash").isNotNull())
 
 
 def widespread_lines(lines: DataFrame, rule: SpreadRule = SpreadRule()) -> DataFrame:
@@ -64,19 +82,24 @@ def widespread_lines(lines: DataFrame, rule: SpreadRule = SpreadRule()) -> DataF
     doubt have their sites listed and counted.
     """
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site_hash", rule.precision))
+    limit = F.col("limit")
     likely = materialize(
         lines.groupBy("line_hash")
-        .agg(sites.alias("sites"), F.min("doc_id").alias("first_id"))
-        .where(F.col("sites") >= rule.min_sites - rule.margin)
+        .agg(
+            sites.alias("sites"),
+            F.min("doc_id").alias("first_id"),
+            rule.limit(F.bool_and("is_phrase")).alias("limit"),
+        )
+        .where(F.col("sites") >= limit - rule.margin(limit))
     )
-    is_sure = F.col("sites") > rule.min_sites + rule.margin
+    is_sure = F.col("sites") > limit + rule.margin(limit)
     counted = (
         spread_join(lines, likely.where(~is_sure).drop("sites"), "line_hash")
-        .groupBy("line_hash", "first_id")
+        .groupBy("line_hash", "first_id", "limit")
         .agg(F.count_distinct("site_hash").alias("sites"))
-        .where(F.col("sites") >= rule.min_sites)
+        .where(F.col("sites") >= limit)
     )
-    return likely.where(is_sure).unionByName(counted).drop("sites")
+    return likely.where(is_sure).unionByName(counted).drop("sites", "limit")
 
 
 def boilerplate_edits(
@@ -89,7 +112,7 @@ def boilerplate_edits(
     has no lines; a text of nothing but boilerplate becomes empty. A null site counts as no site,
     but its documents are cleaned like any other. A row without an id is never the first.
     """
-    lines = document_lines(docs, F.col(site) if isinstance(site, str) else site)
+    lines = document_lines(docs, F.col(site) if isinstance(site, str) else site, rule)
     found = spread_join(lines, materialize(widespread_lines(lines, rule)), "line_hash")
     if rule.keep_first:
         found = found.where(F.col("doc_id").isNull() | (F.col("doc_id") != F.col("first_id")))

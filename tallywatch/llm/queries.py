@@ -116,7 +116,7 @@ def token_round_trip(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Every document's text without the lines that ten or more sources share."""
+    """Every document's text without the lines on four or more sources; ten if under three words."""
     edits = boilerplate_edits(read_corpus_table(spark, inputs, "documents"))
     return edits.select("row.doc_id", "n_lines", "n_removed", "row.text")
 

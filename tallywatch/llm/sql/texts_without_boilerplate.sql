@@ -5,7 +5,9 @@ WITH lines AS (
         FROM (SELECT *, string_split(text, chr(10)) AS lines FROM documents)
     )
 ), judged AS (
-    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS goes
+    SELECT
+        *, if(len(regexp_extract_all(content, '[^\x20\x09-\x0D]+')) >= 3, 4, 10) AS min_sites,
+        content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= min_sites AS goes
     FROM lines
 )
 SELECT

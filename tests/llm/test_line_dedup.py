@@ -36,6 +36,20 @@ def test_only_lines_on_enough_different_sites_go(spark):
     assert_same_rows(rows_of(edits, "row.doc_id", "row.text", "n_removed"), cleaned + untouched)
 
 
+def test_a_phrase_goes_from_fewer_sites_than_a_short_line(spark):
+    cases = [
+        ("All rights reserved.", 4, 1),
+        (" Released\tunder the MIT License.\r", 8, 1),
+        ("Seen on three sites only.", 3, 0),
+        ("  Thank  you. ", 9, 0),
+        ("Home", 10, 1),
+    ]
+    rows = [(line, f"site{n}", removed) for line, sites, removed in cases for n in range(sites)]
+    edits = boilerplate_edits(documents(spark, [(n, *row[:2]) for n, row in enumerate(rows)]))
+    expected = [(n, row[2]) for n, row in enumerate(rows)]
+    assert_same_rows(rows_of(edits, "row.doc_id", "n_removed"), expected)
+
+
 def test_the_first_document_may_keep_the_line(spark):
     edits = boilerplate_edits(documents(spark, SHARED), rule=SpreadRule(3, keep_first=True))
     expected = [(1, 0), (2, 2), (3, 1), (3, 1), (4, 0), (None, 1)]
