@@ -24,6 +24,7 @@ from tallywatch.schemas import DENORMALIZED, ENTITIES, MESSAGES
 from tallywatch.session import session_settings
 from tallywatch.sources.exports import export_records
 from tallywatch.sources.inputs import read_customers, read_input, read_transactions
+from tallywatch.sources.scratch import scratch_path, scratch_scope
 from tallywatch.sources.tables import read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
 from tallywatch.streaming.end_to_end import flag_topics_end_to_end
@@ -123,6 +124,14 @@ def test_flagging_the_export_equals_flagging_the_tables(spark, awkward_dir, tmp_
     assert sum(len(lines) - 1 for lines in written) == len(expected)
 
 
+def test_flagging_an_own_export_copies_only_its_amounts(spark, awkward_dir, tmp_path):
+    denormalize_transactions(spark, awkward_dir, tmp_path)
+    with scratch_scope(spark):
+        flag_export_transactions(spark, {"export_files": tmp_path / "denormalized_csv"}, tmp_path)
+        scratch = scratch_path(spark, "unused").rpartition("/")[0]
+        assert spark.read.parquet(f"{scratch}/*", mergeSchema=True).columns == ["amount"]
+
+
 def test_a_later_run_leaves_earlier_batches_untouched(spark, awkward_dir, tmp_path):
     export = tmp_path / "denormalized_batches"
     early = append_denormalized_batches(spark, awkward_dir, tmp_path, runs=[Months(end="2025-04")])

@@ -10,6 +10,7 @@ from tallywatch.operators.skew import (
     BROADCAST_BYTES_SETTING,
     HotKeys,
     Lookup,
+    bucketed_for_join,
     narrowed_to,
     spread_join,
 )
@@ -103,3 +104,27 @@ def test_a_large_lookup_table_is_not_shuffled_for_a_batch(spark):
     plan = plan_of(lookup.matching(batch))
     assert "Bucketed: true" in plan and plan.count("hashpartitioning") == 1
     assert rows_of(lookup.join(batch, "left")) == [(-5, None), (1, 2), (1, 2), (None, None)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.usefixtures("as_if_large")
+def test_bucketed_sides_give_the_same_rows_without_a_shuffle(visits, names, how):
+    joined = spread_join(*bucketed_for_join(visits, names, "key"), "key", how)
+    assert "Exchange" not in plan_of(joined)
+    assert rows_of(joined) == rows_of(visits.join(names, "key", how))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_is_shared_among_buckets(spark, visits, names):
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": 16}):
+        sides = bucketed_for_join(visits, names, "key")
+    assert largest_task_share(spread_join(*sides, "key")) < 0.35
+
+
+@pytest.mark.parametrize("keys", [[0] * 500 + [1, None], range(500)])
+@pytest.mark.usefixtures("as_if_large")
+def test_a_side_that_may_be_huge_gets_one_file_per_bucket(spark, names, keys):
+    rows = spark.createDataFrame([(key,) for key in keys], "key long")
+    left, right = bucketed_for_join(rows, names, "key")
+    assert len(left.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert rows_of(spread_join(left, right, "key")) == rows_of(rows.join(names, "key"))
