@@ -25,12 +25,13 @@ from tallywatch.session import session_settings
 from tallywatch.sources.exports import export_records
 from tallywatch.sources.inputs import read_customers, read_input, read_transactions
 from tallywatch.sources.scratch import scratch_path, scratch_scope
-from tallywatch.sources.tables import read_table
+from tallywatch.sources.tables import Table, read_table
 from tallywatch.sources.topics import StreamSettings, Topics, from_kafka, kafka_options
 from tallywatch.streaming.end_to_end import flag_topics_end_to_end
 from tests.awkward import awkward_tables
 from tests.building import (
     account,
+    add_file,
     csv_line,
     customer,
     export_line,
@@ -143,6 +144,29 @@ def test_a_later_run_leaves_earlier_batches_untouched(spark, awkward_dir, tmp_pa
     assert_matches_sql(whole, statement("append_denormalized_batches"), awkward_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_no_run_shuffles_to_drop_copies_or_to_find_owners(spark, tmp_path, monkeypatch):
+    times = ["2025-03-01T00:00:00", "2025-04-01T00:00:00", None]
+    busy = [transaction(f"t{n}", timestamp=times[n % 3]) for n in range(600)]
+    tables = write_tables(
+        tmp_path,
+        bank_transactions=[*busy, *[transaction("resent", account_id="a2")] * 600, *busy],
+        bank_accounts=[account("a1"), account("a2")] * 2,
+        bank_customers=[customer("c1")],
+    )
+    add_file(tmp_path, "bank_transactions", busy)
+    plans, write = [], Table.replace_partitions
+
+    def noting_the_plan(table, rows):
+        plans.append(plan_of(rows))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting_the_plan)
+    totals = append_denormalized_batches(spark, tables)
+    assert_matches_sql(totals, statement("append_denormalized_batches"), tables)
+    assert ["Exchange" in plan for plan in plans] == [False] * 3
+
+
 def test_the_months_of_a_run_reach_the_scan(spark, awkward_dir):
     march = Months("2025-03", "2025-04").of(read_transactions(spark, awkward_dir))
     assert "GreaterThanOrEqual(timestamp,2025-03), LessThan(timestamp,2025-04)" in plan_of(march)

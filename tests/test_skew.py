@@ -128,3 +128,10 @@ def test_a_side_that_may_be_huge_gets_one_file_per_bucket(spark, names, keys):
     left, right = bucketed_for_join(rows, names, "key")
     assert len(left.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert rows_of(spread_join(left, right, "key")) == rows_of(rows.join(names, "key"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_row_with_very_many_copies_does_not_fill_a_bucket(spark, names):
+    rows = materialize(frame(spark, "id long, key long", [(1, 5)] * 1000 + [(2, 5), (None, 6)]))
+    left, _ = bucketed_for_join(rows, names, "key", "id")
+    assert rows_of(left, "id", "key") == [(1, 5), (2, 5), (None, 6)]
