@@ -113,6 +113,16 @@ def test_every_exported_file_has_the_header(spark, awkward_dir, tmp_path, single
     assert sum(len(lines) - 1 for lines in files) == rows.count()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_reading_a_large_join_after_its_export_shuffles_nothing(spark, awkward_dir, tmp_path):
+    rows = denormalize_transactions(spark, awkward_dir, tmp_path)
+    assert "Exchange" not in plan_of(rows)
+    assert_matches_sql(rows, statement("denormalize_transactions"), awkward_dir)
+    files = csv_files(tmp_path / "denormalized_csv")
+    assert {tuple(lines[0]) for lines in files} == {tuple(DENORMALIZED.names)}
+    assert sum(len(lines) - 1 for lines in files) == rows.count()
+
+
 def test_flagging_the_export_equals_flagging_the_tables(spark, awkward_dir, tmp_path):
     denormalize_transactions(spark, awkward_dir, tmp_path)
     by_export = flag_export_transactions(
