@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,18 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them have been read, over all passes."""
+    passed = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    return frame.mapInArrow(count_rows, frame.schema), passed
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text. `explain` would print it, which threads cannot capture apart."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString

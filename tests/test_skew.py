@@ -18,7 +18,7 @@ from tallywatch.session import session_settings
 from tallywatch.sources.scratch import materialize
 from tallywatch.sources.sizes import UNKNOWN_BYTES, input_bytes
 from tests.building import frame
-from tests.comparing import largest_task_share, plan_of, rows_of
+from tests.comparing import counting_reads, largest_task_share, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +135,13 @@ def test_a_row_with_very_many_copies_does_not_fill_a_bucket(spark, names):
     rows = materialize(frame(spark, "id long, key long", [(1, 5)] * 1000 + [(2, 5), (None, 6)]))
     left, _ = bucketed_for_join(rows, names, "key", "id")
     assert rows_of(left, "id", "key") == [(1, 5), (2, 5), (None, 6)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_sample_finds_both_hot_keys_and_hot_ids(visits, names):
+    some_ids_twice_or_null = visits.withColumn("id", F.nullif(F.col("id") % 7000, F.lit(4)))
+    counted, passed = counting_reads(some_ids_twice_or_null)
+    joined = spread_join(*bucketed_for_join(counted, names, "key", "id"), "key")
+    assert passed.value == 2 * visits.count()
+    assert largest_task_share(joined) < 0.35
+    assert rows_of(joined) == rows_of(some_ids_twice_or_null.join(names, "key"))
