@@ -72,6 +72,16 @@ def counting_reads(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
     return frame.mapInArrow(count_rows, frame.schema), passed
 
 
+def rows_scanned(frame: DataFrame, column: str) -> int:
+    """How many rows are read from the files that have this column. Needs adaptive plans off."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    wanted = [scan for scan in scans if column in scan.schema().names()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in wanted)
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text. `explain` would print it, which threads cannot capture apart."""
     explain = frame.sparkSession._jvm.PythonSQLUtils.explainString

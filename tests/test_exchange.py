@@ -13,6 +13,7 @@ from tallywatch.plain_sql import expand, statement
 from tallywatch.plans.detection.flagging import flag_export_transactions, flag_landed_transactions
 from tallywatch.plans.exchange.csv_outputs import publish_csv_outputs
 from tallywatch.plans.exchange.denormalize import (
+    DEFAULT_RUNS,
     Months,
     append_denormalized_batches,
     denormalize_transactions,
@@ -39,7 +40,14 @@ from tests.building import (
     transaction,
     write_tables,
 )
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, run_sql
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    rows_scanned,
+    run_sql,
+)
 
 
 def csv_files(path):
@@ -177,6 +185,39 @@ def test_no_run_shuffles_to_drop_copies_or_to_find_owners(spark, tmp_path, monke
     assert ["Exchange" in plan for plan in plans] == [False] * 3
 
 
+@pytest.mark.parametrize(
+    ("runs", "sizes"),
+    [
+        (DEFAULT_RUNS, [6, 10, 10]),
+        ([Months("2025-03", "2025-05"), Months(), Months("2030-01", "2031-01")], [6, 16, 0]),
+    ],
+)
+def test_a_run_reads_only_its_own_transactions(spark, tmp_path, monkeypatch, runs, sizes):
+    dated = [f"2025-0{month}-01T00:00:00" for month in range(2, 6)]
+    # These times are broken on purpose.
+    undated = [None, "", "2025-02-30T00:00:00"]
+    rows = [transaction(f"t{n}", timestamp=time) for n, time in enumerate(dated + undated)]
+    tables = write_tables(
+        tmp_path,
+        bank_transactions=[*rows, transaction(None, account_id=None, timestamp=dated[1])] * 2,
+        bank_accounts=[account("a1")],
+        bank_customers=[customer("c1")],
+    )
+    scanned, write = [], Table.replace_partitions
+
+    def noting_the_scan(table, rows):
+        assert rows.columns == ["batch_id", *DENORMALIZED.names]
+        scanned.append(rows_scanned(rows, "transaction_id"))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", noting_the_scan)
+    whole_files = {"spark.sql.parquet.filterPushdown": False, "spark.sql.adaptive.enabled": False}
+    with session_settings(spark, whole_files):
+        totals = append_denormalized_batches(spark, tables, runs=runs)
+    assert_matches_sql(totals, statement("append_denormalized_batches"), tables)
+    assert scanned == sizes
+
+
 def test_the_months_of_a_run_reach_the_scan(spark, awkward_dir):
     march = Months("2025-03", "2025-04").of(read_transactions(spark, awkward_dir))
     assert "GreaterThanOrEqual(timestamp,2025-03), LessThan(timestamp,2025-04)" in plan_of(march)
