@@ -114,9 +114,15 @@ class Cuts:
     has_heavy_copies: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        shared: DataFrame | None = None,
+    ) -> Cuts | None:
         """The cuts for these rows; None if no key is too large."""
-        sample = task_sample(rows.select(*key, *order))
+        sample = task_sample(rows.select(*key, *order)) if shared is None else shared
         if sample is None:
             return None
         numbers = F.sequence(F.lit(SAMPLED_PER_PIECE), F.size("seen"), F.lit(SAMPLED_PER_PIECE))
@@ -151,9 +157,18 @@ class Timeline:
     cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        """A timeline for these rows and for any rows distributed like them."""
-        return cls(list(key), list(order), Cuts.of(rows, key, order))
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        shared: DataFrame | None = None,
+    ) -> Timeline:
+        """A timeline for these rows and for any rows distributed like them.
+
+        `shared` is a `shared_sample` of the rows, to be read in their place.
+        """
+        return cls(list(key), list(order), Cuts.of(rows, key, order, shared))
 
     def before(self, rows: DataFrame, *, distinct: bool = False, **measures: Measure) -> DataFrame:
         """Add each measure, taken over the key's rows that come before the row."""

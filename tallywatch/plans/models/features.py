@@ -9,20 +9,36 @@ from tallywatch.catalog import job
 from tallywatch.functions.money import to_the_cent
 from tallywatch.functions.times import MICROSECOND, parse_time, seconds_between
 from tallywatch.operators.records import once_per_id
+from tallywatch.operators.skew import fits_broadcast
 from tallywatch.operators.timeline import Highest, Total
-from tallywatch.plans.transactions import account_timeline, bookings
+from tallywatch.plans.transactions import account_timeline, booking_sample, bookings
 from tallywatch.sources.inputs import Inputs, read_accounts, read_transactions
-from tallywatch.sources.scratch import materialize
 from tallywatch.sources.tables import store
 
 
 def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per valid transaction. Only strictly earlier rows count, so nothing leaks."""
     rows = bookings(transactions, "merchant", "amount", to_the_cent("amount").alias("exact"))
-    timeline = account_timeline(transactions)
+    sample = booking_sample(transactions, "merchant")
+    timeline = account_timeline(transactions, shared=sample)
     one, just_before = F.lit(1), -MICROSECOND
+
+    # A broadcast is joined in the scan, so that no task holds it while sorting. A larger table
+    # waits until the rows lie by account.
+    openings = once_per_id(accounts, "account_id", parse_time("created_at").alias("opened_at"))
+    is_broadcast = fits_broadcast(openings)
+    if is_broadcast:
+        rows = timeline.join(rows, openings, "left")
+
+    # Merchants come first, so that only a flag goes on into the shuffle by account.
+    visits = account_timeline(transactions, "merchant", shared=sample).before(
+        rows, distinct=True, last_visit=Highest("event_time", until=just_before)
+    )
+    is_new = F.when(F.isnotnull("merchant"), F.isnull("last_visit"))
+    marked = visits.withColumn("new_merchant", is_new).drop("merchant", "last_visit")
+
     past = timeline.before(
-        rows,
+        marked,
         distinct=True,
         past_count=Total(one, until=just_before),
         count_before_24h=Total(one, until=just_before - timedelta(hours=24)),
@@ -31,20 +47,15 @@ def history_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
         unrounded=Total("amount", until=just_before),
         last_time=Highest("event_time", until=just_before),
     )
-
-    past, visit = materialize(past), ["account_id", "merchant"]
-    first_visits = past.groupBy(*visit).agg(
-        F.min("event_time").alias("event_time"), F.lit(True).alias("is_first")
-    )
-    openings = once_per_id(accounts, "account_id", parse_time("created_at").alias("opened_at"))
-    marked = past.join(first_visits, [*visit, "event_time"], "left")
-    return timeline.join(marked, openings, "left").select(
+    if not is_broadcast:
+        past = timeline.join(past, openings, "left")
+    return past.select(
         "transaction_id",
         (F.col("past_count") - F.col("count_before_24h")).alias("count_24h"),
         (F.col("past_amount") - F.col("amount_before_7d")).cast("double").alias("amount_7d"),
         F.try_divide("unrounded", "past_count").alias("past_mean"),
         seconds_between("last_time", "event_time").alias("seconds_since_last"),
-        F.when(F.isnotnull("merchant"), F.isnotnull("is_first")).alias("new_merchant"),
+        "new_merchant",
         F.datediff("event_time", "opened_at").alias("account_age_days"),
     )
 

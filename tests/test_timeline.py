@@ -13,7 +13,7 @@ from tallywatch.plans.models.features import history_features
 from tallywatch.plans.transactions import account_timeline
 from tallywatch.session import session_settings
 from tests.building import account, frame, input_frame, transaction
-from tests.comparing import assert_same_rows, largest_task_share, rows_of
+from tests.comparing import assert_same_rows, largest_task_share, plan_of, rows_of
 
 SCHEMA = "key string, time timestamp_ntz, id int, value long"
 MINUTE = timedelta(minutes=1)
@@ -133,3 +133,48 @@ def test_features_of_a_split_account_take_one_sample_and_one_scan(spark):
     assert account_timeline(rows).cuts
     features = history_features(rows.mapInArrow(count_rows, rows.schema), accounts)
     assert len(rows_of(features)) == 1000 and passed.value == 2000
+
+
+def test_first_visits_are_marked_without_a_stored_copy_or_a_self_join(spark):
+    early, late = "2025-01-01T00:00:00", "2025-01-01T00:00:00.000001"
+    rows = [
+        transaction("first", timestamp=early),
+        transaction("tied", timestamp=early),
+        transaction("again", timestamp=late),
+        transaction("unknown_account", timestamp=late, account_id="a2"),
+        transaction("nameless", timestamp=early, merchant=None),
+        transaction("invalid", timestamp=early, merchant="", amount=None),
+        transaction("after_invalid", timestamp=late, merchant=""),
+        transaction("no_account", account_id=None),
+        transaction(None),
+    ]
+    features = history_features(
+        input_frame(spark, "bank_transactions", rows * 2),
+        input_frame(spark, "bank_accounts", [account("a1"), account(None)] * 2),
+    )
+    assert not [step for step in ("Scan parquet", "min(event_time") if step in plan_of(features)]
+    assert rows_of(features, "transaction_id", "new_merchant", "count_24h") == [
+        ("after_invalid", True, 3),
+        ("again", False, 3),
+        ("first", True, 0),
+        ("nameless", None, 0),
+        ("tied", True, 0),
+        ("unknown_account", True, 0),
+    ]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_first_visits_are_found_across_the_slices_of_a_busy_merchant(spark):
+    rows = [
+        transaction(
+            f"t{n}",
+            merchant="Corner Shop" if n % 2 else None,
+            timestamp=(START + n // 300 * MINUTE).isoformat(),
+        )
+        for n in range(900)
+    ]
+    transactions = input_frame(spark, "bank_transactions", rows + rows[::7])
+    assert len(account_timeline(transactions, "merchant").cuts.per_hash) == 2
+    features = history_features(transactions, input_frame(spark, "bank_accounts", []))
+    expected = [(f"t{n}", n < 300 if n % 2 else None, n // 300 * 300) for n in range(900)]
+    assert_same_rows(rows_of(features, "transaction_id", "new_merchant", "count_24h"), expected)
