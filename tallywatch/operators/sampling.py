@@ -3,7 +3,7 @@
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallywatch.operators.records import distinct_ids
@@ -11,8 +11,13 @@ from tallywatch.sources.scratch import materialize
 
 # Each pass sorts the draws into 4096 bins by this many further hex digits.
 _DIGITS_PER_PASS = 3
+_BINS = 16**_DIGITS_PER_PASS
 _DRAW_DIGITS = 32
 
+# Digests are spread evenly, so the share tells in which bin the last chosen draw should lie. This
+# many are kept on either side of it. With a million ids, that is over seven standard deviations.
+_NEARBY_BINS = 16
+
 
 def smallest_share(
     rows: DataFrame, id_column: str, draw: Column, share: float, bin_rows: int = 10_000
@@ -21,22 +26,20 @@ def smallest_share(
 
     These are the ids with the smallest `draw`, a hex digest of the id; ties go to the smaller id.
     Counting the draws by their leading digits narrows the last chosen one down to a bin of at
-    most `bin_rows` ids, and only that bin is sorted. The rows are read twice at any size, because
-    a bin that needs narrowing is stored first.
+    most `bin_rows` ids, and only that bin is sorted. The rows are read once, or twice if the last
+    chosen draw lies far from where it is expected, as it may among few ids.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"A share lies between 0 and 1, not at {share}")
-    ids = distinct_ids(rows, id_column)
-    digits, wanted, size = "", None, math.inf
+    ids, size, wanted = _shortlist(distinct_ids(rows, id_column), draw, share)
+    if not wanted:
+        return F.lit(False)
+    digits = ""
     while size > bin_rows and len(digits) < _DRAW_DIGITS:
         leading = F.substring(draw, 1, len(digits) + _DIGITS_PER_PASS)
         if digits:
             ids = materialize(ids.where(draw.startswith(digits)))
         bins = sorted(ids.groupBy(leading).count().collect())
-        if wanted is None:
-            wanted = math.floor(Decimal(repr(share)) * sum(size for _, size in bins))
-        if not wanted:
-            return F.lit(False)
         for digits, size in bins:
             if wanted <= size:
                 break
@@ -46,3 +49,26 @@ def smallest_share(
     last_draw, last_id = sorted(last_bin)[wanted - 1]
     last = F.struct(F.lit(last_draw).alias("draw"), F.lit(last_id).alias(id_column))
     return F.struct(draw.alias("draw"), id_column) <= last
+
+
+def _shortlist(ids: DataFrame, draw: Column, share: float) -> tuple[DataFrame, int, int]:
+    """Ids that include the last chosen one, their number, and how many of them are chosen.
+
+    One pass stores the ids of the bins near the expected one and merely counts all others.
+    """
+    expected = math.floor(share * _BINS)
+    ends = max(expected - _NEARBY_BINS, 0), min(expected + _NEARBY_BINS, _BINS - 1)
+    low, high = (f"{number:0{_DIGITS_PER_PASS}x}" for number in ends)
+    is_nearby, observation = F.col("_bin").between(low, high), Observation()
+    counted = ids.withColumn("_bin", F.substring(draw, 1, _DIGITS_PER_PASS)).observe(
+        observation,
+        F.count("*").alias("all"),
+        F.count_if(F.col("_bin") < low).alias("below"),
+        F.count_if(is_nearby).alias("nearby"),
+    )
+    nearby = materialize(counted.where(is_nearby).drop("_bin"))
+    counts = observation.get
+    wanted = math.floor(Decimal(repr(share)) * counts["all"])
+    if 0 < wanted - counts["below"] <= counts["nearby"]:
+        return nearby, counts["nearby"], wanted - counts["below"]
+    return materialize(ids) if wanted else ids, counts["all"], wanted

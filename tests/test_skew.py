@@ -97,6 +97,26 @@ def test_a_sample_holds_exactly_the_smallest_draws(spark, count, share, size, bi
     assert {id_ for (id_,) in chosen.collect()} == set(by_draw[:size])
 
 
+@pytest.mark.parametrize(("share", "size"), [(0, 0), (0.05, 2500), (1, 50_000)])
+def test_the_limit_of_a_sample_is_found_in_one_pass(spark, share, size):
+    twice_or_null = F.nullif(F.col("id") % 50_001, F.lit(0)).cast("string")
+    rows = spark.range(100_002).select(twice_or_null.alias("id"))
+    counted, passed = counting_reads(rows)
+    is_chosen = smallest_share(counted, "id", F.md5("id"), share)
+    assert passed.value == 100_002
+    assert rows.dropna().where(is_chosen).count() == 2 * size
+
+
+@pytest.mark.parametrize("leading", ["000", "800", "fff"])
+def test_a_sample_is_exact_wherever_the_draws_lie(spark, leading):
+    rows = spark.range(10, 100).select(F.col("id").cast("string"))
+    counted, passed = counting_reads(rows)
+    tied_by_tens = F.concat(F.lit(leading), F.substring("id", 1, 1))
+    chosen = rows.where(smallest_share(counted, "id", tied_by_tens, 0.5, bin_rows=20))
+    assert rows_of(chosen) == [(str(number),) for number in range(10, 55)]
+    assert passed.value <= 2 * 90
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_large_lookup_table_is_not_shuffled_for_a_batch(spark):
     lookup = Lookup(materialize(spark.range(1000).withColumn("twice", 2 * F.col("id"))), "id")
