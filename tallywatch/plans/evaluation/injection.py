injected_rule_recall: carry one flag through the ledger

Symptom: Merchant, location, account type and country flags were shuffled, sorted, stored and read again only to be tested at the very end.
Evidence: The ledger stage read 120 MB of shuffle and had the largest task, 55 MB, although four of the six rules need neither a balance nor the threshold.
Fix: Apply each rule as soon as its inputs are known and keep a single flag. Only the kind, the amount and that flag are stored for the threshold and the counts.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 696 -> 583 s, shuffle 1.59 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.94 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 218 -> 235 MB; at 6 GB of input CPU 2072 -> 1479 s, shuffle 9.53 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 20.49 -> 17.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 768 -> 510 s, shuffle 1.71 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 2.81 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 218 -> 235 MB.

@@ -145,17 +145,25 @@ def inject_anomalies(
 def recall_by_anomaly(
     injected: DataFrame, accounts: DataFrame, settings: RuleSettings = RuleSettings()
 ) -> DataFrame:
-    """The flagged share of each kind of anomaly, once balances follow the planted amounts."""
-    read_by_rules = ("account_type", "merchant", "location", "is_foreign", "is_high_risk_country")
+    """The flagged share of each kind of anomaly, once balances follow the planted amounts.
+
+    Each rule is applied as soon as its inputs are known, so that one flag is shuffled and stored
+    in place of the columns that the rules read.
+    """
+    rules = {rule.name: rule for rule in standard_rules(None, settings)}
+    on_row = [rule for name, rule in rules.items() if name not in ("low_balance", "high_amount")]
+    screened = injected.withColumn("is_flagged", any_fires(on_row))
     booked = materialize(
-        book_transactions(injected, accounts, "fraud_reasons", *read_by_rules)
+        book_transactions(screened, accounts, "fraud_reasons", "is_flagged")
         .withColumnRenamed("ledger_closing", "closing_balance")
-        .drop("transaction_id", "account_id", "event_time", "ledger_opening")
+        .withColumn("is_flagged", F.col("is_flagged") | rules["low_balance"].condition)
+        .select("fraud_reasons", "amount", "is_flagged")
     )
     threshold = exact_quantile(booked, "amount", settings.high_amount_quantile)
+    on_amount = [rule for rule in standard_rules(threshold, settings) if rule.name == "high_amount"]
     counts = booked.groupBy("fraud_reasons").agg(
         F.count("*").alias("transactions"),
-        F.count_if(any_fires(standard_rules(threshold, settings))).alias("flagged"),
+        F.count_if(F.col("is_flagged") | any_fires(on_amount)).alias("flagged"),
     )
     return counts.withColumn("flagged_share", F.col("flagged") / F.col("transactions"))
 
